@@ -27,7 +27,7 @@ def from_micros(micros: Column) -> Column:
 
 def from_millis(millis: Column) -> Column:
     """A browser's epoch milliseconds as an instant, halves away from zero; null outside the years 1 to 9999."""
-    whole = F.signum(millis).cast("long") * nearest_integer(F.abs(millis.cast("double")))
+    whole = F.when(millis < 0, -1).otherwise(1) * nearest_integer(F.abs(millis.cast("double")))
     return F.when(whole.between(FIRST_MICROS // 1000, LAST_MICROS // 1000), F.timestamp_millis(whole))
 
 

@@ -11,6 +11,6 @@ FROM (
     SELECT
         *,
         [x * if(metric_name = 'CLS', 1000, 1) FOR x IN [metric_value, metric_delta]] AS scaled,
-        [try_cast(if(ceil(x) - x = 0.5, ceil(x), round(x)) AS BIGINT) FOR x IN scaled] AS whole
+        [try_cast(if(x - trunc(x) = -0.5, trunc(x), round(x)) AS BIGINT) FOR x IN scaled] AS whole
     FROM distinct_reports
 )
