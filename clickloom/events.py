@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.params import int_param
+from clickloom.functions.values import sql_literal
 
 # Event names, matched exactly. The stages are in the order in which a shopper passes them.
 SHOPPING_STAGES = (
@@ -30,7 +31,7 @@ VISIT = ["user_pseudo_id", "ga_session_id"]
 
 def named(*names: str) -> Column:
     """Whether the event has one of these names."""
-    return F.col("event_name").isin(*names)
+    return F.expr(f"event_name IN ({', '.join(map(sql_literal, names))})")
 
 
 def visit_events(events: DataFrame, names: Sequence[str], **columns: Column) -> DataFrame:

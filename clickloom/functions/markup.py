@@ -13,20 +13,18 @@ _MEDIA_TYPE = r"application/ld\+json"
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _JSONLD_TAG = (
-    rf"<script(?=[\s/])(?:[\s/]++|(?!type[\s/>=]){_ATTRIBUTE})*+"
+    rf"script(?=[\s/])(?:[\s/]++|(?!type[\s/>=]){_ATTRIBUTE})*+"
     rf"""type\s*=\s*(?:"{_MEDIA_TYPE}"|'{_MEDIA_TYPE}'|{_MEDIA_TYPE}(?=[\s>])){_ATTRIBUTES}"""
 )
 
-# One pass over the page. Comments, raw-text elements and other tags are consumed whole, so that look-alikes
-# inside them are passed over. A block is captured with the '>' before it, which tells a blank one from these.
-_MARKUP = "(?is)" + "|".join(
-    [
-        r"<!(?=--).*?(?:-->|\z)",
-        rf"{_JSONLD_TAG}(>.*?)(?:</script[\s/>]|\z)",
-        rf"<(script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2[\s/>]|\z)",
-        rf"<[a-z][^\s/>]*+{_ATTRIBUTES}",
-    ]
-)
+# What may follow a '<'. A block is captured with the '>' before it, which tells a blank one from no capture.
+_COMMENT = r"!(?=--).*?(?:-->|\z)"
+_BLOCK = rf"{_JSONLD_TAG}(>(?:[^<]++|<(?!/script[\s/>]))*+)"
+_RAW_TEXT = rf"(script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?:[^<]++|<(?!/\2[\s/>]))*+"
+_OTHER_TAG = rf"[a-z][^\s/>]*+{_ATTRIBUTES}"
+
+# One pass over the page. Everything but blocks is consumed too, so that look-alikes inside it are passed over.
+_MARKUP = f"(?is)<(?:{_COMMENT}|{_BLOCK}|{_RAW_TEXT}|{_OTHER_TAG})"
 
 
 def jsonld_blocks(html: Column) -> Column:

@@ -16,8 +16,22 @@ from clickloom.functions.values import sql_literal
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
+def _index(key: str, entries: str = "event_params") -> str:
+    return f"int(array_position({entries}.key, {sql_literal(key)})) - 1"
+
+
 def _value(key: str, entries: str = "event_params") -> str:
-    return f"get({entries}, int(array_position({entries}.key, {sql_literal(key)})) - 1).value"
+    return f"get({entries}, {_index(key, entries)}).value"
+
+
+def _pruned(key: str, slot: str) -> str:
+    """Indexes the slot's own list, so that a query that needs only numbers never reads the bulky strings."""
+    return f"get(event_params.value.{slot}, {_index(key)})"
+
+
+def _or_else(first: str, second: str) -> str:
+    """Unlike `coalesce`, this lets Spark see that both sides share a lookup and do it once."""
+    return f"if({first} IS NULL, {second}, {first})"
 
 
 def string_param(key: str) -> Column:
@@ -27,31 +41,30 @@ def string_param(key: str) -> Column:
 
 def int_param(key: str) -> Column:
     """The integer slot."""
-    return F.expr(f"{_value(key)}.int_value")
+    return F.expr(_pruned(key, "int_value"))
 
 
 def double_param(key: str) -> Column:
     """The double slot."""
-    return F.expr(f"{_value(key)}.double_value")
+    return F.expr(_pruned(key, "double_value"))
 
 
 def text_param(key: str) -> Column:
     """The string slot, else the integer as text: page type 404 and HTTP statuses arrive as integers."""
     value = _value(key)
-    return F.expr(f"coalesce({value}.string_value, string({value}.int_value))")
+    return F.expr(_or_else(f"{value}.string_value", f"string({value}.int_value)"))
 
 
 def number_param(key: str) -> Column:
     """The double slot, else the integer: whole measurements arrive as integers."""
-    value = _value(key)
-    return F.expr(f"coalesce({value}.double_value, double({value}.int_value))")
+    return F.expr(_or_else(_pruned(key, "double_value"), f"double({_pruned(key, 'int_value')})"))
 
 
 def lenient_number_param(key: str) -> Column:
     """Like `number_param`, else the string slot if it spells a decimal number."""
-    text = f"{_value(key)}.string_value"
-    spelled = F.expr(f"if({text} RLIKE {sql_literal(_DECIMAL)}, double({text}), NULL)")
-    return F.coalesce(number_param(key), spelled)
+    value = _value(key)
+    spelled = f"if({value}.string_value RLIKE {sql_literal(_DECIMAL)}, double({value}.string_value), NULL)"
+    return F.expr(_or_else(f"{value}.double_value", f"coalesce(double({value}.int_value), {spelled})"))
 
 
 def user_property(key: str) -> Column:

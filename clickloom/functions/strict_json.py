@@ -27,23 +27,18 @@ _MISTAKES = {
 
 
 def parse_strict(spark: SparkSession, text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null. Of repeated keys the last counts.
+    """A document for the functions below if the text is exactly one JSON value, else null.
 
     The text is parsed as the first element of an array whose second is the text's own hash. Anything after
     the value breaks that array or moves the hash from its place, and a text cannot supply its own hash.
 
-    Spark reads the rule for repeated keys from the session, so this turns it on there.
+    Of repeated keys the last counts. Spark reads that rule from the session, so this turns it on there.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    # The lambda binds the parsed pair to a name, so the text is parsed once for both of its uses.
-    return F.transform(F.array(sealed), unseal)[0]
+    # Filtering a list of one lets the check and the result share a single parse.
+    return F.get(F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal), 0)
 
 
 def syntax_problem(text: Column) -> Column:
@@ -56,34 +51,33 @@ def syntax_problem(text: Column) -> Column:
     )
 
 
-def member(value: Column, path: str) -> Column:
-    """The member at a dotted, case-sensitive path; null if a step is missing or not an object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def cast_at(document: Column, path: str, data_type: str) -> Column:
+    """The member at a dotted, case-sensitive path as `data_type`; whatever is missing or does not fit is null."""
+    return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
-def is_absent(value: Column) -> Column:
-    """Whether the value is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def is_object(document: Column) -> Column:
+    """Whether the document is a JSON object; never null."""
+    return F.try_variant_get(document, "$[0]", "struct<>").isNotNull()
 
 
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object; never null."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+def is_absent(document: Column, path: str) -> Column:
+    """Whether a member is missing or JSON null."""
+    return cast_at(document, path, "string").isNull()
 
 
-def is_array(value: Column) -> Column:
-    """Whether the value is a JSON array; never null."""
-    return F.try_variant_get(value, "$", "array<struct<>>").isNotNull()
+def string_at(document: Column, path: str) -> Column:
+    """The decoded text of a member that is a JSON string; null for any other type."""
+    return F.when(_type_at(document, path) == "STRING", cast_at(document, path, "string"))
 
 
-def as_string(value: Column) -> Column:
-    """The decoded text of a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def integer_at(document: Column, path: str) -> Column:
+    """A member that is a JSON integer or quoted digits, as a bigint; null for anything else."""
+    return F.when(_type_at(document, path).isin("BIGINT", "STRING"), parse_integer(cast_at(document, path, "string")))
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer or quoted digits as a bigint; null for anything else."""
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), parse_integer(value.try_cast("string")))
+def _type_at(document: Column, path: str) -> Column:
+    return F.schema_of_variant(cast_at(document, path, "variant"))
 
 
 def parse_integer(text: Column) -> Column:

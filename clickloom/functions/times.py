@@ -56,15 +56,10 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def parse_day(text: Column) -> Column:
-    """A yyyyMMdd text as a date; null unless it is exactly eight digits that name a real day."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"^(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
-
-
 def event_date() -> Column:
-    """The day of an export event in the site's own time zone, which is often not its UTC day."""
-    return parse_day(F.col("event_date"))
+    """The day of an export event in the site's own time zone; null unless its eight digits name a real day."""
+    dashed = "concat_ws('-', left(event_date, 4), substr(event_date, 5, 2), right(event_date, 2))"
+    return F.expr(rf"if(event_date RLIKE r'^(?!0000)[0-9]{{8}}\z', try_cast({dashed} AS date), NULL)")
 
 
 def event_instant() -> Column:

@@ -5,13 +5,12 @@ name of the neighbour that hashes lowest, itself included, and nodes of one name
 nodes goes in each pass, so even a long chain needs only logarithmically many, each cheaper than the last.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.iteration import fixed_partitioning
 from clickloom.operators.joins import HotKeys, skew_join
-from clickloom.scratch import spool
+from clickloom.scratch import materialize, spool
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,20 +18,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, though not a particular one.
     """
+    # Written tables, because a checkpoint would carry over size estimates that multiply with every self-join.
     links = spool(_both_ways(links))
-    renamings = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        renamings.append(spool(_new_names(links, seed)))
-        links = spool(_contract(links, renamings[-1]))
+    passes = []
+    while link_count := links.count():
+        with fixed_partitioning(links.sparkSession, link_count):
+            names = spool(_new_names(links, seed=len(passes)))
+            links = spool(_contract(links, names, HotKeys.find(links, ["node"], link_count)))
+        passes.append((names, link_count))
 
     components = links.select("node", F.col("neighbour").alias("component"))
-    for names in reversed(renamings):
+    for names, link_count in reversed(passes):
         later = components.select(F.col("node").alias("name"), "component")
-        components = skew_join(names, later, ["name"], "left").select(
-            "node", F.coalesce("component", "name").alias("component")
-        )
+        renamed = skew_join(names, later, ["name"], "left", HotKeys.find(names, ["name"], link_count))
+        with fixed_partitioning(links.sparkSession, link_count):
+            components = materialize(renamed.select("node", F.coalesce("component", "name").alias("component")))
     return components
 
 
@@ -43,7 +43,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(column: str):
+    def ticket(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
 
     lowest = F.min(ticket("neighbour"))
@@ -53,9 +53,8 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("node").agg(chosen["name"].alias("name"))
 
 
-def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
     """Rename one end and turn the link around, twice. Links go both ways, so both ends have the same hubs."""
-    hubs = HotKeys.find(links, ["node"])
     for _ in range(2):
         links = skew_join(links, names, ["node"], hot=hubs).select(
             F.col("neighbour").alias("node"), F.col("name").alias("neighbour")

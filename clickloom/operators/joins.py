@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.scratch import materialize
 
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 25_000
 MAX_HOT_KEYS = 4_096
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -29,7 +29,10 @@ class HotKeys:
     hashes: tuple[int, ...]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
+        """Count the keys, unless a known upper bound on the `row_count` shows that none can be hot."""
+        if row_count is not None and row_count < MIN_HOT_ROWS:
+            return cls(())
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= MIN_HOT_ROWS)
         return cls(tuple(row.hash for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
 

@@ -1,20 +1,21 @@
 """Weighted PageRank by power iteration.
 
-The links are partitioned by their source once and stay in place; a step moves only scores. A hub's links are
-spread over many partitions, and its score is copied to each of them.
+The links are partitioned by their source once and stay in place; a step moves only scores, under numeric ids.
+A hub's links are spread over many partitions, and its score is copied to each of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickloom.operators.iteration import fixed_partitioning
 from clickloom.operators.joins import HotKeys, skew_join
 from clickloom.scratch import cached, materialize
 
 HUB_SPLITS = 1_024
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 5
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """(`node`, `score`, `in_weight`, `out_weight`) for each end of the `links` (`source`, `target`, `weight`).
 
     A walker follows a link with probability `damping`, in proportion to its weight, and otherwise jumps to
@@ -22,73 +23,70 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     score by more than `tolerance` of itself.
     """
     links = materialize(links)
-    nodes = materialize(_nodes(links))
-    hubs = HotKeys.find(links.select(_node_id("source").alias("id")), ["id"])
-
-    scores = nodes.select("id", F.lit(1.0).alias("score"), (F.col("out_weight") == 0).alias("dead_end"))
-    totals = _totals(scores.withColumn("before", F.lit(0.0)))
-    with cached(_transitions(links, nodes, hubs)) as transitions:
-        while totals.nodes and totals.change > tolerance:
-            # Between checkpoints the jumping score is held fixed. That only scales the limit, and it lets
-            # several steps run as one job.
-            jump = (totals.score - damping * totals.linked_score) / totals.nodes
-            for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _step(transitions, scores, hubs, damping, jump)
-            scores = materialize(scores)
-            totals = _totals(scores)
+    link_count = links.count()
+    with fixed_partitioning(links.sparkSession, link_count):
+        nodes = materialize(_nodes(links))
+        transitions = materialize(_transitions(links, nodes, link_count))
+        hubs = HotKeys.find(transitions, ["id"], link_count)
+        scores = nodes.selectExpr("id", "1D AS score", "0D AS before", "out_weight = 0 AS dead_end")
+        totals = _totals(scores)
+        with cached(_partitioned(transitions, hubs)) as transitions:
+            while totals.nodes and totals.change > tolerance:
+                # Scores are scaled so that jumps bring each node 1, and that is held fixed until the next
+                # checkpoint. It only scales the limit, and it lets several identical steps run as one job.
+                jump = (totals.score - damping * totals.linked_score) / totals.nodes
+                scores = scores.withColumn("score", F.col("score") / jump)
+                for _ in range(STEPS_PER_CHECKPOINT):
+                    scores = _step(transitions, scores, hubs, damping)
+                scores = materialize(scores)
+                totals = _totals(scores)
     share = F.col("score") / F.lit(totals.score)
     return nodes.join(scores, "id").select("node", share.alias("score"), "in_weight", "out_weight")
 
 
-def _node_id(name: str) -> Column:
-    """A 128-bit digest, so that the steps do not shuffle long names."""
-    return F.unhex(F.substring(F.sha2(name, 256), 1, 32))
-
-
 def _nodes(links: DataFrame) -> DataFrame:
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, incoming, outgoing)")
     return (
         ends.groupBy("node")
         .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight"))
-        .withColumn("id", _node_id("node"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _transitions(links: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
+def _transitions(links: DataFrame, nodes: DataFrame, link_count: int) -> DataFrame:
     """The chance of each link, and for each node a link of chance 0 to itself that carries its own facts."""
-    by_id = links.select(_node_id("source").alias("id"), _node_id("target").alias("to_id"), "weight")
-    chances = skew_join(by_id, nodes.select("id", "out_weight"), ["id"], hot=hubs).select(
-        "id", "to_id", (F.col("weight") / F.col("out_weight")).alias("chance")
-    )
-    stays = nodes.selectExpr("id", "id AS to_id", "0D AS chance", "out_weight = 0 AS own_dead_end")
-    transitions = chances.unionByName(stays, allowMissingColumns=True)
-    if hubs:
-        split = F.when(hubs.contain(["id"]), F.pmod(F.hash("to_id"), F.lit(HUB_SPLITS))).otherwise(0)
-        transitions = transitions.withColumn("split", split)
-    return transitions.repartition(*_join_keys(hubs)).sortWithinPartitions(*_join_keys(hubs))
+    ends = {"source": ["id", "out_weight"], "target": ["id AS to_id"]}
+    numbered = links
+    for end, columns in ends.items():
+        hubs = HotKeys.find(links, [end], link_count)
+        numbered = skew_join(numbered, nodes.selectExpr(f"node AS {end}", *columns), [end], hot=hubs)
+    moves = numbered.selectExpr("id", "to_id", "weight / out_weight AS chance", "NULL AS own_dead_end")
+    return moves.union(nodes.selectExpr("id", "id", "0D", "out_weight = 0"))
 
 
-def _join_keys(hubs: HotKeys) -> list[str]:
-    return ["id", "split"] if hubs else ["id"]
+def _partitioned(transitions: DataFrame, hubs: HotKeys) -> DataFrame:
+    if not hubs:
+        return transitions.repartition("id")
+    split = F.when(hubs.contain(["id"]), F.pmod(F.hash("to_id"), F.lit(HUB_SPLITS))).otherwise(0)
+    return transitions.withColumn("split", split).repartition("id", "split")
 
 
-def _step(transitions: DataFrame, scores: DataFrame, hubs: HotKeys, damping: float, jump: float) -> DataFrame:
-    scores = scores.select("id", "score")
+def _step(transitions: DataFrame, scores: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
     if hubs:
         last_split = F.when(hubs.contain(["id"]), HUB_SPLITS - 1).otherwise(0)
         scores = scores.withColumn("split", F.explode(F.sequence(F.lit(0), last_split)))
     return (
-        transitions.join(scores.hint("merge"), _join_keys(hubs))
-        .groupBy(F.col("to_id").alias("id"))
+        transitions.join(scores.hint("shuffle_hash"), ["id", "split"] if hubs else "id")
+        .groupBy(F.expr("to_id AS id"))
         .agg(
-            (jump + damping * F.expr("sum(chance * score)")).alias("score"),
-            F.expr("max(score) FILTER (WHERE own_dead_end IS NOT NULL)").alias("before"),
-            F.max("own_dead_end").alias("dead_end"),
+            F.expr(f"1 + {damping}D * sum(chance * score) AS score"),
+            F.expr("max(score) FILTER (WHERE own_dead_end IS NOT NULL) AS before"),
+            F.expr("max(own_dead_end) AS dead_end"),
         )
     )
 
 
-def _totals(scores: DataFrame):
+def _totals(scores: DataFrame) -> Row:
     return scores.selectExpr(
         "count(*) AS nodes",
         "sum(score) AS score",

@@ -5,7 +5,7 @@ logarithmic bins, the bin counts show which bin holds each wanted rank, and only
 sorted. Percentile p is the least value with at least p% of the values at or below it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_null_safe
 
-BINS_PER_DOUBLING = 128
+BINS_PER_DOUBLING = 64
 _DOUBLINGS_BELOW_ONE = 1_075
 
 
@@ -32,23 +32,29 @@ def percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int])
 
 def overlapping_percentiles(
     counts: DataFrame,
-    cells: Sequence[str],
-    assign: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
+    series: Sequence[str],
+    groups_of_cell: Column,
+    contains_cell: Column,
     percents: Sequence[int],
 ) -> DataFrame:
     """Like `percentiles`, for groups that share values, such as sliding windows or the faces of a cube.
 
-    `counts` is keyed by `cells`. `assign` repeats a row once for each group that its cell belongs to and adds
-    the group's `keys`. It is applied to bin counts, so the values themselves are not multiplied.
+    The keys of `counts` are the `series`, which every group keeps, and further columns that name a cell.
+    `groups_of_cell` is the array of the groups that a cell belongs to, and `contains_cell` the same relation as
+    a condition on a column `group`. Only bin counts are repeated for each group, never the values.
     """
+    keys = [*series, "group"]
     binned = counts.withColumn("bin", _bin(F.col("value")))
-    members = assign(_histogram(binned, cells))
-    histogram = members.groupBy(*keys, "bin").agg(F.sum("in_bin").alias("in_bin"), F.sum("mass").alias("mass"))
+    histogram = (
+        _histogram(binned, counts.drop("value", "weight").columns)
+        .withColumn("group", F.explode(groups_of_cell))
+        .groupBy(*keys, "bin")
+        .agg(F.sum("in_bin").alias("in_bin"), F.sum("mass").alias("mass"))
+    )
     targets = _target_bins(histogram, keys, percents)
-    wanted = join_null_safe(members.drop("in_bin", "mass"), targets, [*keys, "bin"])
     candidates = (
-        join_null_safe(binned, wanted, [*cells, "bin"])
+        join_null_safe(binned, targets, [*series, "bin"])
+        .where(contains_cell)
         .groupBy(*targets.columns, "value")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -76,7 +82,9 @@ def _target_bins(histogram: DataFrame, keys: Sequence[str], percents: Sequence[i
     ).withColumn("below", F.col("through") - F.col("in_bin"))
     holds_rank = [_reaches(F.col("through"), p) & ~_reaches(F.col("below"), p) for p in percents]
     mean = F.col("mass") / F.col("size")
-    return placed.where(reduce(or_, holds_rank)).select(*keys, "bin", "below", "size", mean.alias("mean"))
+    targets = placed.where(reduce(or_, holds_rank)).select(*keys, "bin", "below", "size", mean.alias("mean"))
+    # These few rows per group are the side to hash; the values then stream past them unsorted.
+    return targets.hint("shuffle_hash")
 
 
 def _pick(candidates: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.iteration import fixed_partitioning
 from clickloom.operators.joins import HotKeys, broadcast_if_small, skew_join, union_all
 from clickloom.scratch import materialize
 
@@ -17,26 +18,26 @@ def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     `links` is read once per level, so it should be materialized.
     """
     links = links.select(F.col("source").alias("node"), "target")
-    hubs = HotKeys.find(links, ["node"])
-    frontier = materialize(
-        starts.distinct().select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
-    )
-    levels, depth, reached_bytes = [frontier], 0, 0
-    while frontier_bytes := _measure(frontier):
-        depth += 1
-        reached_bytes += frontier_bytes
-        sources = broadcast_if_small(frontier.select("node"), frontier_bytes)
-        reached = broadcast_if_small(union_all(levels).select("node"), reached_bytes)
-        frontier = materialize(
-            skew_join(links, sources, ["node"], "left_semi", hubs)
-            .groupBy("target")
-            .agg(F.min("node").alias("via"))
-            .select(F.col("target").alias("node"), F.lit(depth).alias("depth"), "via")
-            .join(reached, "node", "left_anti")
-        )
-        levels.append(frontier)
-        if len(levels) > _MAX_UNION_PARTS:
-            levels = [materialize(union_all(levels).hint("rebalance"))]
+    link_count = links.count()
+    with fixed_partitioning(links.sparkSession, link_count):
+        hubs = HotKeys.find(links, ["node"], link_count)
+        frontier = materialize(starts.distinct().selectExpr("node", "0 AS depth", "string(NULL) AS via"))
+        levels, depth, reached_bytes = [frontier], 0, 0
+        while frontier_bytes := _measure(frontier):
+            depth += 1
+            reached_bytes += frontier_bytes
+            sources = broadcast_if_small(frontier.select("node"), frontier_bytes)
+            reached = broadcast_if_small(union_all(levels).select("node"), reached_bytes)
+            frontier = materialize(
+                skew_join(links, sources, ["node"], "left_semi", hubs)
+                .groupBy("target")
+                .agg(F.min("node").alias("via"))
+                .selectExpr("target AS node", f"{depth} AS depth", "via")
+                .join(reached, "node", "left_anti")
+            )
+            levels.append(frontier)
+            if len(levels) > _MAX_UNION_PARTS:
+                levels = [materialize(union_all(levels).repartition("node"))]
     return union_all(levels)
 
 

@@ -59,5 +59,5 @@ def vitals_to_export_events(reports: DataFrame, loads: DataFrame, zone: str = SI
 def query_vitals_to_export_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the vitals reports as export shards and read them back."""
     events = vitals_to_export_events(read_table(spark, sf_dir, "vitals_reports"), read_table(spark, sf_dir, "page_loads"))
-    stored = write_shards(events, Warehouse.scratch(spark), "collected_vitals").read()
+    stored = write_shards(events, Warehouse.scratch(spark), "collected_vitals", rebalance=True).read()
     return stored.select("report_id", "event_name", "event_timestamp", "event_date", "user_pseudo_id", "event_params")

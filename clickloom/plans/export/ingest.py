@@ -27,25 +27,20 @@ def _shard_of_file() -> Column:
     return F.when(F.col("file_name").rlike(pattern), F.regexp_extract("file_name", pattern, 1))
 
 
-def _decode(value: Column, data_type: str) -> Column:
+def _decode(event: Column, name: str, data_type: str) -> Column:
     if data_type == "string":
-        return strict_json.as_string(value)
+        return strict_json.string_at(event, name)
     if data_type == "bigint":
-        return strict_json.as_integer(value)
+        return strict_json.integer_at(event, name)
     if data_type != PARAM_LIST:
-        return F.try_variant_get(value, "$", data_type)
+        return strict_json.cast_at(event, name, data_type)
     # A direct cast would turn 1.5 and true into integers, so that slot goes through its text.
     return F.transform(
-        F.try_variant_get(value, "$", data_type.replace("bigint", "string")),
+        strict_json.cast_at(event, name, data_type.replace("bigint", "string")),
         lambda entry: entry.withField("value.int_value", strict_json.parse_integer(entry.value.int_value)),
     )
 
 
-def _has_shape(value: Column, data_type: str) -> Column:
-    is_container = strict_json.is_array if data_type.startswith("array") else strict_json.is_object
-    return strict_json.is_absent(value) | is_container(value)
-
-
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Each line with its `status`, its shard and the export's columns, which mean something only if it is ok.
 
@@ -53,15 +48,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     and a time since 1970, and its lists and records are lists and records. Unknown fields are ignored.
     """
     event = F.col("event")
-    members = {name: strict_json.member(event, name) for name in _DUMPED_COLUMNS}
-    decoded = lines.withColumn("event", strict_json.parse_strict(lines.sparkSession, F.col("line_text"))).withColumns(
-        {name: _decode(members[name], data_type) for name, data_type in _DUMPED_COLUMNS.items()}
-    )
+    parsed = lines.withColumn("event", strict_json.parse_strict(lines.sparkSession, F.col("line_text")))
+    decoded = parsed.withColumns({name: _decode(event, name, kind) for name, kind in _DUMPED_COLUMNS.items()})
+    nested = [name for name, kind in _DUMPED_COLUMNS.items() if kind.startswith(("array", "struct"))]
     checks = [
         F.col("event_name") != "",
         event_date().isNotNull(),
         F.col("event_timestamp").between(0, LAST_MICROS),
-        *[_has_shape(members[name], data_type) for name, data_type in _DUMPED_COLUMNS.items() if "<" in data_type],
+        *[F.col(name).isNotNull() | strict_json.is_absent(event, name) for name in nested],
     ]
     status = F.when(~strict_json.is_object(event), MALFORMED).when(reduce(and_, checks), OK).otherwise(INVALID)
     return decoded.withColumns({"status": status, "table_suffix": _shard_of_file()}).drop("event")

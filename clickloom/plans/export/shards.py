@@ -15,14 +15,14 @@ from clickloom.sources.warehouse import Table, Warehouse
 EVENT_IDENTITY = ["event_timestamp", "event_name", "event_date", "user_pseudo_id", "event_params"]
 
 
-def shard_table(target: Warehouse, name: str) -> Table:
-    """A table with one partition per shard."""
-    return target.table(name, partition_by="table_suffix")
+def shard_table(target: Warehouse, name: str, rebalance: bool = False) -> Table:
+    """A table with one partition per shard. Events are read shard by shard, so a plain copy needs no shuffle."""
+    return target.table(name, partition_by="table_suffix", rebalance=rebalance)
 
 
-def write_shards(events: DataFrame, target: Warehouse, name: str = "events") -> Table:
-    """Create or replace a sharded copy of `events`."""
-    table = shard_table(target, name)
+def write_shards(events: DataFrame, target: Warehouse, name: str = "events", rebalance: bool = False) -> Table:
+    """Create or replace a sharded copy of `events`. Set `rebalance` if a shuffle has mixed their shards."""
+    table = shard_table(target, name, rebalance)
     table.overwrite(events)
     return table
 
@@ -81,7 +81,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def deduplicate_export(events: DataFrame, target: Warehouse, name: str = "events_distinct") -> DataFrame:
     """Write `distinct_events` by shard, and report by day and event name what was removed."""
-    stored = write_shards(distinct_events(events), target, name).read()
+    stored = write_shards(distinct_events(events), target, name, rebalance=True).read()
     return stored.groupBy(event_date().alias("event_date"), "event_name").agg(
         F.sum("copies").alias("input_rows"),
         F.count("*").alias("kept_rows"),

@@ -45,7 +45,7 @@ def purchase_propensity(events: DataFrame, score_from: date) -> DataFrame:
 
     features = _opening_features()
     facts = {name: (at_start, value) for name, value in features.items()}
-    sessions = materialize(aggregate_sessions(events, purchased=(F.max, named("purchase")), **facts))
+    sessions = materialize(aggregate_sessions(events, purchased=F.max(named("purchase")), **facts))
     is_training = (F.col("session_date") < score_from).eqNullSafe(True)
     scored = sessions.where(~is_training)
 

@@ -63,8 +63,8 @@ def abandoned_carts(events: DataFrame, recovery_days: int = 7) -> DataFrame:
     carts = (
         aggregate_sessions(
             events,
-            cart_adds=(F.count_if, named("add_to_cart")),
-            furthest=(F.max, F.array_position(stages, F.col("event_name")).cast("int")),
+            cart_adds=F.count_if(named("add_to_cart")),
+            furthest=F.max(F.array_position(stages, F.col("event_name")).cast("int")),
         )
         .select(*VISIT, F.col("last_at").alias("at"), "cart_adds", F.get(stages, F.col("furthest") - 1).alias("step"))
         .where("cart_adds > 0 AND step != 'purchase'")

@@ -5,20 +5,16 @@ that combines before the shuffle, so the rollup is one scan and one shuffle howe
 that reads few of the columns pays only for those: Catalyst prunes the other aggregates and their lookups.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.events import SESSION_EVENTS, SHOPPING_STAGES, VISIT, named, visit_events
-from clickloom.functions.aggregates import earliest
-from clickloom.functions.params import is_engaged, string_param, text_param, user_property
+from clickloom.events import SESSION_EVENTS, SHOPPING_STAGES, VISIT, named
+from clickloom.functions.aggregates import Fact, earliest, roll_up
+from clickloom.functions.params import int_param, is_engaged, string_param, text_param, user_property
 from clickloom.functions.times import PACIFIC, as_utc, date_in_zone, event_date, from_micros
 
-# An aggregate, and the value that each event gives it.
-Fact = tuple[Callable[[str], Column], Column]
-
 
 def stage_count(stage: str) -> str:
     """The session column that counts the events of a shopping stage."""
@@ -38,8 +34,8 @@ def unique_session_id(visitor: Column, session_id: Column) -> Column:
 def _facts() -> dict[str, Fact]:
     return {
         "user_id": (earliest, F.col("user_id")),
-        "session_first_visit": (F.max, named("first_visit").cast("long")),
-        **{stage_count(stage): (F.count_if, named(stage)) for stage in SHOPPING_STAGES},
+        "session_first_visit": F.max(named("first_visit").cast("long")),
+        **{stage_count(stage): F.count_if(named(stage)) for stage in SHOPPING_STAGES},
         "session_purchase_revenue": (F.sum, F.col("ecommerce.purchase_revenue")),
         "session_purchase_currency": (earliest, F.when(named("purchase"), string_param("currency"))),
         "session_purchase_revenue_in_usd": (F.sum, F.col("ecommerce.purchase_revenue_in_usd")),
@@ -62,21 +58,23 @@ def _facts() -> dict[str, Fact]:
 
 
 def aggregate_sessions(events: DataFrame, **facts: Fact) -> DataFrame:
-    """One row per session: its ids, `session_date`, `first_at` and `last_at` in microseconds, and `facts`."""
-    values = {name: value for name, (_, value) in facts.items()}
-    return (
-        visit_events(events, SESSION_EVENTS, session_date=event_date(), **values)
-        .groupBy(*VISIT)
-        .agg(
-            F.min("session_date").alias("session_date"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.max(named("page_view")).alias("has_page_view"),
-            *[aggregate(name).alias(name) for name, (aggregate, _) in facts.items()],
-        )
-        .where("has_page_view")
-        .drop("has_page_view")
+    """One row per session: its ids, `session_date`, `first_at` and `last_at` in microseconds, and `facts`.
+
+    Facts may refer to an event's `event_name` and its time `at`.
+    """
+    # Filtering on the session id beforehand would look it up twice for every event.
+    is_session = F.max(named("page_view") & F.col("ga_session_id").isNotNull())
+    visits = roll_up(
+        events.where(named(*SESSION_EVENTS) & F.col("user_pseudo_id").isNotNull()),
+        keys={"ga_session_id": int_param("ga_session_id"), "user_pseudo_id": F.col("user_pseudo_id")},
+        inputs={"event_name": F.col("event_name"), "at": F.col("event_timestamp")},
+        is_session=is_session,
+        session_date=(F.min, event_date()),
+        first_at=F.min("at"),
+        last_at=F.max("at"),
+        **facts,
     )
+    return visits.where("is_session").select(*VISIT, "session_date", "first_at", "last_at", *facts)
 
 
 def user_sessions(events: DataFrame, run_time: datetime | None = None, **extra_facts: Fact) -> DataFrame:

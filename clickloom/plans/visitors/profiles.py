@@ -18,12 +18,12 @@ def visitor_lifetime_profiles(events: DataFrame) -> DataFrame:
     """One profile per visitor with a session: activity, revenue, acquisition, and the way to a first purchase."""
     sessions = aggregate_sessions(
         events,
-        page_views=(F.count_if, named("page_view")),
-        purchases=(F.count_if, named("purchase")),
+        page_views=F.count_if(named("page_view")),
+        purchases=F.count_if(named("purchase")),
         revenue=(F.sum, F.col("ecommerce.purchase_revenue_in_usd")),
         ltv_revenue=(F.max, F.col("user_ltv.revenue")),
         acquisition=(F.min, stamped(F.col("traffic_source.medium"), F.col("event_timestamp"))),
-        bought_at=(F.min, F.when(named("purchase"), F.col("event_timestamp"))),
+        bought_at=F.min(F.when(named("purchase"), F.col("at"))),
     )
     return (
         with_group_totals(sessions, ["user_pseudo_id"], first_bought_at=F.min("bought_at"))

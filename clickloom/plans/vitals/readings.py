@@ -4,12 +4,13 @@ A browser reports one measured instance of a metric several times as its value g
 rows. A reading gathers all events with the same name, metric id and session id.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.events import VITALS, named
+from clickloom.functions.aggregates import Fact, roll_up
 from clickloom.functions.params import int_param, number_param, string_param
 from clickloom.functions.times import event_date, from_micros
 from clickloom.functions.values import finite
@@ -51,31 +52,26 @@ def event_target() -> Column:
     return whole_target(string_param("debug_target"), string_param("debug_target2"))
 
 
-def metric_readings(
-    events: DataFrame, metrics: Sequence[str] = VITALS, **facts: tuple[Callable[[str], Column], Column]
-) -> DataFrame:
-    """One row per reading that has a finite value.
+def metric_readings(events: DataFrame, metrics: Sequence[str] = VITALS, **facts: Fact) -> DataFrame:
+    """One row per reading that has both ids and a finite value.
 
-    A row has `metric_name`, `metric_id`, `ga_session_id`, the largest `value`, the latest `event_date` and
-    `measured_at`, and the `facts`, each given as an aggregate and the value that an event gives it.
+    A row has `ga_session_id`, `metric_id`, `metric_name`, the largest `value`, the latest `event_date` and
+    `measured_at`, and the `facts`, which may refer to an event's `value`.
     """
-    flat = events.where(named(*metrics)).select(
-        int_param("ga_session_id").alias("ga_session_id"),
-        string_param("metric_id").alias("metric_id"),
-        F.col("event_name").alias("metric_name"),
-        metric_value().alias("value"),
-        event_date().alias("event_date"),
-        "event_timestamp",
-        *[value.alias(name) for name, (_, value) in facts.items()],
-    )
-    return (
-        flat.where("ga_session_id IS NOT NULL AND metric_id IS NOT NULL")
-        .groupBy("ga_session_id", "metric_id", "metric_name")
-        .agg(
-            F.max("value").alias("value"),
-            F.max("event_date").alias("event_date"),
-            from_micros(F.max("event_timestamp")).alias("measured_at"),
-            *[aggregate(name).alias(name) for name, (aggregate, _) in facts.items()],
-        )
-        .where("value IS NOT NULL")
+    keys = {
+        "ga_session_id": int_param("ga_session_id"),
+        "metric_id": string_param("metric_id"),
+        "metric_name": F.col("event_name"),
+    }
+    # Filtering on the ids beforehand would look them up twice for every event.
+    groups = roll_up(
+        events.where(named(*metrics)),
+        keys,
+        inputs={"at": F.col("event_timestamp")},
+        usable_events=F.expr("count(ga_session_id, metric_id, value)"),
+        value=(F.max, metric_value()),
+        event_date=(F.max, event_date()),
+        measured_at=from_micros(F.max("at")),
+        **facts,
     )
+    return groups.where("usable_events > 0").drop("usable_events")

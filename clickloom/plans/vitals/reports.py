@@ -91,15 +91,16 @@ def page_vitals_assessment(events: DataFrame) -> DataFrame:
 def vitals_rolling_p75(events: DataFrame, window_days: int = 28) -> DataFrame:
     """Each metric's 75th percentile by page type, over the `window_days` ending on each day with readings."""
     series = ["metric_name", "page_type"]
-    cells, windows = [*series, "event_date"], [*series, "window_end"]
-    counts = materialize(value_counts(metric_readings(events, page_type=(F.min, text_param("page_type"))), cells))
-
-    def into_windows(days: DataFrame) -> DataFrame:
-        return days.withColumn("window_end", F.explode(F.sequence("event_date", F.date_add("event_date", window_days - 1))))
-
-    rolled = overlapping_percentiles(counts, cells, into_windows, windows, [75])
-    measured = counts.select(*series, F.col("event_date").alias("window_end")).distinct()
-    return join_null_safe(rolled, measured, windows, "left_semi").select(*windows, F.col("size").alias("readings"), "p75")
+    readings = metric_readings(events, page_type=(F.min, text_param("page_type")))
+    counts = materialize(value_counts(readings, [*series, "event_date"]))
+    first_end, last_end = F.col("event_date"), F.date_add("event_date", window_days - 1)
+    windows = overlapping_percentiles(
+        counts, series, F.sequence(first_end, last_end), F.col("group").between(first_end, last_end), [75]
+    )
+    measured = counts.select(*series, F.col("event_date").alias("group")).distinct()
+    return join_null_safe(windows, measured, [*series, "group"], "left_semi").selectExpr(
+        *series, "group AS window_end", "size AS readings", "p75"
+    )
 
 
 def vitals_weekly_regressions(events: DataFrame, min_readings: int = 20, worse_by: float = 1.25) -> DataFrame:
@@ -161,27 +162,20 @@ def vitals_worst_elements(events: DataFrame, top: int = 10) -> DataFrame:
 
 def vitals_by_client_hints(events: DataFrame) -> DataFrame:
     """Each metric's 75th percentile for every combination of the three client hints; null stands for all."""
-    readings = metric_readings(
-        events,
-        connection=(F.min, string_param("effective_connection_type")),
-        saver=(F.min, string_param("save_data")),
-        width=(F.min, int_param("width")),
-    )
+    text_hints = {key: (F.min, string_param(key)) for key in ("effective_connection_type", "save_data")}
+    hints = [*text_hints, "viewport"]
     width = F.col("width")
-    screen = F.when(width >= WIDE_FROM, "wide").when(width >= MEDIUM_FROM, "medium").when(width > 0, "narrow")
-    hints = {"connection": "effective_connection_type", "saver": "save_data", "screen": "viewport"}
-    cells, keys = ["metric_name", *hints], ["metric_name", *hints.values()]
-    counts = materialize(value_counts(readings.withColumn("screen", screen).fillna("unknown", list(hints)), cells))
-
-    def into_cube(rows: DataFrame) -> DataFrame:
-        faces = [
-            F.struct(*[F.when(F.lit(keep), F.col(cell)).alias(name) for keep, (cell, name) in zip(kept, hints.items())])
-            for kept in product([True, False], repeat=len(hints))
-        ]
-        return rows.select("*", F.inline(F.array(*faces)))
-
-    cube = overlapping_percentiles(counts, cells, into_cube, keys, [75])
-    return cube.select(*keys, F.col("size").alias("readings"), "p75")
+    viewport = F.when(width >= WIDE_FROM, "wide").when(width >= MEDIUM_FROM, "medium").when(width > 0, "narrow")
+    readings = metric_readings(events, width=(F.min, int_param("width")), **text_hints).withColumn("viewport", viewport)
+    counts = value_counts(readings.fillna("unknown", hints), ["metric_name", *hints])
+
+    faces = [
+        F.struct(*[F.when(F.lit(is_kept), F.col(hint)).alias(hint) for hint, is_kept in zip(hints, kept)])
+        for kept in product([True, False], repeat=len(hints))
+    ]
+    on_face = F.expr(" AND ".join(f"coalesce(group.{hint}, {hint}) = {hint}" for hint in hints))
+    cube = overlapping_percentiles(counts, ["metric_name"], F.array(*faces), on_face, [75])
+    return cube.selectExpr("metric_name", "group.*", "size AS readings", "p75")
 
 
 def vitals_conversion_impact(events: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.events import VISIT, VITALS, named, visit_events
-from clickloom.functions.aggregates import earliest
+from clickloom.functions.aggregates import earliest, roll_up
 from clickloom.functions.params import int_param, is_engaged, number_param, string_param, text_param
 from clickloom.functions.times import as_utc, event_date, from_micros, from_millis
-from clickloom.functions.urls import path_of, path_param
+from clickloom.functions.urls import path_of
 from clickloom.operators.joins import with_group_totals
 from clickloom.operators.timeline import Timeline, count_before
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
@@ -31,62 +31,46 @@ def _session_labels() -> list[Column]:
 def _metric_groups(events: DataFrame) -> DataFrame:
     """One row per session id and metric id, named after its earliest event."""
     details = {
-        "country": F.col("geo.country"),
-        "continent": F.col("geo.continent"),
-        "region": F.col("geo.region"),
-        "call_timestamp": from_millis(int_param("call_timestamp")),
-        "call_sequence": int_param("call_sequence"),
-        "page_timestamp": from_millis(number_param("page_timestamp")),
+        **{field: F.col(f"geo.{field}") for field in ("country", "continent", "region")},
+        **{f"traffic_{field}": F.col(f"traffic_source.{field}") for field in ("medium", "name", "source")},
+        **{key: int_param(key) for key in ("call_sequence", "width", "height")},
+        **{key: string_param(key) for key in ("effective_connection_type", "save_data")},
         "device_category": F.col("device.category"),
         "device_os": F.col("device.operating_system"),
         "device_browser": F.col("device.web_info.browser"),
-        **{f"traffic_{field}": F.col(f"traffic_source.{field}") for field in ("medium", "name", "source")},
         "user_pseudo_id": F.col("user_pseudo_id"),
-        "page_location": string_param("page_location"),
-        "location_with_path": F.when(path_param("page_location").isNotNull(), string_param("page_location")),
         "page_type": text_param("page_type"),
-        "target_head": string_param("debug_target"),
-        "target_rest": string_param("debug_target2"),
-        "split_target": F.concat(string_param("debug_target"), string_param("debug_target2")),
-        "effective_connection_type": string_param("effective_connection_type"),
-        "save_data": string_param("save_data"),
-        "width": int_param("width"),
-        "height": int_param("height"),
     }
-    flat = events.where(named(*VITALS, *CONTEXT_EVENTS)).select(
-        int_param("ga_session_id").alias("ga_session_id"),
-        string_param("metric_id").alias("metric_id"),
-        "event_name",
-        F.col("event_timestamp").alias("at"),
-        event_date().alias("event_date"),
-        number_param("metric_value").alias("value"),
-        string_param("metric_rating").alias("rating"),
-        is_engaged().alias("engaged"),
-        "ecommerce.purchase_revenue",
-        *[value.alias(name) for name, value in details.items()],
-    )
-    rated = F.when(F.col("rating").isNotNull(), F.struct("value", "rating"))
-    return (
-        flat.where("ga_session_id IS NOT NULL")
-        .groupBy("ga_session_id", "metric_id")
-        .agg(
-            earliest("event_name").alias("metric_name"),
-            from_micros(F.max("at")).alias("event_timestamp"),
-            F.max("event_date").alias("event_date"),
-            F.max("value").alias("value"),
-            F.max(rated)["rating"].alias("metric_rating"),
-            F.max("engaged").alias("engaged"),
-            F.sum("purchase_revenue").alias("session_revenue"),
-            *[F.min(name).alias(name) for name in details],
-        )
-        .withColumns(
-            {
-                "page_location": F.coalesce("location_with_path", "page_location"),
-                "debug_target": F.coalesce("split_target", whole_target(F.col("target_head"), F.col("target_rest"))),
-            }
-        )
-        .drop("location_with_path", "split_target", "target_head", "target_rest")
+    inputs = {
+        "event_name": F.col("event_name"),
+        "at": F.col("event_timestamp"),
+        "call_millis": int_param("call_timestamp"),
+        "page_millis": number_param("page_timestamp"),
+        "rating": string_param("metric_rating"),
+        "location": string_param("page_location"),
+        "head": string_param("debug_target"),
+        "rest": string_param("debug_target2"),
+    }
+    location = F.col("location")
+    groups = roll_up(
+        events.where(named(*VITALS, *CONTEXT_EVENTS)),
+        {"ga_session_id": int_param("ga_session_id"), "metric_id": string_param("metric_id")},
+        inputs,
+        tagged_events=F.count("ga_session_id"),
+        metric_name=earliest("event_name"),
+        event_timestamp=from_micros(F.max("at")),
+        event_date=(F.max, event_date()),
+        value=(F.max, number_param("metric_value")),
+        metric_rating=F.max(F.when(F.col("rating").isNotNull(), F.struct("value", "rating")))["rating"],
+        engaged=(F.max, is_engaged()),
+        session_revenue=(F.sum, F.col("ecommerce.purchase_revenue")),
+        call_timestamp=F.min(from_millis(F.col("call_millis"))),
+        page_timestamp=F.min(from_millis(F.col("page_millis"))),
+        page_location=F.coalesce(F.min(F.when(path_of(location).isNotNull(), location)), F.min(location)),
+        debug_target=F.coalesce(F.min(F.concat("head", "rest")), whole_target(F.min("head"), F.min("rest"))),
+        **{name: (F.min, value) for name, value in details.items()},
     )
+    return groups.where("tagged_events > 0").drop("tagged_events")
 
 
 def web_vitals_summary(events: DataFrame, run_time: datetime) -> DataFrame:

@@ -41,9 +41,13 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, for one-off runs."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def table(self, name: str, partition_by: str, cluster_by: Sequence[str] = ()) -> "Table":
-        """Open a table, which need not exist yet. A change that was stopped midway is completed first."""
-        return Table(self, name, partition_by, cluster_by)
+    def table(self, name: str, partition_by: str, cluster_by: Sequence[str] = (), rebalance: bool = True) -> "Table":
+        """Open a table, which need not exist yet. A change that was stopped midway is completed first.
+
+        Rebalancing before a write gives a small partition one file and spreads a large one over many tasks. It
+        costs a shuffle, so turn it off for rows that already arrive grouped by partition.
+        """
+        return Table(self, name, partition_by, cluster_by, rebalance)
 
 
 class Table:
@@ -53,13 +57,14 @@ class Table:
     catalog that has never seen the table, such as the in-memory catalog of a new session.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, partition_by: str, cluster_by: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, partition_by: str, cluster_by: Sequence[str], rebalance: bool):
         self.spark = warehouse.spark
         self.name = name
         self.identifier = f"`{warehouse.namespace}`.`{name}`"
         self.folder = f"{warehouse.folder}/{name}"
         self.partition_by = partition_by
         self._cluster_by = cluster_by
+        self._rebalance = rebalance
         self._warehouse = warehouse
         self._state_file = f"{self.folder}/_table.json"
         self._state = json.loads(files.read_text(self.spark, self._state_file) or "{}")
@@ -84,7 +89,7 @@ class Table:
             self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {sql_literal(properties['description'])}")
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.identifier).select(*self._state["columns"])
+        return self.spark.table(self.identifier).selectExpr(*self._state["columns"])
 
     def partitions(self) -> set[str | None]:
         """The partitions that hold rows; none for a table that is empty or absent."""
@@ -102,8 +107,11 @@ class Table:
         """Create or replace the table. Old properties go first, and the new ones mark a finished write."""
         previous = self.partitions()
         self._define(rows.schema)
-        self.overwrite_partitions(rows)
-        self.drop_partitions(previous - self.partitions())
+        if previous:
+            self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
+            self.drop_partitions(previous - self.partitions())
+        else:
+            self.append(rows)
         self.set_properties(**properties)
 
     def overwrite_partitions(self, rows: DataFrame, clearing: Iterable[str | None] = ()) -> None:
@@ -111,10 +119,12 @@ class Table:
 
         `rows` must not be read from this table.
         """
-        self.create_if_absent(rows.schema)
-        outdated = self.partitions().intersection(clearing) if clearing else set()
+        stored = self.partitions()
+        if not stored:
+            self.append(rows)
+            return
         self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
-        if outdated:
+        if outdated := stored.intersection(clearing):
             self.drop_partitions(outdated - self._partitions_of(rows))
 
     def append(self, rows: DataFrame) -> None:
@@ -128,7 +138,7 @@ class Table:
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key not yet stored. Nulls are equal, and the key must fix the partition."""
         self.create_if_absent(rows.schema)
-        distinct = self._conformed(rows).dropDuplicates(list(keys))
+        distinct = self._adopted(rows).dropDuplicates(list(keys))
         if not self.partitions():
             self.append(distinct)
             return
@@ -148,7 +158,7 @@ class Table:
             self.overwrite_partitions(rows)
             self.set_properties(**properties)
             return
-        with cached(self._conformed(rows)) as added:
+        with cached(self._adopted(rows)) as added:
             changed = added if replacing is None else replacing
             targets = self._partitions_of(changed)
             earliest = min((value or "" for value in targets), default="")
@@ -230,15 +240,16 @@ class Table:
     def _ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self._state["columns"].items())
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """`rows` in the table's column order and session; a stream's own session has no adaptive execution."""
-        return self.read().limit(0).unionByName(rows)
+    def _adopted(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's session. A stream's batches come in one of its own, without adaptive execution."""
+        return rows if rows.sparkSession is self.spark else self.read().limit(0).unionByName(rows)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = self._conformed(rows).hint("rebalance", self.partition_by)
-        ordered = balanced.sortWithinPartitions(self.partition_by, *self._cluster_by)
-        return ordered.select(*self._data_columns(), self.partition_by)
+        if self._rebalance:
+            rows = self._adopted(rows).hint("rebalance", self.partition_by)
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(self.partition_by, *self._cluster_by)
+        return rows.selectExpr(*self._data_columns(), self.partition_by)
 
     def _data_columns(self) -> list[str]:
         return [name for name in self._state["columns"] if name != self.partition_by]

@@ -51,8 +51,8 @@ def live_sessions_table(target: Warehouse) -> Table:
 def start_user_sessions(events: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep one row per session current. The state is a few numbers per visit, with or without a page view."""
     facts = {
-        "session_first_visit": (F.max, named("first_visit").cast("long")),
-        **{stage_count(stage): (F.count_if, named(stage)) for stage in ("page_view", "add_to_cart", "purchase")},
+        "session_first_visit": F.max(named("first_visit").cast("long")),
+        **{stage_count(stage): F.count_if(named(stage)) for stage in ("page_view", "add_to_cart", "purchase")},
         "session_purchase_revenue_in_usd": (F.sum, F.col("ecommerce.purchase_revenue_in_usd")),
     }
     sessions = aggregate_sessions(events, **facts).select(

@@ -19,7 +19,7 @@ _DAILY_SHARD = r"/tables/events_([0-9]{8})\z"
 def with_resource_name(messages: DataFrame) -> DataFrame:
     """Add the `resource_name` that a message is about: 'unknown' if it names none, null if it is no JSON object."""
     entry = F.col("entry")
-    name = F.coalesce(strict_json.as_string(strict_json.member(entry, "protoPayload.resourceName")), F.lit("unknown"))
+    name = F.coalesce(strict_json.string_at(entry, "protoPayload.resourceName"), F.lit("unknown"))
     parsed = messages.withColumn("entry", strict_json.parse_strict(messages.sparkSession, F.col("body")))
     return parsed.withColumn("resource_name", F.when(strict_json.is_object(entry), name)).drop("entry")
 
