@@ -5,7 +5,8 @@ and the collector picks the slot from the value, so one key can arrive in severa
 or slot gives null.
 
 Entries are found with `array_position`, not `filter`: lambdas are interpreted and end whole-stage code
-generation, which makes a wide projection several times slower.
+generation, which makes a wide projection several times slower. Each lookup indexes the list of one slot, so a
+query that needs only numbers never reads the bulky strings.
 """
 
 from pyspark.sql import Column
@@ -16,60 +17,49 @@ from clickloom.functions.values import sql_literal
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
-def _index(key: str, entries: str = "event_params") -> str:
-    return f"int(array_position({entries}.key, {sql_literal(key)})) - 1"
-
-
-def _value(key: str, entries: str = "event_params") -> str:
-    return f"get({entries}, {_index(key, entries)}).value"
-
-
-def _pruned(key: str, slot: str) -> str:
-    """Indexes the slot's own list, so that a query that needs only numbers never reads the bulky strings."""
-    return f"get(event_params.value.{slot}, {_index(key)})"
+def _slot(key: str, slot: str, entries: str = "event_params") -> str:
+    return f"get({entries}.value.{slot}_value, int(array_position({entries}.key, {sql_literal(key)})) - 1)"
 
 
 def _or_else(first: str, second: str) -> str:
-    """Unlike `coalesce`, this lets Spark see that both sides share a lookup and do it once."""
+    """Unlike `coalesce`, this lets Spark see that both sides search for the same key, and search once."""
     return f"if({first} IS NULL, {second}, {first})"
 
 
 def string_param(key: str) -> Column:
     """The string slot."""
-    return F.expr(f"{_value(key)}.string_value")
+    return F.expr(_slot(key, "string"))
 
 
 def int_param(key: str) -> Column:
     """The integer slot."""
-    return F.expr(_pruned(key, "int_value"))
+    return F.expr(_slot(key, "int"))
 
 
 def double_param(key: str) -> Column:
     """The double slot."""
-    return F.expr(_pruned(key, "double_value"))
+    return F.expr(_slot(key, "double"))
 
 
 def text_param(key: str) -> Column:
     """The string slot, else the integer as text: page type 404 and HTTP statuses arrive as integers."""
-    value = _value(key)
-    return F.expr(_or_else(f"{value}.string_value", f"string({value}.int_value)"))
+    return F.expr(_or_else(_slot(key, "string"), f"string({_slot(key, 'int')})"))
 
 
 def number_param(key: str) -> Column:
     """The double slot, else the integer: whole measurements arrive as integers."""
-    return F.expr(_or_else(_pruned(key, "double_value"), f"double({_pruned(key, 'int_value')})"))
+    return F.expr(_or_else(_slot(key, "double"), f"double({_slot(key, 'int')})"))
 
 
 def lenient_number_param(key: str) -> Column:
     """Like `number_param`, else the string slot if it spells a decimal number."""
-    value = _value(key)
-    spelled = f"if({value}.string_value RLIKE {sql_literal(_DECIMAL)}, double({value}.string_value), NULL)"
-    return F.expr(_or_else(f"{value}.double_value", f"coalesce(double({value}.int_value), {spelled})"))
+    spelled = f"double(regexp_substr({_slot(key, 'string')}, {sql_literal(_DECIMAL)}))"
+    return F.expr(_or_else(_slot(key, "double"), f"coalesce(double({_slot(key, 'int')}), {spelled})"))
 
 
 def user_property(key: str) -> Column:
     """The string slot of a user property."""
-    return F.expr(f"{_value(key, 'user_properties')}.string_value")
+    return F.expr(_slot(key, "string", "user_properties"))
 
 
 def is_engaged() -> Column:

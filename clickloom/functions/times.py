@@ -31,6 +31,11 @@ def from_millis(millis: Column) -> Column:
     return F.when(whole.between(FIRST_MICROS // 1000, LAST_MICROS // 1000), F.timestamp_millis(whole))
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The time between two epoch microseconds, with fractions; null if absurd values overflow it."""
+    return F.try_subtract(later, earlier) / SECOND
+
+
 def _epoch_day(instant: Column | str) -> Column:
     micros = F.unix_micros(instant)
     return F.call_function("div", micros - F.pmod(micros, F.lit(DAY)), F.lit(DAY))

@@ -5,12 +5,14 @@ name of the neighbour that hashes lowest, itself included, and nodes of one name
 nodes goes in each pass, so even a long chain needs only logarithmically many, each cheaper than the last.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.iteration import fixed_partitioning
 from clickloom.operators.joins import HotKeys, skew_join
-from clickloom.scratch import materialize, spool
+from clickloom.scratch import materialize, spooled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,21 +20,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, though not a particular one.
     """
-    # Written tables, because a checkpoint would carry over size estimates that multiply with every self-join.
-    links = spool(_both_ways(links))
-    passes = []
-    while link_count := links.count():
-        with fixed_partitioning(links.sparkSession, link_count):
-            names = spool(_new_names(links, seed=len(passes)))
-            links = spool(_contract(links, names, HotKeys.find(links, ["node"], link_count)))
-        passes.append((names, link_count))
-
-    components = links.select("node", F.col("neighbour").alias("component"))
-    for names, link_count in reversed(passes):
-        later = components.select(F.col("node").alias("name"), "component")
-        renamed = skew_join(names, later, ["name"], "left", HotKeys.find(names, ["name"], link_count))
-        with fixed_partitioning(links.sparkSession, link_count):
-            components = materialize(renamed.select("node", F.coalesce("component", "name").alias("component")))
+    spark = links.sparkSession
+    with ExitStack() as tables:
+        # Written tables, because checkpoints carry over size estimates that multiply with every self-join.
+        def spool(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(spooled(rows))
+
+        links = spool(_both_ways(links))
+        passes = []
+        while link_count := links.count():
+            with fixed_partitioning(spark, link_count):
+                names = spool(_new_names(links, seed=len(passes)))
+                links = spool(_contract(links, names, HotKeys.find(links, ["node"], link_count)))
+            passes.append((names, link_count))
+
+        components = links.limit(0).select("node", F.col("neighbour").alias("component"))
+        for names, link_count in reversed(passes):
+            later = components.withColumnRenamed("node", "name")
+            renamed = skew_join(names, later, ["name"], "left", HotKeys.find(names, ["name"], link_count))
+            with fixed_partitioning(spark, link_count):
+                components = materialize(renamed.select("node", F.coalesce("component", "name").alias("component")))
     return components
 
 

@@ -6,7 +6,7 @@ site's addresses, which all start alike. So texts that crowd into one bucket los
 what is left of them is cut again, until every bucket is small.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import union_all, with_group_totals
@@ -47,7 +47,7 @@ def similar_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -
         entries = _cut(sized.where(crowded).select(*entries.columns), max_distance)
 
 
-def _shifts(max_distance: int):
+def _shifts(max_distance: int) -> Column:
     return F.sequence(F.lit(-max_distance), F.lit(max_distance))
 
 
@@ -58,7 +58,7 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
         entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
         .withColumn("shift", F.explode(F.when(F.col("is_probe"), _shifts(max_distance)).otherwise(_shifts(0))))
         # Some shared segment has at most as many edits before it, and after it, as it has segments there.
-        .where(f"abs(shift) <= part AND abs(growth - shift) <= {max_distance} - part")
+        .where(f"abs(shift) <= part AND abs(growth + shift) <= {max_distance} - part")
         .withColumn("head", F.expr(f"int((length(rest) + growth) * part DIV {parts}) + shift"))
         .withColumn("tail", F.expr(f"int((length(rest) + growth) * (part + 1) DIV {parts}) + shift"))
         .where("head >= 0 AND tail <= length(rest)")

@@ -16,6 +16,7 @@ from clickloom.scratch import materialize
 MIN_HOT_ROWS = 25_000
 MAX_HOT_KEYS = 4_096
 MAX_BROADCAST_BYTES = 16 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def text_bytes(rows: DataFrame, column: str) -> int:
+    """What a hash table of one text column would take; 0 without rows."""
+    return rows.agg(F.sum(F.octet_length(column) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Hint a broadcast if the measured size allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.iteration import fixed_partitioning
-from clickloom.operators.joins import HotKeys, broadcast_if_small, skew_join, union_all
+from clickloom.operators.joins import HotKeys, broadcast_if_small, skew_join, text_bytes, union_all
 from clickloom.scratch import materialize
 
-_ROW_OVERHEAD_BYTES = 64
 _MAX_UNION_PARTS = 16
 
 
@@ -23,7 +22,7 @@ def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
         hubs = HotKeys.find(links, ["node"], link_count)
         frontier = materialize(starts.distinct().selectExpr("node", "0 AS depth", "string(NULL) AS via"))
         levels, depth, reached_bytes = [frontier], 0, 0
-        while frontier_bytes := _measure(frontier):
+        while frontier_bytes := text_bytes(frontier, "node"):
             depth += 1
             reached_bytes += frontier_bytes
             sources = broadcast_if_small(frontier.select("node"), frontier_bytes)
@@ -39,7 +38,3 @@ def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
             if len(levels) > _MAX_UNION_PARTS:
                 levels = [materialize(union_all(levels).repartition("node"))]
     return union_all(levels)
-
-
-def _measure(nodes: DataFrame) -> int:
-    return nodes.agg(F.sum(F.octet_length("node") + _ROW_OVERHEAD_BYTES)).first()[0] or 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.events import SHOPPING_STAGES, VISIT, named, visit_events
 from clickloom.functions.params import int_param, string_param, text_param
-from clickloom.functions.times import DAY, MINUTE, SECOND, event_instant, from_micros, utc_date
+from clickloom.functions.times import DAY, MINUTE, event_instant, from_micros, seconds_between, utc_date
 from clickloom.functions.urls import path_param
 from clickloom.operators.timeline import Timeline, count_before, following, previous
 from clickloom.scratch import materialize
@@ -151,14 +151,14 @@ def error_preceding_action(events: DataFrame, within_minutes: int = 30) -> DataF
         Timeline.of(moments, VISIT, ["at"])
         .add(earlier_action=previous(F.col("action")))
         .rows.where("errors > 0")
-        .withColumn("action", F.when(F.col("at") - latest["at"] <= within_minutes * MINUTE, latest))
+        .withColumn("action", F.when(F.try_subtract("at", latest["at"]) <= within_minutes * MINUTE, latest))
         .select(
             *VISIT,
             from_micros(F.col("at")).alias("error_at"),
             "errors",
             F.col("action.event_name").alias("action_name"),
             F.col("action.page").alias("action_page"),
-            ((F.col("at") - F.col("action.at")) / SECOND).alias("seconds_before"),
+            seconds_between("action.at", "at").alias("seconds_before"),
         )
     )
 
@@ -173,15 +173,15 @@ def frequent_errors(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     messages = events.where(named("exception")).select(text_param("error_message").alias("message"))
     sketches = (
         messages.where("message IS NOT NULL")
-        .groupBy((F.hash("message") % _SKETCH_GROUPS).alias("sketch_group"))
+        .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group"))
         .agg(F.expr(f"approx_top_k_accumulate(message, {tracked})").alias("sketch"), F.count("*").alias("errors"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no sketches, which cannot be combined.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("errors").alias("total_errors")
     )
     return (
-        merged.where("total_errors > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_errors")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_errors")
         .where(F.col("count") > min_share * F.col("total_errors"))
         .selectExpr("item AS error_message", "count AS occurrences", "total_errors")
     )

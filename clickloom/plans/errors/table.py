@@ -13,7 +13,7 @@ from clickloom.functions.times import as_utc, shard_name
 from clickloom.operators.joins import skew_join
 from clickloom.plans.event_tables import EVENT_DAY, event_time_columns, with_event_day
 from clickloom.plans.replay import RUN_TIMES, replay
-from clickloom.scratch import cached
+from clickloom.scratch import spooled
 from clickloom.sources.inputs import in_shards, read_events
 from clickloom.sources.warehouse import Table, Warehouse
 
@@ -74,8 +74,8 @@ def merge_errors(source: DataFrame, target: Warehouse, run_time: datetime, lookb
         else:
             # Equal timestamps lie on the same day, so the date condition can prune the stored side.
             stored = table.read().where(F.col(EVENT_DAY) > mark).select(*ERROR_KEY).distinct()
-            with cached(errors):
-                table.append(skew_join(errors, stored, ERROR_KEY, "left_anti"))
+            with spooled(errors) as recent:
+                table.append(skew_join(recent, stored, ERROR_KEY, "left_anti"))
     return table
 
 
@@ -83,7 +83,8 @@ def merge_errors_once(source: DataFrame, target: Warehouse, run_time: datetime,
     """Insert each error of recent shards that is not yet stored, once, keeping numeric messages as text."""
     table = target.table("website_errors_distinct", partition_by=EVENT_DAY)
     with _recent_shards(source, table, run_time, lookback_days) as (events, _):
-        table.insert_missing(_stamped(website_errors(events, keep_numbers=True), run_time), ERROR_KEY)
+        with spooled(_stamped(website_errors(events, keep_numbers=True), run_time)) as recent:
+            table.insert_missing(recent, ERROR_KEY)
     return table
 
 

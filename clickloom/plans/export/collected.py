@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import date_in_zone
 from clickloom.operators.joins import HotKeys, skew_join
+from clickloom.plans.errors.calls import classify_request_errors
+from clickloom.plans.errors.capture import normalize_browser_errors
+from clickloom.plans.errors.table import ERROR_PARAMS, website_errors
 from clickloom.plans.export.shards import write_shards
 from clickloom.sources.inputs import read_table
 from clickloom.sources.schemas import EXPORT
@@ -56,8 +59,31 @@ def vitals_to_export_events(reports: DataFrame, loads: DataFrame, zone: str = SI
     return _as_export(skew_join(distinct, loads, ["load_id"], "left", busy_loads), "reported_at", params, zone, "report_id")
 
 
+def errors_to_export_events(captures: DataFrame, calls: DataFrame, loads: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+    """One exception event per listener capture, failed request and console error, plus its `error_id` or `call_id`.
+
+    Every error parameter goes into the string slot, where the error table looks for it.
+    """
+    context = ("load_id", "occurred_at")
+    records = normalize_browser_errors(captures, *context).unionByName(
+        classify_request_errors(calls, *context), allowMissingColumns=True
+    )
+    busy_loads = HotKeys.find(captures.select("load_id").union(calls.select("load_id")), ["load_id"])
+    exceptions = skew_join(records, loads, ["load_id"], "left", busy_loads).withColumn("event_name", F.lit("exception"))
+    params = dict.fromkeys((*ERROR_PARAMS, "description", "fatal"), "string_value")
+    return _as_export(exceptions, "occurred_at", params, zone, "error_id", "call_id")
+
+
 def query_vitals_to_export_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the vitals reports as export shards and read them back."""
     events = vitals_to_export_events(read_table(spark, sf_dir, "vitals_reports"), read_table(spark, sf_dir, "page_loads"))
     stored = write_shards(events, Warehouse.scratch(spark), "collected_vitals", rebalance=True).read()
     return stored.select("report_id", "event_name", "event_timestamp", "event_date", "user_pseudo_id", "event_params")
+
+
+def query_collected_website_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the errors that browsers captured as export shards, and return the error table's rows for them."""
+    events = errors_to_export_events(
+        *[read_table(spark, sf_dir, table) for table in ("browser_errors", "browser_calls", "page_loads")]
+    )
+    return website_errors(write_shards(events, Warehouse.scratch(spark), "collected_errors", rebalance=True).read())

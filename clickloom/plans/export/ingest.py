@@ -11,7 +11,7 @@ from clickloom.functions import strict_json
 from clickloom.functions.params import int_param
 from clickloom.functions.times import LAST_MICROS, as_utc, event_date
 from clickloom.plans.export.shards import shard_table
-from clickloom.scratch import spool
+from clickloom.scratch import spooled
 from clickloom.sources.inputs import read_table
 from clickloom.sources.schemas import EXPORT, PARAM_LIST
 from clickloom.sources.warehouse import Table, Warehouse
@@ -66,15 +66,15 @@ def ingest_export_lines(lines: DataFrame, target: Warehouse, run_time: datetime)
 
     Both remember each row's file. Loading a file again replaces what it gave before, and leaves other files be.
     """
-    parsed = parse_export_lines(lines).withColumn("loaded_at", F.lit(as_utc(run_time)))
-    is_ok = F.col("status") == OK
-    parsed = spool(parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
-    files = parsed.select("table_suffix", "file_name").distinct()
-
     events, quarantine = shard_table(target, "events_ingested"), shard_table(target, "quarantined_lines")
-    events.upsert(parsed.where(is_ok).select(*EXPORT, "file_name", "line_id"), ["file_name"], replacing=files)
-    bad_lines = parsed.where(~is_ok).select("table_suffix", "file_name", "line_id", "status", "line_text")
-    quarantine.upsert(bad_lines, ["file_name"], replacing=files)
+    is_ok = F.col("status") == OK
+    extras = {"loaded_at": F.lit(as_utc(run_time)), "line_text": F.when(~is_ok, F.col("line_text"))}
+    with spooled(parse_export_lines(lines).withColumns(extras)) as parsed:
+        loaded_files = parsed.select("table_suffix", "file_name").distinct()
+        good_lines = parsed.where(is_ok).select(*EXPORT, "file_name", "line_id")
+        bad_lines = parsed.where(~is_ok).select("table_suffix", "file_name", "line_id", "status", "line_text")
+        events.upsert(good_lines, ["file_name"], replacing=loaded_files)
+        quarantine.upsert(bad_lines, ["file_name"], replacing=loaded_files)
     return events, quarantine
 
 

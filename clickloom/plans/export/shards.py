@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import event_date, from_micros, shard_name
 from clickloom.operators.joins import union_all
 from clickloom.plans.replay import RUN_TIMES
-from clickloom.sources.inputs import INTRADAY_PREFIX, is_intraday, read_events, read_export, read_shard_range
+from clickloom.sources.inputs import INTRADAY_PREFIX, is_intraday, read_events, read_export, read_shard_range, shard_names
 from clickloom.sources.warehouse import Table, Warehouse
 
 # Rows that agree on these columns are deliveries of one event. The time comes first, as it nearly always decides.
@@ -39,9 +39,8 @@ def shard_summary(events: DataFrame) -> DataFrame:
 
 def _with_shard_choice(events: DataFrame) -> DataFrame:
     """Add each row's `shard_day`, the kind of shard that the day is `kept_from`, and whether it `is_kept`."""
-    daily_shards = [row.table_suffix for row in events.where(~is_intraday()).select("table_suffix").distinct().collect()]
     shard_day = F.regexp_replace("table_suffix", f"^{INTRADAY_PREFIX}", "")
-    has_daily = shard_day.isin(daily_shards)
+    has_daily = shard_day.isin(shard_names(events.where(~is_intraday())))
     return events.withColumns(
         {
             "shard_day": shard_day,

@@ -38,7 +38,7 @@ def visitor_segments(events: DataFrame, segments: int = 5, restarts: int = 2) ->
     visitors = materialize(visitor_activity(events))
     # Most visitors share their point with many others, so the fit runs on the distinct points, weighted.
     points = materialize(visitors.groupBy(*MEASURES).count().orderBy(*MEASURES)).withColumn("features", point)
-    if points.isEmpty():
+    if points.count() < 2:
         return visitors.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     fits = [KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed).fit(points) for seed in range(restarts)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.events import VISIT, named, visit_events
 from clickloom.functions.params import string_param, text_param
-from clickloom.functions.times import SECOND
+from clickloom.functions.times import seconds_between
 from clickloom.functions.urls import path_param
 from clickloom.operators.joins import with_group_totals
 from clickloom.operators.pagerank import pagerank
@@ -35,7 +35,7 @@ def page_transitions(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct(*VISIT).alias("visits"),
-            F.avg(F.when(~is_exit, (F.col("at") - F.col("last_view.at")) / SECOND)).alias("avg_seconds"),
+            F.avg(F.when(~is_exit, seconds_between("last_view.at", "at"))).alias("avg_seconds"),
         )
     )
     return with_group_totals(moves, ["from_path"], all_moves=F.sum("moves")).selectExpr(

@@ -100,7 +100,7 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .groupBy(
             "user_pseudo_id",
             int_param("ga_session_id").alias("ga_session_id"),
-            F.expr(f"event_timestamp - pmod(event_timestamp, {gap})").alias("block"),
+            F.expr(f"try_subtract(event_timestamp, pmod(event_timestamp, {gap}))").alias("block"),
         )
         .agg(
             F.min("event_timestamp").alias("first_at"),
@@ -109,7 +109,7 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
             F.count_if(named("page_view")).alias("page_views"),
         )
     )
-    opens = F.coalesce(F.col("first_at") - F.col("active_until") > gap, F.lit(True))
+    opens = F.coalesce(F.try_subtract("first_at", "active_until") > gap, F.lit(True))
     numbered = (
         Timeline.of(spans, ["user_pseudo_id"], ["first_at", "ga_session_id"])
         .add(active_until=max_before(F.col("last_at")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.events import SHOPPING_STAGES, VISIT, named, visit_events
 from clickloom.functions.aggregates import sum_or_zero
 from clickloom.functions.params import string_param
-from clickloom.functions.times import DAY, SECOND, event_date, from_micros
+from clickloom.functions.times import DAY, event_date, from_micros, seconds_between
 from clickloom.functions.values import non_empty
 from clickloom.operators.percentiles import percentiles, value_counts
 from clickloom.operators.timeline import Timeline, following, min_before
@@ -34,7 +34,7 @@ def step_times(events: DataFrame, steps: tuple[str, ...]) -> DataFrame:
 
 def ordered_funnel(events: DataFrame, steps: tuple[str, ...] = CHECKOUT_STEPS) -> DataFrame:
     """One row per step: the visits that reach it in order, those lost on the way, and the median wait."""
-    waits = [(F.col(step) - F.col(earlier)) / SECOND for earlier, step in pairwise([steps[0], *steps])]
+    waits = [seconds_between(earlier, step) for earlier, step in pairwise([steps[0], *steps])]
     taken = step_times(events, steps).select(F.posexplode(F.array(*waits)).alias("position", "value"))
     medians = percentiles(value_counts(taken.where("value IS NOT NULL"), ["position"]), ["position"], [50])
 
@@ -77,7 +77,7 @@ def abandoned_carts(events: DataFrame, recovery_days: int = 7) -> DataFrame:
     # Purchases get a null session id, which sorts first: one at the very end of a session is not after it.
     is_purchase = F.col("ga_session_id").isNull()
     timeline = Timeline.of(carts.unionByName(purchases, allowMissingColumns=True), ["user_pseudo_id"], ["at", "ga_session_id"])
-    in_time = F.col("bought_at") - F.col("at") <= recovery_days * DAY
+    in_time = F.try_subtract("bought_at", "at") <= recovery_days * DAY
     return (
         timeline.add(bought_at=following(F.when(is_purchase, F.col("at"))))
         .rows.where(~is_purchase)

@@ -10,8 +10,8 @@ from clickloom.functions.times import as_utc, shard_name
 from clickloom.operators.joins import join_null_safe
 from clickloom.plans.replay import RUN_TIMES, replay
 from clickloom.plans.sessions.rollup import user_sessions
-from clickloom.scratch import cached, materialize
-from clickloom.sources.inputs import in_shards, read_events
+from clickloom.scratch import materialize, spooled
+from clickloom.sources.inputs import in_shards, read_events, shard_names
 from clickloom.sources.warehouse import Table, Warehouse
 
 # The mark of the current columns. Changing it makes the next refresh or upsert rebuild the table.
@@ -61,8 +61,8 @@ def refresh_sessions(
     latest = table.read().agg(F.max("session_date")).first()[0] if _is_current(table) else None
     if latest is not None:
         cut = latest - timedelta(lookback_days)
-        fresh = user_sessions(shards_since(cut), run_time)
-        table.replace_where(F.col("session_date") >= cut, fresh, run_time=run_time.isoformat(), exact_through=None)
+        with spooled(user_sessions(shards_since(cut), run_time)) as fresh:
+            table.replace_where(F.col("session_date") >= cut, fresh, run_time=run_time.isoformat(), exact_through=None)
     elif first_load_days is None:
         _rebuild(table, source, run_time)
     else:
@@ -87,13 +87,12 @@ def upsert_sessions(source: DataFrame, target: Warehouse, run_time: datetime) ->
         _rebuild(table, source, run_time, exact_through=run_time.isoformat())
     elif run_time > datetime.fromisoformat(exact_through):
         is_new = F.col("loaded_at") > datetime.fromisoformat(exact_through)
-        with cached(_session_shards(source.where(is_new), run_time)) as arrivals:
-            spans = index.read().join(arrivals, VISIT, "left_semi").unionByName(arrivals)
-            shards = [row.table_suffix for row in spans.select("table_suffix").distinct().collect()]
+        with spooled(_session_shards(source.where(is_new), run_time)) as arrivals:
+            shards = shard_names(index.read().join(arrivals, VISIT, "left_semi").unionByName(arrivals))
             index.append(arrivals)
         sessions = user_sessions(source.where(F.col("table_suffix").isin(shards)), run_time, changed=(F.max, is_new))
-        marks = {"run_time": run_time.isoformat(), "exact_through": run_time.isoformat()}
-        table.upsert(sessions.where("changed").drop("changed"), VISIT, **marks)
+        with spooled(sessions.where("changed").drop("changed")) as changed:
+            table.upsert(changed, VISIT, run_time=run_time.isoformat(), exact_through=run_time.isoformat())
     expire_partitions(table, run_time.date())
     return table
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from clickloom.events import named
 from clickloom.functions.params import int_param
-from clickloom.functions.times import HOUR, MINUTE, SECOND
+from clickloom.functions.times import HOUR, MINUTE
 from clickloom.functions.values import non_empty
-from clickloom.operators.joins import skew_join
-from clickloom.scratch import spool
+from clickloom.operators.joins import broadcast_if_small, skew_join, text_bytes
+from clickloom.plans.sessions.reports import daily_traffic_overview
+from clickloom.plans.sessions.rollup import user_sessions
+from clickloom.scratch import materialize
 from clickloom.sources.inputs import read_events
 
 AUTOMATED_FROM = 0.5
@@ -37,36 +39,46 @@ SIGNAL_RANGES = {
 
 def visitor_signals(events: DataFrame) -> DataFrame:
     """One row per visitor, with the signals named in `SIGNAL_RANGES`. Repeated deliveries count once."""
-    phase = F.pmod("at", F.lit(MINUTE)) * (2 * math.pi / MINUTE)
-    session_age = F.col("event_timestamp") / SECOND - int_param("ga_session_id")
     known = events.where("user_pseudo_id IS NOT NULL")
-    instants = known.groupBy("user_pseudo_id", F.col("event_timestamp").alias("at")).agg(
+    return _rhythm(known).join(_sharing(known), "user_pseudo_id")
+
+
+def _rhythm(events: DataFrame) -> DataFrame:
+    is_view = F.col("is_view")
+    phase = F.pmod("at", F.lit(MINUTE)) * (2 * math.pi / MINUTE)
+    instants = events.groupBy("user_pseudo_id", F.col("event_timestamp").alias("at")).agg(
         F.max(named("page_view")).alias("is_view"),
         F.min(named("page_view", "session_start", "first_visit")).alias("is_bare"),
-        F.max(session_age).alias("session_age"),
     )
     minutes = instants.groupBy("user_pseudo_id", F.expr(f"at DIV {MINUTE}").alias("minute")).agg(
         F.count("*").alias("instants"),
         F.count_if("is_bare").alias("bare_instants"),
-        F.count_if("is_view").alias("views"),
-        F.sum(F.when(F.col("is_view"), F.cos(phase))).alias("cosines"),
-        F.sum(F.when(F.col("is_view"), F.sin(phase))).alias("sines"),
-        F.max("session_age").alias("session_age"),
+        F.count_if(is_view).alias("views"),
+        F.sum(F.when(is_view, F.cos(phase))).alias("cosines"),
+        F.sum(F.when(is_view, F.sin(phase))).alias("sines"),
     )
-    observed_hours = (F.max("minute") - F.min("minute")) / 60
     active_hours = F.count_distinct(F.expr("minute DIV 60"))
-    activity = minutes.groupBy("user_pseudo_id").agg(
+    # As unit vectors on a clock face, views at one second of the minute average to length 1, and others to 0.
+    regularity = F.try_divide(F.hypot(F.sum("cosines"), F.sum("sines")), F.sum("views"))
+    return minutes.groupBy("user_pseudo_id").agg(
         F.sum("views").alias("page_views"),
         active_hours.alias("active_hours"),
         (active_hours / F.count_distinct(F.expr("minute DIV (24 * 60)"))).alias("hours_per_day"),
-        # A session id is the browser's idea of the start time, so it counts only as far as events confirm it.
-        F.least(F.greatest(F.max("session_age") * SECOND / HOUR, F.lit(0.0)), observed_hours).alias("longest_session_hours"),
         F.max("views").alias("peak_views_per_minute"),
-        F.zeroifnull(F.try_divide(F.hypot(F.sum("cosines"), F.sum("sines")), F.sum("views"))).alias("clock_regularity"),
+        F.zeroifnull(regularity).alias("clock_regularity"),
         (F.sum("bare_instants") / F.sum("instants")).alias("bare_share"),
     )
-    accounts = known.groupBy("user_pseudo_id").agg(F.count_distinct(non_empty(F.col("user_id"))).alias("accounts"))
-    return activity.join(accounts, "user_pseudo_id")
+
+
+def _sharing(events: DataFrame) -> DataFrame:
+    session = int_param("ga_session_id").alias("ga_session_id")
+    stints = events.groupBy("user_pseudo_id", session, non_empty(F.col("user_id")).alias("account")).agg(
+        (F.max("event_timestamp") / HOUR - F.min("event_timestamp") / HOUR).alias("hours")
+    )
+    return stints.groupBy("user_pseudo_id").agg(
+        F.count_distinct("account").alias("accounts"),
+        F.max(F.when(F.col("ga_session_id").isNotNull(), F.col("hours")).otherwise(0.0)).alias("longest_session_hours"),
+    )
 
 
 def _evidence(signal: str) -> Column:
@@ -100,11 +112,19 @@ def automated_traffic_detection(events: DataFrame) -> DataFrame:
     )
 
 
-def without_automated_traffic(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """The events of all visitors that `scores` does not flag, as input for any other job."""
-    return skew_join(events, spool(scores.where("is_automated").select("user_pseudo_id")), ["user_pseudo_id"], "left_anti").select(*events.columns)
+def without_automated_traffic(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """The events, sessions or readings of all visitors that `scores` does not flag, as input for any report."""
+    flagged = materialize(scores.where("is_automated").select("user_pseudo_id"))
+    flagged = broadcast_if_small(flagged, text_bytes(flagged, "user_pseudo_id"))
+    return skew_join(rows, flagged, ["user_pseudo_id"], "left_anti").select(*rows.columns)
 
 
 def query_automated_traffic_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visitors scored for looking like robots, monitors or kiosks."""
     return automated_traffic_detection(read_events(spark, sf_dir))
+
+
+def query_human_traffic_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily headline figures without robots, monitors and kiosks."""
+    events = read_events(spark, sf_dir)
+    return daily_traffic_overview(without_automated_traffic(user_sessions(events), automated_traffic_detection(events)))

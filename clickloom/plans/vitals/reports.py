@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.events import SESSION_EVENTS, VISIT, named, visit_events
+from clickloom.events import SESSION_EVENTS, VISIT, VITALS, named, visit_events
 from clickloom.functions.aggregates import earliest, smallest_at_least, sum_or_zero
 from clickloom.functions.params import int_param, string_param, text_param
 from clickloom.functions.times import week_start
@@ -214,6 +214,28 @@ def vitals_conversion_impact(events: DataFrame) -> DataFrame:
     )
 
 
+def vitals_tag_coverage(events: DataFrame) -> DataFrame:
+    """For each browser and metric, the share of visits with a page view that sent a usable value of it.
+
+    A browser that lacks a metric, or on which the tag fails, is silently absent from that metric's percentiles.
+    """
+    flat = visit_events(
+        events, ("page_view", *VITALS), browser=F.col("device.web_info.browser"), has_value=metric_value().isNotNull()
+    )
+    visits = flat.groupBy(*VISIT).agg(
+        F.min("browser").alias("browser"),
+        F.max(named("page_view")).alias("has_page_view"),
+        *[F.max(named(metric) & F.col("has_value")).alias(metric) for metric in VITALS],
+    )
+    return (
+        visits.where("has_page_view")
+        .groupBy("browser")
+        .agg(F.count("*").alias("visits"), *[F.count_if(metric).alias(metric) for metric in VITALS])
+        .unpivot(["browser", "visits"], list(VITALS), "metric_name", "measured_visits")
+        .selectExpr("browser", "metric_name", "visits", "measured_visits", "measured_visits / visits AS coverage")
+    )
+
+
 def query_vitals_daily_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily percentiles of each vital by device category."""
     return vitals_daily_percentiles(read_events(spark, sf_dir))
@@ -252,3 +274,8 @@ def query_vitals_by_client_hints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def query_vitals_conversion_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load speed against bounces, purchases and revenue."""
     return vitals_conversion_impact(read_events(spark, sf_dir))
+
+
+def query_vitals_tag_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each browser's traffic each vital is measured on."""
+    return vitals_tag_coverage(read_events(spark, sf_dir))

@@ -5,12 +5,13 @@ They go to the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 import atexit
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`."""
@@ -28,22 +29,22 @@ def _local_folder(spark: SparkSession) -> str:
     return folder.name
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, so that several passes cost one scan of the source."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: later passes prune columns and the planner knows the true size."""
-    folder = new_folder(rows.sparkSession, "spool")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`rows` as a Parquet table that lasts for the block, read in `spark` or else in their own session.
+
+    Unlike a checkpoint, it lets each pass prune columns, and the planner knows its true size.
+    """
+    spark = spark or rows.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -53,9 +53,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`, removed if the block succeeds and left for a restart if it does not."""
+def temporary_folder(spark: SparkSession, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
+    """A new folder under `parent` that is removed when the block ends."""
     folder = f"{parent}/{uuid.uuid4().hex}"
-    yield folder
     file_system, hadoop_path = _open(spark, folder)
-    file_system.delete(hadoop_path, True)
+    keep = keep_on_failure
+    try:
+        yield folder
+        keep = False
+    finally:
+        if not keep:
+            file_system.delete(hadoop_path, True)

@@ -51,6 +51,11 @@ def in_shards(first: str, last: str) -> Column:
     return F.col("table_suffix").between(first, last)
 
 
+def shard_names(rows: DataFrame) -> list[str]:
+    """The shards that occur in `rows`: at most two for each calendar day."""
+    return [row.table_suffix for row in rows.select("table_suffix").distinct().collect()]
+
+
 def is_intraday() -> Column:
     """Whether the row is in a provisional shard, which the day's daily shard later repeats."""
     return F.col("table_suffix").startswith(INTRADAY_PREFIX)

@@ -7,6 +7,7 @@ catalog entry that belongs to something else is refused. One job at a time may w
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.functions.values import sql_literal
 from clickloom.operators.joins import join_null_safe
-from clickloom.scratch import cached, new_folder
+from clickloom.scratch import shared_folder
 from clickloom.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,7 +40,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, for one-off runs."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
     def table(self, name: str, partition_by: str, cluster_by: Sequence[str] = (), rebalance: bool = True) -> "Table":
         """Open a table, which need not exist yet. A change that was stopped midway is completed first.
@@ -55,6 +56,8 @@ class Table:
 
     The columns and properties are also kept in a file in the table's folder, so that a job can resume under a
     catalog that has never seen the table, such as the in-memory catalog of a new session.
+
+    `insert_missing`, `upsert` and `replace_where` read their rows more than once, so costly ones should be spooled.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition_by: str, cluster_by: Sequence[str], rebalance: bool):
@@ -137,42 +140,37 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key not yet stored. Nulls are equal, and the key must fix the partition."""
-        self.create_if_absent(rows.schema)
-        distinct = self._adopted(rows).dropDuplicates(list(keys))
-        if not self.partitions():
-            self.append(distinct)
-            return
-        with cached(distinct):
-            stored = self.read().where(self._in_partitions(self._partitions_of(distinct)))
-            self.append(join_null_safe(distinct, stored.select(*keys), keys, "left_anti"))
+        missing = rows.dropDuplicates(list(keys))
+        if self.partitions():
+            stored = self.read().where(self._in_partitions(self._partitions_of(rows)))
+            missing = join_null_safe(missing, stored.select(*keys), keys, "left_anti")
+        self.append(missing)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None, **properties: Any
     ) -> None:
-        """Delete the stored rows with the keys of `replacing`, by default of `rows`, and add `rows`, as one change.
+        """Delete the stored rows with the keys of `replacing`, by default of `rows`, and add `rows`.
 
         A key may move to an earlier partition but never to a later one, so older history is not searched.
         """
-        self.create_if_absent(rows.schema)
-        if not self.partitions():
-            self.overwrite_partitions(rows)
-            self.set_properties(**properties)
-            return
-        with cached(self._adopted(rows)) as added:
-            changed = added if replacing is None else replacing
+        changed = rows if replacing is None else replacing
+        if existing := self.partitions():
             targets = self._partitions_of(changed)
-            earliest = min((value or "" for value in targets), default="")
-            searched = {value for value in self.partitions() if value is None or value >= earliest}
+            earliest = min((value or "" for value in targets), default=None)
+            searched = {value for value in existing if targets and (value is None or value >= earliest)}
             stored, changed_keys = self.read().where(self._in_partitions(searched)), changed.select(*keys)
-            touched = targets | self._partitions_of(join_null_safe(stored, changed_keys, keys, "left_semi"))
-            self._rewrite(touched, join_null_safe(stored, changed_keys, keys, "left_anti"), added, properties)
+            if outdated := self._partitions_of(join_null_safe(stored, changed_keys, keys, "left_semi")):
+                kept = join_null_safe(stored, changed_keys, keys, "left_anti")
+                self._rewrite(targets | outdated, kept, rows, properties)
+                return
+        self.append(rows)
+        self.set_properties(**properties)
 
     def replace_where(self, condition: Column, rows: DataFrame, **properties: Any) -> None:
         """Delete the stored rows that match `condition` and add `rows`, as one change."""
         stored = self.read()
-        with cached(rows):
-            touched = self._partitions_of(stored.where(condition).unionByName(rows))
-            self._rewrite(touched, stored.where(~condition.eqNullSafe(True)), rows, properties)
+        touched = self._partitions_of(stored.where(condition).unionByName(rows))
+        self._rewrite(touched, stored.where(~condition.eqNullSafe(True)), rows, properties)
 
     def drop_partitions(self, values: Iterable[str | None]) -> None:
         """Drop partitions together with their rows."""
@@ -188,7 +186,7 @@ class Table:
         Spark swaps partitions one by one, and a stop in between would lose kept rows that exist nowhere else.
         So the contents are staged and recorded first, and whoever opens the table next can finish the swap.
         """
-        with files.staging_folder(self.spark, f"{self._warehouse.folder}/_staging") as folder:
+        with files.temporary_folder(self.spark, f"{self._warehouse.folder}/_staging", keep_on_failure=True) as folder:
             kept.where(self._in_partitions(touched)).unionByName(added).write.parquet(folder)
             self._save(
                 pending={"folder": folder, "partitions": list(touched)}, properties=self.properties | properties
@@ -240,13 +238,9 @@ class Table:
     def _ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self._state["columns"].items())
 
-    def _adopted(self, rows: DataFrame) -> DataFrame:
-        """`rows` in the table's session. A stream's batches come in one of its own, without adaptive execution."""
-        return rows if rows.sparkSession is self.spark else self.read().limit(0).unionByName(rows)
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self._rebalance:
-            rows = self._adopted(rows).hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", self.partition_by)
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self.partition_by, *self._cluster_by)
         return rows.selectExpr(*self._data_columns(), self.partition_by)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.times import SECOND, utc_date
+from clickloom.functions.times import seconds_between, utc_date
 from clickloom.functions.values import is_finite
 from clickloom.plans.errors.calls import has_failed, is_request
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.vitals.readings import metric_status
-from clickloom.scratch import cached
 from clickloom.sources.inputs import stream_table
 from clickloom.sources.warehouse import Table, Warehouse
 from clickloom.streaming.runner import start_stream, with_lateness
@@ -52,8 +51,7 @@ def start_request_error_alerts(
     table.create_if_absent(windows.schema)
 
     def store(changed: DataFrame) -> None:
-        with cached(changed):
-            table.upsert(changed.where(is_alert), ["window_start"], replacing=changed)
+        table.upsert(changed.where(is_alert), ["window_start"], replacing=changed)
 
     return start_stream(windows, target, table.name, store, "update", interval)
 
@@ -120,7 +118,7 @@ def start_errors_with_page_context(
     salted_loads = with_lateness(loads, "started_at", max_lateness).select(
         "load_id", "started_at", *context, F.explode(F.lit(list(range(salts)))).alias("salt")
     )
-    elapsed = (F.unix_micros("occurred_at") - F.unix_micros("started_at")) / SECOND
+    elapsed = seconds_between(F.unix_micros("started_at"), F.unix_micros("occurred_at"))
     joined = with_event_day(
         salted_errors.dropDuplicates(["error_id", "occurred_at"])
         .join(salted_loads, ["load_id", "salt"])

@@ -8,8 +8,7 @@ from clickloom.events import named
 from clickloom.functions import strict_json
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.export.shards import shard_table
-from clickloom.scratch import cached
-from clickloom.sources.inputs import read_export, stream_table, table_path
+from clickloom.sources.inputs import read_export, shard_names, stream_table, table_path
 from clickloom.sources.warehouse import Table, Warehouse
 from clickloom.streaming.runner import start_stream
 
@@ -48,9 +47,8 @@ def start_resource_notifications(
         ]
 
     def store(batch: DataFrame) -> None:
-        with cached(batch):
-            for table, rows in route(batch):
-                table.insert_missing(rows, ["message_id"])
+        for table, rows in route(batch):
+            table.insert_missing(rows, ["message_id"])
 
     parsed = with_event_day(with_resource_name(messages), "published_at")
     for table, rows in route(parsed):
@@ -75,12 +73,11 @@ def start_shard_reload(messages: DataFrame, export: str, target: Warehouse, inte
     )
 
     def store(batch: DataFrame) -> None:
-        with cached(batch.where("table_suffix != ''")) as announcements:
-            shards = {row.table_suffix for row in announcements.select("table_suffix").distinct().collect()}
-            if shards:
-                announced = read_export(target.spark, export).where(F.col("table_suffix").isin(*shards))
-                copy.overwrite_partitions(announced, clearing=shards)
-                log.insert_missing(announcements, ["message_id"])
+        announcements = batch.where("table_suffix != ''")
+        if shards := shard_names(announcements):
+            announced = read_export(target.spark, export).where(F.col("table_suffix").isin(shards))
+            copy.overwrite_partitions(announced, clearing=shards)
+            log.insert_missing(announcements, ["message_id"])
 
     copy.create_if_absent(read_export(target.spark, export).schema)
     log.create_if_absent(parsed.schema)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.scratch import spooled
 from clickloom.sources.warehouse import Warehouse
 
 
@@ -20,11 +21,17 @@ def start_stream(
 
     With an `interval` such as '1 minute' the stream runs on; without, it works off what is there and ends.
     """
+
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        # The batch is computed once, and leaves the stream's own session, which has no adaptive execution.
+        with spooled(batch, target.spark) as batch_rows:
+            store(batch_rows)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{target.folder}/_streams/{name}")
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(store_batch)
         .trigger(**trigger)
         .start()
     )

@@ -70,3 +70,9 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
         table_folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(table, rows), table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
     return str(folder)
+
+
+def table_of(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
+    """Any small table, from tuples."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
