@@ -4,7 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import as_utc
 from clickloom.plans.build import REPORT_TABLES, build_report_tables
@@ -39,7 +39,7 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.target, args.namespace)
 
 
-def _export(spark: SparkSession, args: argparse.Namespace):
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     require_export_columns(spark, args.source)
     return read_export(spark, args.source)
 
@@ -52,7 +52,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the last days of the sessions table and add newer ones."""
-    refresh_sessions(_export(spark, args), _target(spark, args), args.run_time, args.lookback_days, args.first_load_days)
+    source, target = _export(spark, args), _target(spark, args)
+    refresh_sessions(source, target, args.run_time, args.lookback_days, args.first_load_days)
 
 
 def _upsert_sessions(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -22,11 +22,14 @@ def fixed_partitioning(spark: SparkSession, row_count: int) -> Iterator[None]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(min(available, math.ceil(max(row_count, 1) / MIN_ROWS_PER_PARTITION))),
     }
-    previous = {key: spark.conf.get(key) for key in settings}
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -30,7 +30,8 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     # Staying in a state changes no chance of getting anywhere, and would keep walks going for long.
     moves = with_group_totals(steps.where("source != target"), ["source"], leaving=F.sum("steps"))
     chain = materialize(moves.withColumn("chance", F.col("steps") / F.col("leaving")))
-    busiest = chain.select("source", "leaving").distinct().orderBy(F.col("source") != START, F.desc("leaving"), "source")
+    traffic = chain.select("source", "leaving").distinct()
+    busiest = traffic.orderBy(F.col("source") != START, F.desc("leaving"), "source")
     hubs = [row.source for row in busiest.limit(MAX_HUBS).collect()]
     if not hubs:
         return steps.select(F.col("source").alias("state"), F.lit(0.0).alias("effect"))
@@ -74,10 +75,11 @@ def _wins_through_minor_states(reach: DataFrame, hubs: list[str], visits: np.nda
     between = pa.table({"exit": np.repeat(hubs, len(hubs)), "entry": hubs * len(hubs), "visits": visits.ravel()})
     from_start, to_win, between = (F.broadcast(spark.createDataFrame(table)) for table in (from_start, to_win, between))
 
-    entries = reach.where(F.col("source").isin(hubs) & ~F.col("target").isin(*hubs, WON, LOST)).selectExpr(
-        "target AS state", "source AS entry", "chance AS entering"
-    )
-    exits = reach.where(~F.col("source").isin(hubs)).selectExpr("source AS state", "target AS exit", "chance AS leaving")
+    from_hub = F.col("source").isin(hubs)
+    into_minor = reach.where(from_hub & ~F.col("target").isin(*hubs, WON, LOST))
+    entries = into_minor.selectExpr("target AS state", "source AS entry", "chance AS entering")
+    exits = reach.where(~from_hub).selectExpr("source AS state", "target AS exit", "chance AS leaving")
+    # A walk returns to a minor state either before it meets a hub, or by leaving to one hub and entering from one.
     terms = [
         entries.join(from_start, "entry").selectExpr("state", "'arrivals' AS term", "visits * entering AS amount"),
         exits.join(to_win, "exit").selectExpr("state", "'wins' AS term", "leaving * wins AS amount"),

@@ -78,7 +78,11 @@ def _target_bins(histogram: DataFrame, keys: Sequence[str], percents: Sequence[i
     ordered = Window.partitionBy(*keys).orderBy("bin")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = histogram.withColumns(
-        {"through": F.sum("in_bin").over(ordered), "size": F.sum("in_bin").over(whole), "mass": F.sum("mass").over(whole)}
+        {
+            "through": F.sum("in_bin").over(ordered),
+            "size": F.sum("in_bin").over(whole),
+            "mass": F.sum("mass").over(whole),
+        }
     ).withColumn("below", F.col("through") - F.col("in_bin"))
     holds_rank = [_reaches(F.col("through"), p) & ~_reaches(F.col("below"), p) for p in percents]
     mean = F.col("mass") / F.col("size")

@@ -48,8 +48,11 @@ def report_table_inventory(target: Warehouse) -> DataFrame:
     parts = []
     for name, (open_table, _, time_column) in REPORT_TABLES.items():
         table = open_table(target)
-        partitions = table.read().groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date"))
-        parts.append(partitions.agg(F.count("*").alias("row_count"), F.max(time_column).alias("latest_timestamp")))
+        parts.append(
+            table.read()
+            .groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date"))
+            .agg(F.count("*").alias("row_count"), F.max(time_column).alias("latest_timestamp"))
+        )
     return union_all(parts)
 
 

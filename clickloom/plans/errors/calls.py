@@ -45,12 +45,11 @@ def classify_request_errors(calls: DataFrame, *keep: str) -> DataFrame:
             F.concat_ws(": ", *description).alias("description"),
         )
 
-    response = F.when(F.col("transport") == "xhr", "XMLHttpRequest Response").otherwise("Fetch Response")
-    error = (
-        F.when(is_console, record("console", shown("message"), F.lit(None), F.lit("Console"), shown("message")))
-        .when(_is_rejected(), record("network", F.col("message"), F.col("request_url"), F.lit("Fetch Error"), shown("message")))
-        .otherwise(record("network", F.col("status"), F.col("response_url"), response, shown("status"), shown("response_url")))
-    )
+    label = F.when(F.col("transport") == "xhr", "XMLHttpRequest Response").otherwise("Fetch Response")
+    logged = record("console", shown("message"), F.lit(None), F.lit("Console"), shown("message"))
+    rejected = record("network", F.col("message"), F.col("request_url"), F.lit("Fetch Error"), shown("message"))
+    refused = record("network", F.col("status"), F.col("response_url"), label, shown("status"), shown("response_url"))
+    error = F.when(is_console, logged).when(_is_rejected(), rejected).otherwise(refused)
     return (
         calls.where(is_console | (is_request() & has_failed()))
         .withColumn("error", error)
@@ -61,6 +60,7 @@ def classify_request_errors(calls: DataFrame, *keep: str) -> DataFrame:
 
 def request_failure_rates(calls: DataFrame) -> DataFrame:
     """How often each endpoint goes unanswered or answers with an error, and on how many page loads."""
+    failures = ("unanswered", "client_errors", "server_errors")
     outcome = (
         F.when(is_unanswered(), "unanswered")
         .when(F.col("status") >= 500, "server_errors")
@@ -73,7 +73,7 @@ def request_failure_rates(calls: DataFrame) -> DataFrame:
     )
     return requests.groupBy("endpoint").agg(
         F.count("*").alias("requests"),
-        *[F.count_if(F.col("failure") == kind).alias(kind) for kind in ("unanswered", "client_errors", "server_errors")],
+        *[F.count_if(F.col("failure") == kind).alias(kind) for kind in failures],
         (F.count("failure") / F.count("*")).alias("failure_rate"),
         F.count_distinct(F.when(F.col("failure").isNotNull(), F.col("load_id"))).alias("failing_loads"),
     )
@@ -81,9 +81,10 @@ def request_failure_rates(calls: DataFrame) -> DataFrame:
 
 def beacon_size_audit(calls: DataFrame, loads: DataFrame) -> DataFrame:
     """Beacons by day and page type, and how many exceed the size above which the collector drops them."""
+    size = F.zeroifnull("body_size").alias("size")
     beacons = (
         calls.where("transport = 'beacon'")
-        .select("call_id", "load_id", utc_date("occurred_at").alias("call_date"), F.zeroifnull("body_size").alias("size"))
+        .select("call_id", "load_id", utc_date("occurred_at").alias("call_date"), size)
         .distinct()
     )
     # Summing per load first leaves the join one row per load and day, however many beacons a load sends.

@@ -16,9 +16,10 @@ def _is_malformed(spark: SparkSession, block: Column) -> Column:
 
 def jsonld_errors(snapshots: DataFrame) -> DataFrame:
     """One exception record per JSON-LD block that is neither blank nor JSON; `block_no` counts all blocks."""
-    blocks = snapshots.select("snapshot_id", "url", F.posexplode(jsonld_blocks(F.col("html"))).alias("position", "block"))
+    numbered = F.posexplode(jsonld_blocks(F.col("html"))).alias("position", "block")
     return (
-        blocks.where(_is_malformed(snapshots.sparkSession, F.col("block")))
+        snapshots.select("snapshot_id", "url", numbered)
+        .where(_is_malformed(snapshots.sparkSession, F.col("block")))
         .select(
             "snapshot_id",
             "url",

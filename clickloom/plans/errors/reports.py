@@ -126,7 +126,8 @@ def error_conversion_impact(events: DataFrame) -> DataFrame:
             *[F.col(name).alias(f"hit_{name}") for name in ("checkouts", "completed")],
             *[(overall[name] - F.col(name)).alias(f"other_{name}") for name in ("checkouts", "completed")],
         )
-        .withColumns({f"{side}_rate": F.try_divide(f"{side}_completed", f"{side}_checkouts") for side in ("hit", "other")})
+        .withColumn("hit_rate", F.try_divide("hit_completed", "hit_checkouts"))
+        .withColumn("other_rate", F.try_divide("other_completed", "other_checkouts"))
     )
 
 

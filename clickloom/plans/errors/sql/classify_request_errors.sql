@@ -7,7 +7,8 @@ WHERE transport = 'fetch' AND unanswered
 UNION
 SELECT
     call_id, 'network', status::VARCHAR, response_url,
-    if(transport = 'xhr', 'XMLHttpRequest', 'Fetch') || ' Response: ' || status || ': ' || coalesce(response_url, 'undefined'),
+    if(transport = 'xhr', 'XMLHttpRequest', 'Fetch') || ' Response: ' || status || ': ' || coalesce(response_url,
+        'undefined'),
     false
 FROM requests
 WHERE failed AND NOT (transport = 'fetch' AND unanswered)

@@ -1,8 +1,10 @@
 -- uses: visit_events
 WITH starts AS (
-    SELECT user_pseudo_id, ga_session_id, min(ts) AS started FROM visit_events WHERE event_name = 'begin_checkout' GROUP BY ALL
+    SELECT user_pseudo_id, ga_session_id, min(ts) AS started FROM visit_events WHERE event_name = 'begin_checkout'
+    GROUP BY ALL
 ), checkouts AS (
-    SELECT user_pseudo_id, ga_session_id, started, min(ts) FILTER (event_name = 'purchase' AND ts >= started) AS completed
+    SELECT user_pseudo_id, ga_session_id, started, min(ts)
+        FILTER (event_name = 'purchase' AND ts >= started) AS completed
     FROM starts JOIN visit_events USING (user_pseudo_id, ga_session_id)
     GROUP BY ALL
 ), hits AS (

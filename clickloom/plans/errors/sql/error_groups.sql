@@ -2,7 +2,8 @@
 SELECT
     error_type,
     coalesce(
-        trim(regexp_replace(regexp_replace(param['error_message'].string_value, '[0-9]+', '#', 'g'), '[[:space:]]+', ' ', 'g'), ' '),
+        trim(regexp_replace(regexp_replace(param['error_message'].string_value, '[0-9]+', '#', 'g'), '[[:space:]]+',
+            ' ', 'g'), ' '),
         error_text
     ) AS message_pattern,
     nullif(regexp_extract(param['error_filename'].string_value, '^[^?]*'), '') AS script_path,

@@ -1,5 +1,6 @@
 -- uses: flat
-SELECT *, errors_per_1000_views / nullif(1000 * sum(errors) OVER () / nullif(sum(page_views) OVER (), 0), 0) AS rate_ratio
+SELECT *, errors_per_1000_views
+    / nullif(1000 * sum(errors) OVER () / nullif(sum(page_views) OVER (), 0), 0) AS rate_ratio
 FROM (
     SELECT
         device.web_info.browser,

@@ -4,7 +4,8 @@ WITH exceptions AS (
 ), days AS (
     SELECT t.error_type, c.error_date, count(e.error_date) AS errors
     FROM (SELECT DISTINCT error_type FROM exceptions) t
-    JOIN (SELECT unnest(generate_series(min(error_date), max(error_date), INTERVAL 1 DAY))::DATE AS error_date FROM exceptions) c
+    JOIN (SELECT unnest(generate_series(min(error_date), max(error_date), INTERVAL 1 DAY))::DATE AS error_date
+        FROM exceptions) c
         ON true
     LEFT JOIN exceptions e ON e.error_type IS NOT DISTINCT FROM t.error_type AND e.error_date = c.error_date
     GROUP BY ALL

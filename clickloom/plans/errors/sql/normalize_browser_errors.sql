@@ -25,7 +25,8 @@ WITH kinds AS (
             WHEN kind = 'Object' THEN dump
             ELSE coalesce(nullif(own.message, ''), fallback.message)
         END AS error_message,
-        if(kind IS NULL, coalesce(nullif(src, ''), href), coalesce(nullif(own.filename, ''), fallback.filename)) AS error_filename,
+        if(kind IS NULL, coalesce(nullif(src, ''), href),
+            coalesce(nullif(own.filename, ''), fallback.filename)) AS error_filename,
         coalesce(nullif(own.lineno, 0), fallback.lineno) AS error_lineno,
         coalesce(nullif(own.colno, 0), fallback.colno) AS error_colno,
         coalesce(nullif(own.error, ''), fallback.error) AS error_error,

@@ -43,23 +43,27 @@ def _as_export(records: DataFrame, instant: str, params: dict[str, str], zone: s
         "table_suffix": day,
         "loaded_at": F.current_timestamp(),
     }
-    return records.select(*[known.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in EXPORT.items()], *keep)
+    columns = [known.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in EXPORT.items()]
+    return records.select(*columns, *keep)
 
 
 def vitals_to_export_events(reports: DataFrame, loads: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
     """One export event per vitals report, plus its `report_id`. A report without a page load is kept."""
     busy_loads = HotKeys.find(reports, ["load_id"])
-    distinct = reports.dropDuplicates(["report_id"]).withColumnsRenamed({"metric_name": "event_name", "rating": "metric_rating"})
+    renamed = reports.withColumnsRenamed({"metric_name": "event_name", "rating": "metric_rating"})
+    joined = skew_join(renamed.dropDuplicates(["report_id"]), loads, ["load_id"], "left", busy_loads)
     params = {
         "metric_id": "string_value",
         "metric_value": "double_value",
         "metric_delta": "double_value",
         "metric_rating": "string_value",
     }
-    return _as_export(skew_join(distinct, loads, ["load_id"], "left", busy_loads), "reported_at", params, zone, "report_id")
+    return _as_export(joined, "reported_at", params, zone, "report_id")
 
 
-def errors_to_export_events(captures: DataFrame, calls: DataFrame, loads: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
+def errors_to_export_events(
+    captures: DataFrame, calls: DataFrame, loads: DataFrame, zone: str = SITE_ZONE
+) -> DataFrame:
     """One exception event per listener capture, failed request and console error, plus its `error_id` or `call_id`.
 
     Every error parameter goes into the string slot, where the error table looks for it.
@@ -76,7 +80,8 @@ def errors_to_export_events(captures: DataFrame, calls: DataFrame, loads: DataFr
 
 def query_vitals_to_export_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the vitals reports as export shards and read them back."""
-    events = vitals_to_export_events(read_table(spark, sf_dir, "vitals_reports"), read_table(spark, sf_dir, "page_loads"))
+    reports, loads = read_table(spark, sf_dir, "vitals_reports"), read_table(spark, sf_dir, "page_loads")
+    events = vitals_to_export_events(reports, loads)
     stored = write_shards(events, Warehouse.scratch(spark), "collected_vitals", rebalance=True).read()
     return stored.select("report_id", "event_name", "event_timestamp", "event_date", "user_pseudo_id", "event_params")
 

@@ -40,9 +40,8 @@ def list_entries(events: DataFrame, entries: str, *keep: str) -> DataFrame:
 def event_params_unnest(events: DataFrame) -> DataFrame:
     """Every event parameter and user property as a row of its own; repeated keys and events stay."""
     identity = ("event_name", "event_timestamp", "user_pseudo_id", "scope")
-    return union_all(
-        [list_entries(events.withColumn("scope", F.lit(scope)), entries, *identity) for scope, entries in SCOPES.items()]
-    )
+    parts = [list_entries(events.withColumn("scope", F.lit(scope)), name, *identity) for scope, name in SCOPES.items()]
+    return union_all(parts)
 
 
 def events_flatten(events: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import event_date, from_micros, shard_name
 from clickloom.operators.joins import union_all
 from clickloom.plans.replay import RUN_TIMES
-from clickloom.sources.inputs import INTRADAY_PREFIX, is_intraday, read_events, read_export, read_shard_range, shard_names
+from clickloom.sources.inputs import (
+    INTRADAY_PREFIX,
+    is_intraday,
+    read_events,
+    read_export,
+    read_shard_range,
+    shard_names,
+)
 from clickloom.sources.warehouse import Table, Warehouse
 
 # Rows that agree on these columns are deliveries of one event. The time comes first, as it nearly always decides.
@@ -90,7 +97,9 @@ def deduplicate_export(events: DataFrame, target: Warehouse, name: str = "events
     )
 
 
-def query_shard_range_scan(spark: SparkSession, sf_dir: str, today: date = RUN_TIMES[-1].date(), days: int = 7) -> DataFrame:
+def query_shard_range_scan(
+    spark: SparkSession, sf_dir: str, today: date = RUN_TIMES[-1].date(), days: int = 7
+) -> DataFrame:
     """Lay the export out as shards, and summarise a scan of all of them and two of the last `days` days."""
     folder = write_shards(read_events(spark, sf_dir), Warehouse.scratch(spark)).folder
     first = shard_name(today - timedelta(days - 1))

@@ -4,7 +4,8 @@ WITH deliveries AS (
         event_name,
         starts_with(table_suffix, 'intraday_') AS is_intraday,
         row_number() OVER (
-            PARTITION BY event_name, event_timestamp, event_date, user_pseudo_id, event_params ORDER BY is_intraday, loaded_at
+            PARTITION BY event_name, event_timestamp, event_date, user_pseudo_id, event_params ORDER BY is_intraday,
+            loaded_at
         ) AS copy_no
     FROM export_events
 )

@@ -36,15 +36,17 @@ def expected_lcp(events: DataFrame, score_from: date) -> DataFrame:
     scored = readings.where(~is_training)
 
     # Least squares on each combination's weighted mean gives the same fit as on its single readings.
-    training = materialize(
-        readings.where(is_training).groupBy(*features).agg(F.avg(F.ln("value")).alias("label"), F.count("*").alias("count"))
-    )
+    combinations = readings.where(is_training).groupBy(*features)
+    training = materialize(combinations.agg(F.avg(F.ln("value")).alias("label"), F.count("*").alias("count")))
     size, lowest, highest = training.agg(F.sum("count"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         expected = F.exp(F.lit(lowest)) if size else F.lit(float(GOOD_UP_TO["LCP"]))
     else:
-        regression = LinearRegression(weightCol="count", regParam=PRIOR_READINGS / size, standardization=False, solver="normal")
-        scored = regression.fit(hashed(training, features, FEATURE_SLOTS)).transform(hashed(scored, features, FEATURE_SLOTS))
+        regression = LinearRegression(
+            weightCol="count", regParam=PRIOR_READINGS / size, standardization=False, solver="normal"
+        )
+        model = regression.fit(hashed(training, features, FEATURE_SLOTS))
+        scored = model.transform(hashed(scored, features, FEATURE_SLOTS))
         expected = F.exp("prediction")
     return scored.select("ga_session_id", "metric_id", F.col("value").alias("lcp_ms"), expected.alias("expected_ms"))
 

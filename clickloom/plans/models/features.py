@@ -1,12 +1,12 @@
 """Categorical features for the linear models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 
 
-def hashed(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+def hashed(rows: DataFrame, columns: Iterable[str], size: int) -> DataFrame:
     """Add a `features` vector. Hashing needs no vocabulary, so free-text values cannot grow the model."""
-    hasher = FeatureHasher(inputCols=list(columns), categoricalCols=list(columns), outputCol="features", numFeatures=size)
-    return hasher.transform(rows)
+    names = list(columns)
+    return FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=size).transform(rows)

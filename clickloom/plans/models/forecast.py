@@ -23,9 +23,10 @@ def traffic_forecast(events: DataFrame, first_day: date) -> DataFrame:
     Small categories are too noisy to fit alone. So the whole site is forecast from its trend and weekday
     pattern, and each category gets its recent share of that.
     """
+    offset = F.datediff(event_date(), F.lit(first_day))
     daily = materialize(
         events.where(named("page_view") & ~is_intraday())
-        .groupBy(F.col("device.category").alias("device_category"), F.datediff(event_date(), F.lit(first_day)).alias("day"))
+        .groupBy(F.col("device.category").alias("device_category"), offset.alias("day"))
         .agg(F.count("*").alias("views"))
     )
     # One row per calendar day.

@@ -14,10 +14,12 @@ from clickloom.sources.inputs import read_events
 def next_page_prediction(events: DataFrame, top: int = 3) -> DataFrame:
     """Each path's `top` most frequent successors; where it has fewer, the site's busiest pages fill in."""
     links = materialize(followed_links(events))
+    arrivals = links.groupBy("target").agg(F.sum("weight").alias("views"))
     # One more than needed, because a page is never its own successor.
-    busiest = links.groupBy("target").agg(F.sum("weight").alias("views")).orderBy(F.desc("views"), "target").limit(top + 1)
+    busiest = arrivals.orderBy(F.desc("views"), "target").limit(top + 1)
     fillers = F.lit([row.target for row in busiest.collect()]).cast("array<string>")
     unseen = links.select("source").distinct().select("source", F.posexplode(fillers).alias("place", "target"))
+    # Fillers get weights of 0 and below, which puts them after every real successor.
     candidates = (
         links.unionByName(unseen.selectExpr("source", "target", "-place AS weight").where("source != target"))
         .groupBy("source", "target")

@@ -50,7 +50,8 @@ def purchase_propensity(events: DataFrame, score_from: date) -> DataFrame:
     scored = sessions.where(~is_training)
 
     # Sessions with equal features and outcome become one weighted row, so each solver pass reads little.
-    training = materialize(sessions.where(is_training).groupBy(*features, F.col("purchased").cast("double").alias("label")).count())
+    label = F.col("purchased").cast("double").alias("label")
+    training = materialize(sessions.where(is_training).groupBy(*features, label).count())
     size, buyers = training.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first()
     if not buyers or buyers == size:
         return scored.select(*VISIT, "purchased", F.lit(1.0 if buyers else 0.0).alias("score"))

@@ -41,7 +41,8 @@ def visitor_segments(events: DataFrame, segments: int = 5, restarts: int = 2) ->
     if points.count() < 2:
         return visitors.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
-    fits = [KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed).fit(points) for seed in range(restarts)]
+    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment")
+    fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     # One row per segment.
     means = (

@@ -64,6 +64,7 @@ def top_purchase_journeys(events: DataFrame, top: int = 100) -> DataFrame:
     pieces = steps.groupBy(*VISIT, SLICE).agg(in_order("page_type", "at").alias("piece"))
     journeys = pieces.groupBy(*VISIT).agg(in_order("piece", SLICE).alias("journey"))
     counts = materialize(journeys.groupBy("journey").agg(F.count("*").alias("visits")))
+    # The window that numbers the ranks sees only the `top` rows.
     ranking = [F.desc("visits"), F.asc("journey")]
     return (
         counts.orderBy(*ranking)

@@ -2,7 +2,8 @@
 SELECT
     page_path,
     referrer_path,
-    CASE WHEN referrer_path IS NULL THEN 'direct' WHEN hosts[1] = hosts[2] THEN 'internal' ELSE 'external' END AS link_kind,
+    CASE WHEN referrer_path IS NULL THEN 'direct' WHEN hosts[1] = hosts[2] THEN 'internal'
+        ELSE 'external' END AS link_kind,
     count(*) AS page_views,
     count(DISTINCT user_pseudo_id) AS visitors,
     count(*) FILTER (param['campaign'].string_value <> '') AS campaign_views,
@@ -12,7 +13,8 @@ FROM (
     SELECT
         *,
         [
-            translate(regexp_extract_all(path, '://[^/:#]*')[1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            translate(regexp_extract_all(path, '://[^/:#]*')[1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz')
             FOR path IN [page_path, referrer_path]
         ] AS hosts
     FROM flat

@@ -76,7 +76,8 @@ def abandoned_carts(events: DataFrame, recovery_days: int = 7) -> DataFrame:
     )
     # Purchases get a null session id, which sorts first: one at the very end of a session is not after it.
     is_purchase = F.col("ga_session_id").isNull()
-    timeline = Timeline.of(carts.unionByName(purchases, allowMissingColumns=True), ["user_pseudo_id"], ["at", "ga_session_id"])
+    both = carts.unionByName(purchases, allowMissingColumns=True)
+    timeline = Timeline.of(both, ["user_pseudo_id"], ["at", "ga_session_id"])
     in_time = F.try_subtract("bought_at", "at") <= recovery_days * DAY
     return (
         timeline.add(bought_at=following(F.when(is_purchase, F.col("at"))))
@@ -104,7 +105,8 @@ def transaction_revenue(events: DataFrame) -> DataFrame:
         "event_timestamp",
         "ecommerce.*",
     )
-    fallback_key = [F.when(F.col("transaction_id").isNull(), F.col(name)) for name in ("user_pseudo_id", "event_timestamp")]
+    has_no_id = F.col("transaction_id").isNull()
+    fallback_key = [F.when(has_no_id, F.col(name)) for name in ("user_pseudo_id", "event_timestamp")]
     orders = purchases.groupBy("transaction_id", *fallback_key).agg(
         F.min("order_date").alias("order_date"),
         F.min("currency").alias("currency"),

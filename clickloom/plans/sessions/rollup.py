@@ -15,6 +15,8 @@ from clickloom.functions.aggregates import Fact, earliest, roll_up
 from clickloom.functions.params import int_param, is_engaged, string_param, text_param, user_property
 from clickloom.functions.times import PACIFIC, as_utc, date_in_zone, event_date, from_micros
 
+CAMPAIGN_TAGS = ("campaign", "source", "medium", "term", "gclid")
+
 
 def stage_count(stage: str) -> str:
     """The session column that counts the events of a shopping stage."""
@@ -46,7 +48,7 @@ def _facts() -> dict[str, Fact]:
         "session_landing_page": (earliest, F.when(named("session_start"), string_param("page_location"))),
         "session_landing_page_type": (earliest, F.when(named("page_view"), text_param("page_type"))),
         "session_referrer": (earliest, F.when(named("session_start"), string_param("page_referrer"))),
-        **{f"session_{key}": (earliest, string_param(key)) for key in ("campaign", "source", "medium", "term", "gclid")},
+        **{f"session_{key}": (earliest, string_param(key)) for key in CAMPAIGN_TAGS},
         "session_engaged": (F.max, is_engaged()),
         "customer_group_name": (earliest, user_property("customer_group_name")),
         "user_ltv_revenue": (F.max, F.col("user_ltv.revenue")),

@@ -5,7 +5,8 @@ WITH landings AS (
         ga_session_id,
         first(page_path ORDER BY ts, page_location)
             FILTER (event_name = 'session_start' AND page_location IS NOT NULL) AS landing_path,
-        first(page_type ORDER BY ts, page_type) FILTER (event_name = 'page_view' AND page_type IS NOT NULL) AS landing_page_type
+        first(page_type ORDER BY ts, page_type)
+            FILTER (event_name = 'page_view' AND page_type IS NOT NULL) AS landing_page_type
     FROM session_events
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 -- uses: visit_events
 WITH RECURSIVE steps (step_no, step_name) AS (
-    VALUES (1, 'view_item'), (2, 'add_to_cart'), (3, 'begin_checkout'), (4, 'add_shipping_info'), (5, 'add_billing_info'),
+    VALUES (1, 'view_item'), (2, 'add_to_cart'), (3, 'begin_checkout'), (4, 'add_shipping_info'),
+    (5, 'add_billing_info'),
         (6, 'purchase')
 ), step_events AS (
     SELECT user_pseudo_id, ga_session_id, ts, step_no FROM visit_events JOIN steps ON event_name = step_name

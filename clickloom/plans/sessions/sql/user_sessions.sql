@@ -13,7 +13,8 @@ WITH details AS (
 ), described AS (
     SELECT
         user_pseudo_id, ga_session_id, ts, user_id, customer_group, geo.country, device.web_info.browser,
-        device.operating_system, traffic_source.*, param['term'].string_value AS term, param['gclid'].string_value AS gclid,
+        device.operating_system, traffic_source.*, param['term'].string_value AS term,
+        param['gclid'].string_value AS gclid,
         param['campaign'].string_value AS tagged_campaign, param['source'].string_value AS tagged_source,
         param['medium'].string_value AS tagged_medium,
         if(event_name = 'purchase', param['currency'].string_value, NULL) AS currency,

@@ -5,7 +5,8 @@ SELECT
     count(*) FILTER (event_name = 'page_view') AS session_page_view_count,
     sum(revenue) AS session_purchase_revenue,
     if(
-        max(loaded_at) > TIMESTAMPTZ '2024-03-27 22:00:00+00', TIMESTAMP '2024-03-31 22:00:00', TIMESTAMP '2024-03-27 22:00:00'
+        max(loaded_at) > TIMESTAMPTZ '2024-03-27 22:00:00+00', TIMESTAMP '2024-03-31 22:00:00',
+        TIMESTAMP '2024-03-27 22:00:00'
     ) AS last_updated
 FROM session_events
 GROUP BY user_pseudo_id, ga_session_id

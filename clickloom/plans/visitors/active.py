@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import event_date
@@ -28,14 +28,15 @@ def store_daily_visitors(events: DataFrame, target: Warehouse) -> Table:
 
 def active_visitors(sketches: DataFrame, window_days: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each day with visitors, their estimated number in each window of calendar days ending on it."""
-    in_windows = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(window_days) - 1))))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")), True)).alias(f"visitors_{days}d")
-        for days in window_days
-    ]
+
+    def visitors(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")), allowDifferentLgConfigK=True)
+        return F.hll_sketch_estimate(merged).alias(f"visitors_{days}d")
+
     return (
-        in_windows.groupBy(F.date_add("event_date", "age").alias("event_date"))
-        .agg(F.min("age").alias("age"), *estimates)
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(window_days) - 1))))
+        .groupBy(F.date_add("event_date", "age").alias("event_date"))
+        .agg(F.min("age").alias("age"), *map(visitors, window_days))
         .where("age = 0")
         .drop("age")
     )

@@ -98,7 +98,9 @@ def automated_traffic_detection(events: DataFrame) -> DataFrame:
         "monitor": _evidence("clock_regularity") * _evidence("active_hours") * enough_views,
         "robot": _any_of(_evidence("peak_views_per_minute"), _evidence("bare_share") * enough_views),
         "kiosk": _any_of(
-            _evidence("accounts"), _evidence("hours_per_day"), _evidence("longest_session_hours") * _evidence("active_hours")
+            _evidence("accounts"), _evidence("hours_per_day"), _evidence(
+                "longest_session_hours"
+            ) * _evidence("active_hours")
         ),
     }
     score = F.greatest(*scores.values())

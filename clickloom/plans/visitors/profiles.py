@@ -69,8 +69,9 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
 
 def customer_group_history(events: DataFrame) -> DataFrame:
     """Each account's customer groups with their validity periods; of simultaneous ones, the smallest counts."""
+    group = user_property("customer_group_name")
     observations = (
-        events.select("user_id", F.col("event_timestamp").alias("at"), user_property("customer_group_name").alias("name"))
+        events.select("user_id", F.col("event_timestamp").alias("at"), group.alias("name"))
         .where("user_id IS NOT NULL AND name IS NOT NULL")
         .groupBy("at", "user_id")
         .agg(F.min("name").alias("customer_group_name"))

@@ -12,7 +12,8 @@ SELECT
     count(*) FILTER (event_name = 'purchase') AS purchases,
     coalesce(sum(usd), 0) AS revenue_usd,
     max(user_ltv.revenue) AS ltv_revenue,
-    first(traffic_source.medium ORDER BY traffic_source.medium IS NULL, ts, traffic_source.medium) AS acquisition_medium,
+    first(traffic_source.medium ORDER BY traffic_source.medium IS NULL, ts,
+        traffic_source.medium) AS acquisition_medium,
     min(bought) AS first_purchase_at,
     nullif(count(DISTINCT ga_session_id) FILTER (started <= bought), 0) AS sessions_to_purchase
 FROM events

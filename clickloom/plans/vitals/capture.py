@@ -10,13 +10,17 @@ from clickloom.functions.values import is_finite, nearest_integer, non_empty, no
 from clickloom.operators.percentiles import percentiles, value_counts
 from clickloom.sources.inputs import read_table
 
+# Where the attribution of a layout shift, a paint and an interaction keeps its element and its time.
+TARGET_FIELDS = ("largest_shift_target", "element", "event_target")
+TIME_FIELDS = ("largest_shift_time", "lcp_entry.start_time", "event_time")
+
 DELTA_TOLERANCE = 0.0000005
 
 
 def _blame() -> list[Column]:
     """The element, interaction, load state and time behind a value; each metric names them differently."""
-    targets = [non_empty(F.col(f"attribution.{field}")) for field in ("largest_shift_target", "element", "event_target")]
-    times = [non_zero(F.col(f"attribution.{field}")) for field in ("largest_shift_time", "lcp_entry.start_time", "event_time")]
+    targets = [non_empty(F.col(f"attribution.{field}")) for field in TARGET_FIELDS]
+    times = [non_zero(F.col(f"attribution.{field}")) for field in TIME_FIELDS]
     blank = F.lit("")
     return [
         F.when(F.col("attribution").isNull(), "(not set)").otherwise(F.coalesce(*targets, blank)).alias("debug_target"),
@@ -99,12 +103,13 @@ def page_load_phases(reports: DataFrame, loads: DataFrame) -> DataFrame:
 
     Only loads whose first TTFB, FCP and LCP reports are all present and in that order are used.
     """
-    milestones = ("TTFB", "FCP", "LCP")
+    metrics = ("TTFB", "FCP", "LCP")
     arrival = F.struct("reported_at", "report_id")
+    firsts = [F.min_by("metric_value", F.when(F.col("metric_name") == name, arrival)).alias(name) for name in metrics]
     timed = (
-        reports.where(F.col("metric_name").isin(*milestones) & is_finite(F.col("metric_value")))
+        reports.where(F.col("metric_name").isin(*metrics) & is_finite(F.col("metric_value")))
         .groupBy("load_id")
-        .agg(*[F.min_by("metric_value", F.when(F.col("metric_name") == name, arrival)).alias(name) for name in milestones])
+        .agg(*firsts)
         .where("0 <= TTFB AND TTFB <= FCP AND FCP <= LCP")
     )
     phases = {"server": "TTFB", "first_paint": "FCP - TTFB", "largest_paint": "LCP - FCP", "lcp": "LCP"}

@@ -1,5 +1,6 @@
 -- uses: readings
-SELECT metric_name, effective_connection_type, save_data, viewport, count(*) AS readings, quantile_disc(value, 0.75) AS p75
+SELECT metric_name, effective_connection_type, save_data, viewport, count(*) AS readings,
+    quantile_disc(value, 0.75) AS p75
 FROM (
     SELECT
         metric_name,

@@ -13,4 +13,5 @@ SELECT
     coalesce(w.readings >= 20 AND p.readings >= 20 AND p.p75 > 0 AND w.p75 > 1.25 * p.p75, false) AS regressed
 FROM weeks w
 LEFT JOIN weeks p
-    ON p.metric_name = w.metric_name AND p.page_type IS NOT DISTINCT FROM w.page_type AND p.week_start = w.week_start - 7
+    ON p.metric_name = w.metric_name AND p.page_type IS NOT DISTINCT
+    FROM w.page_type AND p.week_start = w.week_start - 7

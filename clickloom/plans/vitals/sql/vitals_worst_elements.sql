@@ -1,7 +1,8 @@
 -- uses: readings
 WITH blamed AS (
     SELECT
-        r.metric_name, r.metric_id, r.ga_session_id, r.value, list_has_any(r.ratings, ['poor', 'ni', 'needs-improvement']) AS bad,
+        r.metric_name, r.metric_id, r.ga_session_id, r.value,
+        list_has_any(r.ratings, ['poor', 'ni', 'needs-improvement']) AS bad,
         min(e.target) AS debug_target, min(e.page_type) AS page_type
     FROM readings r
     JOIN flat e

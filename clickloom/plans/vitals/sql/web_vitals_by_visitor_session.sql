@@ -12,7 +12,8 @@ WITH facts AS (
 ), measured AS (
     SELECT
         user_pseudo_id, ga_session_id, event_name AS metric_name, metric_id,
-        max(finite_value) / if(event_name IN ('LCP', 'TTFB', 'FCP'), 1000, 1) AS metric_value, max(ts) AS event_timestamp
+        max(finite_value) / if(event_name IN ('LCP', 'TTFB', 'FCP'), 1000, 1) AS metric_value,
+        max(ts) AS event_timestamp
     FROM visit_events
     WHERE event_name IN ('LCP', 'FID', 'CLS', 'TTFB', 'FCP', 'INP') AND metric_id IS NOT NULL
     GROUP BY 1, 2, 3, 4

@@ -25,7 +25,8 @@ SELECT
     min(geo.country) AS country,
     make_timestamp(1000 * min(call_ms) FILTER (call_ms BETWEEN -62135596800000 AND 253402300799999)) AS call_timestamp,
     min(param['call_sequence'].int_value) AS call_sequence,
-    make_timestamp(1000 * (min(page_ms) FILTER (page_ms BETWEEN -62135596800000 AND 253402300799999))::BIGINT) AS page_timestamp,
+    make_timestamp(1000 * (min(page_ms)
+        FILTER (page_ms BETWEEN -62135596800000 AND 253402300799999))::BIGINT) AS page_timestamp,
     min(device.category) AS device_category,
     min(device.operating_system) AS device_os,
     min(events.traffic_source.medium) AS traffic_medium,
@@ -51,7 +52,8 @@ SELECT
     min(param['height'].int_value) AS height,
     group_name AS metric_name,
     coalesce(
-        MAP {'good': 'Good', 'ni': 'Needs Improvement', 'needs-improvement': 'Needs Improvement', 'poor': 'Poor'}[metric_rating],
+        MAP {'good': 'Good', 'ni': 'Needs Improvement', 'needs-improvement': 'Needs Improvement',
+            'poor': 'Poor'}[metric_rating],
         metric_rating
     ) AS metric_status
 FROM events JOIN labels USING (ga_session_id)

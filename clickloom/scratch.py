@@ -17,7 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark))
+        folder = spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

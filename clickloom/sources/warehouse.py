@@ -68,7 +68,7 @@ class Table:
         self.partition_by = partition_by
         self._cluster_by = cluster_by
         self._rebalance = rebalance
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._state_file = f"{self.folder}/_table.json"
         self._state = json.loads(files.read_text(self.spark, self._state_file) or "{}")
         if self.exists:
@@ -186,7 +186,7 @@ class Table:
         Spark swaps partitions one by one, and a stop in between would lose kept rows that exist nowhere else.
         So the contents are staged and recorded first, and whoever opens the table next can finish the swap.
         """
-        with files.temporary_folder(self.spark, f"{self._warehouse.folder}/_staging", keep_on_failure=True) as folder:
+        with files.temporary_folder(self.spark, f"{self.warehouse.folder}/_staging", keep_on_failure=True) as folder:
             kept.where(self._in_partitions(touched)).unionByName(added).write.parquet(folder)
             self._save(
                 pending={"folder": folder, "partitions": list(touched)}, properties=self.properties | properties
@@ -218,7 +218,7 @@ class Table:
     def _register(self) -> None:
         if self._is_registered():
             return
-        namespace, parent = self._warehouse.namespace, self._warehouse.folder
+        namespace, parent = self.warehouse.namespace, self.warehouse.folder
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {sql_literal(parent)}")
         self.spark.sql(
             f"""

@@ -20,7 +20,8 @@ SELECT
     first_values['metric_rating'].string_value AS rating,
     first_values['debug_target'].string_value || coalesce(first_values['debug_target2'].string_value, '') AS target,
     first_values['error_type'].string_value AS error_type,
-    coalesce(first_values['error_message'].string_value, first_values['error_message'].int_value::VARCHAR) AS error_text,
+    coalesce(first_values['error_message'].string_value,
+        first_values['error_message'].int_value::VARCHAR) AS error_text,
     list_filter(user_properties, lambda p: p.key = 'customer_group_name')[1].value.string_value AS customer_group,
     ecommerce.purchase_revenue AS revenue,
     ecommerce.purchase_revenue_in_usd AS usd,

@@ -3,7 +3,8 @@
 WITH first_load AS (
     SELECT
         user_pseudo_id, ga_session_id, min(event_date) AS session_date, min(ts) AS started, max(ts) AS ended,
-        count(*) FILTER (event_name = 'page_view') AS page_views, count(*) FILTER (event_name = 'purchase') AS purchases,
+        count(*) FILTER (event_name = 'page_view') AS page_views, count(*)
+            FILTER (event_name = 'purchase') AS purchases,
         sum(revenue) AS revenue, TIMESTAMP '2024-03-27 22:00:00' AS last_updated
     FROM session_events
     WHERE loaded_at <= TIMESTAMPTZ '2024-03-27 22:00:00+00'

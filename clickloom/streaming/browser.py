@@ -11,7 +11,7 @@ from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.vitals.readings import metric_status
 from clickloom.sources.inputs import stream_table
 from clickloom.sources.warehouse import Table, Warehouse
-from clickloom.streaming.runner import start_stream, with_lateness
+from clickloom.streaming.runner import append_to, upsert_into, with_lateness
 
 
 def alerts_table(target: Warehouse) -> Table:
@@ -47,13 +47,7 @@ def start_request_error_alerts(
         "window_start",
     )
     is_alert = (F.col("failures") >= min_failures) & (F.col("failure_rate") >= min_failure_rate)
-    table = alerts_table(target)
-    table.create_if_absent(windows.schema)
-
-    def store(changed: DataFrame) -> None:
-        table.upsert(changed.where(is_alert), ["window_start"], replacing=changed)
-
-    return start_stream(windows, target, table.name, store, "update", interval)
+    return upsert_into(alerts_table(target), windows, ["window_start"], interval, only=is_alert)
 
 
 def latest_vitals_table(target: Warehouse) -> Table:
@@ -86,10 +80,7 @@ def start_latest_vitals(
             utc_date("first_reported_at").alias("first_reported_on"),
         )
     )
-    table = latest_vitals_table(target)
-    table.create_if_absent(instances.schema)
-    keys = ["metric_name", "metric_id"]
-    return start_stream(instances, target, table.name, lambda changed: table.upsert(changed, keys), "update", interval)
+    return upsert_into(latest_vitals_table(target), instances, ["metric_name", "metric_id"], interval)
 
 
 def errors_in_context_table(target: Warehouse) -> Table:
@@ -126,9 +117,7 @@ def start_errors_with_page_context(
         .select("error_id", "load_id", "occurred_at", *context, elapsed.alias("seconds_since_load")),
         "occurred_at",
     )
-    table = errors_in_context_table(target)
-    table.create_if_absent(joined.schema)
-    return start_stream(joined, target, table.name, lambda batch: table.insert_missing(batch, ["error_id"]), "append", interval)
+    return append_to(errors_in_context_table(target), joined, ["error_id"], interval)
 
 
 def query_stream_request_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

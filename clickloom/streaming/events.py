@@ -12,7 +12,7 @@ from clickloom.plans.pages.missing import is_missing_page
 from clickloom.plans.sessions.rollup import aggregate_sessions, stage_count
 from clickloom.sources.inputs import stream_table
 from clickloom.sources.warehouse import Table, Warehouse
-from clickloom.streaming.runner import start_stream, with_lateness
+from clickloom.streaming.runner import append_to, upsert_into, with_lateness
 
 ERROR_KEY = ["event_timestamp", "user_pseudo_id", "page_location", "error_type", "error_filename", "error_message"]
 
@@ -38,9 +38,7 @@ def start_website_errors(events: DataFrame, target: Warehouse, interval: str | N
             midnight,
         )
     )
-    table = live_errors_table(target)
-    table.create_if_absent(errors.schema)
-    return start_stream(errors, target, table.name, lambda batch: table.insert_missing(batch, ERROR_KEY), "append", interval)
+    return append_to(live_errors_table(target), errors, ERROR_KEY, interval)
 
 
 def live_sessions_table(target: Warehouse) -> Table:
@@ -62,9 +60,7 @@ def start_user_sessions(events: DataFrame, target: Warehouse, interval: str | No
         from_micros(F.col("last_at")).alias("session_end_timestamp"),
         *facts,
     )
-    table = live_sessions_table(target)
-    table.create_if_absent(sessions.schema)
-    return start_stream(sessions, target, table.name, lambda changed: table.upsert(changed, VISIT), "update", interval)
+    return upsert_into(live_sessions_table(target), sessions, VISIT, interval)
 
 
 def hourly_traffic_table(target: Warehouse) -> Table:
@@ -95,10 +91,7 @@ def start_hourly_traffic(
         .select(F.col("hour.start").alias("hour_start"), "device_category", *counts, "visitors"),
         "hour_start",
     )
-    table = hourly_traffic_table(target)
-    table.create_if_absent(hours.schema)
-    keys = ["hour_start", "device_category"]
-    return start_stream(hours, target, table.name, lambda changed: table.upsert(changed, keys), "update", interval)
+    return upsert_into(hourly_traffic_table(target), hours, ["hour_start", "device_category"], interval)
 
 
 def query_stream_website_errors(spark: SparkSession, sf_dir: str) -> DataFrame:

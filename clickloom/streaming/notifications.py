@@ -25,7 +25,7 @@ def with_resource_name(messages: DataFrame) -> DataFrame:
 
 def notification_tables(target: Warehouse) -> tuple[Table, Table]:
     """The outbox of webhook calls, and the rejected messages."""
-    return target.table("webhook_outbox", partition_by=EVENT_DAY), target.table("rejected_messages", partition_by=EVENT_DAY)
+    return target.table("webhook_outbox", EVENT_DAY), target.table("rejected_messages", EVENT_DAY)
 
 
 def start_resource_notifications(
@@ -53,7 +53,7 @@ def start_resource_notifications(
     parsed = with_event_day(with_resource_name(messages), "published_at")
     for table, rows in route(parsed):
         table.create_if_absent(rows.schema)
-    return start_stream(parsed, target, outbox.name, store, "append", interval)
+    return start_stream(parsed, outbox, store, interval)
 
 
 def reload_tables(target: Warehouse) -> tuple[Table, Table]:
@@ -61,7 +61,9 @@ def reload_tables(target: Warehouse) -> tuple[Table, Table]:
     return shard_table(target, "events_copy"), target.table("shard_announcements", partition_by="shard_month")
 
 
-def start_shard_reload(messages: DataFrame, export: str, target: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_shard_reload(
+    messages: DataFrame, export: str, target: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Replace a daily shard in the copy whenever a message announces that it was written to the `export` path.
 
     Shards are written again when late events arrive, so every batch looks at the export afresh.
@@ -81,17 +83,21 @@ def start_shard_reload(messages: DataFrame, export: str, target: Warehouse, inte
 
     copy.create_if_absent(read_export(target.spark, export).schema)
     log.create_if_absent(parsed.schema)
-    return start_stream(parsed, target, copy.name, store, "append", interval)
+    return start_stream(parsed, copy, store, interval)
 
 
 def reload_status(target: Warehouse) -> DataFrame:
     """For each announced shard, its announcements and what the copy holds of it."""
     copy, log = reload_tables(target)
-    announced = log.read().groupBy("table_suffix").agg(
-        F.count("*").alias("notifications"), F.max("published_at").alias("last_notified_at")
+    announced = (
+        log.read()
+        .groupBy("table_suffix")
+        .agg(F.count("*").alias("notifications"), F.max("published_at").alias("last_notified_at"))
     )
-    copied = copy.read().groupBy("table_suffix").agg(
-        F.count("*").alias("event_count"), F.count_if(named("exception")).alias("exception_count")
+    copied = (
+        copy.read()
+        .groupBy("table_suffix")
+        .agg(F.count("*").alias("event_count"), F.count_if(named("exception")).alias("exception_count"))
     )
     return announced.join(copied, "table_suffix", "left").fillna(0)
 
@@ -101,11 +107,11 @@ def query_resource_notifications(
 ) -> DataFrame:
     """Stream the log messages into the outbox, and return what became of each."""
     target = Warehouse.scratch(spark)
-    start_resource_notifications(stream_table(spark, sf_dir, "log_messages"), target, webhook, site_id).awaitTermination()
+    messages = stream_table(spark, sf_dir, "log_messages")
+    start_resource_notifications(messages, target, webhook, site_id).awaitTermination()
     outbox, rejected = notification_tables(target)
-    return outbox.read().unionByName(rejected.read(), allowMissingColumns=True).selectExpr(
-        "message_id", "request_url IS NULL AS is_rejected", "resource_name", "request_url"
-    )
+    handled = outbox.read().unionByName(rejected.read(), allowMissingColumns=True)
+    return handled.selectExpr("message_id", "request_url IS NULL AS is_rejected", "resource_name", "request_url")
 
 
 def query_notified_shard_reload(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,42 +1,55 @@
-"""Start a stream that writes into a warehouse table."""
+"""Start streams that write into warehouse tables.
 
-from collections.abc import Callable
+With an `interval` such as '1 minute' a stream runs on; without one, it works off what is there and ends.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.scratch import spooled
-from clickloom.sources.warehouse import Warehouse
+from clickloom.sources.warehouse import Table
 
 
 def start_stream(
-    rows: DataFrame,
-    target: Warehouse,
-    name: str,
-    store: Callable[[DataFrame], None],
-    mode: str = "append",
-    interval: str | None = None,
+    rows: DataFrame, table: Table, store: Callable[[DataFrame], None], interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch of `rows` to `store`, which may get a batch again after a restart.
-
-    With an `interval` such as '1 minute' the stream runs on; without, it works off what is there and ends.
-    """
+    """Hand each batch to `store`, which may get one again after a restart. The checkpoint lies beside `table`."""
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         # The batch is computed once, and leaves the stream's own session, which has no adaptive execution.
-        with spooled(batch, target.spark) as batch_rows:
+        with spooled(batch, table.spark) as batch_rows:
             store(batch_rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{target.folder}/_streams/{name}")
+        .option("checkpointLocation", f"{table.warehouse.folder}/_streams/{table.name}")
         .foreachBatch(store_batch)
         .trigger(**trigger)
         .start()
     )
 
 
+def append_to(table: Table, rows: DataFrame, keys: Sequence[str], interval: str | None) -> StreamingQuery:
+    """Append one row for each key that the table does not have yet."""
+    table.create_if_absent(rows.schema)
+    return start_stream(rows, table, lambda batch: table.insert_missing(batch, keys), interval)
+
+
+def upsert_into(
+    table: Table, totals: DataFrame, keys: Sequence[str], interval: str | None, only: Column | None = None
+) -> StreamingQuery:
+    """Keep the table equal to a streaming aggregate, or to those of its rows that currently meet `only`."""
+
+    def store(changed: DataFrame) -> None:
+        table.upsert(changed if only is None else changed.where(only), keys, replacing=changed)
+
+    table.create_if_absent(totals.schema)
+    return start_stream(totals, table, store, interval, "update")
+
+
 def with_lateness(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
     """Set a watermark on the column `time`, if a limit such as '10 days' is given."""
     return rows.withWatermark(time, max_lateness) if max_lateness else rows

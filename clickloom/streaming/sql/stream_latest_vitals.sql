@@ -6,7 +6,8 @@ SELECT
     timezone('UTC', reported_at) AS reported_at,
     metric_value,
     coalesce(
-        MAP {'good': 'Good', 'ni': 'Needs Improvement', 'needs-improvement': 'Needs Improvement', 'poor': 'Poor'}[rating], rating
+        MAP {'good': 'Good', 'ni': 'Needs Improvement', 'needs-improvement': 'Needs Improvement',
+            'poor': 'Poor'}[rating], rating
     ) AS metric_status,
     count(*) OVER instance AS reports
 FROM distinct_reports

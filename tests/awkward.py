@@ -15,7 +15,10 @@ from tests.rows import entry, event, march, micros
 
 NAMES = [*SESSION_EVENTS, *VITALS, *["page_view"] * 6, *["exception"] * 3, "purchase", "PAGE_VIEW", "LCP ", "scroll"]
 ADDRESSES = [
-    *(f"https://shop.example/{path}" for path in ("", "a", "a?x=1", "ab", "abc", "ba", "A", "a#top", "é", "🧦", "￮")),
+    *(
+        f"https://shop.example/{path}"
+        for path in ("", "a", "a?x=1", "ab", "abc", "ba", "A", "a#top", "é", "🧦", "\uffee")
+    ),
     *("HTTPS://SHOP.example:8/b", "https://other.example", "/cart", "?only=query", "", None),
 ]
 NUMBERS = [0, 250, 2500, 4000, -50.0, 0.0, 0.1, 99.9, 200.0, 2500.5, -1e-300, 1e30, math.nan, math.inf, "12", None]
@@ -28,13 +31,35 @@ VALID_JSON = [
     "123456789012345678901234567890123456789012345",
 ]
 BROKEN_JSON = [
-    *('{"a": 1,}', "[1,]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "x\ny"}', '{"a": "\\x"}', "/* c */ 1", "+1", ".5"),
-    *('{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1};', "1, 2", "1] [2", '{"a": 1', '{"a": "x', "{a: 1}", "tru", "Infinity"),
+    *(
+        '{"a": 1,}',
+        "[1,]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a": "x\ny"}',
+        '{"a": "\\x"}',
+        "/* c */ 1",
+        "+1",
+        ".5",
+    ),
+    *(
+        '{"a": 1} x',
+        '{"a": 1}{"a": 1}',
+        '{"a": 1};',
+        "1, 2",
+        "1] [2",
+        '{"a": 1',
+        '{"a": "x',
+        "{a: 1}",
+        "tru",
+        "Infinity",
+    ),
 ]
 SCRIPT_TAGS = [
     *['<script type="application/ld+json">{}</script>'] * 4,
     "<SCRIPT id='a>b' TYPE = 'Application/LD+JSON' defer>{}</SCRIPT >",
-    "<script\ntype=application/ld+json>﻿\xa0{} \n</script>",
+    "<script\ntype=application/ld+json>\ufeff\xa0{}\u2028\n</script>",
     '<!-- <script type="application/ld+json">{}</script> -->',
     '<script data-type="application/ld+json">{}</script>',
     '<script type="application/ld+json; v=2">{}</script>',
@@ -108,7 +133,9 @@ class _Maker(random.Random):
             error_filename=self.pick("a.js", "a.js?v=2", "", None),
             error_lineno=self.pick("3", 3, None),
             user_id=self.pick(*[None] * 5, "", *["ann"] * 2, "a"),
-            user_properties=self.pick(None, [], *[[entry("customer_group_name", name)] for name in ("gold", "", 1, None)]),
+            user_properties=self.pick(
+                None, [], *[[entry("customer_group_name", name)] for name in ("gold", "", 1, None)]
+            ),
             device=self.record(
                 category=["mobile", "desktop", "", None],
                 operating_system=["A", None],
@@ -122,7 +149,13 @@ class _Maker(random.Random):
         )
         if row["user_pseudo_id"] not in ("kiosk", "a", None) and row["user_id"]:
             row["user_id"] = f"account {'bcdefghijé'.find(row['user_pseudo_id']) // 3}"
-        extras = [entry("ga_session_id", "1"), entry("page_type", None), {"key": "medium", "value": {}}, entry(None, 1), None]
+        extras = [
+            entry("ga_session_id", "1"),
+            entry("page_type", None),
+            {"key": "medium", "value": {}},
+            entry(None, 1),
+            None,
+        ]
         params = row["event_params"] + self.choices(extras, k=self.pick(0, 0, 0, 1, 3))
         self.shuffle(params)
         return self.redelivered(row | {"event_params": self.pick(*[params] * 30, [], None)})
@@ -142,17 +175,27 @@ class _Maker(random.Random):
         fields = {
             "event_name": usually("page_view", "", 5, None),
             "event_date": usually("20240229", "20230229", "2024-03-05", "2024035", 20240305, "00000101", "20240305\n"),
-            "event_timestamp": usually(self.pick(0, "17", micros(march(1))), -1, "soon", 1.5, 17.0, True, 2**63 - 1, " 17"),
+            "event_timestamp": usually(
+                self.pick(0, "17", micros(march(1))), -1, "soon", 1.5, 17.0, True, 2**63 - 1, " 17"
+            ),
             "user_pseudo_id": self.pick("v", "é\t", None),
-            "event_params": usually(self.pick([session, entry("ga_session_id", 8)], [3, None, session], [], None), "[]", {}),
-            "device": usually(self.pick({"web_info": {"browser": "B"}, "other": 1}, {"web_info": 3}, {}, None), "{}", []),
+            "event_params": usually(
+                self.pick([session, entry("ga_session_id", 8)], [3, None, session], [], None), "[]", {}
+            ),
+            "device": usually(
+                self.pick({"web_info": {"browser": "B"}, "other": 1}, {"web_info": 3}, {}, None), "{}", []
+            ),
             "platform": "WEB",
         }
         text = json.dumps({key: value for key, value in fields.items() if value is not None or self.random() < 0.5})
         return {
             "line_id": number,
-            "file_name": self.pick("events_20240301-0.json", "events_20240301-1.json", "events_intraday_2-0-1", "events_-1", "x"),
-            "line_text": usually(self.pick(text, f" {text}\r", '{"event_name": 1, ' + text[1:]), "", f"[{text}]", text[:-1], f"{text} x"),
+            "file_name": self.pick(
+                "events_20240301-0.json", "events_20240301-1.json", "events_intraday_2-0-1", "events_-1", "x"
+            ),
+            "line_text": usually(
+                self.pick(text, f" {text}\r", '{"event_name": 1, ' + text[1:]), "", f"[{text}]", text[:-1], f"{text} x"
+            ),
         }
 
     def load_id(self) -> int | None:
@@ -168,8 +211,15 @@ class _Maker(random.Random):
             "page_location": self.choice(ADDRESSES),
             "page_type": self.pick("home", "", None),
             "device_category": self.pick("mobile", None),
-            **{f"{vendor}_connection": self.pick(None, self.record(**connection)) for vendor in ("nav", "moz", "webkit")},
-            **{f"{box}_{side}": self.pick(0, None, number) for box in ("inner", "client", "body") for side in ("width", "height")},
+            **{
+                f"{vendor}_connection": self.pick(None, self.record(**connection))
+                for vendor in ("nav", "moz", "webkit")
+            },
+            **{
+                f"{box}_{side}": self.pick(0, None, number)
+                for box in ("inner", "client", "body")
+                for side in ("width", "height")
+            },
         }
 
     def vitals_report(self, number: int) -> dict:
@@ -235,7 +285,9 @@ class _Maker(random.Random):
         }
 
     def log_message(self, number: int) -> dict:
-        shard = self.pick("20240301", "20240310", "20240326", "20230101", "intraday_20240310", "202403011", "20240301\n")
+        shard = self.pick(
+            "20240301", "20240310", "20240326", "20230101", "intraday_20240310", "202403011", "20240301\n"
+        )
         name = json.dumps(self.pick(*[f"datasets/d/tables/events_{shard}"] * 6, "é & ?", "", 5, None, {}))
         payload = f'{{"resourceName": {name}}}'
         body = self.pick(

@@ -10,7 +10,7 @@ from itertools import groupby, pairwise
 import numpy as np
 
 from clickloom.sql import with_shared_subqueries
-from tests.comparing import records, run_statement, tuples
+from tests.comparing import run_statement, tuples
 
 NOT_JSON = object()
 
@@ -20,7 +20,9 @@ def _select(sf_dir: str, statement: str) -> list[tuple]:
 
 
 def _views(sf_dir: str) -> list[tuple]:
-    return _select(sf_dir, "-- uses: flat\nSELECT referrer_path, page_path, page_type FROM flat WHERE event_name = 'page_view'")
+    return _select(
+        sf_dir, "-- uses: flat\nSELECT referrer_path, page_path, page_type FROM flat WHERE event_name = 'page_view'"
+    )
 
 
 def parse_json(text: str | None):
@@ -53,13 +55,15 @@ class _Blocks(HTMLParser):
 
 
 def bad_block_numbers(html: str | None) -> list[int]:
-    texts = [re.sub(r"^[\s﻿]+|[\s﻿]+$", "", text) for text in _Blocks(html or "").texts]
+    texts = [re.sub(r"^[\s\ufeff]+|[\s\ufeff]+$", "", text) for text in _Blocks(html or "").texts]
     return [number for number, text in enumerate(texts, 1) if text and parse_json(text) is NOT_JSON]
 
 
 def jsonld_errors(sf_dir: str) -> list[tuple]:
     snapshots = _select(sf_dir, "SELECT snapshot_id, url, html FROM page_snapshots")
-    return [(snapshot, url, number, "jsonld") for snapshot, url, html in snapshots for number in bad_block_numbers(html)]
+    return [
+        (snapshot, url, number, "jsonld") for snapshot, url, html in snapshots for number in bad_block_numbers(html)
+    ]
 
 
 def jsonld_breakage_periods(sf_dir: str) -> list[tuple]:
@@ -129,12 +133,17 @@ def _ingested(text: str) -> tuple:
         and at is not None
         and 0 <= at < 253402300800 * 10**6
         and all(isinstance(line.get(name), list | None) for name in ("event_params", "user_properties"))
-        and all(isinstance(line.get(name), dict | None) for name in ("device", "geo", "traffic_source", "ecommerce", "user_ltv"))
+        and all(
+            isinstance(line.get(name), dict | None)
+            for name in ("device", "geo", "traffic_source", "ecommerce", "user_ltv")
+        )
     )
     if not is_valid:
         return "invalid", *[None] * 5
     params = line.get("event_params") or []
-    values = [param.get("value") or {} for param in params if isinstance(param, dict) and param.get("key") == "ga_session_id"]
+    values = [
+        param.get("value") or {} for param in params if isinstance(param, dict) and param.get("key") == "ga_session_id"
+    ]
     session = _integer(values[0].get("int_value")) if values else None
     return "ok", line["event_name"], at, line.get("user_pseudo_id"), session, len(params)
 
@@ -189,7 +198,11 @@ def redirect_suggestions(sf_dir: str) -> list[tuple]:
     live = Counter(page for page, page_type in views if page_type != "404")
     rows = []
     for path, count in missing.items():
-        options = [(levenshtein(path, page, 2), -live[page], page) for page in live if live[page] > missing[page] and page != path]
+        options = [
+            (levenshtein(path, page, 2), -live[page], page)
+            for page in live
+            if live[page] > missing[page] and page != path
+        ]
         distance, _, best = min(options, default=(3, 0, None))
         rows.append((path, count, best, distance, live[best]) if distance <= 2 else (path, count, None, None, None))
     return rows
@@ -203,7 +216,9 @@ def removal_effects(steps: dict[tuple, int], start, won) -> dict:
 
     def chance_to_win(without) -> float:
         states = [state for state in leaving if state != without]
-        chances = np.array([[steps.get((source, to), 0) / leaving[source] for to in [*states, won]] for source in states])
+        chances = np.array(
+            [[steps.get((source, to), 0) / leaving[source] for to in [*states, won]] for source in states]
+        )
         return float(np.linalg.solve(np.eye(len(states)) - chances[:, :-1], chances[:, -1])[states.index(start)])
 
     whole = chance_to_win(None)
@@ -211,17 +226,18 @@ def removal_effects(steps: dict[tuple, int], start, won) -> dict:
 
 
 def channel_removal_effects(sf_dir: str) -> list[tuple]:
-    statement = "-- uses: sessions\nSELECT list({'medium': medium, 'bought': purchases > 0} ORDER BY started, ga_session_id)"
-    visitors = records(run_statement(with_shared_subqueries(f"{statement} AS visits FROM sessions GROUP BY user_pseudo_id"), sf_dir))
+    statement = "-- uses: sessions\nSELECT user_pseudo_id, started, ga_session_id, medium, purchases FROM sessions"
     start, won, lost = range(3)
     steps = Counter()
-    for visitor in visitors:
+    for _, sessions in groupby(sorted(_select(sf_dir, statement)), key=lambda session: session[0]):
         journey = [start]
-        for session in visitor["visits"]:
-            journey.append(session["medium"])
-            if session["bought"] or session is visitor["visits"][-1]:
-                steps.update(pairwise([*journey, won if session["bought"] else lost]))
+        for *_, medium, purchases in sessions:
+            journey.append(medium)
+            if purchases:
+                steps.update(pairwise([*journey, won]))
                 journey = [start]
+        if journey != [start]:
+            steps.update(pairwise([*journey, lost]))
     effects = removal_effects(steps, start, won)
     wins = sum(count for (_, state), count in steps.items() if state == won)
     return [(medium, effect, wins * effect / (sum(effects.values()) or 1)) for medium, effect in effects.items()]

@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             # An odd zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -34,7 +34,9 @@ def entry(key: str | None, value: str | int | float | None) -> dict:
     return {"key": key, "value": None if value is None else {_SLOTS[type(value)]: value}}
 
 
-def event(name: str, at: datetime, visitor: str | None = "v", session: int | None = 1, usd: float | None = None, **fields):
+def event(
+    name: str, at: datetime, visitor: str | None = "v", session: int | None = 1, usd: float | None = None, **fields
+):
     """An export event, loaded on time. Fields that are no column of the export become parameters."""
     day = at + SITE_OFFSET
     params = {"ga_session_id": session} | {key: value for key, value in fields.items() if key not in _COLUMNS}

@@ -30,7 +30,12 @@ def test_flattening_survives_impossible_times_and_dates(spark):
         events_flatten(events).select("event_at", "event_date", "date_pt", "page_timestamp"),
         [
             (None, None, None, None),
-            (datetime(1969, 12, 31, 23, 59, 59, 999_999), None, date(1969, 12, 31), datetime(1969, 12, 31, 23, 59, 59, 999_000)),
+            (
+                datetime(1969, 12, 31, 23, 59, 59, 999_999),
+                None,
+                date(1969, 12, 31),
+                datetime(1969, 12, 31, 23, 59, 59, 999_000),
+            ),
             (march(10, 7, 59), date(2024, 3, 10), date(2024, 3, 9), datetime(1970, 1, 1, 0, 0, 1, 1_000)),
             (march(11, 7), date(2024, 3, 11), date(2024, 3, 11), None),
         ],
@@ -46,7 +51,9 @@ def test_a_range_scan_opens_no_other_shard(spark, target):
     shards = ["20240301", "20240302", "20240303", "intraday_20240303"]
     export_with_unreadable_shard(target, [event("a", march(1), table_suffix=shard) for shard in shards], "20240301")
     folder = shard_table(target, "events").folder
-    assert_rows(read_shard_range(spark, folder, "20240302", "20240309").select("table_suffix"), [("20240302",), ("20240303",)])
+    assert_rows(
+        read_shard_range(spark, folder, "20240302", "20240309").select("table_suffix"), [("20240302",), ("20240303",)]
+    )
     assert read_shard_range(spark, folder, "20250101", "20250102").isEmpty()
 
 
@@ -83,7 +90,9 @@ def test_dump_files_round_trip_and_loading_one_again_replaces_it(spark, shop_sou
     for _ in range(2):
         events, quarantine = ingest_export_lines(read_dump_lines(spark, f"{tmp_path}/events_*"), target, march(2))
         assert events.read().count() == len(lines) - 1
-        assert_rows(quarantine.read().select("file_name", "status", "line_text"), [(first.name, "malformed", lines[0][:40])])
+        assert_rows(
+            quarantine.read().select("file_name", "status", "line_text"), [(first.name, "malformed", lines[0][:40])]
+        )
 
     first.write_text("\n".join(lines[:50]))
     events, quarantine = ingest_export_lines(read_dump_lines(spark, str(first)), target, march(3))
@@ -98,7 +107,9 @@ def test_self_collected_vitals_feed_the_vitals_table(spark, target):
     shards = write_shards(events, target)
     assert shards.partitions() == {"20240302"}
     summary = web_vitals_summary(read_export(spark, shards.folder), march(3))
-    assert_rows(summary.select("ga_session_id", "page_path", "device_category", "metric_value"), [(7, "/a", "mobile", 1.5)])
+    assert_rows(
+        summary.select("ga_session_id", "page_path", "device_category", "metric_value"), [(7, "/a", "mobile", 1.5)]
+    )
 
 
 def test_self_collected_errors_reach_the_error_table_whole(spark, source):
@@ -141,7 +152,9 @@ def test_a_stopped_build_resumes_with_the_table_it_was_writing(spark, target):
 
 def test_build_refuses_an_incomplete_export_before_writing(spark, shop_source, target, tmp_path):
     source = table_path(str(tmp_path), "export_events")
-    read_events(spark, shop_source).drop("geo").withColumn("device", F.col("device").dropFields("category")).write.parquet(source)
+    read_events(spark, shop_source).drop("geo").withColumn(
+        "device", F.col("device").dropFields("category")
+    ).write.parquet(source)
     with pytest.raises(ValueError, match="lacks device.category, geo$"):
         build_report_tables(source, target, march(2))
     assert not (tmp_path / "warehouse").exists()

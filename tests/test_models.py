@@ -17,7 +17,11 @@ from clickloom.plans.pages.navigation import followed_links
 from clickloom.plans.sessions.reports import daily_traffic_overview
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.plans.visitors.active import query_approx_active_visitors
-from clickloom.plans.visitors.automation import automated_traffic_detection, query_human_traffic_overview, without_automated_traffic
+from clickloom.plans.visitors.automation import (
+    automated_traffic_detection,
+    query_human_traffic_overview,
+    without_automated_traffic,
+)
 from clickloom.plans.vitals.readings import metric_readings
 from clickloom.sources.inputs import read_events
 from tests.comparing import assert_rows, records, run_statement, tuples
@@ -50,22 +54,31 @@ def test_propensity_sees_nothing_after_the_first_instant_of_a_scored_session(spa
     past = [event("page_view", march(1), str(n), medium="mail" if n % 2 else "ads") for n in range(40)]
     past += [event("purchase", march(1, 1), str(n)) for n in range(1, 30, 2)]
     scored = [event("page_view", march(26), visitor) for visitor in ("buyer", "browser")]
-    scored += [event("purchase", march(26, 1), "buyer", medium="mail"), event("page_view", march(26), "reader", medium="mail")]
+    scored += [
+        event("purchase", march(26, 1), "buyer", medium="mail"),
+        event("page_view", march(26), "reader", medium="mail"),
+    ]
     scores = dict(tuples(purchase_propensity(export(spark, *past, *scored), CUT).select("user_pseudo_id", "score")))
     assert scores["buyer"] == scores["browser"] < scores["reader"]
 
 
 def test_expected_lcp_beats_the_median(shop_events):
-    training = as_pandas(metric_readings(shop_events, ["LCP"]).where((F.col("event_date") < CUT) & (F.col("value") > 0)))
+    training = as_pandas(
+        metric_readings(shop_events, ["LCP"]).where((F.col("event_date") < CUT) & (F.col("value") > 0))
+    )
     scored = as_pandas(expected_lcp(shop_events, CUT))
-    error, baseline = (np.log(guess / scored.lcp_ms).abs().mean() for guess in (scored.expected_ms, training.value.median()))
+    error, baseline = (
+        np.log(guess / scored.lcp_ms).abs().mean() for guess in (scored.expected_ms, training.value.median())
+    )
     assert error <= 0.85 * baseline
 
 
 def test_expected_lcp_ignores_the_values_that_it_scores(spark):
     readings = [(1, "a", 1000.0), (1, "b", 4000.0), (26, "a", 1.0), (26, "a", 9e9), (26, "a", -5.0)]
     events = [
-        event("LCP", march(day), metric_id=str(n), page_type=page, metric_value=value) for n, (day, page, value) in enumerate(readings)
+        event(
+            "LCP", march(day), metric_id=str(n), page_type=page, metric_value=value
+        ) for n, (day, page, value) in enumerate(readings)
     ]
     first, second = (row["expected_ms"] for row in records(expected_lcp(export(spark, *events), CUT)))
     assert 1000 < first == second < 2000
@@ -76,7 +89,9 @@ def test_segments_are_tight_and_distances_go_to_their_means(shop_events):
     points = np.log1p(visitors[MEASURES])
     assert set(visitors.segment) == set(range(5))
     assert visitors.groupby(MEASURES).segment.nunique().max() == 1
-    assert np.allclose(visitors.distance, np.linalg.norm(points - points.groupby(visitors.segment).transform("mean"), axis=1))
+    assert np.allclose(
+        visitors.distance, np.linalg.norm(points - points.groupby(visitors.segment).transform("mean"), axis=1)
+    )
     assert (visitors.distance**2).sum() <= 0.35 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
@@ -88,7 +103,9 @@ def test_segments_count_each_visitors_activity(spark):
 def test_forecast_is_no_worse_than_repeating_last_week(shop_events):
     forecast = as_pandas(traffic_forecast(shop_events, CUT).orderBy("device_category", "forecast_date"))
     last_week = as_pandas(traffic_forecast(shop_events, CUT - timedelta(7)).orderBy("device_category", "forecast_date"))
-    error, baseline = ((guess - forecast.actual_views).abs().sum() for guess in (forecast.forecast_views, last_week.actual_views))
+    error, baseline = (
+        (guess - forecast.actual_views).abs().sum() for guess in (forecast.forecast_views, last_week.actual_views)
+    )
     assert error <= baseline
 
 
@@ -115,7 +132,9 @@ def test_next_pages_hit_at_least_as_often_as_plain_counts(spark, shop_source):
 
 
 def test_next_pages_are_fewer_only_if_fewer_qualify(spark):
-    events = export(spark, *[event("page_view", march(1), page_referrer=a, page_location=b) for a, b in ("ab", "ba", "bc")])
+    events = export(
+        spark, *[event("page_view", march(1), page_referrer=a, page_location=b) for a, b in ("ab", "ba", "bc")]
+    )
     assert_rows(next_page_prediction(events), [("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c")])
 
 
@@ -149,7 +168,11 @@ def test_each_kind_of_automation_is_told_from_a_keen_shopper(spark):
     def browsing(visitor: str, hours: range, **fields) -> list[dict]:
         times = [march(1, hour, second=chance.uniform(0, 3000)) for hour in hours for _ in range(6)]
         names = {"page_view": 0, "LCP": 2}
-        return [event(name, at + timedelta(seconds=delay), visitor, at.day, **fields) for at in times for name, delay in names.items()]
+        return [
+            event(name, at + timedelta(seconds=delay), visitor, at.day, **fields)
+            for at in times
+            for name, delay in names.items()
+        ]
 
     events = export(
         spark,
@@ -159,5 +182,7 @@ def test_each_kind_of_automation_is_told_from_a_keen_shopper(spark):
         *browsing("person", range(0, 600, 20), user_id="own") * 8,
     )
     scores = automated_traffic_detection(events)
-    assert_rows(scores.select("user_pseudo_id", "kind"), [(kind, kind) for kind in ("monitor", "robot", "kiosk", "person")])
+    assert_rows(
+        scores.select("user_pseudo_id", "kind"), [(kind, kind) for kind in ("monitor", "robot", "kiosk", "person")]
+    )
     assert_rows(without_automated_traffic(events, scores), events.where("user_pseudo_id = 'person'"))

@@ -48,7 +48,9 @@ def test_group_totals_equal_a_window(skewed, hot_keys):
 def test_sliced_timeline_equals_windows(skewed, hot_keys):
     rows, value = skewed.where("key IS NOT NULL"), F.col("value")
     in_order = Window.partitionBy("key").orderBy("at", "tie")
-    earlier, later = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    earlier, later = in_order.rowsBetween(
+        Window.unboundedPreceding, -1
+    ), in_order.rowsBetween(1, Window.unboundedFollowing)
     cases = {
         "previous": (previous(value), F.last(value, ignorenulls=True).over(earlier)),
         "following": (following(value), F.first(value, ignorenulls=True).over(later)),
@@ -75,9 +77,15 @@ def test_percentiles_are_exact_for_any_sign_and_size(spark, chance):
         None: [3.0],
     }
     percents = [1, 33, 50, 95, 100]
-    rows = table_of(spark, "name string, value double", [(name, value) for name, values in groups.items() for value in values])
+    rows = table_of(
+        spark, "name string, value double", [(name, value) for name, values in groups.items() for value in values]
+    )
     expected = [
-        (name, len(values), *[sorted(values)[-(-len(values) * p // 100) - 1] for p in percents]) for name, values in groups.items()
+        (
+            name,
+            len(values),
+            *[sorted(values)[-(-len(values) * p // 100) - 1] for p in percents],
+        ) for name, values in groups.items()
     ]
     found = percentiles(value_counts(rows, ["name"]), ["name"], percents).drop("mean")
     assert set(tuples(found)) == set(expected)
@@ -110,7 +118,10 @@ def test_loop_settings_are_restored_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), fixed_partitioning(spark, 10):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
         raise ZeroDivisionError
-    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled")) == ("8", "true")
+    assert (
+        spark.conf.get("spark.sql.shuffle.partitions"),
+        spark.conf.get("spark.sql.adaptive.enabled"),
+    ) == ("8", "true")
 
 
 @pytest.mark.parametrize("max_distance", [1, 2])
@@ -118,7 +129,9 @@ def test_similar_pairs_are_all_found_however_often_buckets_are_cut(spark, chance
     monkeypatch.setattr(edit_distance, "MAX_PAIRS_PER_BUCKET", 20)
 
     def texts() -> set[str]:
-        return {chance.choice(["", "/p/"]) + "".join(chance.choices("ab/é🧦", k=chance.randrange(7))) for _ in range(300)}
+        return {
+            chance.choice(["", "/p/"]) + "".join(chance.choices("ab/é🧦", k=chance.randrange(7))) for _ in range(300)
+        }
 
     probes, candidates = texts(), texts()
     distances = [(a, b, brute_force.levenshtein(a, b, max_distance)) for a in probes for b in candidates]

@@ -3,9 +3,11 @@
 import pytest
 
 from clickloom.registry import named_queries
+from clickloom.sources.schemas import TABLES
 from clickloom.sql import statement, statement_files
 from tests import brute_force
 from tests.comparing import assert_rows, records, run_statement
+from tests.rows import event, march, write_source
 
 QUERIES = named_queries()
 STAMPED_WITH_NOW = ("user_sessions", "web_vitals_summary")
@@ -45,3 +47,31 @@ def test_jsonld_errors_match_an_html_parser(spark, source):
     errors = QUERIES["jsonld_errors"](spark, source)
     assert_rows(errors.drop("error_message", "description"), brute_force.jsonld_errors(source))
     assert all(row["description"] == "JSON-LD: " + row["error_message"] for row in records(errors))
+
+
+@pytest.fixture(scope="module")
+def empty_source(spark, tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"), **{table: [] for table in TABLES})
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - statement_files().keys() | {"identity_stitching"}))
+def test_loops_sketches_and_models_accept_empty_tables(spark, empty_source, name):
+    assert QUERIES[name](spark, empty_source).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", [
+        "abandoned_carts",
+        "error_preceding_action",
+        "inactivity_sessions",
+        "ordered_checkout_funnel",
+        "page_transitions",
+    ]
+)
+def test_differences_of_absurd_times_do_not_overflow(spark, tmp_path, name):
+    first = [event(kind, march(1), event_timestamp=-(2**63), page_location="/") for kind in ("page_view", "view_item")]
+    last = [
+        event(kind, march(1), event_timestamp=2**63 - 1, page_location="/") for kind in ("page_view", "add_to_cart")
+    ]
+    source = write_source(tmp_path, export_events=[*first, event("exception", march(1)), *last])
+    assert QUERIES[name](spark, source).collect()

@@ -109,7 +109,9 @@ def test_first_load_that_stops_midway_starts_over(spark, target, job):
 
 
 def test_only_an_outdated_version_is_rebuilt_and_only_then_the_day_limit_applies(spark, target):
-    events = export(spark, *daily_views(1, 7, 9), event("page_view", march(9), session=0, table_suffix="intraday_20240309"))
+    events = export(
+        spark, *daily_views(1, 7, 9), event("page_view", march(9), session=0, table_suffix="intraday_20240309")
+    )
     build_sessions(events, target, march(9)).set_properties(description="Sessions, Version 5.8")
     assert (1, 1) in views_per_session(refresh_sessions(events, target, march(10), first_load_days=3)).collect()
 
@@ -132,7 +134,10 @@ def test_upsert_equals_a_rebuild_and_touches_only_what_changed(spark, target):
     for _ in range(2):
         table = upsert_sessions(source, target, march(21))
         assert_rows(table.read().drop("last_updated"), user_sessions(export(spark, *early, *late)).drop("last_updated"))
-    assert_rows(table.read().select("ga_session_id", "last_updated"), [(1, march(10)), (6, march(10)), (4, march(21)), (7, march(21))])
+    assert_rows(
+        table.read().select("ga_session_id", "last_updated"),
+        [(1, march(10)), (6, march(10)), (4, march(21)), (7, march(21))],
+    )
     assert {name[16:26] for name in before & data_files(table)} == {"2024-03-01", "2024-03-06"}
 
 
@@ -158,7 +163,9 @@ def test_only_more_than_thirty_idle_minutes_split_a_session(spark):
 
 def test_funnel_follows_time_order_and_accepts_simultaneous_steps(spark):
     visit = [("b", 0), ("a", 1), ("c", 2), ("b", 4), ("c", 4), ("b", 9)]
-    events = export(spark, *[event(name, march(1, second=second)) for name, second in visit], event("a", march(1), session=2))
+    events = export(
+        spark, *[event(name, march(1, second=second)) for name, second in visit], event("a", march(1), session=2)
+    )
     expected = [(1, "a", 2, None, None), (2, "b", 1, 1, 3.0), (3, "c", 1, 0, 0.0), (4, "d", 0, 1, None)]
     assert_rows(ordered_funnel(events, ("a", "b", "c", "d")), expected)
 
@@ -174,7 +181,9 @@ def test_a_cart_is_recovered_by_a_strictly_later_purchase_within_a_week(spark):
 def test_attribution_looks_back_exactly_thirty_days(spark):
     touches = [("too old", march(1, second=-1)), ("first", march(1)), ("last", march(20)), (None, march(31))]
     views = [event("page_view", at, session=number, medium=medium) for number, (medium, at) in enumerate(touches)]
-    credits = revenue_attribution(user_sessions(export(spark, *views, event("purchase", march(32), session=3, usd=90.0))))
+    credits = revenue_attribution(
+        user_sessions(export(spark, *views, event("purchase", march(32), session=3, usd=90.0)))
+    )
     assert_rows(credits, [("first", 90.0, 0.0, 30.0), ("last", 0.0, 90.0, 30.0), ("(none)", 0.0, 0.0, 30.0)])
 
 

@@ -17,10 +17,20 @@ from tests.stopping import stop_after
 TABLES = awkward_tables(seed=2)
 
 STREAMS = {
-    "stream_website_errors": (events.start_website_errors, events.live_errors_table, "insert_missing", ["export_events"]),
+    "stream_website_errors": (
+        events.start_website_errors,
+        events.live_errors_table,
+        "insert_missing",
+        ["export_events"],
+    ),
     "stream_user_sessions": (events.start_user_sessions, events.live_sessions_table, "upsert", ["export_events"]),
     "stream_hourly_traffic": (events.start_hourly_traffic, events.hourly_traffic_table, "upsert", ["export_events"]),
-    "stream_request_error_alerts": (browser.start_request_error_alerts, browser.alerts_table, "upsert", ["browser_calls"]),
+    "stream_request_error_alerts": (
+        browser.start_request_error_alerts,
+        browser.alerts_table,
+        "upsert",
+        ["browser_calls"],
+    ),
     "stream_latest_vitals": (browser.start_latest_vitals, browser.latest_vitals_table, "upsert", ["vitals_reports"]),
     "stream_errors_with_page_context": (
         browser.start_errors_with_page_context,
@@ -56,7 +66,9 @@ def test_stream_survives_any_order_and_a_repeated_batch(spark, target, tmp_path,
 @pytest.mark.parametrize("name", list(STREAMS)[2:])
 def test_a_generous_lateness_limit_changes_nothing(spark, target, awkward_source, name):
     start, open_table, _, inputs = STREAMS[name]
-    start(*[stream_table(spark, awkward_source, table) for table in inputs], target, max_lateness="90 days").awaitTermination()
+    start(
+        *[stream_table(spark, awkward_source, table) for table in inputs], target, max_lateness="90 days"
+    ).awaitTermination()
     expected = run_statement(statement(name), awkward_source)
     assert_rows(open_table(target).read().select(expected.schema.names), expected)
 
@@ -67,13 +79,18 @@ def test_a_lateness_limit_frees_state_and_ignores_older_rows(spark, target, tmp_
         query = events.start_hourly_traffic(stream_table(spark, source, "export_events"), target, max_lateness="3 days")
         query.awaitTermination()
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
-    assert_rows(events.hourly_traffic_table(target).read().select("hour_start", "page_views"), [(march(1), 1), (march(20), 2)])
+    assert_rows(
+        events.hourly_traffic_table(target).read().select("hour_start", "page_views"), [(march(1), 1), (march(20), 2)]
+    )
 
 
 def test_late_successes_withdraw_an_alert(spark, target, tmp_path):
     def alerts_after(ids: range, status: int) -> int:
         at = march(1, 12)
-        calls = [{"call_id": n, "occurred_at": at + timedelta(seconds=n), "transport": "fetch", "status": status} for n in ids]
+        calls = [
+            {"call_id": n, "occurred_at": at + timedelta(seconds=n), "transport": "fetch", "status": status}
+            for n in ids
+        ]
         source = write_source(tmp_path, browser_calls=calls)
         browser.start_request_error_alerts(stream_table(spark, source, "browser_calls"), target).awaitTermination()
         return browser.alerts_table(target).read().count()
@@ -107,7 +124,11 @@ def test_repeated_announcements_double_no_rows(spark, target, tmp_path):
 def test_an_announcement_picks_up_a_rewritten_shard(spark, target, tmp_path):
     body = '{"protoPayload": {"resourceName": "d/tables/events_20240301"}}'
     for number, names in enumerate([["first"], ["first", "late"], []]):
-        source = write_shards(export(spark, event("other day", march(2)), *[event(name, march(1)) for name in names]), target)
+        source = write_shards(
+            export(spark, event("other day", march(2)), *[event(name, march(1)) for name in names]), target
+        )
         folder = write_source(tmp_path, log_messages=[{"message_id": number, "published_at": march(2), "body": body}])
-        notifications.start_shard_reload(stream_table(spark, folder, "log_messages"), source.folder, target).awaitTermination()
+        notifications.start_shard_reload(
+            stream_table(spark, folder, "log_messages"), source.folder, target
+        ).awaitTermination()
         assert_rows(notifications.reload_tables(target)[0].read().select("event_name"), [(name,) for name in names])

@@ -40,8 +40,18 @@ def test_visitors_who_share_a_session_id_are_mixed_only_in_the_summary(spark):
 def test_summary_rates_the_largest_value_and_rejoins_a_split_target(spark):
     events = export(
         spark,
-        event("INP", march(1), metric_id="a", metric_value=600, metric_rating="ni", debug_target="div", debug_target2=">p"),
-        event("INP", march(2), metric_id="a", metric_value=50.5, metric_rating="poor", debug_target="a", page_location="?q"),
+        event(
+            "INP", march(1), metric_id="a", metric_value=600, metric_rating="ni", debug_target="div", debug_target2=">p"
+        ),
+        event(
+            "INP",
+            march(2),
+            metric_id="a",
+            metric_value=50.5,
+            metric_rating="poor",
+            debug_target="a",
+            page_location="?q",
+        ),
     )
     summary = web_vitals_summary(events, march(4)).select("metric_value", "metric_status", "debug_target", "page_path")
     assert_rows(summary, [(600.0, "Needs Improvement", "div>p", None)])
@@ -57,7 +67,9 @@ def test_vitals_table_is_partitioned_by_utc_day_and_sorted_by_metric(spark, targ
 
 
 def test_ttfb_reports_read_only_the_double_slot(spark):
-    events = export(spark, *[event("TTFB", march(1), metric_value=value) for value in (199.9, -50.0, 99.9, 250, None, math.nan)])
+    events = export(
+        spark, *[event("TTFB", march(1), metric_value=value) for value in (199.9, -50.0, 99.9, 250, None, math.nan)]
+    )
     histogram = [tuple(row) for row in ttfb_distribution(events).collect()]
     assert repr(histogram) == "[(0.0, 100.0, 2), (100.0, 200.0, 1)]"
     assert_rows(ttfb_null_check(events), [(None, None, None, 2)])
