@@ -21,11 +21,13 @@ def similar_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -
     Both tables have a column `text` without nulls or repeats. Distances count code points.
     """
     # `growth` is how much longer the candidate is. A probe enters once for each length that it can reach.
-    entries = probes.select("text", F.lit(True).alias("is_probe"), F.explode(_shifts(max_distance)).alias("growth"))
-    entries = entries.unionByName(
-        candidates.withColumns({"is_probe": F.lit(False), "growth": F.lit(0)}), allowMissingColumns=True
+    entries = (
+        probes.select("text", F.lit(True).alias("is_probe"))
+        .unionByName(candidates.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
+        .withColumn("parity", _character_parity(F.col("text")))
+        .withColumn("growth", F.explode(_offsets(max_distance)))
+        .withColumns({"rest": F.col("text"), "bucket": F.xxhash64(F.length("text") + F.col("growth"))})
     )
-    entries = entries.withColumns({"rest": F.col("text"), "bucket": F.xxhash64(F.length("text") + F.col("growth"))})
 
     settled = []
     while True:
@@ -47,8 +49,20 @@ def similar_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -
         entries = _cut(sized.where(crowded).select(*entries.columns), max_distance)
 
 
-def _shifts(max_distance: int) -> Column:
-    return F.sequence(F.lit(-max_distance), F.lit(max_distance))
+def _offsets(max_distance: int) -> Column:
+    """How far edits can move a place in a probe; a candidate stays as it is."""
+    return F.when(F.col("is_probe"), F.lit(list(range(-max_distance, max_distance + 1)))).otherwise(F.lit([0]))
+
+
+def _character_parity(text: Column) -> Column:
+    """One bit for each of 64 classes of characters, set if the class occurs an odd number of times."""
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit("(?s)."), 0),
+        F.lit(0).cast("long"),
+        lambda bits, character: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character))
+        ),
+    )
 
 
 def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
@@ -56,7 +70,7 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
     parts = max_distance + 1
     placed = (
         entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
-        .withColumn("shift", F.explode(F.when(F.col("is_probe"), _shifts(max_distance)).otherwise(_shifts(0))))
+        .withColumn("shift", F.explode(_offsets(max_distance)))
         # Some shared segment has at most as many edits before it, and after it, as it has segments there.
         .where(f"abs(shift) <= part AND abs(growth + shift) <= {max_distance} - part")
         .withColumn("head", F.expr(f"int((length(rest) + growth) * part DIV {parts}) + shift"))
@@ -71,12 +85,16 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verified_pairs(entries: DataFrame, candidate_columns: list[str], max_distance: int) -> DataFrame:
-    probes = entries.where("is_probe").select("bucket", F.col("text").alias("probe"))
-    candidates = entries.where("NOT is_probe").select("bucket", *candidate_columns)
+    # The work here is in the pairs, so the partitions must not be merged for having few bytes.
+    entries = entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+    probes = entries.where("is_probe").selectExpr("bucket", "text AS probe", "parity AS probe_parity")
+    candidates = entries.where("NOT is_probe").select("bucket", "parity", *candidate_columns)
     return (
-        probes.join(candidates.withColumnRenamed("text", "candidate"), "bucket")
+        probes.join(candidates.withColumnRenamed("text", "candidate").hint("merge"), "bucket")
+        # An edit flips at most two bits, which rules out most pairs far more cheaply than their distance.
+        .where(f"bit_count(parity ^ probe_parity) <= {2 * max_distance}")
         .withColumn("distance", F.levenshtein("probe", "candidate", max_distance))
         .where("distance >= 0")
-        .drop("bucket")
+        .drop("bucket", "parity", "probe_parity")
         .distinct()
     )

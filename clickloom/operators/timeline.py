@@ -72,11 +72,6 @@ def count_before(condition: Column) -> Running:
     return sum_before(condition.cast("long"))
 
 
-def min_before(value: Column) -> Running:
-    """The least value in earlier rows."""
-    return Running(value, F.min, F.least)
-
-
 def max_before(value: Column) -> Running:
     """The greatest value in earlier rows."""
     return Running(value, F.max, F.greatest)
@@ -105,7 +100,7 @@ class Timeline:
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced)
 
     def add(self, **columns: Running) -> "Timeline":
-        """Add running columns. Those of one call cannot refer to each other."""
+        """Add or replace running columns. Their values cannot refer to the names given in the same call."""
         whole_key = {
             name: running.merge(running.over(running.value, self.keys, self.order), F.lit(None))
             for name, running in columns.items()
@@ -118,8 +113,12 @@ class Timeline:
         sliced = None if self.sliced is None else step(self.sliced)
         return replace(self, ordinary=step(self.ordinary), sliced=sliced)
 
+    def where(self, condition: Column) -> "Timeline":
+        """Keep the rows that meet the condition."""
+        return self.transform(lambda rows: rows.where(condition))
+
     def _add_by_slice(self, columns: dict[str, Running]) -> DataFrame:
-        rows = materialize(self.sliced)
+        rows = materialize(self.sliced.drop(*columns))
         slice_keys = [*self.keys, SLICE]
         summaries = rows.groupBy(*slice_keys).agg(
             *[running.summary(self.order).alias(name) for name, running in columns.items()]

@@ -7,7 +7,7 @@ from clickloom.functions.markup import jsonld_blocks
 from clickloom.functions.strict_json import parse_strict, syntax_problem
 from clickloom.functions.urls import without_query
 from clickloom.operators.timeline import runs
-from clickloom.sources.inputs import read_table
+from clickloom.sources.inputs import read_table, spread
 
 
 def _is_malformed(spark: SparkSession, block: Column) -> Column:
@@ -59,9 +59,9 @@ def jsonld_breakage_periods(snapshots: DataFrame) -> DataFrame:
 
 def query_jsonld_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Malformed JSON-LD blocks in captured pages."""
-    return jsonld_errors(read_table(spark, sf_dir, "page_snapshots"))
+    return jsonld_errors(spread(read_table(spark, sf_dir, "page_snapshots"), "snapshot_id"))
 
 
 def query_jsonld_breakage_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each page's structured data broke and when it was repaired."""
-    return jsonld_breakage_periods(read_table(spark, sf_dir, "page_snapshots"))
+    return jsonld_breakage_periods(spread(read_table(spark, sf_dir, "page_snapshots"), "snapshot_id"))

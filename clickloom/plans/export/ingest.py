@@ -12,7 +12,7 @@ from clickloom.functions.params import int_param
 from clickloom.functions.times import LAST_MICROS, as_utc, event_date
 from clickloom.plans.export.shards import shard_table
 from clickloom.scratch import spooled
-from clickloom.sources.inputs import read_table
+from clickloom.sources.inputs import read_table, spread
 from clickloom.sources.schemas import EXPORT, PARAM_LIST
 from clickloom.sources.warehouse import Table, Warehouse
 
@@ -80,7 +80,7 @@ def ingest_export_lines(lines: DataFrame, target: Warehouse, run_time: datetime)
 
 def query_export_json_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the dump lines, and read back from the stored tables what became of each."""
-    lines = read_table(spark, sf_dir, "export_lines")
+    lines = spread(read_table(spark, sf_dir, "export_lines"), "file_name")
     events, quarantine = ingest_export_lines(lines, Warehouse.scratch(spark), datetime.now(UTC))
     origin = ["line_id", _shard_of_file().alias("table_suffix")]
     loaded = events.read().select(

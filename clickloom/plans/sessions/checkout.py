@@ -11,7 +11,7 @@ from clickloom.functions.params import string_param
 from clickloom.functions.times import DAY, event_date, from_micros, seconds_between
 from clickloom.functions.values import non_empty
 from clickloom.operators.percentiles import percentiles, value_counts
-from clickloom.operators.timeline import Timeline, following, min_before
+from clickloom.operators.timeline import Timeline, count_before, following
 from clickloom.plans.sessions.rollup import aggregate_sessions
 from clickloom.sources.inputs import read_events
 
@@ -25,11 +25,12 @@ def step_times(events: DataFrame, steps: tuple[str, ...]) -> DataFrame:
     """
     rows = visit_events(events, steps, step_no=F.array_position(F.lit(list(steps)), F.col("event_name")))
     timeline = Timeline.of(rows.distinct(), VISIT, ["at", "step_no"])
-    arrivals = {steps[0]: F.when(named(steps[0]), F.col("at"))}
     for earlier, step in pairwise(steps):
-        timeline = timeline.add(**{f"since_{earlier}": min_before(arrivals[earlier])})
-        arrivals[step] = F.when(named(step) & F.col(f"since_{earlier}").isNotNull(), F.col("at"))
-    return timeline.rows.groupBy(*VISIT).agg(*[F.min(arrival).alias(step) for step, arrival in arrivals.items()])
+        # Keep the event that reached the earlier step, and those of this step that follow it.
+        follows = F.col("earlier_events") > 0
+        can_count = F.when(named(earlier), ~follows).when(named(step), follows).otherwise(True)
+        timeline = timeline.add(earlier_events=count_before(named(earlier))).where(can_count)
+    return timeline.rows.groupBy(*VISIT).agg(*[F.min(F.when(named(step), F.col("at"))).alias(step) for step in steps])
 
 
 def ordered_funnel(events: DataFrame, steps: tuple[str, ...] = CHECKOUT_STEPS) -> DataFrame:

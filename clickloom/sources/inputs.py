@@ -79,6 +79,12 @@ def _field_paths(data_type: DataType, prefix: str = "") -> set[str]:
     return paths
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Rows that are costly to parse, on all cores. Only a scan with fewer splits than cores is shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines dump files, plain or compressed, in the shape of the `export_lines` table."""
     return spark.read.text(path).select(

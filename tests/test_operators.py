@@ -15,7 +15,7 @@ from clickloom.operators.joins import HotKeys, skew_join, with_group_totals
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.percentiles import percentiles, value_counts
 from clickloom.operators.shortest_paths import hops_from
-from clickloom.operators.timeline import SLICE, Timeline, following, max_before, min_before, previous, sum_before
+from clickloom.operators.timeline import SLICE, Timeline, following, max_before, previous, sum_before
 from tests import brute_force
 from tests.comparing import assert_rows, tuples
 from tests.rows import table_of
@@ -55,7 +55,6 @@ def test_sliced_timeline_equals_windows(skewed, hot_keys):
         "previous": (previous(value), F.last(value, ignorenulls=True).over(earlier)),
         "following": (following(value), F.first(value, ignorenulls=True).over(later)),
         "sum": (sum_before(value), F.zeroifnull(F.sum(value).over(earlier))),
-        "min": (min_before(value), F.min(value).over(earlier)),
         "max": (max_before(value), F.max(value).over(earlier)),
     }
     timeline = Timeline.of(rows, ["key"], ["at", "tie"]).add(**{name: case[0] for name, case in cases.items()})
