@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.joins import union_all, with_group_totals
 from clickloom.scratch import materialize
+from clickloom.session import shuffle_partitions
 
 MAX_PAIRS_PER_BUCKET = 50_000
 
@@ -86,7 +87,7 @@ def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
 
 def _verified_pairs(entries: DataFrame, candidate_columns: list[str], max_distance: int) -> DataFrame:
     # The work here is in the pairs, so the partitions must not be merged for having few bytes.
-    entries = entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+    entries = entries.repartition(shuffle_partitions(entries.sparkSession), "bucket")
     probes = entries.where("is_probe").selectExpr("bucket", "text AS probe", "parity AS probe_parity")
     candidates = entries.where("NOT is_probe").select("bucket", "parity", *candidate_columns)
     return (

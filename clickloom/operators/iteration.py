@@ -1,35 +1,21 @@
 """Settings for loops that run the same few joins many times."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from clickloom.session import shuffle_partitions, temporary_settings
+
 MIN_ROWS_PER_PARTITION = 25_000
 
 
-@contextmanager
-def fixed_partitioning(spark: SparkSession, row_count: int) -> Iterator[None]:
+def fixed_partitioning(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
     """Inside the block, shuffle into as many of the session's partitions as `row_count` rows can fill.
 
     Adaptive execution is off meanwhile. It would plan every stage again, and its changing partition counts
     would force a table that is partitioned once for all iterations to be shuffled in each of them.
     """
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    available = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(min(available, math.ceil(max(row_count, 1) / MIN_ROWS_PER_PARTITION))),
-    }
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    partitions = min(shuffle_partitions(spark), math.ceil(max(row_count, 1) / MIN_ROWS_PER_PARTITION))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    return temporary_settings(spark, settings)

@@ -139,8 +139,9 @@ class Table:
         self.spark.catalog.recoverPartitions(self.identifier)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one row for each key not yet stored. Nulls are equal, and the key must fix the partition."""
-        missing = rows.dropDuplicates(list(keys))
+        """Append the least row of each key not yet stored. Nulls are equal, and the key must fix the partition."""
+        details = F.struct(*[name for name in rows.columns if name not in keys])
+        missing = rows.groupBy(*keys).agg(F.min(details).alias("details")).select(*keys, "details.*")
         if self.partitions():
             stored = self.read().where(self._in_partitions(self._partitions_of(rows)))
             missing = join_null_safe(missing, stored.select(*keys), keys, "left_anti")

@@ -5,10 +5,11 @@ With an `interval` such as '1 minute' a stream runs on; without one, it works of
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.scratch import spooled
+from clickloom.session import shuffle_partitions, temporary_settings
 from clickloom.sources.warehouse import Table
 
 
@@ -23,13 +24,22 @@ def start_stream(
             store(batch_rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.warehouse.folder}/_streams/{table.name}")
-        .foreachBatch(store_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    with temporary_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
+        return (
+            rows.writeStream.outputMode(mode)
+            .option("checkpointLocation", f"{table.warehouse.folder}/_streams/{table.name}")
+            .foreachBatch(store_batch)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every state partition commits its own files in each batch, so one machine gets no more than it has cores."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), context.defaultParallelism))}
 
 
 def append_to(table: Table, rows: DataFrame, keys: Sequence[str], interval: str | None) -> StreamingQuery:
