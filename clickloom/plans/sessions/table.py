@@ -51,7 +51,7 @@ def refresh_sessions(
     the last `first_load_days` days. A stopped run can be started again, and a finished one is not repeated.
     """
     run_time = as_utc(run_time)
-    table = sessions_table(target)
+    table = sessions_table(target).recover()
     if _is_current(table) and table.properties.get("run_time") == run_time.isoformat():
         return table
 
@@ -78,7 +78,7 @@ def upsert_sessions(source: DataFrame, target: Warehouse, run_time: datetime) ->
     only the shards that their sessions span, however old those are. Repeating a run changes nothing.
     """
     run_time = as_utc(run_time)
-    table = sessions_table(target)
+    table = sessions_table(target).recover()
     index = target.table("user_session_shards", partition_by="indexed_on")
     exact_through = table.properties.get("exact_through") if _is_current(table) else None
 
@@ -109,7 +109,7 @@ def expire_partitions(table: Table, today: date) -> list[date]:
     days = table.properties.get("retention_days")
     if days is None:
         return []
-    stored = sorted(date.fromisoformat(value) for value in table.partitions() if value)
+    stored = sorted(date.fromisoformat(value) for value in table.recover().partitions() if value)
     expired = [day for day in stored if (today - day).days >= days]
     table.drop_partitions(day.isoformat() for day in expired)
     return expired
@@ -120,13 +120,8 @@ def _is_current(table: Table) -> bool:
 
 
 def _rebuild(table: Table, events: DataFrame, run_time: datetime, **marks: str) -> Table:
-    table.overwrite(
-        user_sessions(events, run_time),
-        description=VERSION_MARK,
-        run_time=run_time.isoformat(),
-        retention_days=table.properties.get("retention_days"),
-        **marks,
-    )
+    sessions = user_sessions(events, run_time)
+    table.overwrite(sessions, ["retention_days"], description=VERSION_MARK, run_time=run_time.isoformat(), **marks)
     return table
 
 

@@ -1,7 +1,7 @@
 """The partitioned Parquet tables that the jobs maintain.
 
 Parquet tables have no MERGE or DELETE, so both are expressed as overwrites of the partitions concerned. Stored
-rows only ever go through Spark's table statements, and only in tables that were created here: a folder or a
+rows are removed only by Spark's table statements, and only from tables that were created here: a folder or a
 catalog entry that belongs to something else is refused. One job at a time may write a table.
 """
 
@@ -43,7 +43,7 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
     def table(self, name: str, partition_by: str, cluster_by: Sequence[str] = (), rebalance: bool = True) -> "Table":
-        """Open a table, which need not exist yet. A change that was stopped midway is completed first.
+        """Open a table, which need not exist yet.
 
         Rebalancing before a write gives a small partition one file and spreads a large one over many tasks. It
         costs a shuffle, so turn it off for rows that already arrive grouped by partition.
@@ -61,6 +61,7 @@ class Table:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition_by: str, cluster_by: Sequence[str], rebalance: bool):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
         self.identifier = f"`{warehouse.namespace}`.`{name}`"
@@ -68,30 +69,30 @@ class Table:
         self.partition_by = partition_by
         self._cluster_by = cluster_by
         self._rebalance = rebalance
-        self.warehouse = warehouse
         self._state_file = f"{self.folder}/_table.json"
         self._state = json.loads(files.read_text(self.spark, self._state_file) or "{}")
         if self.exists:
             self._register()
             self.spark.catalog.recoverPartitions(self.identifier)
-            if self._state.get("pending"):
-                self._apply_pending()
 
     @property
     def exists(self) -> bool:
+        """Whether the table has been created; it may still be empty."""
         return bool(self._state)
 
     @property
     def properties(self) -> dict[str, Any]:
-        """Settings and marks stored with the table; `description` is also its comment in the catalog."""
+        """The settings and marks stored with the table."""
         return dict(self._state.get("properties", {}))
 
     def set_properties(self, **properties: Any) -> None:
+        """Store JSON values with the table; `description` also becomes its comment in the catalog."""
         self._save(properties=self.properties | properties)
         if "description" in properties:
             self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {sql_literal(properties['description'])}")
 
     def read(self) -> DataFrame:
+        """The stored rows, with the columns in their declared order."""
         return self.spark.table(self.identifier).selectExpr(*self._state["columns"])
 
     def partitions(self) -> set[str | None]:
@@ -103,16 +104,36 @@ class Table:
         return {None if value == _NULL_PARTITION else value for value in values}
 
     def create_if_absent(self, schema: StructType) -> None:
+        """Create the table empty, unless it exists."""
         if not self.exists:
-            self._define(schema)
+            self._define(schema, {})
+
+    def recover(self) -> "Table":
+        """Finish a rewrite that was stopped midway. Every write does this first; mere readers must not."""
+        if pending := self._state.get("pending"):
+            self._swap(self.spark.read.schema(self._ddl()).parquet(pending["folder"]), pending["partitions"])
+            self._save(pending=None, properties=self.properties | pending["properties"])
+        return self
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if need be."""
+        self.recover().create_if_absent(rows.schema)
+        # The committer publishes every finished task of its attempt number, even those of a run that was killed.
+        self._save(appends=self._state.get("appends", 0) + 1)
+        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
+        writer.partitionBy(self.partition_by).mode("append").parquet(self.folder)
+        self.spark.catalog.recoverPartitions(self.identifier)
 
-    def overwrite(self, rows: DataFrame, **properties: Any) -> None:
-        """Create or replace the table. Old properties go first, and the new ones mark a finished write."""
-        previous = self.partitions()
-        self._define(rows.schema)
+    def overwrite(self, rows: DataFrame, keeping: Sequence[str] = (), **properties: Any) -> None:
+        """Create or replace the table.
+
+        Old properties not named in `keeping` go first and the new ones come last, so they mark a finished write.
+        """
+        previous = self.recover().partitions()
+        self._define(rows.schema, {name: value for name, value in self.properties.items() if name in keeping})
         if previous:
-            self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
-            self.drop_partitions(previous - self.partitions())
+            self._swap(rows)
+            self._drop(previous - self.partitions())
         else:
             self.append(rows)
         self.set_properties(**properties)
@@ -122,27 +143,20 @@ class Table:
 
         `rows` must not be read from this table.
         """
-        stored = self.partitions()
-        if not stored:
+        if self.recover().partitions():
+            self._swap(rows, clearing)
+        else:
             self.append(rows)
-            return
-        self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
-        if outdated := stored.intersection(clearing):
-            self.drop_partitions(outdated - self._partitions_of(rows))
 
-    def append(self, rows: DataFrame) -> None:
-        self.create_if_absent(rows.schema)
-        # The committer publishes every finished task of its attempt number, even those of a run that was killed.
-        self._save(appends=self._state.get("appends", 0) + 1)
-        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
-        writer.partitionBy(self.partition_by).mode("append").parquet(self.folder)
-        self.spark.catalog.recoverPartitions(self.identifier)
+    def drop_partitions(self, values: Iterable[str | None]) -> None:
+        """Drop partitions together with their rows."""
+        self.recover()._drop(values)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the least row of each key not yet stored. Nulls are equal, and the key must fix the partition."""
         details = F.struct(*[name for name in rows.columns if name not in keys])
         missing = rows.groupBy(*keys).agg(F.min(details).alias("details")).select(*keys, "details.*")
-        if self.partitions():
+        if self.recover().partitions():
             stored = self.read().where(self._in_partitions(self._partitions_of(rows)))
             missing = join_null_safe(missing, stored.select(*keys), keys, "left_anti")
         self.append(missing)
@@ -155,10 +169,9 @@ class Table:
         A key may move to an earlier partition but never to a later one, so older history is not searched.
         """
         changed = rows if replacing is None else replacing
-        if existing := self.partitions():
-            targets = self._partitions_of(changed)
-            earliest = min((value or "" for value in targets), default=None)
-            searched = {value for value in existing if targets and (value is None or value >= earliest)}
+        if (existing := self.recover().partitions()) and (targets := self._partitions_of(changed)):
+            earliest = min(value or "" for value in targets)
+            searched = {value for value in existing if value is None or value >= earliest}
             stored, changed_keys = self.read().where(self._in_partitions(searched)), changed.select(*keys)
             if outdated := self._partitions_of(join_null_safe(stored, changed_keys, keys, "left_semi")):
                 kept = join_null_safe(stored, changed_keys, keys, "left_anti")
@@ -168,44 +181,41 @@ class Table:
         self.set_properties(**properties)
 
     def replace_where(self, condition: Column, rows: DataFrame, **properties: Any) -> None:
-        """Delete the stored rows that match `condition` and add `rows`, as one change."""
-        stored = self.read()
+        """Delete the stored rows that match `condition` and add `rows`."""
+        stored = self.recover().read()
         touched = self._partitions_of(stored.where(condition).unionByName(rows))
         self._rewrite(touched, stored.where(~condition.eqNullSafe(True)), rows, properties)
 
-    def drop_partitions(self, values: Iterable[str | None]) -> None:
-        """Drop partitions together with their rows."""
-        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns())} LIMIT 0"
-        for value in values:
-            partition = f"PARTITION ({self.partition_by} = {sql_literal(value)})"
-            self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} {nothing}")
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
-
     def _rewrite(self, touched: set[str | None], kept: DataFrame, added: DataFrame, properties: dict) -> None:
         """Give the touched partitions their new contents.
 
         Spark swaps partitions one by one, and a stop in between would lose kept rows that exist nowhere else.
-        So the contents are staged and recorded first, and whoever opens the table next can finish the swap.
+        So the contents are staged and recorded first, and the next writer can finish the swap.
         """
         with files.temporary_folder(self.spark, f"{self.warehouse.folder}/_staging", keep_on_failure=True) as folder:
             kept.where(self._in_partitions(touched)).unionByName(added).write.parquet(folder)
-            self._save(
-                pending={"folder": folder, "partitions": list(touched)}, properties=self.properties | properties
-            )
-            self._apply_pending()
-
-    def _apply_pending(self) -> None:
-        pending = self._state["pending"]
-        staged = self.spark.read.schema(self._ddl()).parquet(pending["folder"])
-        self.overwrite_partitions(staged, clearing=pending["partitions"])
-        self._save(pending=None)
-
-    def _define(self, schema: StructType) -> None:
+            self._save(pending={"folder": folder, "partitions": list(touched), "properties": properties})
+            self.recover()
+
+    def _swap(self, rows: DataFrame, clearing: Iterable[str | None] = ()) -> None:
+        self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
+        if outdated := self.partitions().intersection(clearing):
+            self._drop(outdated - self._partitions_of(rows))
+
+    def _drop(self, values: Iterable[str | None]) -> None:
+        nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns())} LIMIT 0"
+        for value in values:
+            partition = f"PARTITION ({self.partition_by} = {sql_literal(value)})"
+            # The table is external, so dropping a partition alone would leave its rows on disk.
+            self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} {nothing}")
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+
+    def _define(self, schema: StructType, properties: dict) -> None:
         if not self.exists and any(name[0] not in "._" for name in files.list_names(self.spark, self.folder)):
             raise FileExistsError(f"{self.folder} holds files that are not a table of this warehouse")
         if self._is_registered():
             self.spark.sql(f"DROP TABLE {self.identifier}")
-        self._save(columns={field.name: field.dataType.simpleString() for field in schema}, properties={})
+        self._save(columns={field.name: field.dataType.simpleString() for field in schema}, properties=properties)
         self._register()
 
     def _is_registered(self) -> bool:
@@ -250,7 +260,8 @@ class Table:
         return [name for name in self._state["columns"] if name != self.partition_by]
 
     def _partitions_of(self, rows: DataFrame) -> set[str | None]:
-        return {row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+        """The partitions that `rows` belong in; Spark stores an empty text in that of null."""
+        return {row[0] or None for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
     def _in_partitions(self, values: set[str | None]) -> Column:
         listed = F.col(self.partition_by).cast("string").isin(sorted(values - {None}))

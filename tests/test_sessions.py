@@ -95,7 +95,7 @@ def test_refresh_that_stops_midway_loses_no_day(spark, target):
     neighbour = event("page_view", march(2, 20), session=9)
     refresh_sessions(export(spark, neighbour, *daily_views(2, 5)), target, march(5, 22))
     grown = export(spark, neighbour, *daily_views(2, 5, 5, 10))
-    with stop_after("overwrite_partitions", losing="session_date_pt=2024-03-02"):
+    with stop_after("_swap", losing="session_date_pt=2024-03-02"):
         refresh_sessions(grown, target, march(10, 22))
     assert_rows(views_per_session(refresh_sessions(grown, target, march(10, 22))), [(2, 1), (9, 1), (5, 2), (10, 1)])
 
@@ -129,7 +129,7 @@ def test_upsert_equals_a_rebuild_and_touches_only_what_changed(spark, target):
     ]
     before = data_files(upsert_sessions(export(spark, *early), target, march(10)))
     source = export(spark, *early, *late)
-    with stop_after("overwrite_partitions"):
+    with stop_after("_swap"):
         upsert_sessions(source, target, march(21))
     for _ in range(2):
         table = upsert_sessions(source, target, march(21))
@@ -150,6 +150,8 @@ def test_retention_stays_with_the_table_and_drops_whole_days(spark, target):
     set_retention(table, 9)
     assert expire_partitions(sessions_table(target), date(2024, 3, 10)) == [date(2024, 3, 1)]
     assert data_files(table) == kept
+    with stop_after("_swap"):
+        build_sessions(events, target, march(11))
     assert refresh_sessions(events, target, march(11)).partitions() == {"2024-03-03", "2024-03-09"}
     with pytest.raises(ValueError):
         set_retention(table, 0)

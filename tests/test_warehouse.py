@@ -86,10 +86,23 @@ def test_replace_where_keeps_rows_whose_condition_is_null(table, rows):
     assert_rows(table.read(), [("a", 1, "old"), ("b", 2, "old"), ("b", None, "old"), ("d", 5, "new")])
 
 
-def test_a_swap_that_stops_between_partitions_is_finished_on_opening(target, table, rows):
-    with stop_after("overwrite_partitions", losing="day=b"):
-        table.upsert(rows(("b", 2, "new")), ["id"])
-    assert_rows(target.table("notes", partition_by="day").read(), [STORED[0], ("b", 2, "new"), *STORED[2:]])
+def test_a_swap_that_stops_between_partitions_is_finished_by_the_next_writer_only(target, table, rows):
+    with stop_after("_swap", losing="day=b"):
+        table.upsert(rows(("b", 2, "new")), ["id"], mark=7)
+    damaged = data_files(table)
+    reopened = target.table("notes", partition_by="day")
+    assert data_files(reopened) == damaged
+    assert "mark" not in reopened.properties
+
+    reopened.append(rows(("b", 5, "new")))
+    assert_rows(reopened.read(), [STORED[0], ("b", 2, "new"), *STORED[2:], ("b", 5, "new")])
+    assert reopened.properties["mark"] == 7
+
+
+def test_rewriting_an_empty_text_partition_keeps_the_null_partitions_rows(table, rows):
+    table.append(rows((None, 8, "old")))
+    table.upsert(rows(("", 9, "new"), ("a", 1, "old")), ["id"])
+    assert_rows(table.read(), [*STORED, (None, 8, "old"), (None, 9, "new")])
 
 
 def test_a_folder_with_other_files_is_refused(tmp_path, target, rows):
