@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.session import is_local
 from clickloom.sources import files
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="clickloom-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

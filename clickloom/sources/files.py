@@ -2,10 +2,12 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,25 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None if it does not exist."""
-    file_system, hadoop_path = _open(spark, path)
-    if not file_system.exists(hadoop_path):
-        return None
-    stream = file_system.open(hadoop_path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    """What `write_text` last wrote to a path, or None."""
+    # Where a rename is a delete and a move, a stop between the two leaves only the finished draft.
+    for candidate in (path, path + _DRAFT):
+        file_system, hadoop_path = _open(spark, candidate)
+        if file_system.exists(hadoop_path):
+            with closing(file_system.open(hadoop_path)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+    return None
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that a reader sees the old text or the new one, never a part."""
-    file_system, draft = _open(spark, f"{path}.draft")
-    stream = file_system.create(draft, True)
-    try:
+    file_system, draft = _open(spark, path + _DRAFT)
+    with closing(file_system.create(draft, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from clickloom.functions.values import sql_literal
 from clickloom.operators.joins import join_null_safe
 from clickloom.scratch import shared_folder
+from clickloom.session import temporary_settings
 from clickloom.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -73,7 +74,7 @@ class Table:
         self._state = json.loads(files.read_text(self.spark, self._state_file) or "{}")
         if self.exists:
             self._register()
-            self.spark.catalog.recoverPartitions(self.identifier)
+            self._register_partitions()
 
     @property
     def exists(self) -> bool:
@@ -122,7 +123,7 @@ class Table:
         self._save(appends=self._state.get("appends", 0) + 1)
         writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
         writer.partitionBy(self.partition_by).mode("append").parquet(self.folder)
-        self.spark.catalog.recoverPartitions(self.identifier)
+        self._register_partitions()
 
     def overwrite(self, rows: DataFrame, keeping: Sequence[str] = (), **properties: Any) -> None:
         """Create or replace the table.
@@ -242,6 +243,11 @@ class Table:
             """
         )
 
+    def _register_partitions(self) -> None:
+        # Gathering statistics would list every file of the table after each append.
+        with temporary_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            self.spark.catalog.recoverPartitions(self.identifier)
+
     def _save(self, **changes: Any) -> None:
         files.write_text(self.spark, self._state_file, json.dumps(self._state | changes, indent=1))
         self._state |= changes

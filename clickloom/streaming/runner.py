@@ -9,9 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.scratch import spooled
-from clickloom.session import shuffle_partitions, temporary_settings
+from clickloom.session import is_local, shuffle_partitions, temporary_settings
 from clickloom.sources.warehouse import Table
 
+# The default on a cluster, where a stream that drops nothing as late keeps more state than fits on the heap.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame, table: Table, store: Callable[[DataFrame], None], interval: str | None, mode: str = "append"
@@ -35,11 +43,11 @@ def start_stream(
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Every state partition commits its own files in each batch, so one machine gets no more than it has cores."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), context.defaultParallelism))}
+    if is_local(spark):
+        # Every state partition commits its own files in each batch, so more of them than cores only cost time.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {key: spark.conf.get(key, None) or value for key, value in DISK_STATE.items()}
 
 
 def append_to(table: Table, rows: DataFrame, keys: Sequence[str], interval: str | None) -> StreamingQuery:

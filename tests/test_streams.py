@@ -5,9 +5,11 @@ from datetime import timedelta
 import pytest
 
 from clickloom.plans.export.shards import write_shards
+from clickloom.session import temporary_settings
 from clickloom.sources.inputs import stream_table, table_path
 from clickloom.sql import statement
 from clickloom.streaming import browser, events, notifications
+from clickloom.streaming.runner import DISK_STATE
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.comparing import assert_rows, run_statement
@@ -58,7 +60,8 @@ def feed_in_pieces(spark, folder, inputs: list[str], start, write: str) -> None:
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_any_order_and_a_repeated_batch(spark, target, tmp_path, name):
     start, open_table, write, inputs = STREAMS[name]
-    feed_in_pieces(spark, tmp_path, inputs, lambda *streams: start(*streams, target), write)
+    with temporary_settings(spark, DISK_STATE):
+        feed_in_pieces(spark, tmp_path, inputs, lambda *streams: start(*streams, target), write)
     expected = run_statement(statement(name), str(tmp_path))
     assert_rows(open_table(target).read().select(expected.schema.names), expected)
 

@@ -36,6 +36,11 @@ def test_table_is_found_again_by_a_catalog_that_never_saw_it(spark, target, tabl
     assert_rows(reopened.read(), STORED)
 
 
+def test_table_survives_a_stop_in_the_middle_of_renaming_its_state_file(target, table):
+    (folder_of(table) / "_table.json").rename(folder_of(table) / "_table.json.draft")
+    assert target.table("notes", partition_by="day").properties == {"description": "Version 1"}
+
+
 def test_overwrite_replaces_columns_partitions_and_properties(table, rows):
     table.overwrite(rows(("b", 9, "new")).drop("note"))
     assert_rows(table.read(), [("b", 9)])
