@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while link_count := links.count():
             with fixed_partitioning(spark, link_count):
                 names = spool(_new_names(links, seed=len(passes)))
-                links = spool(_contract(links, names, HotKeys.find(links, ["node"], link_count)))
+                links = spool(_merge_nodes(links, names, HotKeys.find(links, ["node"], link_count)))
             passes.append((names, link_count))
 
         components = links.limit(0).select("node", F.col("neighbour").alias("component"))
@@ -60,7 +60,7 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("node").agg(chosen["name"].alias("name"))
 
 
-def _contract(links: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
+def _merge_nodes(links: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
     """Rename one end and turn the link around, twice. Links go both ways, so both ends have the same hubs."""
     for _ in range(2):
         links = skew_join(links, names, ["node"], hot=hubs).select(

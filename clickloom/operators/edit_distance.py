@@ -2,14 +2,14 @@
 
 If two texts are at most k edits apart and one is cut into k + 1 segments, some segment appears unchanged and
 nearly in place in the other (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). That alone does not separate a
-site's addresses, which all start alike. So texts that crowd into one bucket lose the segment they share, and
-what is left of them is cut again, until every bucket is small.
+site's addresses, which all start alike. So texts that crowd into one bucket lose what they have in common, and
+the rest of them is cut again, until every bucket is small.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import union_all, with_group_totals
+from clickloom.operators.joins import skew_join, union_all
 from clickloom.scratch import materialize
 from clickloom.session import shuffle_partitions
 
@@ -29,60 +29,60 @@ def similar_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -
         .withColumn("growth", F.explode(_offsets(max_distance)))
         .withColumns({"rest": F.col("text"), "bucket": F.xxhash64(F.length("text") + F.col("growth"))})
     )
-
     settled = []
     while True:
-        sized = materialize(
-            with_group_totals(
-                entries,
-                ["bucket"],
-                probes=F.count_if("is_probe"),
-                candidates=F.count_if(~F.col("is_probe")),
-                longest=F.max(F.length("rest") + F.col("growth")),
-            ).where("probes > 0 AND candidates > 0")
-        )
-        pairs = F.col("probes").cast("double") * F.col("candidates")
-        # Candidates that differ only in `max_distance` characters really are each other's neighbours.
-        crowded = (pairs > MAX_PAIRS_PER_BUCKET) & (F.col("longest") > max_distance)
-        settled.append(sized.where(~crowded))
-        if sized.where(crowded).isEmpty():
+        entries = materialize(entries)
+        buckets = materialize(_shared_buckets(entries, max_distance))
+        placed = skew_join(entries, buckets, ["bucket"])
+        settled.append(placed.where("NOT is_crowded"))
+        if buckets.where("is_crowded").isEmpty():
             return _verified_pairs(union_all(settled), candidates.columns, max_distance)
-        entries = _cut(sized.where(crowded).select(*entries.columns), max_distance)
+        middle = F.expr("substr(rest, prefix + 1, length(rest) - prefix - suffix)")
+        entries = _cut(placed.where("is_crowded").withColumn("rest", middle), max_distance).select(*entries.columns)
 
 
-def _offsets(max_distance: int) -> Column:
-    """How far edits can move a place in a probe; a candidate stays as it is."""
-    return F.when(F.col("is_probe"), F.lit(list(range(-max_distance, max_distance + 1)))).otherwise(F.lit([0]))
+def _shared_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
+    """The buckets that hold both kinds, and for crowded ones the lengths of their common `prefix` and `suffix`."""
+    rest = F.col("rest")
+    pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
+    # Candidates that differ only in `max_distance` characters really are each other's neighbours.
+    is_crowded = (pairs > MAX_PAIRS_PER_BUCKET) & (F.max(F.length(rest) + F.col("growth")) > max_distance)
 
+    def common_start(text: Column) -> Column:
+        agreements = F.zip_with(_characters(F.min(text)), _characters(F.max(text)), lambda a, b: a.eqNullSafe(b))
+        return F.when(is_crowded, F.array_position(F.array_append(agreements, False), False).cast("int") - 1)
 
-def _character_parity(text: Column) -> Column:
-    """One bit for each of 64 classes of characters, set if the class occurs an odd number of times."""
-    return F.aggregate(
-        F.regexp_extract_all(text, F.lit("(?s)."), 0),
-        F.lit(0).cast("long"),
-        lambda bits, character: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character))
-        ),
+    return (
+        entries.groupBy("bucket")
+        .agg(
+            pairs.alias("pairs"),
+            is_crowded.alias("is_crowded"),
+            F.min(F.length(rest)).alias("shortest"),
+            common_start(rest).alias("prefix"),
+            common_start(F.reverse(rest)).alias("suffix"),
+        )
+        .where("pairs > 0")
+        .selectExpr("bucket", "is_crowded", "prefix", "least(suffix, shortest - prefix) AS suffix")
     )
 
 
 def _cut(entries: DataFrame, max_distance: int) -> DataFrame:
     """Move each entry to one finer bucket for each segment that it could share with a match."""
     parts = max_distance + 1
-    placed = (
-        entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+    finer = {
+        "bucket": F.expr("xxhash64(bucket, part, substr(rest, head + 1, tail - head))"),
+        "rest": F.expr("left(rest, head) || substr(rest, tail + 1)"),
+    }
+    return (
+        entries.withColumn("part", F.explode(F.lit(list(range(parts)))))
         .withColumn("shift", F.explode(_offsets(max_distance)))
         # Some shared segment has at most as many edits before it, and after it, as it has segments there.
         .where(f"abs(shift) <= part AND abs(growth + shift) <= {max_distance} - part")
         .withColumn("head", F.expr(f"int((length(rest) + growth) * part DIV {parts}) + shift"))
         .withColumn("tail", F.expr(f"int((length(rest) + growth) * (part + 1) DIV {parts}) + shift"))
         .where("head >= 0 AND tail <= length(rest)")
+        .withColumns(finer)
     )
-    finer = {
-        "bucket": F.expr("xxhash64(bucket, part, substr(rest, head + 1, tail - head))"),
-        "rest": F.expr("left(rest, head) || substr(rest, tail + 1)"),
-    }
-    return placed.withColumns(finer).select(*entries.columns)
 
 
 def _verified_pairs(entries: DataFrame, candidate_columns: list[str], max_distance: int) -> DataFrame:
@@ -99,3 +99,21 @@ def _verified_pairs(entries: DataFrame, candidate_columns: list[str], max_distan
         .drop("bucket", "parity", "probe_parity")
         .distinct()
     )
+
+
+def _offsets(max_distance: int) -> Column:
+    """How far edits can move a place in a probe; a candidate stays as it is."""
+    return F.when(F.col("is_probe"), F.lit(list(range(-max_distance, max_distance + 1)))).otherwise(F.lit([0]))
+
+
+def _characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
+def _character_parity(text: Column) -> Column:
+    """One bit for each of 64 classes of characters, set if the class occurs an odd number of times."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), F.ascii(character)))
+
+    return F.aggregate(_characters(text), F.expr("0L"), flip)

@@ -138,6 +138,16 @@ def test_similar_pairs_are_all_found_however_often_buckets_are_cut(spark, chance
     assert_rows(similar_pairs(*sides, max_distance), [row for row in distances if row[2] <= max_distance])
 
 
+def test_a_long_common_prefix_and_suffix_cost_a_single_cut(spark, chance, monkeypatch):
+    cuts, cut = [], edit_distance._cut
+    monkeypatch.setattr(edit_distance, "_cut", lambda *args: cuts.append(args) or cut(*args))
+    codes = ["".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(300)]
+    pairs = [tuple(f"{'/a' * 500}{text}{'🧦' * 300}" for text in (code[:4] + code[5:], code)) for code in codes]
+    sides = [table_of(spark, "text string", [(text,) for text in side]) for side in zip(*pairs)]
+    assert_rows(similar_pairs(*sides, 2), [(*pair, 1) for pair in pairs])
+    assert len(cuts) == 1
+
+
 @pytest.mark.parametrize("max_hubs", [4, 200])
 def test_removal_effects_do_not_depend_on_how_many_states_are_hubs(spark, chance, monkeypatch, max_hubs):
     monkeypatch.setattr(markov, "MAX_HUBS", max_hubs)
