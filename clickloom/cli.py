@@ -1,6 +1,7 @@
 """Build and maintain web-analytics tables, run streams, and answer named queries."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -95,7 +96,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current as files land."""
     start, tables = _STREAMS[args.name]
     inputs = [stream_table(spark, args.source, table) for table in tables]
-    start(*inputs, _target(spark, args), args.interval).awaitTermination()
+    options = {"max_lateness": args.max_lateness} if args.max_lateness else {}
+    if not options.keys() <= inspect.signature(start).parameters.keys():
+        raise SystemExit(f"the stream {args.name} has no state that a lateness limit could free")
+    start(*inputs, _target(spark, args), args.interval, **options).awaitTermination()
 
 
 def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,7 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     writer("deduplicate", _deduplicate, "the export's file or folder")
     writer("reconcile", _reconcile, "the export's file or folder")
 
-    stream("stream", _stream).add_argument("name", choices=_STREAMS)
+    live = stream("stream", _stream)
+    live.add_argument("name", choices=_STREAMS)
+    live.add_argument("--max-lateness", help="such as '10 days'; later rows are ignored, and older state is freed")
     notify = stream("notify", _notify)
     notify.add_argument("--webhook", required=True)
     notify.add_argument("--site-id", required=True)

@@ -22,6 +22,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     any node; from a node without links it always jumps. Scores sum to 1. Iteration ends when a step changes no
     score by more than `tolerance` of itself.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the walk settles only for a damping from 0 to below 1")
     links = materialize(links)
     link_count = links.count()
     with fixed_partitioning(links.sparkSession, link_count):

@@ -7,6 +7,7 @@ from clickloom.functions.times import utc_date
 from clickloom.functions.urls import endpoint_of
 from clickloom.sources.inputs import read_table
 
+# The ready state of a finished XHR, and the largest beacon, in characters, that the collector accepts.
 XHR_FINISHED = 4
 BEACON_LIMIT = 16_384
 

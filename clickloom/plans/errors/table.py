@@ -17,6 +17,7 @@ from clickloom.scratch import spooled
 from clickloom.sources.inputs import in_shards, read_events
 from clickloom.sources.warehouse import Table, Warehouse
 
+# The device fields and the parameters that become columns of the error table, in its order.
 DEVICE_FIELDS = (
     "web_info.browser",
     "web_info.browser_version",

@@ -15,6 +15,7 @@ from clickloom.functions.aggregates import Fact, earliest, roll_up
 from clickloom.functions.params import int_param, is_engaged, string_param, text_param, user_property
 from clickloom.functions.times import PACIFIC, as_utc, date_in_zone, event_date, from_micros
 
+# The parameters that a tagged link brings to its landing page.
 CAMPAIGN_TAGS = ("campaign", "source", "medium", "term", "gclid")
 
 

@@ -14,6 +14,7 @@ from clickloom.sources.inputs import read_table
 TARGET_FIELDS = ("largest_shift_target", "element", "event_target")
 TIME_FIELDS = ("largest_shift_time", "lcp_entry.start_time", "event_time")
 
+# How far summed deltas may lie from the final value through floating-point error alone.
 DELTA_TOLERANCE = 0.0000005
 
 

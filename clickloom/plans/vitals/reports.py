@@ -23,6 +23,7 @@ POOR_LCP_ABOVE = 4000
 # The viewport widths, in pixels, at which medium and wide screens begin.
 MEDIUM_FROM, WIDE_FROM = 768, 1200
 
+# Ratings as numbers, so that the worst is the greatest.
 GOOD, NEEDS_IMPROVEMENT, POOR = 1, 2, 3
 
 

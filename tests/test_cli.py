@@ -1,4 +1,5 @@
 import json
+import shlex
 import subprocess
 import sys
 from pathlib import Path
@@ -35,12 +36,13 @@ def folder(spark, tmp_path) -> Path:
         ("reconcile", "export_events.parquet", "events_reconciled", 8),
         ("ingest", "events_20240301-0.json", "events_ingested", 1),
         ("stream user-sessions", "", "live_user_sessions", 2),
+        ("stream hourly-traffic --max-lateness '30 days'", "", "live_hourly_traffic", 2),
         ("notify --webhook https://hooks.example --site-id a", "", "webhook_outbox", 1),
         ("reload-shards", "", "events_copy", 4),
     ],
 )
 def test_command_fills_its_table(spark, folder, target, command, source, table, rows):
-    main([*command.split(), "--source", str(folder / source), "--target", target.folder])
+    main([*shlex.split(command), "--source", str(folder / source), "--target", target.folder])
     assert spark.table(f"{target.namespace}.{table}").count() == rows
 
 
