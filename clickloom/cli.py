@@ -40,8 +40,8 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.target, args.namespace)
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    require_export_columns(spark, args.source)
+def _export(spark: SparkSession, args: argparse.Namespace, needs_load_times: bool = False) -> DataFrame:
+    require_export_columns(spark, args.source, optional=[] if needs_load_times else ["loaded_at"])
     return read_export(spark, args.source)
 
 
@@ -59,7 +59,7 @@ def _refresh_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upsert_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute exactly the sessions that gained events since the last run."""
-    upsert_sessions(_export(spark, args), _target(spark, args), args.run_time)
+    upsert_sessions(_export(spark, args, needs_load_times=True), _target(spark, args), args.run_time)
 
 
 def _retain_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,12 +84,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the export without repeated deliveries."""
-    deduplicate_export(_export(spark, args), _target(spark, args)).groupBy().sum("kept_rows", "removed_rows").show()
+    report = deduplicate_export(_export(spark, args, needs_load_times=True), _target(spark, args))
+    report.groupBy().sum("kept_rows", "removed_rows").show()
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the export with one shard per day, daily or else intraday."""
-    reconcile_intraday(_export(spark, args), _target(spark, args)).groupBy().sum("kept_events", "dropped_events").show()
+    report = reconcile_intraday(_export(spark, args), _target(spark, args))
+    report.groupBy().sum("kept_events", "dropped_events").show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

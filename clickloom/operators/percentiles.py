@@ -2,7 +2,7 @@
 
 Spark's exact percentile gathers a group's distinct values in one buffer. Here values are counted into narrow
 logarithmic bins, the bin counts show which bin holds each wanted rank, and only that bin's distinct values are
-sorted. Percentile p is the least value with at least p% of the values at or below it.
+sorted, in slices if they are many. Percentile p is the least value with at least p% of the values at or below it.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_null_safe
+from clickloom.operators.timeline import Timeline, sum_before
 
 BINS_PER_DOUBLING = 64
 _DOUBLINGS_BELOW_ONE = 1_075
@@ -92,12 +93,17 @@ def _target_bins(histogram: DataFrame, keys: Sequence[str], percents: Sequence[i
 
 
 def _pick(candidates: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    in_order = Window.partitionBy(*keys, "bin").orderBy("value")
-    ranked = candidates.withColumn("through", F.col("below") + F.sum("weight").over(in_order))
-    return ranked.groupBy(*keys).agg(
-        F.max("size").alias("size"),
-        F.max("mean").alias("mean"),
-        *[F.min(F.when(_reaches(F.col("through"), p), F.col("value"))).alias(f"p{p}") for p in percents],
+    # A struct is never null, whatever the keys in it are.
+    bins = Timeline.of(candidates.withColumn("place", F.struct(*keys, "bin")).drop(*keys), ["place"], ["value"])
+    through = F.col("below") + F.col("below_in_bin") + F.col("weight")
+    return (
+        bins.add(below_in_bin=sum_before(F.col("weight")))
+        .rows.groupBy(*[f"place.{key}" for key in keys])
+        .agg(
+            F.max("size").alias("size"),
+            F.max("mean").alias("mean"),
+            *[F.min(F.when(_reaches(through, p), F.col("value"))).alias(f"p{p}") for p in percents],
+        )
     )
 
 

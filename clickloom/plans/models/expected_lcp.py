@@ -14,7 +14,7 @@ from clickloom.scratch import materialize
 from clickloom.sources.inputs import read_events
 
 FEATURE_SLOTS = 1_024
-# A value's effect is halved if only this many readings support it.
+# A value's effect is about halved if only this many readings support it.
 PRIOR_READINGS = 2.0
 
 

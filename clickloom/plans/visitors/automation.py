@@ -94,14 +94,11 @@ def automated_traffic_detection(events: DataFrame) -> DataFrame:
     """Each visitor's `score` from 0 to 1, their likely `kind`, and the signals behind both."""
     signals = visitor_signals(events)
     enough_views = _evidence("page_views")
+    never_closed = _evidence("longest_session_hours") * _evidence("active_hours")
     scores = {
         "monitor": _evidence("clock_regularity") * _evidence("active_hours") * enough_views,
         "robot": _any_of(_evidence("peak_views_per_minute"), _evidence("bare_share") * enough_views),
-        "kiosk": _any_of(
-            _evidence("accounts"), _evidence("hours_per_day"), _evidence(
-                "longest_session_hours"
-            ) * _evidence("active_hours")
-        ),
+        "kiosk": _any_of(_evidence("accounts"), _evidence("hours_per_day"), never_closed),
     }
     score = F.greatest(*scores.values())
     kind = F.coalesce(*[F.when(value >= AUTOMATED_FROM, name) for name, value in scores.items()], F.lit("person"))

@@ -148,9 +148,11 @@ def web_vitals_by_visitor_session(events: DataFrame) -> DataFrame:
         *[F.max(name).alias(name) for name in ("value", "at", "engaged")], F.sum("revenue").alias("revenue")
     )
     labelled = with_group_totals(
-        groups, VISIT, is_new=F.max(
-            named("first_visit")
-        ), any_engaged=F.max("engaged"), session_revenue=F.sum("revenue")
+        groups,
+        VISIT,
+        is_new=F.max(named("first_visit")),
+        any_engaged=F.max("engaged"),
+        session_revenue=F.sum("revenue"),
     )
     return labelled.where("metric_id IS NOT NULL").select(
         *VISIT,

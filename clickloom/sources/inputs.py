@@ -3,6 +3,7 @@
 A source folder (`sf_dir`) holds each table as `<name>.parquet`, which is a file or a folder of files.
 """
 
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,9 +62,9 @@ def is_intraday() -> Column:
     return F.col("table_suffix").startswith(INTRADAY_PREFIX)
 
 
-def require_export_columns(spark: SparkSession, path: str) -> None:
+def require_export_columns(spark: SparkSession, path: str, optional: Collection[str] = ("loaded_at",)) -> None:
     """Refuse an export that lacks a column or nested field; a declared schema would read it as all null."""
-    found = _field_paths(spark.read.parquet(path).schema)
+    found = _field_paths(spark.read.parquet(path).schema) | set(optional)
     missing = _field_paths(StructType.fromDDL(schema_of("export_events"))) - found
     outermost = sorted(name for name in missing if name.rpartition(".")[0] not in missing)
     if outermost:

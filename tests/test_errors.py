@@ -99,9 +99,10 @@ def test_a_block_at_the_end_of_a_huge_page_is_found(spark):
 def test_a_spike_must_exceed_its_baseline_and_reach_ten(spark):
     counts = {"flat": [10] * 8, "jump": [10] * 7 + [11], "small": [1] * 7 + [9], "new": [0] * 7 + [10]}
     events = [
-        exception(
-            day, error_type=kind
-        ) for kind, days in counts.items() for day, n in enumerate(days, 1) for _ in range(n)
+        exception(day, error_type=kind)
+        for kind, days in counts.items()
+        for day, count in enumerate(days, 1)
+        for _ in range(count)
     ]
     spikes = error_spikes(export(spark, *events)).where("is_spike")
     assert_rows(spikes.select("error_type", "errors", "baseline_mean"), [("jump", 11, 10.0), ("new", 10, 0.0)])

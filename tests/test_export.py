@@ -152,9 +152,8 @@ def test_a_stopped_build_resumes_with_the_table_it_was_writing(spark, target):
 
 def test_build_refuses_an_incomplete_export_before_writing(spark, shop_source, target, tmp_path):
     source = table_path(str(tmp_path), "export_events")
-    read_events(spark, shop_source).drop("geo").withColumn(
-        "device", F.col("device").dropFields("category")
-    ).write.parquet(source)
+    without_geo = read_events(spark, shop_source).drop("geo")
+    without_geo.withColumn("device", F.col("device").dropFields("category")).write.parquet(source)
     with pytest.raises(ValueError, match="lacks device.category, geo$"):
         build_report_tables(source, target, march(2))
     assert not (tmp_path / "warehouse").exists()

@@ -76,9 +76,8 @@ def test_expected_lcp_beats_the_median(shop_events):
 def test_expected_lcp_ignores_the_values_that_it_scores(spark):
     readings = [(1, "a", 1000.0), (1, "b", 4000.0), (26, "a", 1.0), (26, "a", 9e9), (26, "a", -5.0)]
     events = [
-        event(
-            "LCP", march(day), metric_id=str(n), page_type=page, metric_value=value
-        ) for n, (day, page, value) in enumerate(readings)
+        event("LCP", march(day), metric_id=str(n), page_type=page, metric_value=value)
+        for n, (day, page, value) in enumerate(readings)
     ]
     first, second = (row["expected_ms"] for row in records(expected_lcp(export(spark, *events), CUT)))
     assert 1000 < first == second < 2000

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import pairwise
@@ -48,9 +49,8 @@ def test_group_totals_equal_a_window(skewed, hot_keys):
 def test_sliced_timeline_equals_windows(skewed, hot_keys):
     rows, value = skewed.where("key IS NOT NULL"), F.col("value")
     in_order = Window.partitionBy("key").orderBy("at", "tie")
-    earlier, later = in_order.rowsBetween(
-        Window.unboundedPreceding, -1
-    ), in_order.rowsBetween(1, Window.unboundedFollowing)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
     cases = {
         "previous": (previous(value), F.last(value, ignorenulls=True).over(earlier)),
         "following": (following(value), F.first(value, ignorenulls=True).over(later)),
@@ -67,7 +67,7 @@ def test_a_burst_of_one_key_is_cut_into_small_slices(spark):
     assert largest < 200
 
 
-def test_percentiles_are_exact_for_any_sign_and_size(spark, chance):
+def test_percentiles_are_exact_for_any_sign_and_size(spark, chance, hot_keys):
     groups = {
         "spread": [chance.lognormvariate(0, 9) * chance.choice([-1, 1]) for _ in range(999)],
         "one bin": [1 + chance.random() / 1e6 for _ in range(100)],
@@ -80,11 +80,8 @@ def test_percentiles_are_exact_for_any_sign_and_size(spark, chance):
         spark, "name string, value double", [(name, value) for name, values in groups.items() for value in values]
     )
     expected = [
-        (
-            name,
-            len(values),
-            *[sorted(values)[-(-len(values) * p // 100) - 1] for p in percents],
-        ) for name, values in groups.items()
+        (name, len(values), *[sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents])
+        for name, values in groups.items()
     ]
     found = percentiles(value_counts(rows, ["name"]), ["name"], percents).drop("mean")
     assert set(tuples(found)) == set(expected)
@@ -117,10 +114,8 @@ def test_loop_settings_are_restored_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), fixed_partitioning(spark, 10):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
         raise ZeroDivisionError
-    assert (
-        spark.conf.get("spark.sql.shuffle.partitions"),
-        spark.conf.get("spark.sql.adaptive.enabled"),
-    ) == ("8", "true")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 @pytest.mark.parametrize("max_distance", [1, 2])
