@@ -5,11 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.projection import project
+
 # An aggregate function together with the value that each row gives it, or a finished aggregate of such values.
 Fact = tuple[Callable[[str], Column], Column] | Column
 
-_MAX_INLINED_COLUMNS = 16
-
 
 def roll_up(rows: DataFrame, keys: Mapping[str, Column], inputs: Mapping[str, Column], **facts: Fact) -> DataFrame:
     """Group `rows` by `keys` and compute `facts`, which may refer to the `inputs` and to each other's values.
@@ -19,18 +19,7 @@ def roll_up(rows: DataFrame, keys: Mapping[str, Column], inputs: Mapping[str, Co
     """
     values = {name: fact[1] for name, fact in facts.items() if isinstance(fact, tuple)}
     aggregates = [(fact[0](name) if name in values else fact).alias(name) for name, fact in facts.items()]
-    columns = {**keys, **inputs, **values}
-    if len(columns) > _MAX_INLINED_COLUMNS:
-        columns = {name: _in_own_method(column) for name, column in columns.items()}
-    return rows.select(*[column.alias(name) for name, column in columns.items()]).groupBy(*keys).agg(*aggregates)
-
-
-def _in_own_method(value: Column) -> Column:
-    """The same value, named twice, which makes Spark compute it once in a generated method of its own.
-
-    A wide projection is otherwise inlined into one method, and beyond 8 kB the JVM only interprets that.
-    """
-    return F.least(value, value)
+    return project(rows, {**keys, **inputs, **values}).groupBy(*keys).agg(*aggregates)
 
 
 def stamped(value: Column, at: Column) -> Column:

@@ -126,7 +126,8 @@ class Timeline:
         inherited = summaries.withColumns(
             {name: running.over(F.col(name), self.keys, [SLICE]) for name, running in columns.items()}
         )
-        return rows.join(inherited, slice_keys).withColumns(
+        # Left to its estimates, Spark may broadcast the rows to the summaries, which lie in one task per key.
+        return rows.join(inherited.hint("shuffle_hash"), slice_keys).withColumns(
             {
                 name: running.merge(running.over(running.value, slice_keys, self.order), F.col(name))
                 for name, running in columns.items()

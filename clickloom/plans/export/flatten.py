@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.params import int_param, lenient_number_param, number_param, text_param, user_property
+from clickloom.functions.projection import project
 from clickloom.functions.times import PACIFIC, date_in_zone, event_date, event_instant, from_millis
 from clickloom.functions.urls import path_param
 from clickloom.operators.joins import union_all
@@ -46,23 +47,24 @@ def event_params_unnest(events: DataFrame) -> DataFrame:
 
 def events_flatten(events: DataFrame) -> DataFrame:
     """Every event as one wide, typed row. A missing or unreadable value gives null and never an error."""
-    return events.select(
-        "event_name",
-        "user_pseudo_id",
-        event_instant().alias("event_at"),
-        event_date().alias("event_date"),
-        date_in_zone(event_instant(), PACIFIC).alias("date_pt"),
-        int_param("ga_session_id").alias("ga_session_id"),
-        unique_session_id(F.col("user_pseudo_id"), int_param("ga_session_id")).alias("unique_session_id"),
-        path_param("page_location").alias("page_path"),
-        text_param("page_type").alias("page_type"),
-        lenient_number_param("session_engaged").alias("session_engaged"),
-        from_millis(number_param("page_timestamp")).alias("page_timestamp"),
-        event_target().alias("debug_target"),
-        user_property("customer_group_name").alias("customer_group_name"),
-        F.col("device.web_info.browser").alias("device_browser"),
-        "geo.country",
-    )
+    columns = {
+        "event_name": F.col("event_name"),
+        "user_pseudo_id": F.col("user_pseudo_id"),
+        "event_at": event_instant(),
+        "event_date": event_date(),
+        "date_pt": date_in_zone(event_instant(), PACIFIC),
+        "ga_session_id": int_param("ga_session_id"),
+        "unique_session_id": unique_session_id(F.col("user_pseudo_id"), int_param("ga_session_id")),
+        "page_path": path_param("page_location"),
+        "page_type": text_param("page_type"),
+        "session_engaged": lenient_number_param("session_engaged"),
+        "page_timestamp": from_millis(number_param("page_timestamp")),
+        "debug_target": event_target(),
+        "customer_group_name": user_property("customer_group_name"),
+        "device_browser": F.col("device.web_info.browser"),
+        "country": F.col("geo.country"),
+    }
+    return project(events, columns)
 
 
 def query_event_params_unnest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def upsert_sessions(source: DataFrame, target: Warehouse, run_time: datetime) ->
     """
     run_time = as_utc(run_time)
     table = sessions_table(target).recover()
-    index = target.table("user_session_shards", partition_by="indexed_on")
+    index = target.table("user_session_shards", partition_by="indexed_on", rebalance=False)
     exact_through = table.properties.get("exact_through") if _is_current(table) else None
 
     if exact_through is None:

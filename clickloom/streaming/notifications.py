@@ -58,7 +58,7 @@ def start_resource_notifications(
 
 def reload_tables(target: Warehouse) -> tuple[Table, Table]:
     """The local copy of the export, and the announcements that led to it."""
-    return shard_table(target, "events_copy"), target.table("shard_announcements", partition_by="shard_month")
+    return shard_table(target, "events_copy"), target.table("shard_announcements", "shard_month", rebalance=False)
 
 
 def start_shard_reload(

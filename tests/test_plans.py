@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators import timeline
 from clickloom.plans.errors.table import website_errors
@@ -75,6 +76,13 @@ def test_both_passes_of_a_percentile_share_one_scan(events, explain, monkeypatch
     assert (operators(plan, "Scan parquet"), operators(plan, "BroadcastExchange")) == (1, 0)
 
 
+def test_the_slices_of_a_hot_key_are_shuffled_apart(spark, explain, hot_keys):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id AS at")
+    plan = explain(timeline.Timeline.of(rows, ["key"], ["at"]).add(last_at=timeline.previous(F.col("at"))).sliced)
+    assert operators(plan, "BroadcastExchange") == 0
+    assert re.search(rf"hashpartitioning\(key#\w+, {timeline.SLICE}#", plan)
+
+
 def test_a_ranking_is_cut_before_its_shuffle(events, explain):
     assert re.search(r"WindowGroupLimit .* Partial", explain(vitals_worst_elements(events), "simple"))
 
