@@ -11,6 +11,7 @@ from clickloom.plans.errors.reports import error_spikes, frequent_errors
 from clickloom.plans.errors.table import merge_errors, merge_errors_once, website_errors
 from clickloom.plans.errors.templates import error_message_templates
 from tests.awkward import BROKEN_JSON, VALID_JSON
+from tests.brute_force import NOT_JSON, parse_json
 from tests.comparing import assert_rows, records, tuples
 from tests.rows import event, export, frame, march, table_of
 from tests.stopping import data_files, export_with_unreadable_shard, stop_after
@@ -72,6 +73,22 @@ def test_only_exactly_one_json_value_parses(spark):
     assert_rows(texts.where(parse_strict(spark, F.col("text")).isNotNull()), [(text,) for text in VALID_JSON])
 
 
+def test_randomly_damaged_json_is_judged_as_by_pythons_parser(spark):
+    # Valid texts, deliberately corrupted for the test.
+    chance = random.Random(11)
+    pieces = [*'{}[]",:\\/-+.0123456789eEu \t\n\r\f\x00\x7f\xa0\ufeffé', "", "", "true", "\\u00", "\\ud800"]
+    texts = set()
+    for _ in range(60_000):
+        text = chance.choice([*VALID_JSON, '[0.5, -1E+2, true, {"k": null}]'])
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(pieces) + text[at + chance.randint(0, 1) :]
+        texts.add(text)
+    rows = table_of(spark, "text string", [(text,) for text in texts])
+    accepted = rows.where(parse_strict(spark, F.col("text")).isNotNull())
+    assert {text for (text,) in tuples(accepted)} == {text for text in texts if parse_json(text) is not NOT_JSON}
+
+
 def test_common_mistakes_are_named(spark):
     # Deliberately broken JSON, made up for the test.
     cases = [
