@@ -27,13 +27,13 @@ class HotKeys:
     count as hot changes how the work is spread, never a result.
     """
 
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
         """Count the keys, unless a known upper bound on the `row_count` shows that none can be hot."""
         if row_count is not None and row_count < MIN_HOT_ROWS:
-            return cls(())
+            return cls()
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= MIN_HOT_ROWS)
         return cls(tuple(row.hash for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
 
@@ -87,9 +87,13 @@ def text_bytes(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(F.octet_length(column) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Hint a broadcast if the measured size allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+def sized_join(
+    rows: DataFrame, facts: DataFrame, facts_bytes: int, keys: Sequence[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Broadcast `facts` if their measured size allows it; otherwise `skew_join` them."""
+    if facts_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return skew_join(rows, facts, keys, how, hot)
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.iteration import fixed_partitioning
-from clickloom.operators.joins import HotKeys, broadcast_if_small, skew_join, text_bytes, union_all
+from clickloom.operators.joins import HotKeys, sized_join, text_bytes, union_all
 from clickloom.scratch import materialize
 
 _MAX_UNION_PARTS = 16
@@ -25,15 +25,14 @@ def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
         while frontier_bytes := text_bytes(frontier, "node"):
             depth += 1
             reached_bytes += frontier_bytes
-            sources = broadcast_if_small(frontier.select("node"), frontier_bytes)
-            reached = broadcast_if_small(union_all(levels).select("node"), reached_bytes)
-            frontier = materialize(
-                skew_join(links, sources, ["node"], "left_semi", hubs)
+            arrivals = (
+                sized_join(links, frontier.select("node"), frontier_bytes, ["node"], "left_semi", hubs)
                 .groupBy("target")
                 .agg(F.min("node").alias("via"))
                 .selectExpr("target AS node", f"{depth} AS depth", "via")
-                .join(reached, "node", "left_anti")
             )
+            reached = union_all(levels).select("node")
+            frontier = materialize(sized_join(arrivals, reached, reached_bytes, ["node"], "left_anti", HotKeys()))
             levels.append(frontier)
             if len(levels) > _MAX_UNION_PARTS:
                 levels = [materialize(union_all(levels).repartition("node"))]

@@ -16,7 +16,7 @@ from clickloom.events import named
 from clickloom.functions.params import int_param
 from clickloom.functions.times import HOUR, MINUTE
 from clickloom.functions.values import non_empty
-from clickloom.operators.joins import broadcast_if_small, skew_join, text_bytes
+from clickloom.operators.joins import sized_join, text_bytes
 from clickloom.plans.sessions.reports import daily_traffic_overview
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.scratch import materialize
@@ -114,8 +114,8 @@ def automated_traffic_detection(events: DataFrame) -> DataFrame:
 def without_automated_traffic(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The events, sessions or readings of all visitors that `scores` does not flag, as input for any report."""
     flagged = materialize(scores.where("is_automated").select("user_pseudo_id"))
-    flagged = broadcast_if_small(flagged, text_bytes(flagged, "user_pseudo_id"))
-    return skew_join(rows, flagged, ["user_pseudo_id"], "left_anti").select(*rows.columns)
+    kept = sized_join(rows, flagged, text_bytes(flagged, "user_pseudo_id"), ["user_pseudo_id"], "left_anti")
+    return kept.select(*rows.columns)
 
 
 def query_automated_traffic_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
