@@ -28,6 +28,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _open(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """What `write_text` last wrote to a path, or None."""
     # Where a rename is a delete and a move, a stop between the two leaves only the finished draft.
