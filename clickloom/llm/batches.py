@@ -25,6 +25,8 @@ def map_batches(
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, bounded_slices(batch, batch_bytes))
+            # Workers outlive their tasks, and would keep the most memory that any of those ever needed.
+            pa.default_memory_pool().release_unused()
 
     return in_batches(values)
 

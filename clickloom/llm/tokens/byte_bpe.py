@@ -21,7 +21,6 @@ from clickloom.llm.batches import (
     list_array,
     map_batches,
     owners,
-    ranges,
     struct_array,
 )
 from clickloom.llm.columns import with_fields
@@ -30,8 +29,8 @@ from clickloom.llm.tokens.vocabularies import stay_on_one_core, token_bytes, tok
 from clickloom.llm.words import STARTS_CHARACTER
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# The larger a batch, the more of its words are repeats.
-_BATCH_BYTES = 8 << 20
+# The larger a batch, the more of its words are repeats; it needs some twenty times its size in memory.
+_BATCH_BYTES = 4 << 20
 _BYTES_PER_CALL = 32 << 10
 
 
@@ -43,26 +42,44 @@ class ByteBpe:
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._tokens = spark.sparkContext.broadcast(pa.array(token_bytes(tokenizer), pa.large_binary()))
 
-    def encode(self, rows: DataFrame, text: str = "text", offsets: bool = False) -> DataFrame:
+    def encode(self, rows: DataFrame, text: str = "text", offsets: bool = False, digests: bool = False) -> DataFrame:
         """Add `token_ids` and `n_tokens`; a null or empty text has no tokens.
 
-        With `offsets`, also add `token_offsets`: each token's `start` and exclusive `end` in code points. Tokens
-        that share a character's bytes each cover that whole character.
+        `offsets` adds `token_offsets`: each token's `start` and exclusive `end` in code points. Tokens that share a
+        character's bytes each cover that whole character.
+
+        `digests` adds two SHA-256 by which a consumer can verify the ids: `ids_sha256` of them as little-endian
+        32-bit integers, and `decoded_sha256` of the bytes that they decode to.
         """
         tokenizer, tokens = self._tokenizer, self._tokens
-        fields = "token_ids array<int>, n_tokens bigint"
+        schema = "token_ids array<int>, n_tokens bigint"
         if offsets:
-            fields += ", token_offsets array<struct<start int, end int>>"
+            schema += ", token_offsets array<struct<start int, end int>>"
+        if digests:
+            schema += ", ids_sha256 string, decoded_sha256 string"
 
         def encode_batch(texts: pa.Array) -> pa.Array:
-            return _encode(texts, tokenizer.value, tokens.value, offsets)
+            ids, bounds = _encode(texts, tokenizer.value, tokens.value)
+            fields = {"token_ids": list_array(ids, bounds), "n_tokens": np.diff(bounds)}
+            if offsets:
+                fields["token_offsets"] = _offsets(texts, _token_sizes(tokens.value)[ids], bounds)
+            if digests:
+                fields["ids_sha256"] = _sha256(ids.astype("<u4"), bounds)
+                fields["decoded_sha256"] = _sha256(*_decode(ids, bounds, tokens.value))
+            return struct_array(**fields)
 
-        return with_fields(rows, map_batches(text, encode_batch, fields, _BATCH_BYTES))
+        return with_fields(rows, map_batches(text, encode_batch, schema, _BATCH_BYTES))
 
     def decode_bytes(self, token_ids: Column | str) -> Column:
         """The bytes that a list of ids spells; null spells none. A null or unknown id spells U+FFFD."""
         tokens = self._tokens
-        return map_batches(token_ids, lambda lists: _decode(lists, tokens.value), "binary")
+
+        def decode_batch(lists: pa.Array) -> pa.Array:
+            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+            decoded = _decode(lists.flatten().fill_null(-1).to_numpy(), bounds, tokens.value)
+            return binary_array(*decoded).cast(pa.binary())
+
+        return map_batches(token_ids, decode_batch, "binary")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text that a list of ids spells.
@@ -73,29 +90,16 @@ class ByteBpe:
         return F.make_valid_utf8(self.decode_bytes(token_ids).cast("string"))
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array, offsets: bool) -> pa.Array:
+def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and their bounds."""
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_array(data, cuts).dictionary_encode()
-
-    token_sizes = np.diff(flat_bytes(tokens)[1])
-    word_ids, word_bounds = _encode_words(words.dictionary, tokenizer, token_sizes)
-    occurrences = words.indices.to_numpy()
-    counts = np.diff(word_bounds)[occurrences]
-    ids = word_ids[ranges(word_bounds[occurrences], counts)]
-    bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-
-    fields = {"token_ids": list_array(ids, bounds), "n_tokens": np.diff(bounds)}
-    if offsets:
-        characters_before = bounds_of(STARTS_CHARACTER[data])
-        edges, origins = bounds_of(token_sizes[ids]), characters_before[text_bounds][owners(bounds)]
-        starts, ends = characters_before[edges[:-1] + 1] - 1 - origins, characters_before[edges[1:]] - origins
-        spans = struct_array(start=starts.astype(np.int32), end=ends.astype(np.int32))
-        fields["token_offsets"] = list_array(spans, bounds)
-    return struct_array(**fields)
+    by_word = list_array(*_encode_words(words.dictionary, tokenizer, _token_sizes(tokens))).take(words.indices)
+    return by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,34 +113,32 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_sizes: np.ndarray
     return ids, np.searchsorted(bounds_of(token_sizes[ids]), flat_bytes(words)[1])
 
 
-def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+def _token_sizes(tokens: pa.Array) -> np.ndarray:
+    return np.diff(flat_bytes(tokens)[1])
+
+
+def _offsets(texts: pa.Array, token_sizes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, text_bounds = flat_bytes(texts)
+    characters_before = bounds_of(STARTS_CHARACTER[data])
+    edges, origins = bounds_of(token_sizes), characters_before[text_bounds][owners(bounds)]
+    starts, ends = characters_before[edges[:-1] + 1] - 1 - origins, characters_before[edges[1:]] - origins
+    return list_array(struct_array(start=starts.astype(np.int32), end=ends.astype(np.int32)), bounds)
 
 
-def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    ids, bounds = _flat_ids(lists)
+def _decode(ids: np.ndarray, bounds: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the lists of ids spell, and their bounds."""
     spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
     data, edges = flat_bytes(spelled.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
-    return binary_array(data, edges[bounds]).cast(pa.binary())
+    return data, edges[bounds]
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids, bounds = _flat_ids(lists)
-    return pa.array([hashlib.sha256(part).hexdigest() for part in np.split(ids.astype("<u4"), bounds[1:-1])])
+def _sha256(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(segment).hexdigest() for segment in np.split(flat, bounds[1:-1])])
 
 
 def encode_with_digests(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Each document's tokens, with digests by which a consumer can verify them.
-
-    `ids_sha256` is of the ids as little-endian 32-bit integers, and `decoded_sha256` of the bytes they decode to.
-    """
-    return bpe.encode(documents).select(
-        "doc_id",
-        "n_tokens",
-        map_batches("token_ids", _digest_ids, "string").alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    """Each document's id and tokens, with their count and digests."""
+    return bpe.encode(documents, digests=True).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
 def query_byte_bpe(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
