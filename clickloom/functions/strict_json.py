@@ -1,14 +1,20 @@
-"""JSON as RFC 8259 defines it, on top of Spark's variant type.
+"""JSON as RFC 8259 defines it, of any size and depth. Of repeated keys the last counts.
 
-`from_json` and `get_json_object` accept single quotes and blur the number 5 into the text '5'. The variant
-parser is strict and keeps types, but it stops after the first value and by default refuses repeated keys;
-`parse_strict` closes both gaps. Its limits remain: 1,000 levels of nesting and 1,000 digits in a number.
+`from_json` and `get_json_object` accept single quotes and blur the number 5 into the text '5'. Spark's variant
+parser is strict and keeps types, so it reads nearly every text, inside the JVM. But it also refuses some valid
+ones: repeated keys, deep nesting, and very long numbers, keys or strings. Whatever it refuses, and nothing else,
+is sent to `unbounded_json` for the last word.
 """
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+from clickloom.functions import unbounded_json
 
 # Common mistakes, each as a pattern over the text whose well-formed strings were replaced by `s`.
 _MISTAKES = {
@@ -26,24 +32,45 @@ _MISTAKES = {
 }
 
 
-def parse_strict(spark: SparkSession, text: Column) -> Column:
-    """A document for the functions below if the text is exactly one JSON value, else null.
+def where_not_json(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose column `text` is not exactly one JSON value."""
+    return rows.where(_parse(F.col(text)).isNull()).where(~unbounded_json.is_json(F.col(text)))
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; null for null. It cannot be used inside a lambda."""
+    return F.when(text.isNotNull(), unbounded_json.is_json(F.when(_parse(text).isNull(), text).otherwise("0")))
 
-    The text is parsed as the first element of an array whose second is the text's own hash. Anything after
-    the value breaks that array or moves the hash from its place, and a text cannot supply its own hash.
 
-    Of repeated keys the last counts. Spark reads that rule from the session, so this turns it on there.
+def with_members(rows: DataFrame, text: str, name: str, members: Mapping[str, str]) -> DataFrame:
+    """Add a struct `name` of the `members` of the JSON object in `text`; it is null unless that is exactly one.
+
+    `members` gives the type for each dotted, case-sensitive path, and a field is named after its path's last step.
+    It is null if the member is missing or of another type, though an integer may be quoted. A last field, `fits`,
+    is false if a member that should be a list or a record is something else but null.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    # Filtering a list of one lets the check and the result share a single parse.
-    return F.get(F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal), 0)
+    paths = {path.rpartition(".")[2]: path for path in members}
+    schema = StructType.fromDDL("".join(f"{field} {members[path]}, " for field, path in paths.items()) + "fits boolean")
+    document, parsed = F.col(f"_{name}_variant"), F.col(name)
+    fields = F.struct(*[_member(document, path, schema[field].dataType).alias(field) for field, path in paths.items()])
+    fitting = [
+        parsed[field].isNotNull() | _cast_at(document, path, "string").isNull()
+        for field, path in paths.items()
+        if isinstance(schema[field].dataType, ArrayType | StructType)
+    ]
+    in_jvm = F.when(F.try_variant_get(document, "$[0]", "struct<>").isNotNull(), fields)
+    refused = unbounded_json.object_members(F.when(document.isNull(), F.col(text)), paths, schema)
+    return (
+        rows.withColumn(f"_{name}_variant", _parse(F.col(text)))
+        .withColumn(name, in_jvm)
+        .withColumn(name, F.coalesce(parsed.withField("fits", reduce(and_, fitting, F.lit(True))), refused))
+        .drop(f"_{name}_variant")
+    )
 
 
 def syntax_problem(text: Column) -> Column:
-    """A short reason why a text that `parse_strict` refused is not JSON."""
-    outline = F.regexp_replace(text, rf'\G([^"]*+){_STRING}', "$1s")
+    """A short reason why a text that `where_not_json` kept is not JSON."""
+    outline = F.regexp_replace(text, rf'\G([^"]*+){unbounded_json.STRING}', "$1s")
     unclosed = F.regexp_count(outline, F.lit(r"[{\[]")) > F.regexp_count(outline, F.lit(r"[}\]]"))
     return F.coalesce(
         *[F.when(outline.rlike(pattern), reason) for reason, pattern in _MISTAKES.items()],
@@ -51,35 +78,36 @@ def syntax_problem(text: Column) -> Column:
     )
 
 
-def cast_at(document: Column, path: str, data_type: str) -> Column:
-    """The member at a dotted, case-sensitive path as `data_type`; whatever is missing or does not fit is null."""
-    return F.try_variant_get(document, f"$[0].{path}", data_type)
-
+def _parse(text: Column) -> Column:
+    """A variant that has the text's value at `$[0]`, or null if the parser refuses it.
 
-def is_object(document: Column) -> Column:
-    """Whether the document is a JSON object; never null."""
-    return F.try_variant_get(document, "$[0]", "struct<>").isNotNull()
-
-
-def is_absent(document: Column, path: str) -> Column:
-    """Whether a member is missing or JSON null."""
-    return cast_at(document, path, "string").isNull()
-
-
-def string_at(document: Column, path: str) -> Column:
-    """The decoded text of a member that is a JSON string; null for any other type."""
-    return F.when(_type_at(document, path) == "STRING", cast_at(document, path, "string"))
+    The parser stops after one value. So the text is parsed as the first element of an array whose second is the
+    text's own hash: anything after the value breaks that array or moves the hash, which a text cannot supply.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    # Filtering a list of one lets the check and the result share a single parse.
+    return F.get(F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal), 0)
 
 
-def integer_at(document: Column, path: str) -> Column:
-    """A member that is a JSON integer or quoted digits, as a bigint; null for anything else."""
-    return F.when(_type_at(document, path).isin("BIGINT", "STRING"), parse_integer(cast_at(document, path, "string")))
+def _cast_at(document: Column, path: str, data_type: str) -> Column:
+    return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(cast_at(document, path, "variant"))
+def _member(document: Column, path: str, data_type: DataType) -> Column:
+    # A direct cast would turn 1.5 and true into integers, so those go through their text.
+    value = _with_integers(_cast_at(document, path, data_type.simpleString().replace("bigint", "string")), data_type)
+    allowed = {StringType(): ["STRING"], LongType(): ["STRING", "BIGINT"]}.get(data_type)
+    return F.when(F.schema_of_variant(_cast_at(document, path, "variant")).isin(allowed), value) if allowed else value
 
 
-def parse_integer(text: Column) -> Column:
-    """Digits with an optional minus sign as a bigint; null for any other text."""
-    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("long"))
+def _with_integers(value: Column, data_type: DataType) -> Column:
+    """`value` with digits parsed wherever `data_type` has an integer; any other text there becomes null."""
+    if isinstance(data_type, LongType):
+        return F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("long"))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _with_integers(element, data_type.elementType))
+    for field in data_type if isinstance(data_type, StructType) else []:
+        if "bigint" in field.dataType.simpleString():
+            value = value.withField(field.name, _with_integers(value[field.name], field.dataType))
+    return value

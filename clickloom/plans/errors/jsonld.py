@@ -1,25 +1,20 @@
 """Malformed structured data in captured pages. Search engines silently ignore a block that is not valid JSON."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.markup import jsonld_blocks
-from clickloom.functions.strict_json import parse_strict, syntax_problem
+from clickloom.functions.strict_json import is_json, syntax_problem, where_not_json
 from clickloom.functions.urls import without_query
 from clickloom.operators.timeline import runs
 from clickloom.sources.inputs import read_table, spread
 
 
-def _is_malformed(spark: SparkSession, block: Column) -> Column:
-    return (block != "") & parse_strict(spark, block).isNull()
-
-
 def jsonld_errors(snapshots: DataFrame) -> DataFrame:
     """One exception record per JSON-LD block that is neither blank nor JSON; `block_no` counts all blocks."""
     numbered = F.posexplode(jsonld_blocks(F.col("html"))).alias("position", "block")
     return (
-        snapshots.select("snapshot_id", "url", numbered)
-        .where(_is_malformed(snapshots.sparkSession, F.col("block")))
+        where_not_json(snapshots.select("snapshot_id", "url", numbered).where("block != ''"), "block")
         .select(
             "snapshot_id",
             "url",
@@ -33,16 +28,17 @@ def jsonld_errors(snapshots: DataFrame) -> DataFrame:
 
 def jsonld_breakage_periods(snapshots: DataFrame) -> DataFrame:
     """Each unbroken run of captures in which a page's structured data was malformed, and when it was fixed."""
-    is_broken = F.exists(jsonld_blocks(F.col("html")), lambda block: _is_malformed(snapshots.sparkSession, block))
+    blocks = snapshots.where("html != ''").select(
+        "snapshot_id",
+        without_query(F.col("url")).alias("page_path"),
+        F.unix_micros("captured_at").alias("at"),
+        F.explode_outer(F.array_remove(jsonld_blocks(F.col("html")), "")).alias("block"),
+    )
     captures = (
-        snapshots.where("html != ''")
-        .select(
-            without_query(F.col("url")).alias("page_path"),
-            F.unix_micros("captured_at").alias("at"),
-            is_broken.alias("is_broken"),
-        )
+        blocks.withColumn("broken_id", F.when(~is_json(F.col("block")), F.col("snapshot_id")))
         .groupBy("page_path", "at")
-        .agg(F.max("is_broken").alias("is_broken"), F.count_if("is_broken").alias("snapshots"))
+        .agg(F.count_distinct("broken_id").alias("snapshots"))
+        .withColumn("is_broken", F.col("snapshots") > 0)
     )
     return (
         runs(captures, ["page_path"], "is_broken", F.sum("snapshots").alias("broken_snapshots"))

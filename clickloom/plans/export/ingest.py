@@ -1,19 +1,17 @@
 """Load JSON-lines dumps of the export into typed shards, and set bad lines aside."""
 
 from datetime import UTC, datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions import strict_json
 from clickloom.functions.params import int_param
+from clickloom.functions.strict_json import with_members
 from clickloom.functions.times import LAST_MICROS, as_utc, event_date
 from clickloom.plans.export.shards import shard_table
 from clickloom.scratch import spooled
 from clickloom.sources.inputs import read_table, spread
-from clickloom.sources.schemas import EXPORT, PARAM_LIST
+from clickloom.sources.schemas import EXPORT
 from clickloom.sources.warehouse import Table, Warehouse
 
 OK, INVALID, MALFORMED = "ok", "invalid", "malformed"
@@ -27,38 +25,17 @@ def _shard_of_file() -> Column:
     return F.when(F.col("file_name").rlike(pattern), F.regexp_extract("file_name", pattern, 1))
 
 
-def _decode(event: Column, name: str, data_type: str) -> Column:
-    if data_type == "string":
-        return strict_json.string_at(event, name)
-    if data_type == "bigint":
-        return strict_json.integer_at(event, name)
-    if data_type != PARAM_LIST:
-        return strict_json.cast_at(event, name, data_type)
-    # A direct cast would turn 1.5 and true into integers, so that slot goes through its text.
-    return F.transform(
-        strict_json.cast_at(event, name, data_type.replace("bigint", "string")),
-        lambda entry: entry.withField("value.int_value", strict_json.parse_integer(entry.value.int_value)),
-    )
-
-
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Each line with its `status`, its shard and the export's columns, which mean something only if it is ok.
 
     A line is malformed unless it is exactly one JSON object. It is invalid unless it has a name, a real date
     and a time since 1970, and its lists and records are lists and records. Unknown fields are ignored.
     """
-    event = F.col("event")
-    parsed = lines.withColumn("event", strict_json.parse_strict(lines.sparkSession, F.col("line_text")))
-    decoded = parsed.withColumns({name: _decode(event, name, kind) for name, kind in _DUMPED_COLUMNS.items()})
-    nested = [name for name, kind in _DUMPED_COLUMNS.items() if kind.startswith(("array", "struct"))]
-    checks = [
-        F.col("event_name") != "",
-        event_date().isNotNull(),
-        F.col("event_timestamp").between(0, LAST_MICROS),
-        *[F.col(name).isNotNull() | strict_json.is_absent(event, name) for name in nested],
-    ]
-    status = F.when(~strict_json.is_object(event), MALFORMED).when(reduce(and_, checks), OK).otherwise(INVALID)
-    return decoded.withColumns({"status": status, "table_suffix": _shard_of_file()}).drop("event")
+    decoded = with_members(lines, "line_text", "event", _DUMPED_COLUMNS).select("*", "event.*")
+    is_timed = event_date().isNotNull() & F.col("event_timestamp").between(0, LAST_MICROS)
+    is_valid = (F.col("event_name") != "") & is_timed & F.col("fits")
+    status = F.when(F.isnull("event"), MALFORMED).when(is_valid, OK).otherwise(INVALID)
+    return decoded.withColumns({"status": status, "table_suffix": _shard_of_file()}).drop("event", "fits")
 
 
 def ingest_export_lines(lines: DataFrame, target: Warehouse, run_time: datetime) -> tuple[Table, Table]:
@@ -78,10 +55,11 @@ def ingest_export_lines(lines: DataFrame, target: Warehouse, run_time: datetime)
     return events, quarantine
 
 
-def query_export_json_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_export_json_ingest(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Load the dump lines, and read back from the stored tables what became of each."""
+    target = target or Warehouse.scratch(spark)
     lines = spread(read_table(spark, sf_dir, "export_lines"), "file_name")
-    events, quarantine = ingest_export_lines(lines, Warehouse.scratch(spark), datetime.now(UTC))
+    events, quarantine = ingest_export_lines(lines, target, datetime.now(UTC))
     origin = ["line_id", _shard_of_file().alias("table_suffix")]
     loaded = events.read().select(
         *origin,

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.events import named
-from clickloom.functions import strict_json
+from clickloom.functions.strict_json import with_members
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.export.shards import shard_table
-from clickloom.sources.inputs import read_export, shard_names, stream_table, table_path
+from clickloom.sources.inputs import read_shards, shard_names, stream_table, table_path
 from clickloom.sources.warehouse import Table, Warehouse
 from clickloom.streaming.runner import start_stream
 
@@ -17,10 +17,9 @@ _DAILY_SHARD = r"/tables/events_([0-9]{8})\z"
 
 def with_resource_name(messages: DataFrame) -> DataFrame:
     """Add the `resource_name` that a message is about: 'unknown' if it names none, null if it is no JSON object."""
-    entry = F.col("entry")
-    name = F.coalesce(strict_json.string_at(entry, "protoPayload.resourceName"), F.lit("unknown"))
-    parsed = messages.withColumn("entry", strict_json.parse_strict(messages.sparkSession, F.col("body")))
-    return parsed.withColumn("resource_name", F.when(strict_json.is_object(entry), name)).drop("entry")
+    parsed = with_members(messages, "body", "entry", {"protoPayload.resourceName": "string"})
+    name = F.when(F.isnotnull("entry"), F.coalesce("entry.resourceName", F.lit("unknown")))
+    return parsed.withColumn("resource_name", name).drop("entry")
 
 
 def notification_tables(target: Warehouse) -> tuple[Table, Table]:
@@ -77,11 +76,10 @@ def start_shard_reload(
     def store(batch: DataFrame) -> None:
         announcements = batch.where("table_suffix != ''")
         if shards := shard_names(announcements):
-            announced = read_export(target.spark, export).where(F.col("table_suffix").isin(shards))
-            copy.overwrite_partitions(announced, clearing=shards)
+            copy.overwrite_partitions(read_shards(target.spark, export, shards), clearing=shards)
             log.insert_missing(announcements, ["message_id"])
 
-    copy.create_if_absent(read_export(target.spark, export).schema)
+    copy.create_if_absent(read_shards(target.spark, export, []).schema)
     log.create_if_absent(parsed.schema)
     return start_stream(parsed, copy, store, interval)
 
@@ -103,10 +101,14 @@ def reload_status(target: Warehouse) -> DataFrame:
 
 
 def query_resource_notifications(
-    spark: SparkSession, sf_dir: str, webhook: str = "https://hooks.example/notify", site_id: str = "site1"
+    spark: SparkSession,
+    sf_dir: str,
+    webhook: str = "https://hooks.example/notify",
+    site_id: str = "site1",
+    target: Warehouse | None = None,
 ) -> DataFrame:
     """Stream the log messages into the outbox, and return what became of each."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     messages = stream_table(spark, sf_dir, "log_messages")
     start_resource_notifications(messages, target, webhook, site_id).awaitTermination()
     outbox, rejected = notification_tables(target)
@@ -114,9 +116,9 @@ def query_resource_notifications(
     return handled.selectExpr("message_id", "request_url IS NULL AS is_rejected", "resource_name", "request_url")
 
 
-def query_notified_shard_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_notified_shard_reload(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Stream the log messages, copy the shards that they announce, and return the status of each."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     messages = stream_table(spark, sf_dir, "log_messages")
     start_shard_reload(messages, table_path(sf_dir, "export_events"), target).awaitTermination()
     return reload_status(target)
