@@ -4,90 +4,107 @@ Removing a state loses exactly the wins that pass through it, so its effect is
 
     P(reach it) * P(win from it) / P(win),  where  P(reach it) = visits from the start / visits from itself.
 
-Expected visits are entries of the chain's fundamental matrix, so one inverse serves every state. States can be
-free text and too many to invert. Only the `MAX_HUBS` busiest enter the matrix; walks through all the others
-are followed with joins until they reach a hub or end.
+The visits to a state from all others solve one sparse linear system. States are free text and can be many, so these
+systems are dealt out to tasks, which keep two numbers per state and never a table of pairs. Only the busier end of
+each step needs a system at all: the visits to any other state follow from the visits to those that lead to it.
 """
 
+import math
+import sys
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import union_all, with_group_totals
 from clickloom.scratch import materialize
 
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 START, WON, LOST = "start", "won", "lost"
-MAX_HUBS = 200
-_NEGLIGIBLE_CHANCE = 1e-16
+MIN_STEPS_PER_TASK = 2_000
+# Each sweep solves exactly for this many of the busiest states, among which long walks spend most of their steps.
+BUSY_STATES = 1_024
+_CELLS_AT_ONCE = 1_000_000
+_RELATIVE_PRECISION = 1e-15
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
     """(`state`, `effect`) for each state but START, from step counts (`source`, `target`, `steps`).
 
-    Every walk must begin at START and end in WON or LOST. If none is won, all effects are 0.
+    Every walk must begin at START and end in WON or LOST. If none is won, all effects are 0. `steps` has one row
+    per distinct step, and each task holds a copy of it.
     """
+    cores = steps.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(steps.count() / MIN_STEPS_PER_TASK)))
     # Staying in a state changes no chance of getting anywhere, and would keep walks going for long.
-    moves = with_group_totals(steps.where("source != target"), ["source"], leaving=F.sum("steps"))
-    chain = materialize(moves.withColumn("chance", F.col("steps") / F.col("leaving")))
-    traffic = chain.select("source", "leaving").distinct()
-    busiest = traffic.orderBy(F.col("source") != START, F.desc("leaving"), "source")
-    hubs = [row.source for row in busiest.limit(MAX_HUBS).collect()]
-    if not hubs:
-        return steps.select(F.col("source").alias("state"), F.lit(0.0).alias("effect"))
-
-    has_minor_states = len(hubs) == MAX_HUBS
-    reach = _walk_to_hubs(chain, hubs) if has_minor_states else chain
-    visits, wins = _solve(reach, hubs)
-    # START is hub 0.
-    through = pa.table({"state": hubs, "wins_through": visits[0] / visits.diagonal() * wins}).slice(1)
-    states = steps.sparkSession.createDataFrame(through)
-    if has_minor_states:
-        states = states.unionByName(_wins_through_minor_states(reach, hubs, visits, wins))
-    return states.select("state", (F.col("wins_through") / float(wins[0] or 1.0)).alias("effect"))
-
-
-def _walk_to_hubs(chain: DataFrame, hubs: list[str]) -> DataFrame:
-    """As `chance`, the expected arrivals at `target` of a walk from `source` that stops at the first hub."""
-    onward = chain.selectExpr("source AS target", "target AS beyond", "chance AS onward_chance")
-    under_way = ~F.col("target").isin(*hubs, WON, LOST) & (F.col("chance") > _NEGLIGIBLE_CHANCE)
-    legs = [chain.select("source", "target", "chance")]
-    while not legs[-1].where(under_way).isEmpty():
-        longer = legs[-1].where(under_way).join(onward, "target").groupBy("source", F.col("beyond").alias("target"))
-        legs.append(materialize(longer.agg(F.expr("sum(chance * onward_chance) AS chance"))))
-    return materialize(union_all(legs).groupBy("source", "target").agg(F.sum("chance").alias("chance")))
-
-
-def _solve(reach: DataFrame, hubs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The expected visits between hubs, and each hub's chance to win."""
-    position = {state: index for index, state in enumerate([*hubs, WON])}
-    chances = np.zeros((len(hubs), len(position)))
-    for row in reach.where(F.col("source").isin(hubs) & F.col("target").isin(*position)).collect():
-        chances[position[row.source], position[row.target]] = row.chance
-    visits = np.linalg.inv(np.eye(len(hubs)) - chances[:, :-1])
-    return visits, visits @ chances[:, -1]
-
-
-def _wins_through_minor_states(reach: DataFrame, hubs: list[str], visits: np.ndarray, wins: np.ndarray) -> DataFrame:
-    spark = reach.sparkSession
-    from_start = pa.table({"entry": hubs, "visits": visits[0]})
-    to_win = pa.table({"exit": [*hubs, WON], "wins": [*wins, 1.0]})
-    between = pa.table({"exit": np.repeat(hubs, len(hubs)), "entry": hubs * len(hubs), "visits": visits.ravel()})
-    from_start, to_win, between = (F.broadcast(spark.createDataFrame(table)) for table in (from_start, to_win, between))
-
-    from_hub = F.col("source").isin(hubs)
-    into_minor = reach.where(from_hub & ~F.col("target").isin(*hubs, WON, LOST))
-    entries = into_minor.selectExpr("target AS state", "source AS entry", "chance AS entering")
-    exits = reach.where(~from_hub).selectExpr("source AS state", "target AS exit", "chance AS leaving")
-    # A walk returns to a minor state either before it meets a hub, or by leaving to one hub and entering from one.
-    terms = [
-        entries.join(from_start, "entry").selectExpr("state", "'arrivals' AS term", "visits * entering AS amount"),
-        exits.join(to_win, "exit").selectExpr("state", "'wins' AS term", "leaving * wins AS amount"),
-        exits.where("exit = state").selectExpr("state", "'returns' AS term", "leaving AS amount"),
-        exits.where(F.col("exit").isin(hubs))
-        .join(entries, "state")
-        .join(between, ["exit", "entry"])
-        .selectExpr("state", "'returns' AS term", "leaving * visits * entering AS amount"),
-    ]
-    sums = union_all(terms).groupBy("state").pivot("term", ["arrivals", "wins", "returns"]).sum("amount")
-    return sums.fillna(0.0).selectExpr("state", "arrivals / (1 + returns) * wins AS wins_through")
+    copies = steps.where("source != target").withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+
+    def solve(chain: pa.Table) -> pa.Table:
+        return _terms(chain, tasks)
+
+    by_task = copies.repartitionById(tasks, "task").groupBy("task")
+    terms = by_task.applyInArrow(solve, "state string, wins_through double, own_visits double")
+    effect = F.sum("wins_through") / F.sum("own_visits")
+    return materialize(terms.where(F.col("state") != START).groupBy("state").agg(effect.alias("effect")))
+
+
+class _Chain:
+    """The moves between states that do not end a walk. States are numbered with START first and then by traffic."""
+
+    def __init__(self, steps: pa.Table):
+        traffic = steps.group_by("source").aggregate([("steps", "sum")])
+        traffic = traffic.append_column("is_start", pc.equal(traffic["source"], START))
+        traffic = traffic.sort_by([("is_start", "descending"), ("steps_sum", "descending"), ("source", "ascending")])
+        self.states = traffic["source"].combine_chunks()
+        sources = pc.index_in(steps["source"], self.states).to_numpy()
+        targets = pc.index_in(steps["target"], self.states).fill_null(-1).to_numpy()
+        chances = steps["steps"].to_numpy() / traffic["steps_sum"].to_numpy()[sources]
+        self.winning = np.bincount(sources, chances * pc.equal(steps["target"], WON).to_numpy(), len(self.states))
+
+        moves = np.lexsort((targets, sources))
+        moves = moves[targets[moves] >= 0]
+        self.sources, self.targets, self.chances = sources[moves], targets[moves], chances[moves]
+        self._is_busy = np.maximum(self.sources, self.targets) < BUSY_STATES
+        among_busy = np.eye(min(len(self.states), BUSY_STATES))
+        among_busy[self.sources[self._is_busy], self.targets[self._is_busy]] = -self.chances[self._is_busy]
+        self._busy_visits = np.linalg.inv(among_busy)
+
+    def totals(self, rewards: np.ndarray) -> np.ndarray:
+        """For each row of rewards per visit, what a walk from each state expects to collect."""
+        sources, targets, chances = (values[~self._is_busy] for values in (self.sources, self.targets, self.chances))
+        leavers, first_moves = np.unique(sources, return_index=True)
+        totals, passed_on = np.zeros_like(rewards), rewards.copy()
+        while (passed_on.max(axis=1) > _RELATIVE_PRECISION * totals.max(axis=1)).any():
+            passed_on[:, :BUSY_STATES] = passed_on[:, :BUSY_STATES] @ self._busy_visits.T
+            totals += passed_on
+            by_move = passed_on.take(targets, axis=1) * chances
+            passed_on[:] = 0
+            passed_on[:, leavers] = np.add.reduceat(by_move, first_moves, axis=1)
+        return totals
+
+
+def _terms(steps: pa.Table, tasks: int) -> pa.Table:
+    """One task's part of each state's visits from itself, and of its visits from START times its chance to win."""
+    chain, task = _Chain(steps), steps["task"][0].as_py()
+    size = len(chain.states)
+    has_system = np.zeros(size, bool)
+    has_system[np.minimum(chain.sources, chain.targets)] = True
+    from_start, own_visits = np.zeros(size), 1.0 * (~has_system & (task == 0))
+
+    share = np.flatnonzero(has_system)[task::tasks]
+    at_once = max(1, _CELLS_AT_ONCE // len(steps))
+    for block in np.split(share, range(at_once, len(share), at_once)):
+        visits = chain.totals(1.0 * (block[:, None] == np.arange(size)))
+        from_start[block], own_visits[block] = visits[:, 0], visits[np.arange(len(block)), block]
+        onward = np.isin(chain.sources, block) & ~has_system[chain.targets]
+        rows, targets = np.searchsorted(block, chain.sources[onward]), chain.targets[onward]
+        np.add.at(from_start, targets, visits[rows, 0] * chain.chances[onward])
+        np.add.at(own_visits, targets, visits[rows, targets] * chain.chances[onward])
+
+    [wins] = chain.totals(chain.winning[None])
+    terms = {"state": chain.states, "wins_through": from_start * wins / (wins[0] or 1), "own_visits": own_visits}
+    return pa.table(terms).filter((from_start != 0) | (own_visits != 0))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.events import VISIT
 from clickloom.functions.aggregates import sum_or_zero
 from clickloom.functions.times import DAY
+from clickloom.operators.joins import union_all
 from clickloom.operators.markov import LOST, START, WON, removal_effects
 from clickloom.operators.timeline import Timeline, count_before, following, previous, sum_before
 from clickloom.plans.sessions.reports import UNTAGGED, channel
@@ -32,7 +33,7 @@ def revenue_attribution(sessions: DataFrame, lookback_days: int = 30) -> DataFra
 
     The touches of a buying session are itself and the visitor's sessions in the `lookback_days` before it.
     Pairing purchases with their touches would be quadratic for a busy visitor. Instead each purchase puts a
-    marker where its lookback opens, and running totals carry its share from the marker to the purchase.
+    marker where its lookback opens, which finds its first touch and the number of its touches.
     """
     lookback = lookback_days * DAY
     roles = F.when(F.col("bought"), F.lit([True, False])).otherwise(F.lit([True]))
@@ -41,48 +42,54 @@ def revenue_attribution(sessions: DataFrame, lookback_days: int = 30) -> DataFra
     is_purchase = is_session & F.col("bought")
     rows = rows.withColumn("at", F.when(is_session, F.col("at")).otherwise(F.col("at") - lookback))
 
-    def with_share(placed: DataFrame) -> DataFrame:
-        marker_and_purchase = Window.partitionBy(*VISIT)
-        span = F.max("position").over(marker_and_purchase) - F.min("position").over(marker_and_purchase)
-        return placed.withColumn("share", F.col("revenue") / (span + 1))
-
     is_tagged = is_session & (F.col("medium") != UNTAGGED["medium"])
-    opening = F.when(is_marker, 1).when(is_purchase, -1)
-    credited = (
+    placed = materialize(
         Timeline.of(rows, ["user_pseudo_id"], ["at", "is_session", "ga_session_id"])
         .add(
             position=count_before(is_session),
             next_medium=following(F.when(is_session, F.col("medium"))),
             last_tagged=previous(F.when(is_tagged, F.struct("at", "medium"))),
         )
-        .transform(with_share)
-        .add(
-            open_lookbacks=sum_before(opening),
-            paying_lookbacks=sum_before(F.when(F.col("revenue") != 0, opening)),
-            open_shares=sum_before(opening * F.col("share")),
-        )
+        .transform(lambda part: part.withColumn("first_position", F.min("position").over(Window.partitionBy(*VISIT))))
         .rows
     )
 
     inherits_tag = ~is_tagged & (F.col("last_tagged.at") >= F.col("at") - lookback)
     last_non_direct = F.when(inherits_tag, F.col("last_tagged.medium")).otherwise(F.col("medium"))
-    # Shares that were added and taken away again can leave a floating-point remainder; the count cannot.
-    linear_credit = F.when(F.col("paying_lookbacks") > 0, F.col("open_shares"))
+    purchases = placed.where(is_purchase)
     rules = {
-        "first_touch_usd": (F.when(is_marker, F.col("next_medium")), F.col("revenue")),
-        "last_non_direct_usd": (F.when(is_purchase, last_non_direct), F.col("revenue")),
-        "linear_usd": (F.when(is_session & (F.col("open_lookbacks") > 0), F.col("medium")), linear_credit),
+        "first_touch_usd": placed.where(is_marker).select(F.col("next_medium").alias("medium"), "revenue"),
+        "last_non_direct_usd": purchases.select(last_non_direct.alias("medium"), "revenue"),
+        "linear_usd": _equal_shares(purchases, placed.where(is_session)),
     }
-    credits = [
-        F.struct(F.lit(rule).alias("rule"), medium.alias("medium"), amount.alias("amount"))
-        for rule, (medium, amount) in rules.items()
-    ]
     return (
-        credited.select(F.inline(F.array(*credits)))
-        .where("medium IS NOT NULL")
+        union_all([credits.withColumn("rule", F.lit(rule)) for rule, credits in rules.items()])
         .groupBy("medium")
-        .agg(*[sum_or_zero(F.when(F.col("rule") == rule, F.col("amount"))).alias(rule) for rule in rules])
+        .agg(*[sum_or_zero(F.when(F.col("rule") == rule, F.col("revenue"))).alias(rule) for rule in rules])
+    )
+
+
+def _equal_shares(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
+    """(`medium`, `revenue`): each purchase shared among the sessions from its `first_position` to its `position`.
+
+    That range is cut into aligned blocks of 1, 2, 4... sessions, at most two of a size, and a session lies in one
+    block of each size. Shares are only ever added, so a huge or NaN purchase spoils no credit but its own.
+    """
+    block = ["user_pseudo_id", "size", "block"]
+    # Sessions are numbered from 1 here, so that none lies in a block larger than its number.
+    sizes = F.expr("explode(transform(sequence(0, int(log2(position + 1.5))), level -> shiftleft(1L, level)))")
+    start, end = F.expr("(first_position + size) DIV size"), F.expr("(position + 2) DIV size")
+    at_the_edges = F.array_compact(F.array(F.when(start % 2 == 1, start), F.when(end % 2 == 1, end - 1)))
+    shares = (
+        purchases.withColumn("size", sizes)
+        .where(start < end)
+        .withColumn("block", F.explode(at_the_edges))
+        .groupBy(*block)
+        .agg(F.expr("sum(revenue / (position - first_position + 1)) AS share"))
     )
+    touches = sessions.withColumn("size", sizes).withColumn("block", F.expr("(position + 1) DIV size"))
+    by_medium = touches.groupBy(*block, "medium").count()
+    return by_medium.join(shares, block).selectExpr("medium", "count * share AS revenue")
 
 
 def journey_steps(sessions: DataFrame) -> DataFrame:
