@@ -16,6 +16,8 @@ from clickloom.operators.joins import join_null_safe
 from clickloom.operators.timeline import Timeline, sum_before
 
 BINS_PER_DOUBLING = 64
+# A bin's values are hashed into this many parts, one for each bit of a mask that says which are occupied.
+PARTS_PER_BIN = 64
 _DOUBLINGS_BELOW_ONE = 1_075
 
 
@@ -26,40 +28,40 @@ def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per key, null included, with `size`, `mean` and a column such as `p75` for each percent."""
-    binned = counts.withColumn("bin", _bin(F.col("value")))
+    binned = _binned(counts)
     targets = _target_bins(_histogram(binned, keys), keys, percents)
-    return _pick(join_null_safe(binned, targets, [*keys, "bin"]), keys, percents)
+    return _pick(_values_in(binned, targets, keys), keys, percents)
 
 
 def overlapping_percentiles(
-    counts: DataFrame,
-    series: Sequence[str],
-    groups_of_cell: Column,
-    contains_cell: Column,
-    percents: Sequence[int],
+    counts: DataFrame, series: Sequence[str], groups_of_cell: Column, percents: Sequence[int]
 ) -> DataFrame:
     """Like `percentiles`, for groups that share values, such as sliding windows or the faces of a cube.
 
     The keys of `counts` are the `series`, which every group keeps, and further columns that name a cell.
-    `groups_of_cell` is the array of the groups that a cell belongs to, and `contains_cell` the same relation as
-    a condition on a column `group`. Only bin counts are repeated for each group, never the values.
+    `groups_of_cell` is the array of the groups that a cell belongs to. Bin counts are repeated for each group, but
+    a value only for those of its own groups that have a wanted rank in its bin.
     """
-    keys = [*series, "group"]
-    binned = counts.withColumn("bin", _bin(F.col("value")))
-    histogram = (
-        _histogram(binned, counts.drop("value", "weight").columns)
-        .withColumn("group", F.explode(groups_of_cell))
-        .groupBy(*keys, "bin")
-        .agg(F.sum("in_bin").alias("in_bin"), F.sum("mass").alias("mass"))
-    )
-    targets = _target_bins(histogram, keys, percents)
-    candidates = (
-        join_null_safe(binned, targets, [*series, "bin"])
-        .where(contains_cell)
-        .groupBy(*targets.columns, "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return _pick(candidates, keys, percents)
+    keys, cell = [*series, "group"], counts.drop("value", "weight").columns
+    binned = _binned(counts)
+    members = _histogram(binned, cell).withColumn("group", F.explode(groups_of_cell))
+    histogram = members.groupBy(*keys, "bin").agg(F.sum("in_bin").alias("in_bin"), F.sum("mass").alias("mass"))
+    targets = _target_bins(histogram, keys, percents).hint("shuffle_hash")
+    target_cells = join_null_safe(members.drop("in_bin", "mass"), targets, [*keys, "bin"])
+    values = _values_in(binned, target_cells, cell).groupBy(*targets.columns, "value")
+    return _pick(values.agg(F.sum("weight").alias("weight")), keys, percents)
+
+
+def _binned(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({"bin": _bin(F.col("value")), "part": F.pmod(F.hash("value"), F.lit(PARTS_PER_BIN))})
+
+
+def _values_in(binned: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values in the target bins, joined part by part so that no task gets a whole bin."""
+    occupied = F.expr(f"filter(sequence(0, {PARTS_PER_BIN - 1}), part -> getbit(parts, part) = 1)")
+    # These few rows per group are the side to hash; the values then stream past them unsorted.
+    parts = targets.withColumn("part", F.explode(occupied)).drop("parts").hint("shuffle_hash")
+    return join_null_safe(binned, parts, [*keys, "bin", "part"]).drop("part")
 
 
 def _bin(value: Column) -> Column:
@@ -70,7 +72,9 @@ def _bin(value: Column) -> Column:
 
 def _histogram(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     return binned.groupBy(*keys, "bin").agg(
-        F.sum("weight").alias("in_bin"), F.sum(F.col("weight") * F.col("value")).alias("mass")
+        F.sum("weight").alias("in_bin"),
+        F.sum(F.col("weight") * F.col("value")).alias("mass"),
+        F.expr("bit_or(shiftleft(1L, part)) AS parts"),
     )
 
 
@@ -87,9 +91,7 @@ def _target_bins(histogram: DataFrame, keys: Sequence[str], percents: Sequence[i
     ).withColumn("below", F.col("through") - F.col("in_bin"))
     holds_rank = [_reaches(F.col("through"), p) & ~_reaches(F.col("below"), p) for p in percents]
     mean = F.col("mass") / F.col("size")
-    targets = placed.where(reduce(or_, holds_rank)).select(*keys, "bin", "below", "size", mean.alias("mean"))
-    # These few rows per group are the side to hash; the values then stream past them unsorted.
-    return targets.hint("shuffle_hash")
+    return placed.where(reduce(or_, holds_rank)).withColumn("mean", mean).drop("in_bin", "through", "mass")
 
 
 def _pick(candidates: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:

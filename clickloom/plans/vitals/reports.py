@@ -94,10 +94,8 @@ def vitals_rolling_p75(events: DataFrame, window_days: int = 28) -> DataFrame:
     series = ["metric_name", "page_type"]
     readings = metric_readings(events, page_type=(F.min, text_param("page_type")))
     counts = materialize(value_counts(readings, [*series, "event_date"]))
-    first_end, last_end = F.col("event_date"), F.date_add("event_date", window_days - 1)
-    windows = overlapping_percentiles(
-        counts, series, F.sequence(first_end, last_end), F.col("group").between(first_end, last_end), [75]
-    )
+    window_ends = F.sequence("event_date", F.date_add("event_date", window_days - 1))
+    windows = overlapping_percentiles(counts, series, window_ends, [75])
     measured = counts.select(*series, F.col("event_date").alias("group")).distinct()
     return join_null_safe(windows, measured, [*series, "group"], "left_semi").selectExpr(
         *series, "group AS window_end", "size AS readings", "p75"
@@ -174,8 +172,7 @@ def vitals_by_client_hints(events: DataFrame) -> DataFrame:
         F.struct(*[F.when(F.lit(is_kept), F.col(hint)).alias(hint) for hint, is_kept in zip(hints, kept)])
         for kept in product([True, False], repeat=len(hints))
     ]
-    on_face = F.expr(" AND ".join(f"coalesce(group.{hint}, {hint}) = {hint}" for hint in hints))
-    cube = overlapping_percentiles(counts, ["metric_name"], F.array(*faces), on_face, [75])
+    cube = overlapping_percentiles(counts, ["metric_name"], F.array(*faces), [75])
     return cube.selectExpr("metric_name", "group.*", "size AS readings", "p75")
 
 
