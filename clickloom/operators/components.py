@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.iteration import fixed_partitioning
+from clickloom.operators.iteration import fit_partitions, loop_session, moved
 from clickloom.operators.joins import HotKeys, skew_join
 from clickloom.scratch import materialize, spooled
 
@@ -21,26 +21,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes, though not a particular one.
     """
     spark = links.sparkSession
+    loop = loop_session(spark)
     with ExitStack() as tables:
         # Written tables, because checkpoints carry over size estimates that multiply with every self-join.
         def spool(rows: DataFrame) -> DataFrame:
-            return tables.enter_context(spooled(rows))
+            return tables.enter_context(spooled(rows, loop))
 
         links = spool(_both_ways(links))
         passes = []
         while link_count := links.count():
-            with fixed_partitioning(spark, link_count):
-                names = spool(_new_names(links, seed=len(passes)))
-                links = spool(_merge_nodes(links, names, HotKeys.find(links, ["node"], link_count)))
+            fit_partitions(loop, spark, link_count)
+            names = spool(_new_names(links, seed=len(passes)))
+            links = spool(_merge_nodes(links, names, HotKeys.find(links, ["node"], link_count)))
             passes.append((names, link_count))
 
         components = links.limit(0).select("node", F.col("neighbour").alias("component"))
         for names, link_count in reversed(passes):
+            fit_partitions(loop, spark, link_count)
             later = components.withColumnRenamed("node", "name")
             renamed = skew_join(names, later, ["name"], "left", HotKeys.find(names, ["name"], link_count))
-            with fixed_partitioning(spark, link_count):
-                components = materialize(renamed.select("node", F.coalesce("component", "name").alias("component")))
-    return components
+            components = materialize(renamed.select("node", F.coalesce("component", "name").alias("component")))
+    return moved(components, spark)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

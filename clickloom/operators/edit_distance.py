@@ -21,6 +21,26 @@ def similar_pairs(probes: DataFrame, candidates: DataFrame, max_distance: int) -
 
     Both tables have a column `text` without nulls or repeats. Distances count code points.
     """
+    return _pairs_with_repeats(probes, candidates, max_distance).distinct()
+
+
+def nearest_others(probes: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
+    """Of the `similar_pairs` of two different texts, each probe's nearest; ties go to the least `rank`, then text.
+
+    Each further edit multiplies a text's neighbours, so it is tried only for the probes that have none yet. Every
+    task keeps its best pair per probe, and the others are never shuffled.
+    """
+    found = []
+    for distance in range(1, max_distance + 1):
+        if found:
+            probes = materialize(probes.join(found[-1].selectExpr("probe AS text"), "text", "left_anti"))
+        pairs = _pairs_with_repeats(probes, candidates, distance).where("probe != candidate")
+        best = pairs.groupBy("probe").agg(F.min(F.struct("rank", "candidate")).alias("best"))
+        found.append(materialize(best.select("probe", "best.*", F.lit(distance).alias("distance"))))
+    return union_all(found)
+
+
+def _pairs_with_repeats(probes: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
     # `growth` is how much longer the candidate is. A probe enters once for each length that it can reach.
     entries = (
         probes.select("text", F.lit(True).alias("is_probe"))
@@ -97,7 +117,6 @@ def _verified_pairs(entries: DataFrame, candidate_columns: list[str], max_distan
         .withColumn("distance", F.levenshtein("probe", "candidate", max_distance))
         .where("distance >= 0")
         .drop("bucket", "parity", "probe_parity")
-        .distinct()
     )
 
 

@@ -1,21 +1,73 @@
-"""Settings for loops that run the same few joins many times."""
+"""Support for loops that run the same few joins many times."""
 
 import math
-from contextlib import AbstractContextManager
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickloom.session import shuffle_partitions, temporary_settings
+from clickloom.operators.joins import HotKeys
+from clickloom.session import shuffle_partitions
 
 MIN_ROWS_PER_PARTITION = 25_000
+HUB_SPLITS = 1_024
 
 
-def fixed_partitioning(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
-    """Inside the block, shuffle into as many of the session's partitions as `row_count` rows can fill.
+def loop_session(spark: SparkSession, row_count: int | None = None) -> SparkSession:
+    """A session for one loop, with the settings of `spark`, whose other jobs it does not affect.
 
-    Adaptive execution is off meanwhile. It would plan every stage again, and its changing partition counts
-    would force a table that is partitioned once for all iterations to be shuffled in each of them.
+    Adaptive execution is off in it. That would plan every stage again, and its changing partition counts would
+    force a table that is partitioned once for all iterations to be shuffled in each of them.
     """
+    loop = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if loop.conf.isModifiable(key):
+            loop.conf.set(key, value)
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
+    if row_count is not None:
+        fit_partitions(loop, spark, row_count)
+    return loop
+
+
+def fit_partitions(loop: SparkSession, spark: SparkSession, row_count: int) -> None:
+    """Let the `loop` shuffle into as many of the partitions of `spark` as `row_count` rows can fill."""
     partitions = min(shuffle_partitions(spark), math.ceil(max(row_count, 1) / MIN_ROWS_PER_PARTITION))
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
-    return temporary_settings(spark, settings)
+    loop.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def moved(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+@dataclass(frozen=True)
+class Hubs:
+    """Joins links to facts about their `source`. A hub's links are spread out, and its facts copied to each part."""
+
+    source: str
+    target: str
+    hot: HotKeys
+
+    @classmethod
+    def find(cls, links: DataFrame, source: str, target: str, link_count: int) -> "Hubs":
+        return cls(source, target, HotKeys.find(links, [source], link_count))
+
+    def partitioned(self, links: DataFrame) -> DataFrame:
+        """The links as `join` needs them. Once cached, they are not shuffled again."""
+        if not self.hot:
+            return links.repartition(self.source)
+        split = F.when(self.hot.contain([self.source]), F.pmod(F.hash(self.target), F.lit(HUB_SPLITS))).otherwise(0)
+        return links.withColumn("split", split).repartition(self.source, "split")
+
+    def join(self, links: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """The `partitioned` links with the one row of `facts` that their source has."""
+        if self.hot:
+            last_split = F.when(self.hot.contain([self.source]), HUB_SPLITS - 1).otherwise(0)
+            facts = facts.withColumn("split", F.explode(F.sequence(F.lit(0), last_split)))
+        return links.join(facts.hint("shuffle_hash"), [self.source, "split"] if self.hot else self.source, how)

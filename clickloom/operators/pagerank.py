@@ -7,11 +7,10 @@ A hub's links are spread over many partitions, and its score is copied to each o
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.operators.iteration import fixed_partitioning
+from clickloom.operators.iteration import Hubs, loop_session, moved
 from clickloom.operators.joins import HotKeys, skew_join
 from clickloom.scratch import cached, materialize
 
-HUB_SPLITS = 1_024
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -24,26 +23,27 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     """
     if not 0 <= damping < 1:
         raise ValueError("the walk settles only for a damping from 0 to below 1")
+    spark = links.sparkSession
     links = materialize(links)
     link_count = links.count()
-    with fixed_partitioning(links.sparkSession, link_count):
-        nodes = materialize(_nodes(links))
-        transitions = materialize(_transitions(links, nodes, link_count))
-        hubs = HotKeys.find(transitions, ["id"], link_count)
-        scores = nodes.selectExpr("id", "1D AS score", "0D AS before", "out_weight = 0 AS dead_end")
-        totals = _totals(scores)
-        with cached(_partitioned(transitions, hubs)) as transitions:
-            while totals.nodes and totals.change > tolerance:
-                # Scores are scaled so that jumps bring each node 1, and that is held fixed until the next
-                # checkpoint. It only scales the limit, and it lets several identical steps run as one job.
-                jump = (totals.score - damping * totals.linked_score) / totals.nodes
-                scores = scores.withColumn("score", F.col("score") / jump)
-                for _ in range(STEPS_PER_CHECKPOINT):
-                    scores = _step(transitions, scores, hubs, damping)
-                scores = materialize(scores)
-                totals = _totals(scores)
+    links = moved(links, loop_session(spark, link_count))
+    nodes = materialize(_nodes(links))
+    transitions = materialize(_transitions(links, nodes, link_count))
+    hubs = Hubs.find(transitions, "id", "to_id", link_count)
+    scores = nodes.selectExpr("id", "1D AS score", "0D AS before", "out_weight = 0 AS dead_end")
+    totals = _totals(scores)
+    with cached(hubs.partitioned(transitions)) as transitions:
+        while totals.nodes and totals.change > tolerance:
+            # Scores are scaled so that jumps bring each node 1, and that is held fixed until the next
+            # checkpoint. It only scales the limit, and it lets several identical steps run as one job.
+            jump = (totals.score - damping * totals.linked_score) / totals.nodes
+            scores = scores.withColumn("score", F.col("score") / jump)
+            for _ in range(STEPS_PER_CHECKPOINT):
+                scores = _step(hubs.join(transitions, scores), damping)
+            scores = materialize(scores)
+            totals = _totals(scores)
     share = F.col("score") / F.lit(totals.score)
-    return nodes.join(scores, "id").select("node", share.alias("score"), "in_weight", "out_weight")
+    return moved(nodes.join(scores, "id").select("node", share.alias("score"), "in_weight", "out_weight"), spark)
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -66,25 +66,11 @@ def _transitions(links: DataFrame, nodes: DataFrame, link_count: int) -> DataFra
     return moves.union(nodes.selectExpr("id", "id", "0D", "out_weight = 0"))
 
 
-def _partitioned(transitions: DataFrame, hubs: HotKeys) -> DataFrame:
-    if not hubs:
-        return transitions.repartition("id")
-    split = F.when(hubs.contain(["id"]), F.pmod(F.hash("to_id"), F.lit(HUB_SPLITS))).otherwise(0)
-    return transitions.withColumn("split", split).repartition("id", "split")
-
-
-def _step(transitions: DataFrame, scores: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
-    if hubs:
-        last_split = F.when(hubs.contain(["id"]), HUB_SPLITS - 1).otherwise(0)
-        scores = scores.withColumn("split", F.explode(F.sequence(F.lit(0), last_split)))
-    return (
-        transitions.join(scores.hint("shuffle_hash"), ["id", "split"] if hubs else "id")
-        .groupBy(F.expr("to_id AS id"))
-        .agg(
-            F.expr(f"1 + {damping}D * sum(chance * score) AS score"),
-            F.expr("max(score) FILTER (WHERE own_dead_end IS NOT NULL) AS before"),
-            F.expr("max(own_dead_end) AS dead_end"),
-        )
+def _step(scored_links: DataFrame, damping: float) -> DataFrame:
+    return scored_links.groupBy(F.expr("to_id AS id")).agg(
+        F.expr(f"1 + {damping}D * sum(chance * score) AS score"),
+        F.expr("max(score) FILTER (WHERE own_dead_end IS NOT NULL) AS before"),
+        F.expr("max(own_dead_end) AS dead_end"),
     )
 
 

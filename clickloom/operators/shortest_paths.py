@@ -1,12 +1,17 @@
-"""Breadth-first search, one join per level."""
+"""Breadth-first search that advances several levels per job.
+
+The links stay partitioned by source during a job. After it, those that lead to a node already reached are dropped,
+so the long tail of a search reads only the little that is still unexplored.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.iteration import fixed_partitioning
-from clickloom.operators.joins import HotKeys, sized_join, text_bytes, union_all
-from clickloom.scratch import materialize
+from clickloom.operators.iteration import Hubs, fit_partitions, loop_session, moved
+from clickloom.operators.joins import HotKeys, skew_join, union_all
+from clickloom.scratch import cached, materialize
 
+LEVELS_PER_CHECKPOINT = 6
 _MAX_UNION_PARTS = 16
 
 
@@ -14,26 +19,30 @@ def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     """(`node`, `depth`, `via`) for each node that the `links` (`source`, `target`) reach from `starts` (`node`).
 
     `depth` is the fewest links from any start, and `via` the smallest node one level up that links to it.
-    `links` is read once per level, so it should be materialized.
+    `links` is read more than once, so it should be materialized.
     """
-    links = links.select(F.col("source").alias("node"), "target")
-    link_count = links.count()
-    with fixed_partitioning(links.sparkSession, link_count):
-        hubs = HotKeys.find(links, ["node"], link_count)
-        frontier = materialize(starts.distinct().selectExpr("node", "0 AS depth", "string(NULL) AS via"))
-        levels, depth, reached_bytes = [frontier], 0, 0
-        while frontier_bytes := text_bytes(frontier, "node"):
-            depth += 1
-            reached_bytes += frontier_bytes
-            arrivals = (
-                sized_join(links, frontier.select("node"), frontier_bytes, ["node"], "left_semi", hubs)
-                .groupBy("target")
-                .agg(F.min("node").alias("via"))
-                .selectExpr("target AS node", f"{depth} AS depth", "via")
-            )
-            reached = union_all(levels).select("node")
-            frontier = materialize(sized_join(arrivals, reached, reached_bytes, ["node"], "left_anti", HotKeys()))
-            levels.append(frontier)
-            if len(levels) > _MAX_UNION_PARTS:
-                levels = [materialize(union_all(levels).repartition("node"))]
-    return union_all(levels)
+    spark, link_count = links.sparkSession, links.count()
+    loop = loop_session(spark, link_count)
+    links = moved(links.select(F.col("source").alias("node"), "target"), loop)
+    hubs, popular = Hubs.find(links, "node", "target", link_count), HotKeys.find(links, ["target"], link_count)
+    reached = materialize(moved(starts, loop).distinct().selectExpr("node", "0 AS depth", "string(NULL) AS via"))
+    parts, frontier, depth = [reached], reached, 0
+    while not frontier.isEmpty():
+        links = materialize(skew_join(links, reached.selectExpr("node AS target"), ["target"], "left_anti", popular))
+        fit_partitions(loop, spark, links.count())
+        with cached(hubs.partitioned(links)) as unexplored:
+            for _ in range(LEVELS_PER_CHECKPOINT):
+                frontier = _with_neighbours(hubs.join(unexplored, frontier, "right"))
+            reached = materialize(frontier.where(F.col("depth") > depth))
+        depth += LEVELS_PER_CHECKPOINT
+        frontier = reached.where(F.col("depth") == depth)
+        parts.append(reached)
+        if len(parts) > _MAX_UNION_PARTS:
+            parts = [materialize(moved(union_all(parts), spark).hint("rebalance"))]
+    return moved(union_all(parts), spark)
+
+
+def _with_neighbours(nodes_and_links: DataFrame) -> DataFrame:
+    ways = nodes_and_links.selectExpr("stack(2, node, depth, via, target, depth + 1, node) AS (node, depth, via)")
+    shortest = ways.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("depth", "via")).alias("way"))
+    return shortest.select("node", "way.*")

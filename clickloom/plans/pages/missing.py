@@ -9,7 +9,7 @@ from clickloom.events import named
 from clickloom.functions.params import string_param, text_param
 from clickloom.functions.times import as_utc, from_micros
 from clickloom.functions.urls import host_of, path_param
-from clickloom.operators.edit_distance import similar_pairs
+from clickloom.operators.edit_distance import nearest_others
 from clickloom.plans.event_tables import EVENT_DAY, event_time_columns, with_event_day
 from clickloom.scratch import materialize
 from clickloom.sources.inputs import read_events
@@ -82,25 +82,17 @@ def redirect_suggestions(events: DataFrame, max_distance: int = 2) -> DataFrame:
         .where("text IS NOT NULL")
     )
     missing = paths.where("missing_views > 0")
-    working = paths.where("live_views > missing_views").select("text", "live_views")
-    best = (
-        similar_pairs(missing.select("text"), working, max_distance)
-        .where("distance > 0")
-        .groupBy(F.col("probe").alias("text"))
-        .agg(F.min(F.struct("distance", (-F.col("live_views")).alias("rank"), "candidate")).alias("best"))
-    )
-    return missing.join(best, "text", "left").selectExpr(
-        "text AS missing_path",
-        "missing_views",
-        "best.candidate AS suggested_path",
-        "best.distance",
-        "-best.rank AS suggested_views",
+    working = paths.where("live_views > missing_views").selectExpr("text", "-live_views AS rank")
+    nearest = nearest_others(missing.select("text"), working, max_distance).withColumnRenamed("probe", "text")
+    return missing.join(nearest, "text", "left").selectExpr(
+        "text AS missing_path", "missing_views", "candidate AS suggested_path", "distance", "-rank AS suggested_views"
     )
 
 
-def query_missing_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_missing_pages(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build the page-view table and return it."""
-    table = build_missing_pages(read_events(spark, sf_dir), Warehouse.scratch(spark), datetime.now(UTC))
+    target = target or Warehouse.scratch(spark)
+    table = build_missing_pages(read_events(spark, sf_dir), target, datetime.now(UTC))
     return table.read().drop(EVENT_DAY)
 
 

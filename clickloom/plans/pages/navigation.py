@@ -63,7 +63,9 @@ def top_purchase_journeys(events: DataFrame, top: int = 100) -> DataFrame:
     # A long visit is put together from the texts of its slices, so its rows never meet in one task.
     pieces = steps.groupBy(*VISIT, SLICE).agg(in_order("page_type", "at").alias("piece"))
     journeys = pieces.groupBy(*VISIT).agg(in_order("piece", SLICE).alias("journey"))
-    counts = materialize(journeys.groupBy("journey").agg(F.count("*").alias("visits")))
+    # Journeys are counted by digest, so that a long text is never a key to hash, sort and compare.
+    by_digest = journeys.groupBy(F.unhex(F.sha2("journey", 256)).alias("digest"))
+    counts = materialize(by_digest.agg(F.first("journey").alias("journey"), F.count("*").alias("visits")))
     # The window that numbers the ranks sees only the `top` rows.
     ranking = [F.desc("visits"), F.asc("journey")]
     return (

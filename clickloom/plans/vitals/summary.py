@@ -11,7 +11,7 @@ from clickloom.functions.params import int_param, is_engaged, number_param, stri
 from clickloom.functions.times import as_utc, event_date, from_micros, from_millis
 from clickloom.functions.urls import path_of
 from clickloom.operators.joins import with_group_totals
-from clickloom.operators.timeline import Timeline, count_before
+from clickloom.operators.timeline import SLICE, Timeline, count_before
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.vitals.readings import in_report_units, metric_readings, metric_status, metric_value, whole_target
 from clickloom.sources.inputs import read_events
@@ -171,23 +171,34 @@ def session_vitals_nested(events: DataFrame, page_size: int | None = None) -> Da
     One row has to fit in one task. If a session id can have millions of readings, give `page_size`: its list
     then continues over several rows, numbered by `page_no`, and no task holds more than a slice of it.
     """
-    readings = metric_readings(events).drop("event_date")
-    keys = ["ga_session_id"]
+    timed = metric_readings(events).withColumn("at", F.coalesce(F.unix_micros("measured_at"), F.lit(-(2**63))))
+    timeline = Timeline.of(timed.drop("event_date"), ["ga_session_id"], ["at", "metric_name", "metric_id"])
     if page_size:
-        timed = readings.withColumn("at", F.coalesce(F.unix_micros("measured_at"), F.lit(-(2**63))))
-        numbered = Timeline.of(timed, keys, ["at", "metric_name", "metric_id"]).add(position=count_before(F.lit(True)))
-        readings = numbered.rows.withColumn("page_no", F.expr(f"position DIV {page_size} + 1"))
-        keys = [*keys, "page_no"]
-    return readings.groupBy(*keys).agg(
+        numbered = timeline.add(position=count_before(F.lit(True))).rows
+        return _nested(numbered.withColumn("page_no", F.expr(f"position DIV {page_size} + 1")), "page_no")
+    if timeline.sliced is None:
+        return _nested(timeline.ordinary)
+    # A hot id's slices are sorted side by side, and only joined end to end in its one task.
+    joined = _nested(timeline.sliced, SLICE).groupBy("ga_session_id").agg(
+        F.sum("reading_count").alias("reading_count"),
+        F.max("worst_lcp").alias("worst_lcp"),
+        F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "readings")))["readings"]).alias("readings"),
+    )
+    return _nested(timeline.ordinary).unionByName(joined)
+
+
+def _nested(readings: DataFrame, *keys: str) -> DataFrame:
+    return readings.groupBy("ga_session_id", *keys).agg(
         F.count("*").alias("reading_count"),
         F.max(F.when(F.col("metric_name") == "LCP", F.col("value"))).alias("worst_lcp"),
         F.sort_array(F.collect_list(F.struct("measured_at", "metric_name", "metric_id", "value"))).alias("readings"),
     )
 
 
-def query_web_vitals_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_web_vitals_summary(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build the vitals table and return it."""
-    table = build_web_vitals_summary(read_events(spark, sf_dir), Warehouse.scratch(spark), datetime.now(UTC))
+    target = target or Warehouse.scratch(spark)
+    table = build_web_vitals_summary(read_events(spark, sf_dir), target, datetime.now(UTC))
     return table.read().drop(EVENT_DAY)
 
 

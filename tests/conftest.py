@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from clickloom.operators import edit_distance, joins, pagerank, timeline
+from clickloom.operators import edit_distance, iteration, joins, timeline
 from clickloom.session import build_session
 from clickloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -33,16 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_source(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample source {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def shop_source() -> str:
     """Six weeks of a small shop's traffic."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_source() -> str:
     """Ten times as much, enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_source("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +63,7 @@ def hot_keys(monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(timeline, "SLICE_COUNT", 12)
-    monkeypatch.setattr(pagerank, "HUB_SPLITS", 4)
+    monkeypatch.setattr(iteration, "HUB_SPLITS", 4)
     monkeypatch.setattr(edit_distance, "MAX_PAIRS_PER_BUCKET", 30)
 
 

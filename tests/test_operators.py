@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickloom.operators import edit_distance, markov
+from clickloom.operators import edit_distance, markov, shortest_paths
+from clickloom.operators import percentiles as percentiles_module
 from clickloom.operators.components import connected_components
-from clickloom.operators.edit_distance import similar_pairs
-from clickloom.operators.iteration import fixed_partitioning
+from clickloom.operators.edit_distance import nearest_others, similar_pairs
+from clickloom.operators.iteration import loop_session, moved
 from clickloom.operators.joins import HotKeys, skew_join, with_group_totals
 from clickloom.operators.pagerank import pagerank
-from clickloom.operators.percentiles import percentiles, value_counts
+from clickloom.operators.percentiles import overlapping_percentiles, percentiles, value_counts
 from clickloom.operators.shortest_paths import hops_from
 from clickloom.operators.timeline import SLICE, Timeline, following, max_before, previous, sum_before
 from tests import brute_force
@@ -87,6 +88,27 @@ def test_percentiles_are_exact_for_any_sign_and_size(spark, chance, hot_keys):
     assert set(tuples(found)) == set(expected)
 
 
+def test_a_stable_percentile_does_not_send_all_windows_to_one_join_key(spark, monkeypatch):
+    joins, join = [], percentiles_module.join_null_safe
+
+    def recording_join(left, right, keys):
+        joins.append((join(left, right, keys), keys))
+        return joins[-1][0]
+
+    monkeypatch.setattr(percentiles_module, "join_null_safe", recording_join)
+    values = np.random.default_rng(0).lognormal(7, 0.5, (365, 400))
+    rows = table_of(spark, "day int, value double", [(day, value) for day in range(365) for value in values[day]])
+    found = overlapping_percentiles(value_counts(rows, ["day"]), [], F.sequence("day", F.col("day") + 27), [75])
+    windows = [np.sort(values[max(end - 27, 0) : end + 1], axis=None) for end in range(365 + 27)]
+    expected = [(end, float(window[len(window) * 3 // 4 - 1])) for end, window in enumerate(windows)]
+    assert_rows(found.select("group", "p75"), expected, tolerance=0)
+
+    pairs, keys = joins[-1]
+    largest, total = pairs.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    assert largest < 0.01 * total
+    assert pairs.where("group NOT BETWEEN day AND day + 27").isEmpty()
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, chance, hot_keys):
     chain = chance.sample([f"c{number}" for number in range(300)], 300)
     leaves = [f"l{number}" for number in range(200)]
@@ -97,8 +119,9 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark, chance, hot_keys):
     assert members.where("NOT array_contains(nodes, component)").isEmpty()
 
 
-def test_search_goes_to_any_depth_and_ends_on_cycles(spark):
-    ring = [f"{number:02}" for number in range(20)]
+def test_search_goes_to_any_depth_and_ends_on_cycles(spark, monkeypatch):
+    monkeypatch.setattr(shortest_paths, "_MAX_UNION_PARTS", 4)
+    ring = [f"{number:02}" for number in range(61)]
     links = table_of(spark, "source string, target string", [*pairwise([*ring, ring[0]]), ("island", ring[3])])
     hops = hops_from(links, table_of(spark, "node string", [(ring[0],)] * 2))
     assert_rows(hops, [(node, depth, ring[depth - 1] if depth else None) for depth, node in enumerate(ring)])
@@ -110,12 +133,15 @@ def test_pagerank_with_a_dead_end(spark):
     assert_rows(pagerank(links), brute_force.pagerank(weights), tolerance=1e-7)
 
 
-def test_loop_settings_are_restored_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), fixed_partitioning(spark, 10):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
-        raise ZeroDivisionError
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+def test_a_loop_has_settings_of_its_own(spark):
+    before = spark.conf.getAll
+    loop = loop_session(spark, 10)
+    assert spark.conf.getAll == before
+    changed = {key: value for key, value in loop.conf.getAll.items() if before.get(key) != value}
+    assert changed == {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    counts = moved(spark.range(9), loop).groupBy(F.col("id") % 3).count()
+    assert counts.rdd.getNumPartitions() == 1
+    assert moved(counts, spark).sparkSession is spark
 
 
 @pytest.mark.parametrize("max_distance", [1, 2])
@@ -132,6 +158,11 @@ def test_similar_pairs_are_all_found_however_often_buckets_are_cut(spark, chance
     sides = [table_of(spark, "text string", [(text,) for text in side]) for side in (probes, candidates)]
     assert_rows(similar_pairs(*sides, max_distance), [row for row in distances if row[2] <= max_distance])
 
+    ranked = sorted(((distance, -len(b), b, a) for a, b, distance in distances if distance), reverse=True)
+    nearest = {a: (a, rank, b, distance) for distance, rank, b, a in ranked if distance <= max_distance}
+    found = nearest_others(sides[0], sides[1].withColumn("rank", -F.length("text")), max_distance)
+    assert_rows(found, list(nearest.values()))
+
 
 def test_a_long_common_prefix_and_suffix_cost_a_single_cut(spark, chance, monkeypatch):
     cuts, cut = [], edit_distance._cut
@@ -143,9 +174,10 @@ def test_a_long_common_prefix_and_suffix_cost_a_single_cut(spark, chance, monkey
     assert len(cuts) == 1
 
 
-@pytest.mark.parametrize("max_hubs", [4, 200])
-def test_removal_effects_do_not_depend_on_how_many_states_are_hubs(spark, chance, monkeypatch, max_hubs):
-    monkeypatch.setattr(markov, "MAX_HUBS", max_hubs)
+@pytest.mark.parametrize("busy_states", [1, 4, 200])
+def test_removal_effects_do_not_depend_on_how_many_states_count_as_busy(spark, chance, monkeypatch, busy_states):
+    monkeypatch.setattr(markov, "BUSY_STATES", busy_states)
+    monkeypatch.setattr(markov, "MIN_STEPS_PER_TASK", 20)
     steps = Counter(pairwise([markov.START, "x", "y", "x", "x", "a", "y", markov.WON]))
     for _ in range(2000):
         states = chance.choices("abcdefxy", weights=[40, 30, 20, 1, 1, 1, 1, 1], k=chance.randrange(1, 5))
@@ -154,3 +186,22 @@ def test_removal_effects_do_not_depend_on_how_many_states_are_hubs(spark, chance
     expected = brute_force.removal_effects(steps, markov.START, markov.WON)
     assert np.ptp(list(expected.values())) > 0.5
     assert_rows(markov.removal_effects(table), list(expected.items()))
+
+
+def test_removal_effects_of_many_states_in_cycles_equal_a_dense_solve_without_pairs(spark, chance):
+    names = [f"m{number}" for number in range(1_500)]
+    steps = Counter(pairwise([markov.START, *names, names[0], markov.WON]))
+    for _ in range(4_000):
+        steps.update(pairwise([markov.START, *chance.choices(names, k=5), chance.choice([markov.WON, markov.LOST])]))
+    place = {name: number for number, name in enumerate([markov.START, *names, markov.WON, markov.LOST])}
+    counts = np.zeros((len(names) + 1, len(place)))
+    for (source, to), count in steps.items():
+        counts[place[source], place[to]] = count
+    chances = counts / counts.sum(axis=1, keepdims=True)
+    visits = np.linalg.inv(np.eye(len(counts)) - chances[:, :-2])
+    wins = visits @ chances[:, -2]
+    expected = visits[0] / visits.diagonal() * wins / wins[0]
+
+    table = table_of(spark, "source string, target string, steps bigint", [(*step, n) for step, n in steps.items()])
+    assert_rows(markov.removal_effects(table), list(zip(names, expected[1:].tolist())))
+    assert markov._terms(table.withColumn("task", F.lit(0)).toArrow(), tasks=50).num_rows <= len(names)
