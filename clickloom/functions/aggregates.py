@@ -11,15 +11,22 @@ from clickloom.functions.projection import project
 Fact = tuple[Callable[[str], Column], Column] | Column
 
 
-def roll_up(rows: DataFrame, keys: Mapping[str, Column], inputs: Mapping[str, Column], **facts: Fact) -> DataFrame:
+def roll_up(
+    rows: DataFrame,
+    keys: Mapping[str, Column],
+    inputs: Mapping[str, Column],
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+    **facts: Fact,
+) -> DataFrame:
     """Group `rows` by `keys` and compute `facts`, which may refer to the `inputs` and to each other's values.
 
     All values are projected before the grouping. Spark sorts to aggregate texts, and would otherwise carry the
-    whole nested row through that sort.
+    whole nested row through that sort. `choose` may keep some of the projected rows, by their keys.
     """
     values = {name: fact[1] for name, fact in facts.items() if isinstance(fact, tuple)}
     aggregates = [(fact[0](name) if name in values else fact).alias(name) for name, fact in facts.items()]
-    return project(rows, {**keys, **inputs, **values}).groupBy(*keys).agg(*aggregates)
+    flat = project(rows, {**keys, **inputs, **values})
+    return (choose(flat) if choose else flat).groupBy(*keys).agg(*aggregates)
 
 
 def stamped(value: Column, at: Column) -> Column:

@@ -12,7 +12,7 @@ from clickloom.plans.errors.table import build_website_errors, errors_table
 from clickloom.plans.pages.missing import build_missing_pages, missing_pages_table
 from clickloom.plans.sessions.table import build_sessions, sessions_table
 from clickloom.plans.vitals.summary import build_web_vitals_summary, vitals_table
-from clickloom.sources.inputs import read_export, require_export_columns, table_path
+from clickloom.sources.inputs import read_checked_export, table_path
 from clickloom.sources.warehouse import Warehouse
 
 # How to open and how to build each table, and the column that shows how far its data reaches.
@@ -30,10 +30,15 @@ def build_report_tables(
     """Build the `tables` from the export at `source`, and return the names of those that needed it.
 
     A table is marked with its run time once it is complete. Starting a stopped run again with the same
-    `run_time` therefore skips the finished tables and replaces a half-written one.
+    `run_time` therefore skips the finished tables.
     """
-    require_export_columns(target.spark, source)
-    events = read_export(target.spark, source)
+    return replace_report_tables(read_checked_export(target.spark, source), target, run_time, tables)
+
+
+def replace_report_tables(
+    events: DataFrame, target: Warehouse, run_time: datetime, tables: Sequence[str] = tuple(REPORT_TABLES)
+) -> list[str]:
+    """Like `build_report_tables`, from any `events`. A table stays as it was until its replacement is complete."""
     built = []
     for name in tables:
         open_table, build, _ = REPORT_TABLES[name]
@@ -43,22 +48,28 @@ def build_report_tables(
     return built
 
 
-def report_table_inventory(target: Warehouse) -> DataFrame:
-    """The row count and the latest time in each partition of the four tables."""
+def report_table_inventory(target: Warehouse, tables: Sequence[str] = tuple(REPORT_TABLES)) -> DataFrame:
+    """For each partition of the `tables`, its rows, its latest time, and `last_updated` where a table has that."""
     parts = []
-    for name, (open_table, _, time_column) in REPORT_TABLES.items():
+    for name in tables:
+        open_table, _, time_column = REPORT_TABLES[name]
         table = open_table(target)
+        rows = table.read()
+        updated = F.max("last_updated") if "last_updated" in rows.columns else F.lit(None).cast("timestamp")
         parts.append(
-            table.read()
-            .groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date"))
-            .agg(F.count("*").alias("row_count"), F.max(time_column).alias("latest_timestamp"))
+            rows.groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date")).agg(
+                F.count("*").alias("row_count"),
+                F.max(time_column).alias("latest_timestamp"),
+                updated.alias("last_updated"),
+            )
         )
     return union_all(parts)
 
 
-def query_scheduled_table_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_scheduled_table_build(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build two of the tables, resume the run to finish the others, and list what is stored."""
-    source, target, run_time = table_path(sf_dir, "export_events"), Warehouse.scratch(spark), datetime.now(UTC)
+    target = target or Warehouse.scratch(spark)
+    source, run_time = table_path(sf_dir, "export_events"), datetime.now(UTC)
     build_report_tables(source, target, run_time, list(REPORT_TABLES)[:2])
     build_report_tables(source, target, run_time)
-    return report_table_inventory(target)
+    return report_table_inventory(target).drop("last_updated")

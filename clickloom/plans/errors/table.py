@@ -1,6 +1,6 @@
 """The flat table of browser exceptions: a full rebuild, and two insert-only merges that read recent shards."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
@@ -65,18 +65,22 @@ def merge_errors(source: DataFrame, target: Warehouse, run_time: datetime, lookb
     """Insert the exceptions of recent shards that do not match a stored row. Stored rows never change.
 
     The mark is `lookback_days` before the latest stored day. Only rows dated after it can match, and nulls
-    never do, so overlapping runs store some errors twice; `merge_errors_once` does not.
+    never do, so overlapping runs store some errors twice; `merge_errors_once` does not. A run that is started
+    again with the same `run_time` inserts only what it had not inserted yet.
     """
-    table = target.table("website_errors_incremental", partition_by=EVENT_DAY)
-    with _recent_shards(source, table, run_time, lookback_days) as (events, mark):
-        errors = _stamped(website_errors(events), run_time)
-        if mark is None:
-            table.append(errors)
-        else:
-            # Equal timestamps lie on the same day, so the date condition can prune the stored side.
-            stored = table.read().where(F.col(EVENT_DAY) > mark).select(*ERROR_KEY).distinct()
-            with spooled(errors) as recent:
-                table.append(skew_join(recent, stored, ERROR_KEY, "left_anti"))
+    table = target.table("website_errors_incremental", partition_by=EVENT_DAY).recover()
+    is_restart = table.properties.get("merging")
+    if not table.partitions() - {None}:
+        # A first load is published whole or not at all.
+        table.overwrite(_stamped(website_errors(source), run_time), run_time=as_utc(run_time).isoformat())
+    elif table.properties.get("run_time") != as_utc(run_time).isoformat():
+        with _recent_shards(source, table, run_time, lookback_days) as (events, mark):
+            with spooled(_stamped(website_errors(events), run_time)) as recent:
+                stored, is_own = table.read(table.partitions_of(recent)), F.col("last_updated") == as_utc(run_time)
+                # Equal timestamps lie on the same day, so the date condition can prune the stored side.
+                earlier = stored.where(~is_own & (F.col(EVENT_DAY) > mark)).select(*ERROR_KEY).distinct()
+                unmatched = skew_join(recent, earlier, ERROR_KEY, "left_anti").select(*stored.columns)
+                table.append(unmatched.exceptAll(stored.where(is_own)) if is_restart else unmatched)
     return table
 
 
@@ -108,25 +112,32 @@ def _recent_shards(
     else:
         mark = date.fromisoformat(table.properties["mark"])
         yield source.where(in_shards(shard_name(mark), shard_name(as_utc(run_time).date() - timedelta(1)))), mark
-    table.set_properties(merging=False)
+    table.set_properties(merging=False, run_time=as_utc(run_time).isoformat())
 
 
 def _stamped(errors: DataFrame, run_time: datetime) -> DataFrame:
     return with_event_day(errors.select(F.lit(as_utc(run_time)).alias("last_updated"), "*"))
 
 
-def query_website_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_website_errors(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the error table and return it."""
-    table = build_website_errors(read_events(spark, sf_dir), Warehouse.scratch(spark), datetime.now(UTC))
+    target = target or Warehouse.scratch(spark)
+    table = build_website_errors(read_events(spark, sf_dir), target, datetime.now(UTC))
     return table.read().drop(EVENT_DAY)
 
 
-def query_website_errors_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_website_errors_merge(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES, target: Warehouse | None = None
+) -> DataFrame:
     """The error table after a first load and an insert-only merge."""
-    return replay(merge_errors, read_events(spark, sf_dir)).drop(EVENT_DAY)
+    target = target or Warehouse.scratch(spark)
+    return replay(merge_errors, read_events(spark, sf_dir), target, run_times).drop(EVENT_DAY)
 
 
-def query_website_errors_merge_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_website_errors_merge_once(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES, target: Warehouse | None = None
+) -> DataFrame:
     """The table of distinct errors after a first load, a merge, and that merge again."""
-    stored = replay(merge_errors_once, read_events(spark, sf_dir), (*RUN_TIMES, RUN_TIMES[-1]))
+    target = target or Warehouse.scratch(spark)
+    stored = replay(merge_errors_once, read_events(spark, sf_dir), target, (*run_times, run_times[-1]))
     return stored.select(*ERROR_KEY, "error_type", "error_filename", "error_lineno", "last_updated")

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import as_utc
 from clickloom.sources.warehouse import Table, Warehouse
 
-# The schedule that the named queries replay: a first load, and a refresh four days later.
+# The schedule that the named queries replay by default: a first load, and a refresh four days later.
 RUN_TIMES = (datetime(2024, 3, 27, 22, tzinfo=UTC), datetime(2024, 3, 31, 22, tzinfo=UTC))
 
 
 def replay(
-    job: Callable[[DataFrame, Warehouse, datetime], Table], events: DataFrame, run_times: Sequence[datetime] = RUN_TIMES
+    job: Callable[[DataFrame, Warehouse, datetime], Table],
+    events: DataFrame,
+    target: Warehouse,
+    run_times: Sequence[datetime],
 ) -> DataFrame:
-    """Run `job` at each time in a scratch warehouse and return its table.
+    """Run `job` at each time and return its table.
 
     A run in the past sees the rows that had been loaded by then; the latest sees the export as it is.
     """
-    target = Warehouse.scratch(events.sparkSession)
     for run_time in run_times:
         visible = events if run_time == run_times[-1] else events.where(F.col("loaded_at") <= as_utc(run_time))
         table = job(visible, target, run_time)

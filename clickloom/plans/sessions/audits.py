@@ -1,5 +1,8 @@
 """What the sessions table leaves out, mixes up or gets wrong, and sessions that do not rely on its ids."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +11,11 @@ from clickloom.functions.aggregates import sum_or_zero
 from clickloom.functions.params import int_param
 from clickloom.functions.times import MINUTE, event_date, from_micros
 from clickloom.operators.timeline import Timeline, count_before, max_before
-from clickloom.plans.replay import replay
+from clickloom.plans.replay import RUN_TIMES, replay
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.plans.sessions.table import refresh_sessions
 from clickloom.sources.inputs import read_events
+from clickloom.sources.warehouse import Warehouse
 
 
 def session_exclusion_report(events: DataFrame) -> DataFrame:
@@ -136,10 +140,13 @@ def query_session_id_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return session_id_collisions(read_events(spark, sf_dir))
 
 
-def query_session_refresh_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_session_refresh_drift(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES, target: Warehouse | None = None
+) -> DataFrame:
     """Sessions on which the incrementally refreshed table differs from a full rebuild."""
+    target = target or Warehouse.scratch(spark)
     events = read_events(spark, sf_dir)
-    return session_drift(replay(refresh_sessions, events), user_sessions(events))
+    return session_drift(replay(refresh_sessions, events, target, run_times), user_sessions(events))
 
 
 def query_inactivity_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from clickloom.events import SESSION_EVENTS, SHOPPING_STAGES, VISIT, named
 from clickloom.functions.aggregates import Fact, earliest, roll_up
 from clickloom.functions.params import int_param, is_engaged, string_param, text_param, user_property
 from clickloom.functions.times import PACIFIC, as_utc, date_in_zone, event_date, from_micros
+from clickloom.operators.joins import sized_join, text_bytes
 
 # The parameters that a tagged link brings to its landing page.
 CAMPAIGN_TAGS = ("campaign", "source", "medium", "term", "gclid")
@@ -60,17 +61,23 @@ def _facts() -> dict[str, Fact]:
     }
 
 
-def aggregate_sessions(events: DataFrame, **facts: Fact) -> DataFrame:
+def aggregate_sessions(events: DataFrame, only: DataFrame | None = None, **facts: Fact) -> DataFrame:
     """One row per session: its ids, `session_date`, `first_at` and `last_at` in microseconds, and `facts`.
 
-    Facts may refer to an event's `event_name` and its time `at`.
+    Facts may refer to an event's `event_name` and its time `at`. If `only` lists distinct visits, the events of
+    all others are left out before anything is aggregated.
     """
+
+    def of_listed_visits(rows: DataFrame) -> DataFrame:
+        return sized_join(rows, only, text_bytes(only, "user_pseudo_id"), VISIT, "left_semi")
+
     # Filtering on the session id beforehand would look it up twice for every event.
     is_session = F.max(named("page_view") & F.col("ga_session_id").isNotNull())
     visits = roll_up(
         events.where(named(*SESSION_EVENTS) & F.col("user_pseudo_id").isNotNull()),
         keys={"ga_session_id": int_param("ga_session_id"), "user_pseudo_id": F.col("user_pseudo_id")},
         inputs={"event_name": F.col("event_name"), "at": F.col("event_timestamp")},
+        choose=None if only is None else of_listed_visits,
         is_session=is_session,
         session_date=(F.min, event_date()),
         first_at=F.min("at"),
@@ -80,15 +87,16 @@ def aggregate_sessions(events: DataFrame, **facts: Fact) -> DataFrame:
     return visits.where("is_session").select(*VISIT, "session_date", "first_at", "last_at", *facts)
 
 
-def user_sessions(events: DataFrame, run_time: datetime | None = None, **extra_facts: Fact) -> DataFrame:
+def user_sessions(events: DataFrame, run_time: datetime | None = None, only: DataFrame | None = None) -> DataFrame:
     """The rows of the sessions table: funnel counts, revenue, landing page, device and attribution.
 
     Repeated events count. Where a session's events disagree on a descriptive value, the earliest non-null one
     is taken, so the same events always give the same row. `last_updated` is `run_time`, by default now.
+    `only` may list the distinct visits to compute.
     """
-    facts = _facts() | extra_facts
+    facts = _facts()
     start = from_micros(F.col("first_at"))
-    return aggregate_sessions(events, **facts).select(
+    return aggregate_sessions(events, only, **facts).select(
         unique_session_id(F.col("user_pseudo_id"), F.col("ga_session_id")).alias("unique_session_id"),
         *VISIT,
         date_in_zone(start, PACIFIC).alias("session_date_pt"),

@@ -1,5 +1,6 @@
 """Build the stored sessions table and keep it current."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from clickloom.operators.joins import join_null_safe
 from clickloom.plans.replay import RUN_TIMES, replay
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.scratch import materialize, spooled
-from clickloom.sources.inputs import in_shards, read_events, shard_names
+from clickloom.sources.inputs import in_shards, read_events, shard_names, shard_versions
 from clickloom.sources.warehouse import Table, Warehouse
 
 # The mark of the current columns. Changing it makes the next refresh or upsert rebuild the table.
@@ -26,6 +27,9 @@ OUTLINE = [
     "session_page_view_count",
     "session_purchase_revenue",
 ]
+_WEEK_SECONDS = 7 * 24 * 3600
+# Ten years of weeks. Wrapping around bounds the number of partitions even if the ids are not times.
+_INDEX_PARTITIONS = 520
 
 
 def sessions_table(target: Warehouse) -> Table:
@@ -53,16 +57,20 @@ def refresh_sessions(
     run_time = as_utc(run_time)
     table = sessions_table(target).recover()
     if _is_current(table) and table.properties.get("run_time") == run_time.isoformat():
+        expire_partitions(table, run_time.date())
         return table
 
     def shards_since(day: date) -> DataFrame:
         return source.where(in_shards(shard_name(day), shard_name(run_time.date())))
 
-    latest = table.read().agg(F.max("session_date")).first()[0] if _is_current(table) else None
-    if latest is not None:
-        cut = latest - timedelta(lookback_days)
+    latest = _latest_dates(table) if _is_current(table) else {}
+    if any(latest.values()):
+        cut = date.fromisoformat(max(latest.values())) - timedelta(lookback_days)
         with spooled(user_sessions(shards_since(cut), run_time)) as fresh:
-            table.replace_where(F.col("session_date") >= cut, fresh, run_time=run_time.isoformat(), exact_through=None)
+            touched = {day for day, last in latest.items() if last >= cut.isoformat()} | table.partitions_of(fresh)
+            untouched = [entry for entry in latest.items() if entry[0] not in touched]
+            marks = {"run_time": run_time.isoformat(), "exact_through": None, "latest_dates": untouched}
+            table.replace_where(F.col("session_date") >= cut, fresh, touched, **marks)
     elif first_load_days is None:
         _rebuild(table, source, run_time)
     else:
@@ -71,32 +79,56 @@ def refresh_sessions(
     return table
 
 
+def _latest_dates(table: Table) -> dict[str | None, str]:
+    """Each partition's greatest `session_date`, or ''. Those that the last refresh left alone are not read again."""
+    partitions = table.partitions()
+    known = {day: last for day, last in table.properties.get("latest_dates") or [] if day in partitions}
+    others = table.read(partitions - known.keys()).groupBy(F.col(table.partition_by).cast("string"))
+    return known | dict(others.agg(F.coalesce(F.max("session_date").cast("string"), F.lit(""))).collect())
+
+
 def upsert_sessions(source: DataFrame, target: Warehouse, run_time: datetime) -> Table:
     """Recompute each session that gained an event since the last run, so the table equals a full rebuild.
 
-    A side table records which shards hold each session's events. A run reads the newly loaded rows and then
-    only the shards that their sessions span, however old those are. Repeating a run changes nothing.
+    A run looks for new rows only in the shards whose files changed. An index tells it which shards hold the other
+    events of their sessions, however old, and it rolls up those sessions alone. Repeating a run changes nothing.
     """
     run_time = as_utc(run_time)
-    table = sessions_table(target).recover()
-    index = target.table("user_session_shards", partition_by="indexed_on", rebalance=False)
-    exact_through = table.properties.get("exact_through") if _is_current(table) else None
+    table, index = sessions_table(target).recover(), session_index_table(target).recover()
+    exact_through = table.properties.get("exact_through") if _is_current(table) and index.exists else None
+    known = table.properties.get("shard_versions", {}) if exact_through else {}
+    versions = shard_versions(source, known)
+    marks = {"exact_through": run_time.isoformat(), "shard_versions": versions}
 
     if exact_through is None:
-        index.overwrite(_session_shards(source, run_time))
-        _rebuild(table, source, run_time, exact_through=run_time.isoformat())
+        index.overwrite(session_index(source))
+        _rebuild(table, source, run_time, **marks)
     elif run_time > datetime.fromisoformat(exact_through):
-        is_new = F.col("loaded_at") > datetime.fromisoformat(exact_through)
-        with spooled(_session_shards(source.where(is_new), run_time)) as arrivals:
-            shards = shard_names(index.read().join(arrivals, VISIT, "left_semi").unionByName(arrivals))
-            index.append(arrivals)
-        sessions = user_sessions(source.where(F.col("table_suffix").isin(shards)), run_time, changed=(F.max, is_new))
-        with spooled(sessions.where("changed").drop("changed")) as changed:
-            table.upsert(changed, VISIT, run_time=run_time.isoformat(), exact_through=run_time.isoformat())
+        is_unchanged = F.col("table_suffix").isin([shard for shard, _ in versions.items() & known.items()])
+        is_new = ~is_unchanged & (F.col("loaded_at") > datetime.fromisoformat(exact_through))
+        with spooled(session_index(source.where(is_new))) as arrivals:
+            visits = materialize(arrivals.select(*VISIT).distinct())
+            indexed = materialize(index.read(index.partitions_of(arrivals)).join(visits, VISIT, "left_semi"))
+            shards = shard_names(indexed.unionByName(arrivals))
+            index.append(arrivals.join(indexed, arrivals.columns, "left_anti"))
+        with spooled(user_sessions(source.where(F.col("table_suffix").isin(shards)), run_time, visits)) as changed:
+            table.upsert(changed, VISIT, run_time=run_time.isoformat(), latest_dates=None, **marks)
     expire_partitions(table, run_time.date())
     return table
 
 
+def session_index_table(target: Warehouse) -> Table:
+    """Where `upsert_sessions` keeps the `session_index`."""
+    return target.table("user_session_index", partition_by="id_week")
+
+
+def session_index(events: DataFrame) -> DataFrame:
+    """Each visit with each shard that has events of it. An id is a start time, so a day's visits share a week."""
+    placed = visit_events(events, SESSION_EVENTS, table_suffix=F.col("table_suffix"))
+    week = F.expr(f"pmod(ga_session_id DIV {_WEEK_SECONDS}, {_INDEX_PARTITIONS})")
+    return placed.select(*VISIT, "table_suffix").distinct().withColumn("id_week", week)
+
+
 def set_retention(table: Table, days: int | None) -> None:
     """Store with a table how many days its date partitions are kept; None keeps them forever."""
     if days is not None and days < 1:
@@ -119,37 +151,44 @@ def _is_current(table: Table) -> bool:
     return VERSION_MARK in table.properties.get("description", "")
 
 
-def _rebuild(table: Table, events: DataFrame, run_time: datetime, **marks: str) -> Table:
+def _rebuild(table: Table, events: DataFrame, run_time: datetime, **marks: object) -> Table:
     sessions = user_sessions(events, run_time)
     table.overwrite(sessions, ["retention_days"], description=VERSION_MARK, run_time=run_time.isoformat(), **marks)
     return table
 
 
-def _session_shards(events: DataFrame, run_time: datetime) -> DataFrame:
-    placed = visit_events(events, SESSION_EVENTS, table_suffix=F.col("table_suffix"))
-    return placed.select(*VISIT, "table_suffix").distinct().withColumn("indexed_on", F.lit(run_time.date()))
-
-
-def query_user_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_user_sessions(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build the sessions table and return it."""
-    return build_sessions(read_events(spark, sf_dir), Warehouse.scratch(spark), datetime.now(UTC)).read()
+    target = target or Warehouse.scratch(spark)
+    return build_sessions(read_events(spark, sf_dir), target, datetime.now(UTC)).read()
 
 
-def query_user_sessions_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_user_sessions_refresh(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES, target: Warehouse | None = None
+) -> DataFrame:
     """The sessions table after a first load and a refresh of its last days."""
-    return replay(refresh_sessions, read_events(spark, sf_dir)).select(*OUTLINE, "last_updated")
+    target = target or Warehouse.scratch(spark)
+    return replay(refresh_sessions, read_events(spark, sf_dir), target, run_times).select(*OUTLINE, "last_updated")
 
 
-def query_user_sessions_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_user_sessions_upsert(
+    spark: SparkSession, sf_dir: str, run_times: Sequence[datetime] = RUN_TIMES, target: Warehouse | None = None
+) -> DataFrame:
     """The sessions table after a first load and an exact upsert."""
-    return replay(upsert_sessions, read_events(spark, sf_dir)).select(*OUTLINE, "last_updated")
+    target = target or Warehouse.scratch(spark)
+    return replay(upsert_sessions, read_events(spark, sf_dir), target, run_times).select(*OUTLINE, "last_updated")
 
 
 def query_session_partition_expiry(
-    spark: SparkSession, sf_dir: str, retention_days: int = 30, run_time: datetime = RUN_TIMES[-1]
+    spark: SparkSession,
+    sf_dir: str,
+    retention_days: int = 30,
+    run_time: datetime = RUN_TIMES[-1],
+    target: Warehouse | None = None,
 ) -> DataFrame:
     """The sessions in each partition before and after a retention period is applied."""
-    table = build_sessions(read_events(spark, sf_dir), Warehouse.scratch(spark), run_time)
+    target = target or Warehouse.scratch(spark)
+    table = build_sessions(read_events(spark, sf_dir), target, run_time)
     before = materialize(table.read().groupBy("session_date_pt").agg(F.count("*").alias("sessions_before")))
     set_retention(table, retention_days)
     expired = expire_partitions(table, run_time.date())

@@ -1,7 +1,7 @@
 """Small file operations through Hadoop's file systems, so that they work wherever Spark can write."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -69,14 +69,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
-    """A new folder under `parent` that is removed when the block ends."""
+def temporary_folder(
+    spark: SparkSession, parent: str, is_needed: Callable[[str], bool] = lambda folder: False
+) -> Iterator[str]:
+    """A new folder under `parent` that is removed when the block ends, unless it `is_needed` even then."""
     folder = f"{parent}/{uuid.uuid4().hex}"
     file_system, hadoop_path = _open(spark, folder)
-    keep = keep_on_failure
     try:
         yield folder
-        keep = False
     finally:
-        if not keep:
+        if not is_needed(folder):
             file_system.delete(hadoop_path, True)

@@ -3,7 +3,10 @@
 A source folder (`sf_dir`) holds each table as `<name>.parquet`, which is a file or a folder of files.
 """
 
-from collections.abc import Collection
+import hashlib
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,12 +42,51 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_shard_range(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
     """The shards from `first` through `last`. Folders of other shards are neither listed nor opened."""
+    return _read_folders(spark, path, lambda shard: first <= shard <= last).where(in_shards(first, last))
+
+
+def read_shards(spark: SparkSession, path: str, shards: Collection[str]) -> DataFrame:
+    """The named shards. Folders of other shards are neither listed nor opened."""
+    return _read_folders(spark, path, lambda shard: shard in shards).where(F.col("table_suffix").isin(*shards))
+
+
+def _read_folders(spark: SparkSession, path: str, is_wanted: Callable[[str], bool]) -> DataFrame:
     folders = [name for name in files.list_names(spark, path) if name.startswith(_SHARD_FOLDER_PREFIX)]
     if not folders:
-        return read_export(spark, path).where(in_shards(first, last))
-    wanted = [name for name in folders if first <= unquote(name.removeprefix(_SHARD_FOLDER_PREFIX)) <= last]
+        return read_export(spark, path)
     reader = spark.read.schema(schema_of("export_events")).option("basePath", path)
-    return reader.parquet(*[f"{path}/{name}" for name in wanted]).select(*EXPORT)
+    return reader.parquet(*[f"{path}/{name}" for name in folders if is_wanted(_shard_of(name))]).select(*EXPORT)
+
+
+def _shard_of(folder: str) -> str:
+    return unquote(folder.rpartition(_SHARD_FOLDER_PREFIX)[2])
+
+
+def shard_versions(events: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
+    """For each shard folder that `events` reads, a digest of its files' names and modification times.
+
+    A shard whose digest is the `known` one has not changed, and none of its files is opened. The others get one
+    only if `events` holds all their rows: a filter might let different rows of the same files through next time.
+    """
+    spark, paths = events.sparkSession, defaultdict(list)
+    for path in sorted(map(unquote, events.inputFiles())):
+        paths[dirname(path)].append(path)
+    folders = {_shard_of(folder): folder for folder in paths if basename(folder).startswith(_SHARD_FOLDER_PREFIX)}
+    if not folders or len(folders) < len(paths):
+        return {}
+
+    listed = spark.read.format("binaryFile").load(list(paths))
+    stamps = listed.groupBy(F.split_part("path", F.lit("/"), F.lit(-2))).agg(
+        F.bit_xor(F.xxhash64("path", "modificationTime"))
+    )
+    versions = {
+        _shard_of(name): hashlib.sha256(repr((paths[folders[_shard_of(name)]], stamp)).encode()).hexdigest()[:32]
+        for name, stamp in stamps.collect()
+    }
+    changed = [shard for shard, version in versions.items() if known.get(shard) != version]
+    stored = spark.read.schema(events.schema).parquet(*[folders[shard] for shard in changed])
+    is_whole = events.where(F.col("table_suffix").isin(changed)).count() == stored.count()
+    return {shard: version for shard, version in versions.items() if is_whole or shard not in changed}
 
 
 def in_shards(first: str, last: str) -> Column:
@@ -62,13 +104,17 @@ def is_intraday() -> Column:
     return F.col("table_suffix").startswith(INTRADAY_PREFIX)
 
 
-def require_export_columns(spark: SparkSession, path: str, optional: Collection[str] = ("loaded_at",)) -> None:
-    """Refuse an export that lacks a column or nested field; a declared schema would read it as all null."""
-    found = _field_paths(spark.read.parquet(path).schema) | set(optional)
+def read_checked_export(spark: SparkSession, path: str, optional: Collection[str] = ("loaded_at",)) -> DataFrame:
+    """Like `read_export`, but refuse one that lacks a column or nested field, which would read as all null."""
+    events = read_export(spark, path)
+    first_file = unquote(min(events.inputFiles(), default=path))
+    from_folder = {"table_suffix"} if basename(dirname(first_file)).startswith(_SHARD_FOLDER_PREFIX) else set()
+    found = _field_paths(spark.read.parquet(first_file).schema) | from_folder | set(optional)
     missing = _field_paths(StructType.fromDDL(schema_of("export_events"))) - found
     outermost = sorted(name for name in missing if name.rpartition(".")[0] not in missing)
     if outermost:
         raise ValueError(f"the export at {path} lacks {', '.join(outermost)}")
+    return events
 
 
 def _field_paths(data_type: DataType, prefix: str = "") -> set[str]:

@@ -5,10 +5,12 @@ rows are removed only by Spark's table statements, and only from tables that wer
 catalog entry that belongs to something else is refused. One job at a time may write a table.
 """
 
+import copy
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -30,6 +32,10 @@ def _digest(folder: str) -> str:
     return hashlib.sha256(folder.encode()).hexdigest()[:16]
 
 
+def _definition(schema: StructType, properties: dict) -> dict:
+    return {"columns": {field.name: field.dataType.simpleString() for field in schema}, "properties": properties}
+
+
 class Warehouse:
     """A folder of tables, published in the catalog as one namespace. Both are created on the first write."""
 
@@ -43,6 +49,17 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, for one-off runs."""
         return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """A scratch warehouse that leaves neither files nor a namespace behind when the block ends."""
+        with files.temporary_folder(spark, shared_folder(spark)) as folder:
+            warehouse = cls(spark, folder)
+            try:
+                yield warehouse
+            finally:
+                spark.sql(f"DROP NAMESPACE IF EXISTS `{warehouse.namespace}` CASCADE")
+
     def table(self, name: str, partition_by: str, cluster_by: Sequence[str] = (), rebalance: bool = True) -> "Table":
         """Open a table, which need not exist yet.
 
@@ -71,15 +88,14 @@ class Table:
         self._cluster_by = cluster_by
         self._rebalance = rebalance
         self._state_file = f"{self.folder}/_table.json"
-        self._state = json.loads(files.read_text(self.spark, self._state_file) or "{}")
+        self._state = self._stored_state()
         if self.exists:
-            self._register()
-            self._register_partitions()
+            self._register(self._state.get("stand_in") or self.folder)
 
     @property
     def exists(self) -> bool:
         """Whether the table has been created; it may still be empty."""
-        return bool(self._state)
+        return "columns" in self._state
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -92,9 +108,10 @@ class Table:
         if "description" in properties:
             self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS {sql_literal(properties['description'])}")
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the columns in their declared order."""
-        return self.spark.table(self.identifier).selectExpr(*self._state["columns"])
+    def read(self, partitions: set[str | None] | None = None) -> DataFrame:
+        """The stored rows, or those of some `partitions`, with the columns in their declared order."""
+        rows = self.spark.table(self.identifier).selectExpr(*self._state["columns"])
+        return rows if partitions is None else rows.where(self._in_partitions(partitions))
 
     def partitions(self) -> set[str | None]:
         """The partitions that hold rows; none for a table that is empty or absent."""
@@ -104,13 +121,23 @@ class Table:
         values = {unquote(row.partition.partition("=")[2]) for row in listed}
         return {None if value == _NULL_PARTITION else value for value in values}
 
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that `rows` belong in; Spark stores an empty text in that of null."""
+        return {row[0] or None for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists:
-            self._define(schema, {})
+            self._create(_definition(schema, {}), None)
 
     def recover(self) -> "Table":
-        """Finish a rewrite that was stopped midway. Every write does this first; mere readers must not."""
+        """Finish a change that was stopped midway. Every write does this first; mere readers must not."""
+        if stand_in := self._state.get("stand_in"):
+            self._publish(self._unpublished(stand_in))
+            refilled = self._unpublished(self.folder)
+            refilled._swap(self.read(), clearing=refilled.partitions())
+            self._publish(refilled)
+            self._save(stand_in=None)
         if pending := self._state.get("pending"):
             self._swap(self.spark.read.schema(self._ddl()).parquet(pending["folder"]), pending["partitions"])
             self._save(pending=None, properties=self.properties | pending["properties"])
@@ -119,25 +146,24 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         self.recover().create_if_absent(rows.schema)
-        # The committer publishes every finished task of its attempt number, even those of a run that was killed.
-        self._save(appends=self._state.get("appends", 0) + 1)
-        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
-        writer.partitionBy(self.partition_by).mode("append").parquet(self.folder)
+        self._write(rows.select(*self._state["columns"]), self.folder)
         self._register_partitions()
 
     def overwrite(self, rows: DataFrame, keeping: Sequence[str] = (), **properties: Any) -> None:
-        """Create or replace the table.
+        """Create or replace the table, with its columns and all properties not named in `keeping`.
 
-        Old properties not named in `keeping` go first and the new ones come last, so they mark a finished write.
+        Nothing that a reader sees changes until every row is written, so a failure leaves the old table or none.
+        A replacement is written to a folder of its own, which stands in while the table's folder is refilled.
         """
-        previous = self.recover().partitions()
-        self._define(rows.schema, {name: value for name, value in self.properties.items() if name in keeping})
-        if previous:
-            self._swap(rows)
-            self._drop(previous - self.partitions())
-        else:
-            self.append(rows)
-        self.set_properties(**properties)
+        kept = {name: value for name, value in self.recover().properties.items() if name in keeping}
+        definition = _definition(rows.schema, kept | properties)
+        if not self.exists:
+            self._create(definition, rows)
+            return
+        with self._staging_folder() as folder:
+            self._write(rows, folder)
+            self._save(**definition, stand_in=folder)
+            self.recover()
 
     def overwrite_partitions(self, rows: DataFrame, clearing: Iterable[str | None] = ()) -> None:
         """Replace the partitions that occur in `rows`, and drop those in `clearing` that do not.
@@ -158,7 +184,7 @@ class Table:
         details = F.struct(*[name for name in rows.columns if name not in keys])
         missing = rows.groupBy(*keys).agg(F.min(details).alias("details")).select(*keys, "details.*")
         if self.recover().partitions():
-            stored = self.read().where(self._in_partitions(self._partitions_of(rows)))
+            stored = self.read(self.partitions_of(rows))
             missing = join_null_safe(missing, stored.select(*keys), keys, "left_anti")
         self.append(missing)
 
@@ -170,38 +196,55 @@ class Table:
         A key may move to an earlier partition but never to a later one, so older history is not searched.
         """
         changed = rows if replacing is None else replacing
-        if (existing := self.recover().partitions()) and (targets := self._partitions_of(changed)):
+        if (existing := self.recover().partitions()) and (targets := self.partitions_of(changed)):
             earliest = min(value or "" for value in targets)
             searched = {value for value in existing if value is None or value >= earliest}
-            stored, changed_keys = self.read().where(self._in_partitions(searched)), changed.select(*keys)
-            if outdated := self._partitions_of(join_null_safe(stored, changed_keys, keys, "left_semi")):
-                kept = join_null_safe(stored, changed_keys, keys, "left_anti")
-                self._rewrite(targets | outdated, kept, rows, properties)
+            stored, changed_keys = self.read(searched), changed.select(*keys)
+            if outdated := self.partitions_of(join_null_safe(stored, changed_keys, keys, "left_semi")):
+                kept = join_null_safe(self.read(targets | outdated), changed_keys, keys, "left_anti")
+                self.rewrite(targets | outdated, kept.unionByName(rows), **properties)
                 return
         self.append(rows)
         self.set_properties(**properties)
 
-    def replace_where(self, condition: Column, rows: DataFrame, **properties: Any) -> None:
-        """Delete the stored rows that match `condition` and add `rows`."""
-        stored = self.recover().read()
-        touched = self._partitions_of(stored.where(condition).unionByName(rows))
-        self._rewrite(touched, stored.where(~condition.eqNullSafe(True)), rows, properties)
+    def rewrite(self, partitions: set[str | None], rows: DataFrame, **properties: Any) -> None:
+        """Make `rows`, which may be read from this table, the whole contents of the `partitions`.
 
-    def _rewrite(self, touched: set[str | None], kept: DataFrame, added: DataFrame, properties: dict) -> None:
-        """Give the touched partitions their new contents.
-
-        Spark swaps partitions one by one, and a stop in between would lose kept rows that exist nowhere else.
-        So the contents are staged and recorded first, and the next writer can finish the swap.
+        Spark swaps partitions one by one, and a stop in between would lose rows that exist nowhere else. So the
+        contents are staged and recorded first, and the next writer can finish the swap.
         """
-        with files.temporary_folder(self.spark, f"{self.warehouse.folder}/_staging", keep_on_failure=True) as folder:
-            kept.where(self._in_partitions(touched)).unionByName(added).write.parquet(folder)
-            self._save(pending={"folder": folder, "partitions": list(touched), "properties": properties})
+        with self.recover()._staging_folder() as folder:
+            rows.write.parquet(folder)
+            self._save(pending={"folder": folder, "partitions": list(partitions), "properties": properties})
             self.recover()
 
+    def replace_where(
+        self, condition: Column, rows: DataFrame, among: set[str | None] | None = None, **properties: Any
+    ) -> None:
+        """Delete the stored rows that match `condition` and add `rows`. `among` may name the partitions with any."""
+        self.recover()
+        matching = self.partitions_of(self.read().where(condition)) if among is None else among
+        touched = matching | self.partitions_of(rows)
+        self.rewrite(touched, self.read(touched).where(~condition.eqNullSafe(True)).unionByName(rows), **properties)
+
+    def _staging_folder(self) -> AbstractContextManager[str]:
+        def is_recorded(folder: str) -> bool:
+            state = self._stored_state()
+            return folder in (state.get("stand_in"), (state.get("pending") or {}).get("folder"))
+
+        return files.temporary_folder(self.spark, f"{self.warehouse.folder}/_staging", is_recorded)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # The committer publishes every finished task of its attempt number, even those of a run that was killed.
+        self._save(appends=self._state.get("appends", 0) + 1)
+        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
+        writer.partitionBy(self.partition_by).mode("append").parquet(folder)
+
     def _swap(self, rows: DataFrame, clearing: Iterable[str | None] = ()) -> None:
-        self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
+        in_catalog_order = self._laid_out(rows).selectExpr(*self._data_columns(), self.partition_by)
+        in_catalog_order.write.insertInto(self.identifier, overwrite=True)
         if outdated := self.partitions().intersection(clearing):
-            self._drop(outdated - self._partitions_of(rows))
+            self._drop(outdated - self.partitions_of(rows))
 
     def _drop(self, values: Iterable[str | None]) -> None:
         nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns())} LIMIT 0"
@@ -211,13 +254,37 @@ class Table:
             self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} {nothing}")
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
 
-    def _define(self, schema: StructType, properties: dict) -> None:
-        if not self.exists and any(name[0] not in "._" for name in files.list_names(self.spark, self.folder)):
+    def _create(self, definition: dict, rows: DataFrame | None) -> None:
+        """Claim the folder, fill it, and only then publish it. What a stopped attempt left there is dropped."""
+        if not self._state and any(name[0] not in "._" for name in files.list_names(self.spark, self.folder)):
             raise FileExistsError(f"{self.folder} holds files that are not a table of this warehouse")
+        self._is_registered()
+        self._save(appends=self._state.get("appends", 0))
+        draft = self._unpublished(self.folder, **definition)
+        draft._drop(draft.partitions())
+        if rows is not None:
+            self._write(rows, self.folder)
+            draft._register_partitions()
+        self._save(**definition)
+        self._publish(draft)
+
+    def _unpublished(self, location: str, **definition: Any) -> "Table":
+        """The files at `location` as this table, but under a catalog name that no reader uses."""
+        draft = copy.copy(self)
+        draft.identifier = f"`{self.warehouse.namespace}`.`{self.name}__draft`"
+        # Whatever is copied into a draft has been laid out already.
+        draft._state, draft._rebalance = self._state | definition, False
+        draft._unregister()
+        draft._register(location)
+        return draft
+
+    def _publish(self, draft: "Table") -> None:
+        self._unregister()
+        self.spark.sql(f"ALTER TABLE {draft.identifier} RENAME TO {self.identifier}")
+
+    def _unregister(self) -> None:
         if self._is_registered():
             self.spark.sql(f"DROP TABLE {self.identifier}")
-        self._save(columns={field.name: field.dataType.simpleString() for field in schema}, properties=properties)
-        self._register()
 
     def _is_registered(self) -> bool:
         if not self.spark.catalog.tableExists(self.identifier):
@@ -227,27 +294,30 @@ class Table:
             raise FileExistsError(f"the catalog already has a table {self.identifier} that is stored elsewhere")
         return True
 
-    def _register(self) -> None:
-        if self._is_registered():
-            return
-        namespace, parent = self.warehouse.namespace, self.warehouse.folder
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {sql_literal(parent)}")
-        self.spark.sql(
-            f"""
-            CREATE TABLE {self.identifier} ({self._ddl()})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({self.partition_by})
-            LOCATION {sql_literal(self.folder)}
-            COMMENT {sql_literal(self.properties.get("description", ""))}
-            TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_digest(self.folder)}')
-            """
-        )
+    def _register(self, location: str) -> None:
+        if not self._is_registered():
+            namespace, parent = self.warehouse.namespace, self.warehouse.folder
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {sql_literal(parent)}")
+            self.spark.sql(
+                f"""
+                CREATE TABLE {self.identifier} ({self._ddl()})
+                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                PARTITIONED BY ({self.partition_by})
+                LOCATION {sql_literal(location)}
+                COMMENT {sql_literal(self.properties.get("description", ""))}
+                TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_digest(self.folder)}')
+                """
+            )
+        self._register_partitions()
 
     def _register_partitions(self) -> None:
         # Gathering statistics would list every file of the table after each append.
         with temporary_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
             self.spark.catalog.recoverPartitions(self.identifier)
 
+    def _stored_state(self) -> dict:
+        return json.loads(files.read_text(self.spark, self._state_file) or "{}")
+
     def _save(self, **changes: Any) -> None:
         files.write_text(self.spark, self._state_file, json.dumps(self._state | changes, indent=1))
         self._state |= changes
@@ -260,15 +330,11 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by)
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self.partition_by, *self._cluster_by)
-        return rows.selectExpr(*self._data_columns(), self.partition_by)
+        return rows
 
     def _data_columns(self) -> list[str]:
         return [name for name in self._state["columns"] if name != self.partition_by]
 
-    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """The partitions that `rows` belong in; Spark stores an empty text in that of null."""
-        return {row[0] or None for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
-
     def _in_partitions(self, values: set[str | None]) -> Column:
         listed = F.col(self.partition_by).cast("string").isin(sorted(values - {None}))
         return listed | F.col(self.partition_by).isNull() if None in values else listed

@@ -1,5 +1,6 @@
 """Stop a job at a chosen point, as a lost cluster would, and look at what it left on disk."""
 
+import os
 import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,22 +31,31 @@ def data_files(table: Table) -> set[str]:
 def export_with_unreadable_shard(target: Warehouse, events: list[dict], shard: str) -> DataFrame:
     """A sharded export in which any job fails that opens `shard`."""
     table = write_shards(export(target.spark, *events), target)
-    for path in (folder_of(table) / f"table_suffix={shard}").glob("*.parquet"):
+    make_unreadable(table, shard)
+    return read_export(target.spark, table.folder)
+
+
+def make_unreadable(table: Table, partition: str) -> None:
+    """Let any job fail that opens the partition's files, whose names and times stay as they are."""
+    for path in (folder_of(table) / f"{table.partition_by}={partition}").glob("*.parquet"):
+        before = path.stat()
         # Deliberately corrupted for the test.
         path.write_text("not a Parquet file")
-    return read_export(target.spark, table.folder)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 @contextmanager
-def stop_after(method: str, losing: str | None = None) -> Iterator[None]:
-    """Stop the block's job right after its first call of a `Table` method.
+def stop_after(method: str, losing: str | None = None, of_table: str | None = None) -> Iterator[None]:
+    """Stop the block's job right after its first call of a `Table` method, on any table or on `of_table`.
 
     `losing` names a partition folder that the call is taken to have removed, or not reached, by then.
     """
     original = getattr(Table, method)
 
     def stopping(table: Table, *args, **kwargs):
-        original(table, *args, **kwargs)
+        result = original(table, *args, **kwargs)
+        if of_table not in (None, table.name):
+            return result
         if losing:
             shutil.rmtree(folder_of(table) / losing)
         raise Stopped("stopped on purpose")

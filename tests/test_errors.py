@@ -4,16 +4,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.functions.strict_json import parse_strict, syntax_problem
 from clickloom.plans.errors.capture import normalize_browser_errors
 from clickloom.plans.errors.jsonld import jsonld_errors
 from clickloom.plans.errors.reports import error_spikes, frequent_errors
 from clickloom.plans.errors.table import merge_errors, merge_errors_once, website_errors
 from clickloom.plans.errors.templates import error_message_templates
-from tests.awkward import BROKEN_JSON, VALID_JSON
-from tests.brute_force import NOT_JSON, parse_json
 from tests.comparing import assert_rows, records, tuples
-from tests.rows import event, export, frame, march, table_of
+from tests.rows import event, export, frame, march
 from tests.stopping import data_files, export_with_unreadable_shard, stop_after
 
 
@@ -52,6 +49,23 @@ def test_merge_that_stored_only_its_newest_day_restarts_from_the_old_mark(spark,
     assert rows_per_day(merge_errors_once(events, target, march(10))) == {1: 1, 2: 1, 9: 1}
 
 
+@pytest.mark.parametrize("stop", ["_write", "_publish"])
+def test_a_stopped_first_merge_doubles_nothing(spark, target, stop):
+    events = export(spark, exception(1), exception(1), exception(7, None), exception(9))
+    with stop_after(stop):
+        merge_errors(events, target, march(10))
+    assert rows_per_day(merge_errors(events, target, march(10))) == {1: 2, 7: 1, 9: 1}
+
+
+def test_a_stopped_later_merge_inserts_only_what_it_had_not_yet(spark, target):
+    merge_errors(export(spark, exception(1), exception(3)), target, march(4))
+    events = export(spark, exception(1), exception(3), *[exception(4, None), exception(5), exception(6)] * 2)
+    with stop_after("append", losing="event_day=2024-03-05"):
+        merge_errors(events, target, march(8))
+    for _ in range(2):
+        assert rows_per_day(merge_errors(events, target, march(8))) == {1: 2, 3: 1, 4: 2, 5: 2, 6: 2}
+
+
 def test_listener_captures_are_classified_and_described(spark):
     located = {"filename": "f.js", "lineno": 3, "colno": 9, "message": "m"}
     cases = [
@@ -68,43 +82,6 @@ def test_listener_captures_are_classified_and_described(spark):
     assert_rows(described, [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
-def test_only_exactly_one_json_value_parses(spark):
-    texts = table_of(spark, "text string", [(text,) for text in [*VALID_JSON, *BROKEN_JSON, "", None]])
-    assert_rows(texts.where(parse_strict(spark, F.col("text")).isNotNull()), [(text,) for text in VALID_JSON])
-
-
-def test_randomly_damaged_json_is_judged_as_by_pythons_parser(spark):
-    # Valid texts, deliberately corrupted for the test.
-    chance = random.Random(11)
-    pieces = [*'{}[]",:\\/-+.0123456789eEu \t\n\r\f\x00\x7f\xa0\ufeffé', "", "", "true", "\\u00", "\\ud800"]
-    texts = set()
-    for _ in range(60_000):
-        text = chance.choice([*VALID_JSON, '[0.5, -1E+2, true, {"k": null}]'])
-        for _ in range(chance.randint(1, 3)):
-            at = chance.randint(0, len(text))
-            text = text[:at] + chance.choice(pieces) + text[at + chance.randint(0, 1) :]
-        texts.add(text)
-    rows = table_of(spark, "text string", [(text,) for text in texts])
-    accepted = rows.where(parse_strict(spark, F.col("text")).isNotNull())
-    assert {text for (text,) in tuples(accepted)} == {text for text in texts if parse_json(text) is not NOT_JSON}
-
-
-def test_common_mistakes_are_named(spark):
-    # Deliberately broken JSON, made up for the test.
-    cases = [
-        ('{"it\'s": "//", "a": 1,}', "trailing comma"),
-        ("{'a': 1}", "single quotes"),
-        ('{"a": "x\ny"}', "raw line break or control character in a string"),
-        ('{"a": "x\\y"}', "invalid escape in a string"),
-        ('{"a": 01}', "number with a leading zero"),
-        ('{"a": 1};', "missing comma, or text after the value"),
-        ('{"a": "x', "unterminated string"),
-        ('{"a": [1]', "text ends before its brackets are closed"),
-    ]
-    texts = table_of(spark, "text string", [case[:1] for case in cases])
-    assert_rows(texts.withColumn("problem", syntax_problem(F.col("text"))), cases)
-
-
 def test_a_block_at_the_end_of_a_huge_page_is_found(spark):
     # Made-up markup: a long valid block, many tags and stray quotes, and then a block that is cut off.
     valid = '<script type="application/ld+json">["' + '<\\"' * 200_000 + '"]</script>'

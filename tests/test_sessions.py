@@ -2,6 +2,8 @@ from datetime import UTC, date
 
 import pytest
 
+from clickloom.plans.export.shards import write_shards
+from clickloom.plans.replay import replay
 from clickloom.plans.sessions.attribution import channel_removal_effects, revenue_attribution
 from clickloom.plans.sessions.audits import inactivity_sessions, session_drift
 from clickloom.plans.sessions.checkout import abandoned_carts, ordered_funnel
@@ -11,13 +13,15 @@ from clickloom.plans.sessions.table import (
     build_sessions,
     expire_partitions,
     refresh_sessions,
+    session_index_table,
     sessions_table,
     set_retention,
     upsert_sessions,
 )
+from clickloom.sources.inputs import read_export
 from tests.comparing import assert_rows, records
-from tests.rows import entry, event, export, march
-from tests.stopping import data_files, export_with_unreadable_shard, stop_after
+from tests.rows import entry, event, export, march, table_of
+from tests.stopping import data_files, export_with_unreadable_shard, make_unreadable, stop_after
 
 
 def daily_views(*days: int) -> list[dict]:
@@ -103,7 +107,7 @@ def test_refresh_that_stops_midway_loses_no_day(spark, target):
 @pytest.mark.parametrize("job", [refresh_sessions, upsert_sessions])
 def test_first_load_that_stops_midway_starts_over(spark, target, job):
     events = export(spark, *daily_views(1, 9))
-    with stop_after("append"):
+    with stop_after("_write", of_table="user_sessions"):
         job(events, target, march(9, 22))
     assert_rows(views_per_session(job(events, target, march(9, 22))), [(1, 1), (9, 1)])
 
@@ -141,6 +145,46 @@ def test_upsert_equals_a_rebuild_and_touches_only_what_changed(spark, target):
     assert {name[16:26] for name in before & data_files(table)} == {"2024-03-01", "2024-03-06"}
 
 
+def test_upsert_opens_no_untouched_shard_and_no_old_part_of_its_index(spark, target):
+    def visit(day: int, at_day: int, **fields) -> dict:
+        return event("page_view", march(at_day, 10), session=day * 86_400, **fields)
+
+    shards = write_shards(export(spark, visit(1, 1), visit(15, 15), visit(16, 16)), target)
+    upsert_sessions(read_export(spark, shards.folder), target, march(17))
+    make_unreadable(shards, "20240301")
+    make_unreadable(session_index_table(target), "0")
+    shards.append(export(spark, visit(15, 18), visit(16, 16, loaded_at=march(18).replace(tzinfo=UTC))))
+    for run_day in (19, 20):
+        table = upsert_sessions(read_export(spark, shards.folder), target, march(run_day))
+        assert_rows(views_per_session(table), [(86_400, 1), (15 * 86_400, 2), (16 * 86_400, 2)])
+    assert session_index_table(target).read({"2"}).count() == 3
+
+
+def test_upsert_reads_unchanged_files_again_if_it_saw_only_a_part_of_them(spark, target):
+    late = event("page_view", march(1, 10), loaded_at=march(8).replace(tzinfo=UTC))
+    events = read_export(spark, write_shards(export(spark, *daily_views(1), late), target).folder)
+    stored = replay(upsert_sessions, events, target, [march(5), march(9)])
+    assert_rows(stored.select("session_page_view_count"), [(2,)])
+
+
+def test_only_listed_visits_enter_the_rollup(spark, capsys):
+    only = table_of(spark, "user_pseudo_id string, ga_session_id bigint", [("v", 2)])
+    sessions = user_sessions(export(spark, *daily_views(1, 2, 2)), march(3), only)
+    sessions.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+    assert_rows(sessions.select("ga_session_id", "session_page_view_count"), [(2, 2)])
+
+
+def test_a_later_refresh_opens_no_old_partition_of_the_table(spark, target):
+    events = export(spark, *daily_views(1, 7, 8))
+    for run_day in (8, 9):
+        table = refresh_sessions(events, target, march(run_day, 22))
+    make_unreadable(table, "2024-03-01")
+    table = refresh_sessions(export(spark, *daily_views(1, 7, 8, 10)), target, march(10, 22))
+    assert table.partitions() == {"2024-03-01", "2024-03-07", "2024-03-08", "2024-03-10"}
+
+
 def test_retention_stays_with_the_table_and_drops_whole_days(spark, target):
     events = export(spark, *daily_views(1, 2, 3, 9))
     table = build_sessions(events, target, march(9))
@@ -189,5 +233,17 @@ def test_attribution_looks_back_exactly_thirty_days(spark):
     assert_rows(credits, [("first", 90.0, 0.0, 30.0), ("last", 0.0, 90.0, 30.0), ("(none)", 0.0, 0.0, 30.0)])
 
 
+@pytest.mark.parametrize("absurd", [1e18, float("nan"), float("inf")])
+def test_an_absurd_purchase_does_not_spoil_a_later_ones_credit(spark, absurd):
+    events = export(
+        spark,
+        event("page_view", march(1), session=1, medium="early"),
+        event("purchase", march(1), session=1, usd=absurd),
+        event("page_view", march(2), session=2, medium="later"),
+        event("purchase", march(2), session=2, usd=50.0),
+    )
+    assert_rows(revenue_attribution(user_sessions(events)).where("medium = 'later'"), [("later", 0.0, 50.0, 25.0)])
+
+
 def test_no_channel_has_an_effect_if_nothing_is_won(spark):
     assert_rows(channel_removal_effects(user_sessions(export(spark, *daily_views(1, 2)))), [("(none)", 0.0, 0.0)])
