@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.times import seconds_between, utc_date
+from clickloom.functions.times import SECOND, from_micros, seconds_between, utc_date
 from clickloom.functions.values import is_finite
+from clickloom.operators.joins import skew_join
 from clickloom.plans.errors.calls import has_failed, is_request
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.vitals.readings import metric_status
+from clickloom.scratch import spooled
 from clickloom.sources.inputs import stream_table
+from clickloom.sources.live_table import LiveTable
 from clickloom.sources.warehouse import Table, Warehouse
-from clickloom.streaming.runner import append_to, upsert_into, with_lateness
+from clickloom.streaming.runner import start_stream, upsert_into, with_lateness
 
+# An error belongs to its page load from a minute before the start, as clocks differ, until an hour after.
+EARLIEST_ERROR_SECONDS, LATEST_ERROR_SECONDS = -60, 3_600
+PAGE_CONTEXT = ["user_pseudo_id", "page_location", "page_type", "device_category"]
 
-def alerts_table(target: Warehouse) -> Table:
+
+def alerts_table(target: Warehouse) -> LiveTable:
     """The table of `start_request_error_alerts`."""
-    return target.table("live_request_alerts", partition_by=EVENT_DAY)
+    return LiveTable(target, "live_request_alerts", EVENT_DAY, ["window_start"])
 
 
 def start_request_error_alerts(
@@ -47,12 +54,12 @@ def start_request_error_alerts(
         "window_start",
     )
     is_alert = (F.col("failures") >= min_failures) & (F.col("failure_rate") >= min_failure_rate)
-    return upsert_into(alerts_table(target), windows, ["window_start"], interval, only=is_alert)
+    return upsert_into(alerts_table(target), windows, interval, only=is_alert)
 
 
-def latest_vitals_table(target: Warehouse) -> Table:
+def latest_vitals_table(target: Warehouse) -> LiveTable:
     """The table of `start_latest_vitals`, partitioned by the day of an instance's first report."""
-    return target.table("live_latest_vitals", partition_by="first_reported_on")
+    return LiveTable(target, "live_latest_vitals", "first_reported_on", ["metric_name", "metric_id"])
 
 
 def start_latest_vitals(
@@ -80,7 +87,7 @@ def start_latest_vitals(
             utc_date("first_reported_at").alias("first_reported_on"),
         )
     )
-    return upsert_into(latest_vitals_table(target), instances, ["metric_name", "metric_id"], interval)
+    return upsert_into(latest_vitals_table(target), instances, interval)
 
 
 def errors_in_context_table(target: Warehouse) -> Table:
@@ -88,55 +95,75 @@ def errors_in_context_table(target: Warehouse) -> Table:
     return target.table("live_errors_in_context", partition_by=EVENT_DAY)
 
 
+def context_input_tables(target: Warehouse) -> tuple[Table, Table]:
+    """The errors that `start_errors_with_page_context` could not match at once, and all page loads that it saw."""
+    return target.table("unmatched_errors", EVENT_DAY), target.table("seen_page_loads", EVENT_DAY)
+
+
 def start_errors_with_page_context(
-    errors: DataFrame,
-    loads: DataFrame,
-    target: Warehouse,
-    interval: str | None = None,
-    max_lateness: str | None = None,
-    salts: int = 4,
+    errors: DataFrame, loads: DataFrame, target: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each error together with its page load, whichever arrives first.
+    """Append each error together with its page load, whichever arrives first and however late the other is.
 
-    An error belongs to its load from a minute before the start, as clocks differ, until an hour after. A page
-    stuck in a loop floods one load with errors, so they are spread over `salts` partitions; each load is held
-    in state that many times.
+    The stream has no state. Loads and unmatched errors are stored by day, each once, and a batch is joined to the
+    days that its rows can match. A page stuck in a loop floods one load with errors; `skew_join` spreads those.
     """
-    salted_errors = with_lateness(errors, "occurred_at", max_lateness).select(
-        "error_id", "load_id", "occurred_at", F.pmod(F.hash("error_id"), F.lit(salts)).alias("salt")
-    )
-    context = ["user_pseudo_id", "page_location", "page_type", "device_category"]
-    salted_loads = with_lateness(loads, "started_at", max_lateness).select(
-        "load_id", "started_at", *context, F.explode(F.lit(list(range(salts)))).alias("salt")
-    )
+    joined, (unmatched_errors, seen_loads) = errors_in_context_table(target), context_input_tables(target)
+    errors = with_event_day(errors.select("error_id", "load_id", "occurred_at"), "occurred_at")
+    loads = with_event_day(loads.select("load_id", "started_at", *PAGE_CONTEXT), "started_at")
+
+    def store(batch: DataFrame) -> None:
+        new_errors = batch.where("occurred_at IS NOT NULL").select(*errors.columns)
+        new_loads = batch.where("started_at IS NOT NULL").select(*loads.columns)
+        seen_loads.insert_missing(new_loads, ["load_id"])
+        waiting = _days_near(unmatched_errors, new_loads, "started_at", EARLIEST_ERROR_SECONDS, LATEST_ERROR_SECONDS)
+        known = _days_near(seen_loads, new_errors, "occurred_at", -LATEST_ERROR_SECONDS, -EARLIEST_ERROR_SECONDS)
+        with spooled(_in_context(new_errors, known).unionByName(_in_context(waiting, new_loads))) as matches:
+            joined.insert_missing(matches, ["error_id"])
+            unmatched_errors.insert_missing(new_errors.join(matches, "error_id", "left_anti"), ["error_id"])
+
+    unmatched_errors.create_if_absent(errors.schema)
+    joined.create_if_absent(_context_columns(errors.join(loads, "load_id")).schema)
+    both = errors.unionByName(loads, allowMissingColumns=True).where("load_id IS NOT NULL")
+    return start_stream(both, joined, store, interval)
+
+
+def _days_near(table: Table, rows: DataFrame, instant: str, *seconds: int) -> DataFrame:
+    """The table's rows of the days on which any of the `rows` lies when moved by one of the `seconds`."""
+    days = [utc_date(from_micros(F.try_add(F.unix_micros(instant), F.lit(shift * SECOND)))) for shift in seconds]
+    return table.read(table.partitions_of(rows.select(F.explode(F.array(*days)).alias(EVENT_DAY))))
+
+
+def _in_context(errors: DataFrame, loads: DataFrame) -> DataFrame:
+    return _context_columns(skew_join(errors.drop(EVENT_DAY), loads, ["load_id"]))
+
+
+def _context_columns(pairs: DataFrame) -> DataFrame:
     elapsed = seconds_between(F.unix_micros("started_at"), F.unix_micros("occurred_at"))
-    joined = with_event_day(
-        salted_errors.dropDuplicates(["error_id", "occurred_at"])
-        .join(salted_loads, ["load_id", "salt"])
-        .where("occurred_at >= started_at - INTERVAL 1 MINUTE AND occurred_at <= started_at + INTERVAL 60 MINUTES")
-        .select("error_id", "load_id", "occurred_at", *context, elapsed.alias("seconds_since_load")),
-        "occurred_at",
-    )
-    return append_to(errors_in_context_table(target), joined, ["error_id"], interval)
+    in_time = pairs.where(elapsed.between(EARLIEST_ERROR_SECONDS, LATEST_ERROR_SECONDS))
+    columns = ["error_id", "load_id", "occurred_at", *PAGE_CONTEXT, elapsed.alias("seconds_since_load")]
+    return with_event_day(in_time.select(*columns), "occurred_at")
 
 
-def query_stream_request_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_stream_request_error_alerts(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Stream the browser calls into the alerts table and return it."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     start_request_error_alerts(stream_table(spark, sf_dir, "browser_calls"), target).awaitTermination()
     return alerts_table(target).read().drop(EVENT_DAY)
 
 
-def query_stream_latest_vitals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_stream_latest_vitals(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Stream the vitals reports into the table of latest values and return it."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     start_latest_vitals(stream_table(spark, sf_dir, "vitals_reports"), target).awaitTermination()
     return latest_vitals_table(target).read().drop("first_reported_on")
 
 
-def query_stream_errors_with_page_context(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_stream_errors_with_page_context(
+    spark: SparkSession, sf_dir: str, target: Warehouse | None = None
+) -> DataFrame:
     """Join the error stream to the page-load stream and return the stored rows."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     errors, loads = stream_table(spark, sf_dir, "browser_errors"), stream_table(spark, sf_dir, "page_loads")
     start_errors_with_page_context(errors, loads, target).awaitTermination()
     return errors_in_context_table(target).read().drop(EVENT_DAY)

@@ -11,6 +11,7 @@ from clickloom.plans.event_tables import EVENT_DAY, event_time_columns, with_eve
 from clickloom.plans.pages.missing import is_missing_page
 from clickloom.plans.sessions.rollup import aggregate_sessions, stage_count
 from clickloom.sources.inputs import stream_table
+from clickloom.sources.live_table import LiveTable
 from clickloom.sources.warehouse import Table, Warehouse
 from clickloom.streaming.runner import append_to, upsert_into, with_lateness
 
@@ -41,9 +42,9 @@ def start_website_errors(events: DataFrame, target: Warehouse, interval: str | N
     return append_to(live_errors_table(target), errors, ERROR_KEY, interval)
 
 
-def live_sessions_table(target: Warehouse) -> Table:
+def live_sessions_table(target: Warehouse) -> LiveTable:
     """The table of `start_user_sessions`."""
-    return target.table("live_user_sessions", partition_by="session_date")
+    return LiveTable(target, "live_user_sessions", "session_date", VISIT)
 
 
 def start_user_sessions(events: DataFrame, target: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -60,12 +61,12 @@ def start_user_sessions(events: DataFrame, target: Warehouse, interval: str | No
         from_micros(F.col("last_at")).alias("session_end_timestamp"),
         *facts,
     )
-    return upsert_into(live_sessions_table(target), sessions, VISIT, interval)
+    return upsert_into(live_sessions_table(target), sessions, interval)
 
 
-def hourly_traffic_table(target: Warehouse) -> Table:
+def hourly_traffic_table(target: Warehouse) -> LiveTable:
     """The table of `start_hourly_traffic`."""
-    return target.table("live_hourly_traffic", partition_by=EVENT_DAY)
+    return LiveTable(target, "live_hourly_traffic", EVENT_DAY, ["hour_start", "device_category"])
 
 
 def start_hourly_traffic(
@@ -91,25 +92,25 @@ def start_hourly_traffic(
         .select(F.col("hour.start").alias("hour_start"), "device_category", *counts, "visitors"),
         "hour_start",
     )
-    return upsert_into(hourly_traffic_table(target), hours, ["hour_start", "device_category"], interval)
+    return upsert_into(hourly_traffic_table(target), hours, interval)
 
 
-def query_stream_website_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_stream_website_errors(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Stream the export into the error table and return it."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     start_website_errors(stream_table(spark, sf_dir, "export_events"), target).awaitTermination()
     return live_errors_table(target).read().drop(EVENT_DAY)
 
 
-def query_stream_user_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_stream_user_sessions(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Stream the export into the sessions table and return it."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     start_user_sessions(stream_table(spark, sf_dir, "export_events"), target).awaitTermination()
     return live_sessions_table(target).read()
 
 
-def query_stream_hourly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_stream_hourly_traffic(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Stream the export into the hourly counts and return them."""
-    target = Warehouse.scratch(spark)
+    target = target or Warehouse.scratch(spark)
     start_hourly_traffic(stream_table(spark, sf_dir, "export_events"), target).awaitTermination()
     return hourly_traffic_table(target).read().drop(EVENT_DAY)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.scratch import spooled
 from clickloom.session import is_local, shuffle_partitions, temporary_settings
+from clickloom.sources.live_table import LiveTable
 from clickloom.sources.warehouse import Table
 
 # The default on a cluster, where a stream that drops nothing as late keeps more state than fits on the heap.
@@ -22,7 +23,11 @@ DISK_STATE = {
 
 
 def start_stream(
-    rows: DataFrame, table: Table, store: Callable[[DataFrame], None], interval: str | None, mode: str = "append"
+    rows: DataFrame,
+    table: Table | LiveTable,
+    store: Callable[[DataFrame], None],
+    interval: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to `store`, which may get one again after a restart. The checkpoint lies beside `table`."""
 
@@ -57,15 +62,11 @@ def append_to(table: Table, rows: DataFrame, keys: Sequence[str], interval: str
 
 
 def upsert_into(
-    table: Table, totals: DataFrame, keys: Sequence[str], interval: str | None, only: Column | None = None
+    table: LiveTable, totals: DataFrame, interval: str | None, only: Column | None = None
 ) -> StreamingQuery:
     """Keep the table equal to a streaming aggregate, or to those of its rows that currently meet `only`."""
-
-    def store(changed: DataFrame) -> None:
-        table.upsert(changed if only is None else changed.where(only), keys, replacing=changed)
-
     table.create_if_absent(totals.schema)
-    return start_stream(totals, table, store, interval, "update")
+    return start_stream(totals, table, lambda changed: table.upsert(changed, only), interval, "update")
 
 
 def with_lateness(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:

@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.comparing import assert_rows, run_statement
 from tests.rows import event, export, march, write_source
-from tests.stopping import stop_after
+from tests.stopping import data_files, make_unreadable, stop_after
 
 TABLES = awkward_tables(seed=2)
 
@@ -25,15 +25,15 @@ STREAMS = {
         "insert_missing",
         ["export_events"],
     ),
-    "stream_user_sessions": (events.start_user_sessions, events.live_sessions_table, "upsert", ["export_events"]),
-    "stream_hourly_traffic": (events.start_hourly_traffic, events.hourly_traffic_table, "upsert", ["export_events"]),
+    "stream_user_sessions": (events.start_user_sessions, events.live_sessions_table, "append", ["export_events"]),
+    "stream_hourly_traffic": (events.start_hourly_traffic, events.hourly_traffic_table, "append", ["export_events"]),
     "stream_request_error_alerts": (
         browser.start_request_error_alerts,
         browser.alerts_table,
-        "upsert",
+        "append",
         ["browser_calls"],
     ),
-    "stream_latest_vitals": (browser.start_latest_vitals, browser.latest_vitals_table, "upsert", ["vitals_reports"]),
+    "stream_latest_vitals": (browser.start_latest_vitals, browser.latest_vitals_table, "append", ["vitals_reports"]),
     "stream_errors_with_page_context": (
         browser.start_errors_with_page_context,
         browser.errors_in_context_table,
@@ -66,7 +66,7 @@ def test_stream_survives_any_order_and_a_repeated_batch(spark, target, tmp_path,
     assert_rows(open_table(target).read().select(expected.schema.names), expected)
 
 
-@pytest.mark.parametrize("name", list(STREAMS)[2:])
+@pytest.mark.parametrize("name", list(STREAMS)[2:5])
 def test_a_generous_lateness_limit_changes_nothing(spark, target, awkward_source, name):
     start, open_table, _, inputs = STREAMS[name]
     start(
@@ -87,6 +87,42 @@ def test_a_lateness_limit_frees_state_and_ignores_older_rows(spark, target, tmp_
     )
 
 
+def test_a_late_event_costs_one_row_and_rewrites_no_day(spark, target, tmp_path):
+    def stream(*rows: dict):
+        source = write_source(tmp_path, export_events=list(rows))
+        events.start_user_sessions(stream_table(spark, source, "export_events"), target).awaitTermination()
+        return events.live_sessions_table(target)
+
+    stream(*[event("page_view", march(1 + number % 9), session=number) for number in range(90)]).compact()
+    settled = data_files(events.live_sessions_table(target).settled)
+    table = stream(event("page_view", march(1, 1), session=0))
+    assert data_files(table.settled) == settled
+    assert table.changes.read().count() == 1
+    assert_rows(table.read().groupBy("session_page_view_count").count(), [(1, 89), (2, 1)])
+
+
+def test_errors_meet_their_load_across_midnight_and_only_near_days_are_read(spark, target, tmp_path, hot_keys):
+    def stream(errors: list[tuple], loads: list[tuple]):
+        source = write_source(
+            tmp_path,
+            browser_errors=[dict(zip(["error_id", "load_id", "occurred_at"], error)) for error in errors],
+            page_loads=[dict(zip(["load_id", "started_at"], load)) for load in loads],
+        )
+        inputs = [stream_table(spark, source, table) for table in ("browser_errors", "page_loads")]
+        query = browser.start_errors_with_page_context(*inputs, target)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+
+    flood = [(100 + number, 2, march(6, 0, 30)) for number in range(20)]
+    stream([*flood, (1, 2, march(6, 0, 30, 1e-6))], [(1, march(1)), (3, march(9))])
+    _, loads = browser.context_input_tables(target)
+    make_unreadable(loads, "2024-03-01")
+    stream([flood[0], (2, 3, march(9, 0, -1)), (3, 3, march(9, 0, -1, -1e-6))], [(2, march(5, 23, 30)), (3, march(9))])
+    matched = browser.errors_in_context_table(target).read().select("error_id", "seconds_since_load")
+    assert_rows(matched, [(2, -60.0), *[(error[0], 3600.0) for error in flood]])
+    assert_rows(loads.read(loads.partitions() - {"2024-03-01"}).select("load_id"), [(2,), (3,)])
+
+
 def test_late_successes_withdraw_an_alert(spark, target, tmp_path):
     def alerts_after(ids: range, status: int) -> int:
         at = march(1, 12)

@@ -3,6 +3,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.sources import live_table
+from clickloom.sources.live_table import LiveTable
 from clickloom.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.rows import table_of
@@ -48,6 +50,72 @@ def test_overwrite_replaces_columns_partitions_and_properties(table, rows):
     assert {name.split("/")[0] for name in data_files(table)} == {"day=b"}
 
 
+def test_a_failed_overwrite_leaves_rows_columns_and_marks_and_no_files(spark, target, table, rows):
+    before = data_files(table)
+    failing = rows(("b", 1, ""), ("z", 0, "")).repartition(2).selectExpr("day", "1 DIV id AS ratio")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.overwrite(failing, description="Version 2")
+    assert_rows(spark.sql(f"SELECT day, id, note FROM {target.namespace}.notes"), STORED)
+    assert spark.catalog.getTable(table.identifier).description == "Version 1"
+    assert target.table("notes", partition_by="day").properties == {"description": "Version 1"}
+    assert data_files(table) == before
+    assert not list(folder_of(table).parent.glob("_staging/*"))
+
+
+@pytest.mark.parametrize("is_catalog_lost", [False, True])
+def test_readers_see_the_whole_new_table_while_its_folder_is_refilled(spark, target, table, rows, is_catalog_lost):
+    replacement = [("b", 8, "new"), ("d", 9, "new")]
+    with stop_after("_swap", losing="day=b"):
+        table.overwrite(rows(*replacement), description="Version 2")
+    if is_catalog_lost:
+        spark.sql(f"DROP TABLE {table.identifier}")
+    reopened = target.table("notes", partition_by="day")
+    assert_rows(reopened.read(), replacement)
+    assert spark.catalog.getTable(table.identifier).description == "Version 2"
+
+    reopened.append(rows(("e", 10, "new")))
+    assert_rows(spark.read.parquet(table.folder).select("day", "id", "note"), [*replacement, ("e", 10, "new")])
+    assert [entry.name for entry in spark.catalog.listTables(target.namespace) if not entry.isTemporary] == ["notes"]
+
+
+def test_a_first_write_that_stops_publishes_nothing_and_its_files_do_not_return(spark, target, rows):
+    with stop_after("_write"):
+        target.table("notes", partition_by="day").overwrite(rows(*STORED))
+    notes = target.table("notes", partition_by="day")
+    assert not notes.exists and not spark.catalog.tableExists(notes.identifier)
+    notes.append(rows(("b", 9, "new")))
+    assert_rows(notes.read(), [("b", 9, "new")])
+
+
+def test_a_temporary_warehouse_leaves_nothing(spark, rows):
+    with Warehouse.temporary(spark) as warehouse:
+        notes = warehouse.table("notes", partition_by="day")
+        notes.overwrite(rows(*STORED))
+    assert not folder_of(notes).parent.exists() and not spark.catalog.databaseExists(warehouse.namespace)
+
+
+@pytest.mark.parametrize("stop", ["_swap", "upsert"])
+def test_a_live_table_reads_the_same_before_during_and_after_compaction(target, rows, monkeypatch, stop):
+    def opened() -> LiveTable:
+        return LiveTable(target, "notes", "day", ["id"])
+
+    monkeypatch.setattr(live_table, "BATCHES_PER_COMPACTION", 2)
+    opened().create_if_absent(rows().schema)
+    for batch in (STORED[:2], [*STORED[2:], ("c", None, "old")], [("b", 4, "moved"), ("b", 2, "newer")]):
+        opened().upsert(rows(*batch))
+    assert opened().settled.read().count() == 5
+    last_batch, only = rows(("b", 2, "newest"), ("b", 3, "gone"), ("c", None, "new")), F.col("note") != "gone"
+    expected = [("a", 1, "old"), ("b", 2, "newest"), ("b", 4, "moved"), ("c", None, "new")]
+
+    with stop_after(stop):
+        opened().upsert(last_batch, only)
+    assert_rows(opened().read(), expected)
+    opened().upsert(last_batch, only)
+    assert_rows(opened().read(), expected)
+    assert_rows(opened().settled.read(), expected)
+    assert not data_files(opened().changes)
+
+
 def test_partition_values_may_be_null_or_need_escaping(spark, tmp_path, rows):
     odd = Warehouse(spark, str(tmp_path / "it's hourly")).table("odd", partition_by="day")
     odd.append(rows((None, 1, ""), ("a/b=c %41'", 2, ""), ("007", 3, "")))
