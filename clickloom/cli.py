@@ -3,15 +3,17 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.times import as_utc
+from clickloom.functions.times import as_utc, event_date
 from clickloom.plans.build import REPORT_TABLES, build_report_tables
 from clickloom.plans.errors.table import merge_errors, merge_errors_once
 from clickloom.plans.export.ingest import ingest_export_lines
-from clickloom.plans.export.shards import deduplicate_export, reconcile_intraday
+from clickloom.plans.export.shards import deduplicate_export, reconcile_intraday, shard_table
+from clickloom.plans.export.validation import validate_export, validation_report
+from clickloom.plans.pages.load_facts import INPUT_TABLES, build_page_load_facts
 from clickloom.plans.sessions.table import (
     expire_partitions,
     refresh_sessions,
@@ -19,9 +21,17 @@ from clickloom.plans.sessions.table import (
     set_retention,
     upsert_sessions,
 )
+from clickloom.plans.visitors.erasure import erase_accounts
 from clickloom.registry import named_queries
 from clickloom.session import build_session
-from clickloom.sources.inputs import read_dump_lines, read_export, require_export_columns, stream_table, table_path
+from clickloom.sources.inputs import (
+    read_checked_export,
+    read_dump_lines,
+    read_events,
+    read_table,
+    stream_table,
+    table_path,
+)
 from clickloom.sources.warehouse import Warehouse
 from clickloom.streaming import browser, events, notifications
 
@@ -41,8 +51,7 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace, needs_load_times: bool = False) -> DataFrame:
-    require_export_columns(spark, args.source, optional=[] if needs_load_times else ["loaded_at"])
-    return read_export(spark, args.source)
+    return read_checked_export(spark, args.source, optional=[] if needs_load_times else ["loaded_at"])
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +103,26 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     report.groupBy().sum("kept_events", "dropped_events").show()
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the export's sound events, and quarantine the others with their faults."""
+    target = _target(spark, args)
+    validate_export(_export(spark, args), target)
+    validation_report(target).groupBy("faults").sum("event_count").show(truncate=False)
+
+
+def _page_load_facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build one row per page load from what browsers captured."""
+    build_page_load_facts(*[read_table(spark, args.source, table) for table in INPUT_TABLES], _target(spark, args))
+
+
+def _erase_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase accounts from a copy of the export and from the sessions and vitals tables beside it."""
+    export = shard_table(_target(spark, args), args.export_table)
+    if not export.exists:
+        raise SystemExit(f"there is no table {args.export_table} in {args.target}")
+    erase_accounts(spark.read.text(args.source).toDF("user_id"), export, args.run_time)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current as files land."""
     start, tables = _STREAMS[args.name]
@@ -119,11 +148,37 @@ def _reload_shards(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
-    result = named_queries()[args.name](spark, args.source)
-    if args.output:
-        result.write.format(args.format).option("header", True).save(args.output)
-    else:
-        result.show(truncate=60)
+    query = named_queries()[args.name]
+    with Warehouse.temporary(spark) as scratch:
+        result = query(spark, args.source, **_query_options(spark, args, query, scratch))
+        if args.output:
+            result.write.format(args.format).option("header", True).save(args.output)
+        else:
+            result.show(truncate=60)
+
+
+def _query_options(spark: SparkSession, args: argparse.Namespace, query: Callable, scratch: Warehouse) -> dict:
+    """The arguments for a query's dates, times and warehouse. Its default dates suit only the sample tables."""
+    offered = {
+        date: ("--date", args.date),
+        datetime: ("--run-time", args.run_time and args.run_time[-1]),
+        Sequence[datetime]: ("--run-time", args.run_time),
+        Warehouse | None: ("--target", _target(spark, args) if args.target else scratch),
+    }
+    unused = {"--date": args.date, "--run-time": args.run_time, "--target": args.target}
+    options = {}
+    for name, parameter in inspect.signature(query).parameters.items():
+        if parameter.annotation in offered:
+            flag, options[name] = offered[parameter.annotation]
+            unused.pop(flag)
+            if options[name] is None:
+                raise SystemExit(f"the query {args.name} needs {flag}")
+    for flag, value in unused.items():
+        if value:
+            raise SystemExit(f"the query {args.name} has no use for {flag}")
+    if args.date and read_events(spark, args.source).where(event_date() < args.date).isEmpty():
+        raise SystemExit(f"there is nothing to learn from or report on: no event is dated before {args.date}")
+    return options
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -173,6 +228,10 @@ def _parser() -> argparse.ArgumentParser:
     job("ingest", _ingest, "the dump files")
     writer("deduplicate", _deduplicate, "the export's file or folder")
     writer("reconcile", _reconcile, "the export's file or folder")
+    writer("validate", _validate, "the export's file or folder")
+    writer("page-load-facts", _page_load_facts, "the folder of input tables")
+    erase = job("erase-accounts", _erase_accounts, "text files with one user id per line")
+    erase.add_argument("--export-table", required=True, help="the copy of the export, such as events_published")
 
     live = stream("stream", _stream)
     live.add_argument("name", choices=_STREAMS)
@@ -184,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "the folder of input tables")
     query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--date", type=date.fromisoformat, help="the first day that a model scores, or a scan's today")
+    query.add_argument("--run-time", type=datetime.fromisoformat, nargs="+", help="the times of the runs to replay")
+    query.add_argument("--target", help="a warehouse folder for the query's tables; without it, they are not kept")
+    query.add_argument("--namespace", help="its name in the catalog; by default derived from the folder")
     query.add_argument("--output", help="a new folder for the whole result")
     query.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
     return parser

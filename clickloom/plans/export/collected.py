@@ -78,17 +78,19 @@ def errors_to_export_events(
     return _as_export(exceptions, "occurred_at", params, zone, "error_id", "call_id")
 
 
-def query_vitals_to_export_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_vitals_to_export_events(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Write the vitals reports as export shards and read them back."""
+    target = target or Warehouse.scratch(spark)
     reports, loads = read_table(spark, sf_dir, "vitals_reports"), read_table(spark, sf_dir, "page_loads")
     events = vitals_to_export_events(reports, loads)
-    stored = write_shards(events, Warehouse.scratch(spark), "collected_vitals", rebalance=True).read()
+    stored = write_shards(events, target, "collected_vitals", rebalance=True).read()
     return stored.select("report_id", "event_name", "event_timestamp", "event_date", "user_pseudo_id", "event_params")
 
 
-def query_collected_website_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_collected_website_errors(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Write the errors that browsers captured as export shards, and return the error table's rows for them."""
+    target = target or Warehouse.scratch(spark)
     events = errors_to_export_events(
         *[read_table(spark, sf_dir, table) for table in ("browser_errors", "browser_calls", "page_loads")]
     )
-    return website_errors(write_shards(events, Warehouse.scratch(spark), "collected_errors", rebalance=True).read())
+    return website_errors(write_shards(events, target, "collected_errors", rebalance=True).read())

@@ -98,10 +98,11 @@ def deduplicate_export(events: DataFrame, target: Warehouse, name: str = "events
 
 
 def query_shard_range_scan(
-    spark: SparkSession, sf_dir: str, today: date = RUN_TIMES[-1].date(), days: int = 7
+    spark: SparkSession, sf_dir: str, today: date = RUN_TIMES[-1].date(), days: int = 7, target: Warehouse | None = None
 ) -> DataFrame:
     """Lay the export out as shards, and summarise a scan of all of them and two of the last `days` days."""
-    folder = write_shards(read_events(spark, sf_dir), Warehouse.scratch(spark)).folder
+    target = target or Warehouse.scratch(spark)
+    folder = write_shards(read_events(spark, sf_dir), target).folder
     first = shard_name(today - timedelta(days - 1))
     scans = {
         "all": read_export(spark, folder),
@@ -111,11 +112,13 @@ def query_shard_range_scan(
     return union_all([shard_summary(scan).select(F.lit(name).alias("scan_name"), "*") for name, scan in scans.items()])
 
 
-def query_intraday_shard_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_intraday_shard_reconcile(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Combine daily and intraday shards so that no day counts twice."""
-    return reconcile_intraday(read_events(spark, sf_dir), Warehouse.scratch(spark))
+    target = target or Warehouse.scratch(spark)
+    return reconcile_intraday(read_events(spark, sf_dir), target)
 
 
-def query_deduplicate_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_deduplicate_export(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Copy the export without repeated deliveries."""
-    return deduplicate_export(read_events(spark, sf_dir), Warehouse.scratch(spark))
+    target = target or Warehouse.scratch(spark)
+    return deduplicate_export(read_events(spark, sf_dir), target)

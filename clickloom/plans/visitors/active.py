@@ -42,6 +42,7 @@ def active_visitors(sketches: DataFrame, window_days: Sequence[int] = (1, 7, 28)
     )
 
 
-def query_approx_active_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_approx_active_visitors(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Store the daily sketches, and estimate daily, 7-day and 28-day visitors from them."""
-    return active_visitors(store_daily_visitors(read_events(spark, sf_dir), Warehouse.scratch(spark)).read())
+    target = target or Warehouse.scratch(spark)
+    return active_visitors(store_daily_visitors(read_events(spark, sf_dir), target).read())

@@ -44,6 +44,7 @@ def _merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def query_approx_vitals_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def query_approx_vitals_percentiles(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Store the daily sketches, and answer each week and the whole span from them."""
-    return weekly_percentiles(store_daily_sketches(read_events(spark, sf_dir), Warehouse.scratch(spark)).read())
+    target = target or Warehouse.scratch(spark)
+    return weekly_percentiles(store_daily_sketches(read_events(spark, sf_dir), target).read())

@@ -2,6 +2,7 @@ import json
 import shlex
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -34,6 +35,7 @@ def folder(spark, tmp_path) -> Path:
         ("merge-errors --once", "export_events.parquet", "website_errors_distinct", 2),
         ("deduplicate", "export_events.parquet", "events_distinct", 4),
         ("reconcile", "export_events.parquet", "events_reconciled", 8),
+        ("validate", "export_events.parquet", "events_published", 8),
         ("ingest", "events_20240301-0.json", "events_ingested", 1),
         ("stream user-sessions", "", "live_user_sessions", 2),
         ("stream hourly-traffic --max-lateness '30 days'", "", "live_hourly_traffic", 2),
@@ -63,6 +65,44 @@ def test_query_writes_its_result_but_never_over_existing_files(spark, folder):
         main(command)
 
 
+def test_queries_learn_from_current_data_or_say_what_they_need(spark, tmp_path):
+    events = [
+        event(name, datetime(2026, 5, day), medium, day, medium=medium)
+        for day in range(1, 21)
+        for name, medium in [("page_view", "email"), ("purchase", "email"), ("page_view", "social")]
+    ]
+    query = ["query", "purchase_propensity", "--source", write_source(tmp_path, export_events=events)]
+    main([*query, "--date", "2026-05-20", "--output", str(tmp_path / "scores")])
+    scores = dict(spark.read.parquet(str(tmp_path / "scores")).select("user_pseudo_id", "score").collect())
+    assert scores["social"] < 0.4 < 0.6 < scores["email"]
+    for options, message in [
+        ([], "needs --date"),
+        (["--date", "2026-05-01"], "nothing to learn from"),
+        (["--date", "2026-05-20", "--run-time", "2026-05-20"], "no use for --run-time"),
+    ]:
+        with pytest.raises(SystemExit, match=message):
+            main([*query, *options])
+
+
+def test_a_query_keeps_its_tables_only_in_a_target(spark, folder, target):
+    query = ["query", "website_errors_merge_once", "--source", str(folder), "--run-time", "2024-03-05", "2024-03-11"]
+    namespaces = spark.sql("SHOW NAMESPACES").count()
+    main(query)
+    assert spark.sql("SHOW NAMESPACES").count() == namespaces
+    main([*query, "--target", target.folder])
+    stored = spark.table(f"{target.namespace}.website_errors_distinct")
+    assert_rows(stored.select("last_updated"), [(march(5),), (march(11),)])
+
+
+def test_accounts_listed_in_a_file_are_erased(spark, tmp_path, target):
+    source = write_source(tmp_path, export_events=[event("a", march(1), user, user_id=user) for user in ("x", "y")])
+    requests, warehouse = tmp_path / "requests.txt", ["--target", target.folder]
+    requests.write_text("x\n\n")
+    main(["validate", "--source", f"{source}/export_events.parquet", *warehouse])
+    main(["erase-accounts", "--source", str(requests), "--export-table", "events_published", *warehouse])
+    assert_rows(spark.table(f"{target.namespace}.events_published").select("user_id"), [("y",)])
+
+
 def test_a_build_resumes_in_another_process(folder):
     build = ["build", "--source", str(folder / "export_events.parquet"), "--target", str(folder / "tables")]
     build += ["--run-time", "2024-03-10", "--tables", "missing_pages"]

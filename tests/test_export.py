@@ -10,11 +10,13 @@ from clickloom.plans.export.collected import query_collected_website_errors, vit
 from clickloom.plans.export.flatten import events_flatten
 from clickloom.plans.export.ingest import ingest_export_lines
 from clickloom.plans.export.shards import deduplicate_export, reconcile_intraday, shard_table, write_shards
+from clickloom.plans.export.validation import validate_export, validation_report, validation_tables
+from clickloom.plans.pages.load_facts import build_page_load_facts, load_fact_tables
 from clickloom.plans.vitals.summary import web_vitals_summary
 from clickloom.sources.inputs import read_dump_lines, read_events, read_export, read_shard_range, table_path
 from clickloom.sql import statement
 from tests.comparing import assert_rows, records, run_statement, tuples
-from tests.rows import event, export, frame, march
+from tests.rows import entry, event, export, frame, march
 from tests.stopping import export_with_unreadable_shard, stop_after
 
 
@@ -100,6 +102,53 @@ def test_dump_files_round_trip_and_loading_one_again_replaces_it(spark, shop_sou
     assert quarantine.read().isEmpty()
 
 
+def test_each_fault_is_named_and_checking_a_shard_again_replaces_it(spark, target):
+    twice = [entry("a", 1), entry("a", 1)]
+    sound = [
+        event("LCP", march(1), None, None, metric_id="", metric_value=0, session_engaged="-1.5"),
+        event("lcp", march(1), event_params=[entry(None, 1), entry(None, 2), entry("a", 1)], user_properties=twice[:1]),
+        event("scroll", march(2), event_params=None),
+    ]
+    faulty = [
+        (event("a", march(1), event_date="20240230"), "date"),
+        (event("a", march(1), event_timestamp=2**62, user_properties=twice), "date,repeated_key"),
+        (event("a", march(1), session="7", session_engaged=""), "session_id,engaged"),
+        (event("CLS", march(1), metric_id="m", metric_value=float("nan"), session_engaged="1."), "engaged,vital"),
+        (event("INP", march(1), metric_id=5, metric_value=1.0), "vital"),
+    ]
+    for _ in range(2):
+        validate_export(export(spark, *sound, *[row for row, _ in faulty]), target)
+    published, quarantined = validation_tables(target)
+    assert_rows(published.read(), export(spark, *sound))
+    assert_rows(quarantined.read().select("event_name", "faults"), [(row["event_name"], why) for row, why in faulty])
+
+    validate_export(export(spark, sound[0]), target)
+    assert_rows(validation_report(target), [(shard, "none", "published", 1) for shard in ("20240301", "20240302")])
+
+
+def test_captures_count_once_for_their_load_or_are_set_aside(spark, target, hot_keys):
+    loads = [{"load_id": 1, "started_at": march(1, 23)}, {"load_id": 2, "started_at": march(2)}]
+    values = [(1, 900.0), (1, 1200.0), (1, float("inf")), (9, 5.0)]
+    reports = [
+        {"report_id": number, "load_id": load, "metric_name": "LCP", "metric_value": value}
+        for number, (load, value) in enumerate(values)
+    ]
+    errors = [{"error_id": 1, "load_id": 1, "node_name": "IMG"}, {"error_id": 2, "load_id": 1, "node_name": ""}]
+    calls = [
+        {"call_id": 1, "load_id": 1, "transport": "fetch", "status": 0},
+        {"call_id": 2, "load_id": 1, "transport": "xhr", "ready_state": 4, "status": 0},
+        {"call_id": 4, "load_id": 1, "transport": "xhr", "ready_state": 3, "status": 500},
+        {"call_id": 3, "transport": "beacon"},
+    ]
+    captures = {"vitals_reports": reports, "browser_errors": errors, "browser_calls": calls}
+    inputs = [frame(spark, "page_loads", loads), *[frame(spark, table, rows * 2) for table, rows in captures.items()]]
+    facts = build_page_load_facts(*inputs, target)
+    assert facts.partitions() == {"2024-03-01", "2024-03-02"}
+    counts = facts.read().select("load_id", "lcp", "resource_errors", "script_errors", "requests", "failed_requests")
+    assert_rows(counts, [(1, 1200.0, 1, 1, 2, 1), (2, None, 0, 0, 0, 0)])
+    assert_rows(load_fact_tables(target)[1].read(), [("vitals_reports", 3, 9), ("browser_calls", 3, None)])
+
+
 def test_self_collected_vitals_feed_the_vitals_table(spark, target):
     report = {"report_id": 1, "load_id": 5, "reported_at": march(1, 14), "metric_name": "LCP", "metric_value": 1500.0}
     load = {"load_id": 5, "ga_session_id": 7, "page_location": "/a?b", "device_category": "mobile"}
@@ -143,7 +192,7 @@ def test_a_stopped_build_resumes_with_the_table_it_was_writing(spark, target):
     events = export(spark, *[event(name, march(1, 10)) for name in ("page_view", "page_view", "LCP", "exception")])
     source = write_shards(events, target).folder
     build_report_tables(source, target, march(2), ["user_sessions", "web_vitals_summary"])
-    with stop_after("append"):
+    with stop_after("_write"):
         build_report_tables(source, target, march(2))
     assert build_report_tables(source, target, march(2)) == ["missing_pages", "website_errors"]
     counts = [("user_sessions", 1), ("web_vitals_summary", 1), ("missing_pages", 2), ("website_errors", 1)]
