@@ -15,7 +15,9 @@ STAMPED_WITH_NOW = ("user_sessions", "web_vitals_summary")
 
 @pytest.mark.parametrize("name", statement_files())
 def test_query_matches_its_statement(spark, source, name):
+    settings = spark.conf.getAll
     result = QUERIES[name](spark, source)
+    assert spark.conf.getAll == settings
     if name in STAMPED_WITH_NOW:
         assert result.select("last_updated").dropna().distinct().count() == 1
         result = result.drop("last_updated")
@@ -40,7 +42,9 @@ def test_query_matches_its_statement(spark, source, name):
 def test_query_matches_brute_force(spark, source, name):
     expected = getattr(brute_force, name)(source)
     assert expected
+    settings = spark.conf.getAll
     assert_rows(QUERIES[name](spark, source), expected, tolerance=1e-7)
+    assert spark.conf.getAll == settings
 
 
 def test_jsonld_errors_match_an_html_parser(spark, source):
