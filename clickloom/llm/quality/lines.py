@@ -64,6 +64,7 @@ class Lines:
         features = [
             np.ones(len(filled)),
             np.log1p(np.minimum(n_chars, _LONG_LINE_CHARS)) / np.log1p(_LONG_LINE_CHARS),
+            np.minimum(n_letters / _LONG_LINE_CHARS, 1),
             1 - n_letters / np.maximum(n_chars, 1),
             characters(_DIGIT) / np.maximum(n_chars, 1),
             characters(_UPPER) / np.maximum(n_letters, 1),

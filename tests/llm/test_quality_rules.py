@@ -1,3 +1,4 @@
+import textwrap
 from collections import Counter
 from itertools import pairwise, product
 
@@ -53,6 +54,12 @@ def test_lines_are_labelled_and_the_content_share_decides(spark):
     )
 
 
+def test_prose_is_content_without_punctuation_and_however_it_is_wrapped(spark):
+    prose = " ".join(PROSE)
+    forms = [prose[:-20], prose.lower().replace(".", "").replace(",", ""), textwrap.fill(prose, 40)]
+    assert column(judge_quality(documents(spark, forms)), "content_share") == [1, 1, 1]
+
+
 def test_dropping_keeps_rows_unchanged(spark):
     rows = [(None, "\n".join(PROSE), "mine"), (None, "\n".join(PROSE), "mine"), (1, None, "mine"), (2, PROSE[0], None)]
     assert_rows(drop_by_rules(table(spark, "doc_id bigint, text string, kept string", rows)), rows[:2])
@@ -93,6 +100,7 @@ def test_training_reaches_the_highest_penalised_likelihood():
 def test_a_model_of_ones_own_learns_from_neighbours(spark):
     """The line 'ok' is labelled like those around it, so only the transitions can tell which it is."""
     prose, menu = "\n".join([PROSE[0], "ok", PROSE[1]]), "\n".join([MENU[0], "ok", MENU[1]])
-    pages = table(spark, "text string, boilerplate_lines array<int>", [(prose, []), (menu, [0, 1, 2]), (None, None)] * 9)
+    labelled = [(prose, []), (menu, [0, 1, 2]), (None, None)] * 9
+    pages = table(spark, "text string, boilerplate_lines array<int>", labelled)
     judged = judge_quality(documents(spark, [prose, menu]), fit_line_model(pages))
     assert column(judged, "boilerplate_lines") == [[], [0, 1, 2]]
