@@ -39,7 +39,7 @@ def canonical_turns(rows: DataFrame, record: Column | str = "record", layouts: S
     A null or missing role or text is empty, and a number is taken as written. A record that is null, is not JSON or
     fits no layout has a null layout and no turns.
     """
-    return with_fields(rows, map_batches(record, partial(_convert, layouts=layouts), _FIELDS))
+    return with_fields(rows, map_batches(F.make_valid_utf8(record), partial(_convert, layouts=layouts), _FIELDS))
 
 
 def _convert(texts: pa.Array, layouts: Sequence[Layout]) -> pa.Array:

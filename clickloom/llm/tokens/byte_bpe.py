@@ -43,7 +43,7 @@ class ByteBpe:
         self._tokens = spark.sparkContext.broadcast(pa.array(token_bytes(tokenizer), pa.large_binary()))
 
     def encode(self, rows: DataFrame, text: str = "text", offsets: bool = False, digests: bool = False) -> DataFrame:
-        """Add `token_ids` and `n_tokens`; a null or empty text has no tokens.
+        """Add `token_ids` and `n_tokens`; a null or empty text has none, and bytes that are no UTF-8 are U+FFFD.
 
         `offsets` adds `token_offsets`: each token's `start` and exclusive `end` in code points. Tokens that share a
         character's bytes each cover that whole character.
@@ -68,7 +68,7 @@ class ByteBpe:
                 fields["decoded_sha256"] = _sha256(*_decode(ids, bounds, tokens.value))
             return struct_array(**fields)
 
-        return with_fields(rows, map_batches(text, encode_batch, schema, _BATCH_BYTES))
+        return with_fields(rows, map_batches(F.make_valid_utf8(text), encode_batch, schema, _BATCH_BYTES))
 
     def decode_bytes(self, token_ids: Column | str) -> Column:
         """The bytes that a list of ids spells; null spells none. A null or unknown id spells U+FFFD."""

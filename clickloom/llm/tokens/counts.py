@@ -129,7 +129,7 @@ def count_tokens(
 ) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens`, without begin or end tokens; both are 0 for a null or empty text.
 
-    The chunk and overlap sizes change memory and speed, never a count.
+    Bytes that are no UTF-8 count as U+FFFD. The chunk and overlap sizes change memory and speed, never a count.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need at least one character")
@@ -143,7 +143,8 @@ def count_tokens(
                 counts[row] = count_in_chunks(encoder, whole, chunk_chars, overlap_chars)
         return struct_array(n_bytes=np.diff(flat_bytes(batch)[1]), n_tokens=np.array(counts, np.int64))
 
-    return with_fields(rows, map_batches(text, count_batch, "n_bytes bigint, n_tokens bigint", _BATCH_BYTES))
+    counts = map_batches(F.make_valid_utf8(text), count_batch, "n_bytes bigint, n_tokens bigint", _BATCH_BYTES)
+    return with_fields(rows, counts)
 
 
 def query_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

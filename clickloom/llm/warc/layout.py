@@ -27,7 +27,10 @@ def sorted_into_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: in
     """One sorted partition per `shard`, with the columns that `records.page_record` takes."""
     payload = or_empty("html").cast("binary")
     pages = pages.select(
-        F.col("page_id").cast("bigint"), "url", F.unhex(F.sha2(payload, 256)).alias("digest"), payload.alias("payload")
+        F.col("page_id").cast("bigint"),
+        F.make_valid_utf8("url").alias("url"),
+        F.unhex(F.sha2(payload, 256)).alias("digest"),
+        payload.alias("payload"),
     )
     index = materialize(pages.select(*_PAGE, F.octet_length("payload").cast("bigint").alias("size")))
     page_count, total_bytes = index.agg(F.count("*"), F.sum(F.col("size") + _HEADER_BYTES)).first()

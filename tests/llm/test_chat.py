@@ -76,7 +76,8 @@ def test_the_template_marks_turns_escapes_texts_and_masks_answers():
         ChatTemplate(start="<<SYS>>")
 
 
-HOSTILE = st.lists(st.sampled_from([*RESERVED, "</s>", "<|turn|>", "<|text|>", *"<[\\\n😀", "/s>", "INST]"])).map("".join)
+FRAGMENTS = [*RESERVED, "</s>", "<|turn|>", "<|text|>", *"<[\\\n😀", "/s>", "INST]"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @settings(deadline=None, database=None, max_examples=300)

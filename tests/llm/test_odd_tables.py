@@ -8,7 +8,6 @@ from clickloom.llm.dedup.simhash import query_simhash_groups
 from clickloom.llm.licenses.scan import query_license_scan, scan_licenses
 from clickloom.llm.quality.classifier import fit_on_source, query_quality_classifier
 from clickloom.llm.quality.rules import judge_quality, query_quality_rules
-from clickloom.llm.tables import read_table
 from clickloom.llm.tokens.byte_bpe import RANK_FILE, ByteBpe, query_byte_bpe
 from clickloom.llm.tokens.counts import TOKENIZER_FILE, count_tokens, query_token_counts
 from clickloom.llm.tokens.vocabularies import vocabulary_path
@@ -30,7 +29,7 @@ QUERIES = [
 ]
 COLUMN_ADDERS = {
     "licenses": lambda docs, _: scan_licenses(docs),
-    "contamination": lambda docs, source: measure_contamination(docs, read_table(docs.sparkSession, source, "benchmark")),
+    "contamination": lambda docs, _: measure_contamination(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "rules": lambda docs, _: judge_quality(docs),
     "classifier": lambda docs, source: fit_on_source(docs.sparkSession, source).score(docs),
     "encoding": lambda docs, _: ByteBpe(docs.sparkSession, vocabulary_path(RANK_FILE)).encode(docs, offsets=True),
@@ -48,6 +47,23 @@ def test_rows_of_nothing_but_nulls_each_get_a_result(spark, null_corpus, query):
     assert len(query(spark, null_corpus).collect()) == 3
 
 
+@pytest.fixture(scope="module")
+def damaged_corpus(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("damaged")
+    # Deliberately corrupted for the test: bytes that are no UTF-8, the last of them a character cut short.
+    damaged = F.lit(b"http://a.com/\xff some \x80\x80 words\n\xed\xa0\x80 \xe2\x82").cast("string")
+    ids = [F.col("id").alias(name) for name in ("doc_id", "page_id", "item_id", "quality")]
+    rows = spark.range(3).select(*ids, *[damaged.alias(name) for name in ("text", "url", "html")])
+    for name in ("documents", "labels", "benchmark", "pages"):
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_texts_that_are_no_utf8_stop_nothing(spark, damaged_corpus, query):
+    assert query(spark, damaged_corpus).toArrow().num_rows == 3
+
+
 @pytest.mark.parametrize("name", COLUMN_ADDERS)
 def test_added_columns_replace_their_namesakes_and_no_others(spark, null_corpus, name):
     docs = table(spark, "doc_id bigint, text string", [(1, "Released under the MIT License."), (None, None)] * 2)
