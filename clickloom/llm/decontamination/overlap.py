@@ -81,6 +81,21 @@ def _sorted_distinct(values: Column) -> Column:
     return let(F.sort_array(values), without_repeats)
 
 
+def longest_matches(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """For each item with any match, the `n_documents` that have one, and where in them its longest match lies.
+
+    Of equally long matches, the first in the document with the smallest id is reported.
+    """
+    found = find_matches(documents.select("doc_id", "text"), benchmark, window_words)
+    place = F.struct(-F.col("n_words"), F.isnull("doc_id"), "doc_id", "first_word", "item_word", "n_words")
+    return (
+        found.select("doc_id", F.inline("matches"))
+        .groupBy("item_id")
+        .agg(F.count_distinct("doc_id").alias("n_documents"), F.min(place).alias("best"))
+        .select("item_id", "n_documents", "best.n_words", "best.doc_id", "best.first_word", "best.item_word")
+    )
+
+
 def measure_contamination(
     documents: DataFrame,
     benchmark: DataFrame,

@@ -94,6 +94,12 @@ def test_a_match_tells_where_it_lies_and_needs_no_shuffle(spark):
     assert "Exchange" not in plan_of(found)
 
 
+def test_an_items_longest_match_is_found_among_all_documents(spark):
+    docs = documents(spark, [ITEM[:49], f"so {ITEM[3:]}", ITEM[3:], "unrelated"])
+    longest = overlap.longest_matches(docs, table(spark, BENCHMARK, [(8, ITEM), (9, "never quoted")]))
+    assert_rows(longest, [(8, 3, 19, 1, 1, 1)])
+
+
 def test_a_passage_does_not_run_on_into_the_next_document(spark):
     halves = documents(spark, [ITEM[:30], ITEM[30:]]).coalesce(1)
     assert column(measure_contamination(halves, table(spark, BENCHMARK, [(1, ITEM)])), "n_hit") == [0, 0]
