@@ -5,8 +5,9 @@ but the last return the rows of `docs` that stay, with every column as it was. A
 first stage, one without an id is treated like any other, and of repeated rows one survives the third.
 """
 
+import argparse
 import uuid
-from contextlib import ExitStack
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,9 @@ from clickloom.llm.quality.rules import drop_by_rules
 from clickloom.llm.tables import read_documents, read_table
 from clickloom.llm.tokens.byte_bpe import RANK_FILE, ByteBpe, encode_with_digests
 from clickloom.llm.tokens.vocabularies import vocabulary_path
-from clickloom.scratch import shared_folder, spooled
+from clickloom.scratch import shared_folder
+from clickloom.session import build_session
+from clickloom.sources import files
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,17 +57,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the source's documents, each to the Parquet table that the one before it wrote.
 
-    The tables lie under `spark.checkpoint.dir`. Only the last one is kept.
+    The tables lie in `work_dir`, by default a new folder under `spark.checkpoint.dir`. A file `<stage>.done` there
+    names each finished table, so a run that is given the same folder again goes on where the last one stopped.
     """
-    *filters, (_, encode) = STAGES
-    result = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    work_dir = work_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_documents(spark, sf_dir)
-    with ExitStack() as tables:
-        for _, stage in filters:
-            with tables.pop_all():
-                docs = tables.enter_context(spooled(stage(spark, docs, sf_dir)))
-        encode(spark, docs, sf_dir).write.parquet(result)
-    return spark.read.parquet(result)
+    for name, stage in STAGES:
+        mark = f"{work_dir}/{name}.done"
+        if not (table := files.read_text(spark, mark)):
+            table = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{table}")
+            files.write_text(spark, mark, table)
+        docs = spark.read.parquet(f"{work_dir}/{table}")
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline in the active Spark session or in a new one, and say what it kept."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source", required=True, help="the folder with the documents, labels and benchmark")
+    parser.add_argument("--work", required=True, help="a folder for this run's tables; name it again to resume")
+    args = parser.parse_args(argv)
+    tokens = run(SparkSession.getActiveSession() or build_session(), args.source, args.work)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
