@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +7,12 @@ from clickloom.llm.dedup.simhash import near_duplicate_groups
 from clickloom.llm.quality.classifier import fit_on_source
 from clickloom.llm.quality.rules import judge_quality
 from clickloom.llm.tables import read_table
-from clickloom.scratch import materialize, shared_folder
+from clickloom.scratch import materialize
+from corpus_pipeline import STAGES
 from tests.comparing import assert_rows
 from tests.llm.samples import read_rows, sha256, table
 
-FILTERS = dict(corpus_pipeline.STAGES[:-1])
+FILTERS = dict(STAGES[:-1])
 ACCEPTED = {
     "quality_rules": lambda spark, docs, source: judge_quality(docs).where("kept"),
     "quality_classifier": lambda spark, docs, source: fit_on_source(spark, source).score(docs).where("predicted = 1"),
@@ -41,13 +40,19 @@ def test_a_stage_passes_a_clean_document_with_any_columns_through(spark, corpus,
     assert_rows(FILTERS[name](spark, docs, corpus), docs)
 
 
-def test_the_run_chains_all_stages_and_leaves_only_its_result(spark, corpus, texts):
-    def tables() -> set[Path]:
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/_SUCCESS"))
+def test_a_stopped_run_resumes_and_chains_all_stages(spark, corpus, texts, tmp_path, monkeypatch):
+    def with_failing(numbers: range) -> None:
+        failing = [(name, (lambda *_: 1 / 0) if at in numbers else stage) for at, (name, stage) in enumerate(STAGES)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", failing)
+
+    with_failing(range(2, 5))
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    with_failing(range(2))
+    corpus_pipeline.main(["--source", corpus, "--work", str(tmp_path)])
+    with_failing(range(5))
+    result = corpus_pipeline.run(spark, corpus, str(tmp_path))
 
-    before = tables()
-    result = corpus_pipeline.run(spark, corpus)
-    assert len(tables() - before) == 1
     docs = read_table(spark, corpus, "documents")
     for accept in ACCEPTED.values():
         docs = materialize(docs.join(accept(spark, docs, corpus), "doc_id", "semi"))
