@@ -10,9 +10,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.columns import ascii_lower, constant, or_empty, with_fields
+from clickloom.llm.columns import ascii_lower, constant, or_empty, unused_name, with_fields
 from clickloom.llm.tables import read_table
-from clickloom.operators.joins import sized_join, skew_join
+from clickloom.operators.joins import sized_join, text_bytes
+from clickloom.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # (verdict, host, path)
@@ -24,7 +25,6 @@ SAMPLE_RULES = (
     (BLOCK, "net", "/fr/"),
 )
 PREFIX_BYTES = 4
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _RULE_OVERHEAD_BYTES = 160
 
 
@@ -46,16 +46,34 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     verdict is `default`. A rule's null path fits every path. A rule without a host, with another verdict, or with
     a path that does not begin with '/' fits nothing.
     """
-    url = or_empty("url")
-    addressed = pages.drop("rule", "verdict").withColumns(
-        {
-            "host": ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
-            "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
-        }
+    rules, url = _usable(rules), or_empty("url")
+    label_counts, path_lengths, rules_bytes = rules.agg(
+        F.collect_set(F.size(F.split("host", r"\."))),
+        F.collect_set(F.length("path")),
+        F.zeroifnull(F.sum(F.octet_length(F.concat("host", "path")) + _RULE_OVERHEAD_BYTES)),
+    ).first()
+
+    # Addresses that agree as far as any rule looks are decided once. Those that a rule fits are usually few enough
+    # to broadcast, so that the pages themselves are not shuffled.
+    stem = unused_name(pages, "stem")
+    host, path = _host_and_path(url, "://")
+    last_labels = F.substring_index("host", ".", -max(label_counts, default=1))
+    addressed = with_fields(pages, F.struct(ascii_lower(host).alias("host"), path.alias("path"))).withColumn(
+        stem, F.concat(last_labels, F.left("path", F.lit(max(path_lengths, default=0))))
     )
-    decided = _deciding_rules(addressed.select("host", "path").distinct(), _usable(rules))
-    judgement = F.struct("host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
-    return with_fields(skew_join(addressed, decided, ["host", "path"], "left"), judgement)
+    stems = addressed.select(stem).distinct().withColumns(dict(zip(["host", "path"], _host_and_path(F.col(stem), "^"))))
+    probes = stems.select(stem, F.explode(_expressions(label_counts, path_lengths)).alias("expression"))
+    best = _confirmed_rules(probes, rules, rules_bytes).groupBy(stem).agg(F.max("ranked").alias("best"))
+    decided = materialize(best.select(stem, "best.rule", "best.verdict"))
+
+    # A rule is no longer than the stem that it fits.
+    judged = sized_join(addressed.drop("rule", "verdict"), decided, 2 * text_bytes(decided, stem), [stem], "left")
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default))).drop(stem)
+
+
+def _host_and_path(text: Column, after: str) -> tuple[Column, Column]:
+    pattern = f"{after}([^/?#]*)([^?#]*)"
+    return F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
 
 
 def _usable(rules: DataFrame) -> DataFrame:
@@ -64,28 +82,18 @@ def _usable(rules: DataFrame) -> DataFrame:
     return tidy.where(F.col("verdict").isin(ALLOW, BLOCK) & is_sound)
 
 
-def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    expression = F.concat("host", "path")
-    label_counts, path_lengths, size = rules.agg(
-        F.collect_set(F.size(F.split("host", r"\."))),
-        F.collect_set(F.length("path")),
-        F.sum(F.octet_length(expression) + _RULE_OVERHEAD_BYTES),
-    ).first()
-
-    # The fields of a rule are in order of precedence, and 'block' sorts after 'allow'.
-    ranked = F.struct(F.length(expression), F.length("host"), "verdict", expression.alias("rule"))
-    by_digest = rules.groupBy(_digest(expression).alias("digest")).agg(F.max(ranked).alias("ranked"))
+def _confirmed_rules(probes: DataFrame, rules: DataFrame, rules_bytes: int) -> DataFrame:
+    """The probes whose `expression` a rule spells, with that rule as `ranked`; the greatest takes precedence."""
+    spelled = F.concat("host", "path")
+    # 'block' sorts after 'allow'.
+    ranked = F.struct(F.length(spelled), F.length("host"), "verdict", spelled.alias("rule"))
+    by_digest = rules.groupBy(_digest(spelled).alias("digest")).agg(F.max(ranked).alias("ranked"))
     by_prefix = by_digest.groupBy(_prefix()).agg(F.collect_list(F.struct("digest", "ranked")).alias("candidates"))
 
-    probes = addresses.withColumn("expression", F.explode(_expressions(label_counts, path_lengths)))
-    probes = probes.select("host", "path", _digest(F.col("expression")).alias("digest")).select("*", _prefix())
+    hashed = probes.withColumn("digest", _digest(F.col("expression"))).select("*", _prefix())
     confirmed = F.get(F.filter("candidates", lambda candidate: candidate["digest"] == F.col("digest")), 0)
-    return (
-        sized_join(probes, by_prefix, size or 0, ["prefix"], "inner")
-        .groupBy("host", "path")
-        .agg(F.max(confirmed["ranked"]).alias("best"))
-        .select("host", "path", "best.rule", "best.verdict")
-    )
+    candidates = sized_join(hashed, by_prefix, rules_bytes, ["prefix"], "inner")
+    return candidates.withColumn("ranked", confirmed["ranked"]).where("ranked IS NOT NULL")
 
 
 def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:

@@ -5,6 +5,7 @@ import pytest
 
 from clickloom.llm import url_filter
 from clickloom.llm.url_filter import SAMPLE_RULES, judge_urls, query_url_filter, rule_table
+from clickloom.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.samples import ascii_lower, plan_of, read_rows, table
 
@@ -21,9 +22,12 @@ def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
     return host, path, rule, verdict
 
 
-def test_query_equals_trying_every_rule_and_runs_no_python(spark, corpus):
+def test_query_equals_trying_every_rule_without_python_or_shuffling_pages(spark, corpus, monkeypatch):
+    deciding = []
+    monkeypatch.setattr(url_filter, "materialize", lambda rows: deciding.append(rows) or materialize(rows))
     judged = query_url_filter(spark, corpus)
-    assert not re.search("Python|Arrow|RDD|Cartesian|NestedLoop", plan_of(judged))
+    assert not re.search("Python|Arrow|RDD|Cartesian|NestedLoop", plan_of(*deciding))
+    assert not re.search("Python|Arrow|Exchange hashpartitioning", plan_of(judged))
     pages = read_rows(corpus, "pages")
     assert_rows(judged, [(row["page_id"], *plain_verdict(row["url"], SAMPLE_RULES)) for row in pages])
 
