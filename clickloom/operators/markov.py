@@ -4,13 +4,15 @@ Removing a state loses exactly the wins that pass through it, so its effect is
 
     P(reach it) * P(win from it) / P(win),  where  P(reach it) = visits from the start / visits from itself.
 
-The visits to a state from all others solve one sparse linear system. States are free text and can be many, so these
-systems are dealt out to tasks, which keep two numbers per state and never a table of pairs. Only the busier end of
-each step needs a system at all: the visits to any other state follow from the visits to those that lead to it.
+States are free text and can be many, so no table of pairs is made. Thinly linked states are bypassed, which leaves
+the visits between all others as they are, and get theirs back from their neighbours (Takahashi et al., 1973). For
+each state that remains, the visits to it solve one sparse linear system, and these systems are dealt out to tasks.
 """
 
 import math
 import sys
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,12 @@ from clickloom.scratch import materialize
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-START, WON, LOST = "start", "won", "lost"
+START, WON, LOST = _ENDS = "start", "won", "lost"
 MIN_STEPS_PER_TASK = 2_000
-# Each sweep solves exactly for this many of the busiest states, among which long walks spend most of their steps.
-BUSY_STATES = 1_024
+# Each sweep of the solver is exact among this many of the busiest states.
+BUSY_STATES = 2_048
 _CELLS_AT_ONCE = 1_000_000
-_RELATIVE_PRECISION = 1e-15
+_PRECISION = 1e-15
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     """
     cores = steps.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, math.ceil(steps.count() / MIN_STEPS_PER_TASK)))
-    # Staying in a state changes no chance of getting anywhere, and would keep walks going for long.
+    # Staying in a state changes no chance of getting anywhere.
     copies = steps.where("source != target").withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
 
     def solve(chain: pa.Table) -> pa.Table:
@@ -48,63 +50,124 @@ def removal_effects(steps: DataFrame) -> DataFrame:
 
     by_task = copies.repartitionById(tasks, "task").groupBy("task")
     terms = by_task.applyInArrow(solve, "state string, wins_through double, own_visits double")
-    effect = F.sum("wins_through") / F.sum("own_visits")
-    return materialize(terms.where(F.col("state") != START).groupBy("state").agg(effect.alias("effect")))
+    return materialize(terms.groupBy("state").agg((F.max("wins_through") / F.sum("own_visits")).alias("effect")))
 
 
+def _terms(steps: pa.Table, tasks: int) -> pa.Table:
+    """Per state, its visits from START times its relative chance to win, and a task's part of those from itself."""
+    traffic = steps.group_by("source").aggregate([("steps", "sum")]).filter(pc.field("source") != START)
+    busiest_first = traffic.sort_by([("steps_sum", "descending"), ("source", "ascending")])["source"]
+    states = pa.concat_arrays([pa.array(_ENDS, busiest_first.type), *busiest_first.chunks])
+    sources, targets = (pc.index_in(steps[end], states).to_numpy().astype(np.int64) for end in ("source", "target"))
+    leaving = np.bincount(sources, steps["steps"].to_numpy(), len(states))
+    chances, order = steps["steps"].to_numpy() / leaving[sources], np.lexsort((targets, sources))
+    chain = _Chain(sources[order], targets[order], chances[order], leaving, steps["task"][0].as_py(), tasks)
+
+    from_start, wins, returns = chain.solve(max_moves=2 * len(steps))
+    wins_through = np.maximum(from_start * wins / (wins[0] or 1), 0)
+    own_visits = 1 / tasks + chain.sum_by(chain.sources, chain.chances * returns)
+    return pa.table({"state": states, "wins_through": wins_through, "own_visits": own_visits}).slice(len(_ENDS))
+
+
+@dataclass(frozen=True)
 class _Chain:
-    """The moves between states that do not end a walk. States are numbered with START first and then by traffic."""
-
-    def __init__(self, steps: pa.Table):
-        traffic = steps.group_by("source").aggregate([("steps", "sum")])
-        traffic = traffic.append_column("is_start", pc.equal(traffic["source"], START))
-        traffic = traffic.sort_by([("is_start", "descending"), ("steps_sum", "descending"), ("source", "ascending")])
-        self.states = traffic["source"].combine_chunks()
-        sources = pc.index_in(steps["source"], self.states).to_numpy()
-        targets = pc.index_in(steps["target"], self.states).fill_null(-1).to_numpy()
-        chances = steps["steps"].to_numpy() / traffic["steps_sum"].to_numpy()[sources]
-        self.winning = np.bincount(sources, chances * pc.equal(steps["target"], WON).to_numpy(), len(self.states))
-
-        moves = np.lexsort((targets, sources))
-        moves = moves[targets[moves] >= 0]
-        self.sources, self.targets, self.chances = sources[moves], targets[moves], chances[moves]
-        self._is_busy = np.maximum(self.sources, self.targets) < BUSY_STATES
-        among_busy = np.eye(min(len(self.states), BUSY_STATES))
-        among_busy[self.sources[self._is_busy], self.targets[self._is_busy]] = -self.chances[self._is_busy]
-        self._busy_visits = np.linalg.inv(among_busy)
-
-    def totals(self, rewards: np.ndarray) -> np.ndarray:
-        """For each row of rewards per visit, what a walk from each state expects to collect."""
-        sources, targets, chances = (values[~self._is_busy] for values in (self.sources, self.targets, self.chances))
-        leavers, first_moves = np.unique(sources, return_index=True)
-        totals, passed_on = np.zeros_like(rewards), rewards.copy()
-        while (passed_on.max(axis=1) > _RELATIVE_PRECISION * totals.max(axis=1)).any():
-            passed_on[:, :BUSY_STATES] = passed_on[:, :BUSY_STATES] @ self._busy_visits.T
-            totals += passed_on
-            by_move = passed_on.take(targets, axis=1) * chances
-            passed_on[:] = 0
-            passed_on[:, leavers] = np.add.reduceat(by_move, first_moves, axis=1)
-        return totals
-
+    """Moves in order of their source. States are numbered with the `_ENDS` first, and then by falling `traffic`."""
+
+    sources: np.ndarray
+    targets: np.ndarray
+    chances: np.ndarray
+    traffic: np.ndarray
+    task: int
+    tasks: int
+
+    def sum_by(self, states: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(states, values, len(self.traffic))
+
+    def solve(self, max_moves: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each state's visits from START and chance to win, and this task's part of each move's visits in return."""
+        is_thin = self._thin_states()
+        if len(self.sources) > max_moves or not is_thin.any():
+            return self._solve_by_sweeps()
+        sources, targets, chances, size = self.sources, self.targets, self.chances, len(is_thin)
+        entries, exits = (np.flatnonzero(is_thin[end] & (sources != targets)) for end in (targets, sources))
+        stays = 1 / np.where(is_thin, self.sum_by(sources[exits], chances[exits]), 1)
+
+        # A bypass is a move `into` a thin state together with one `out` of it.
+        first, last = (np.searchsorted(sources[exits], targets[entries], side) for side in ("left", "right"))
+        into = np.repeat(entries, last - first)
+        out = exits[np.repeat(last - np.cumsum(last - first), last - first) + np.arange(len(into))]
+        kept = np.flatnonzero(~is_thin[sources] & ~is_thin[targets])
+        keys, places = np.unique(sources[np.r_[kept, into]] * size + targets[np.r_[kept, out]], return_inverse=True)
+        merged = np.bincount(places, np.r_[chances[kept], chances[into] * stays[sources[out]] * chances[out]])
+        smaller = replace(self, sources=keys // size, targets=keys % size, chances=merged)
+        from_start, wins, merged_returns = smaller.solve(max_moves)
+
+        from_start += stays * self.sum_by(targets[entries], (from_start[sources] * chances)[entries])
+        wins += stays * self.sum_by(sources[exits], (chances * wins[targets])[exits])
+        returns, around = np.zeros(len(sources)), merged_returns[places[len(kept) :]] * stays[sources[out]]
+        returns[kept] = merged_returns[places[: len(kept)]]
+        np.add.at(returns, np.r_[into, out], np.r_[around * chances[out], around * chances[into]])
+        own_visits = stays * (1 / self.tasks + self.sum_by(sources[exits], (chances * returns)[exits]))
+        return from_start, wins, np.where(is_thin[sources] & is_thin[targets], own_visits[sources], returns)
+
+    def _thin_states(self) -> np.ndarray:
+        """States that need fewer bypasses than any neighbour, cheapest first; none if they are not worth a pass."""
+        sources, targets = (end[self.sources != self.targets] for end in (self.sources, self.targets))
+        bypasses = self.sum_by(sources) * self.sum_by(targets)
+        by_cost = np.argsort(bypasses + np.random.default_rng(len(sources)).random(len(bypasses)))
+        rank, is_thin = np.argsort(by_cost), bypasses > 0
+        is_thin[np.where(rank[sources] > rank[targets], sources, targets)[is_thin[sources] & is_thin[targets]]] = False
+        is_thin &= np.cumsum((bypasses * is_thin)[by_cost])[rank] <= 2 * len(sources)
+        state_count = np.count_nonzero(bypasses) + len(_ENDS)
+        return is_thin & (state_count > BUSY_STATES) & (is_thin.sum() * 50 > state_count)
+
+    def _solve_by_sweeps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        states = np.union1d(self.sources, range(len(_ENDS)))
+        sources, targets = np.searchsorted(states, self.sources), np.searchsorted(states, self.targets)
+        traffic, level = self.traffic[states], 1.0 * (self.traffic[states] > 0)
+        visits_to = _LinearSystem(sources, targets, self.chances, level, traffic)
+        visits_from = _LinearSystem(targets, sources, self.chances, traffic, level)
+
+        from_start, wins, returns = np.zeros(len(self.traffic)), np.zeros(len(self.traffic)), np.zeros(len(sources))
+        [from_start[states]], [wins[states]] = visits_from.solve(np.array([0])), visits_to.solve(np.array([1]))
+        share, at_once = np.arange(self.task, len(states), self.tasks), max(1, _CELLS_AT_ONCE // len(sources))
+        for block in np.split(share, range(at_once, len(share), at_once)):
+            leaves = np.isin(sources, block)
+            returns[leaves] = visits_to.solve(block)[np.searchsorted(block, sources[leaves]), targets[leaves]]
+        return from_start, wins * (1 in targets), returns
+
+
+class _LinearSystem:
+    """Solves x = unit + M x for the sparse matrix M with `values` at (`rows`, `columns`).
+
+    Where walks are long, an error shaped like `slow` would fade only as fast as they end. It is taken out now and
+    then, by the amount that makes the residual vanish under the `weights`.
+    """
 
-def _terms(steps: pa.Table, tasks: int) -> pa.Table:
-    """One task's part of each state's visits from itself, and of its visits from START times its chance to win."""
-    chain, task = _Chain(steps), steps["task"][0].as_py()
-    size = len(chain.states)
-    has_system = np.zeros(size, bool)
-    has_system[np.minimum(chain.sources, chain.targets)] = True
-    from_start, own_visits = np.zeros(size), 1.0 * (~has_system & (task == 0))
-
-    share = np.flatnonzero(has_system)[task::tasks]
-    at_once = max(1, _CELLS_AT_ONCE // len(steps))
-    for block in np.split(share, range(at_once, len(share), at_once)):
-        visits = chain.totals(1.0 * (block[:, None] == np.arange(size)))
-        from_start[block], own_visits[block] = visits[:, 0], visits[np.arange(len(block)), block]
-        onward = np.isin(chain.sources, block) & ~has_system[chain.targets]
-        rows, targets = np.searchsorted(block, chain.sources[onward]), chain.targets[onward]
-        np.add.at(from_start, targets, visits[rows, 0] * chain.chances[onward])
-        np.add.at(own_visits, targets, visits[rows, targets] * chain.chances[onward])
-
-    [wins] = chain.totals(chain.winning[None])
-    terms = {"state": chain.states, "wins_through": from_start * wins / (wins[0] or 1), "own_visits": own_visits}
-    return pa.table(terms).filter((from_start != 0) | (own_visits != 0))
+    def __init__(
+        self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, slow: np.ndarray, weights: np.ndarray
+    ):
+        is_busy = np.maximum(rows, columns) < BUSY_STATES
+        among_busy = np.eye(min(len(slow), BUSY_STATES))
+        among_busy[rows[is_busy], columns[is_busy]] -= values[is_busy]
+        self._busy_inverse = np.linalg.inv(among_busy).T
+        others = np.flatnonzero(~is_busy)[np.argsort(rows[~is_busy])]
+        self._rows, self._row_starts = np.unique(rows[others], return_index=True)
+        self._columns, self._values = columns[others], values[others]
+        self._slow, self._slow_residual = slow, slow - np.bincount(rows, values * slow[columns], len(slow))
+        self._weights = weights / (weights @ self._slow_residual)
+
+    def solve(self, units: np.ndarray) -> np.ndarray:
+        """One solution per row, for the unit vector of each of the `units`."""
+        residual = 1.0 * (units[:, None] == np.arange(len(self._slow)))
+        solution = np.zeros_like(residual)
+        for sweeps in count(8):
+            for _ in range(sweeps):
+                residual[:, :BUSY_STATES] = residual[:, :BUSY_STATES] @ self._busy_inverse
+                solution += residual
+                products, residual = residual.take(self._columns, axis=1) * self._values, np.zeros_like(residual)
+                residual[:, self._rows] = np.add.reduceat(products, self._row_starts, axis=1)
+                if not (np.abs(residual).max(axis=1) > _PRECISION * solution.max(axis=1)).any():
+                    return solution
+            amounts = (residual @ self._weights)[:, None]
+            solution, residual = solution + amounts * self._slow, residual - amounts * self._slow_residual

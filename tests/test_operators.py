@@ -188,11 +188,27 @@ def test_removal_effects_do_not_depend_on_how_many_states_count_as_busy(spark, c
     assert_rows(markov.removal_effects(table), list(expected.items()))
 
 
-def test_removal_effects_of_many_states_in_cycles_equal_a_dense_solve_without_pairs(spark, chance):
-    names = [f"m{number}" for number in range(1_500)]
-    steps = Counter(pairwise([markov.START, *names, names[0], markov.WON]))
-    for _ in range(4_000):
-        steps.update(pairwise([markov.START, *chance.choices(names, k=5), chance.choice([markov.WON, markov.LOST])]))
+WALKS = {
+    "short cycles": lambda names, chance: [chance.choices(names, k=19) for _ in range(len(names) * 2 // 3)],
+    "long cycles": lambda names, chance: [chance.choices(names, k=len(names) * 4) for _ in range(2)],
+    "a ring": lambda names, chance: [names * 5, names[:70]],
+    "rare states at hubs": lambda names, chance: [[*chance.choices(names[:5], k=2), name, names[0]] for name in names],
+}
+
+
+@pytest.mark.parametrize(
+    ("shape", "state_count", "busy_states"),
+    [("short cycles", 1_500, markov.BUSY_STATES), *[(shape, 400, 32) for shape in WALKS]],
+)
+def test_removal_effects_of_many_states_equal_a_dense_solve_without_pairs(
+    spark, chance, monkeypatch, shape, state_count, busy_states
+):
+    monkeypatch.setattr(markov, "BUSY_STATES", busy_states)
+    monkeypatch.setattr(markov, "MIN_STEPS_PER_TASK", 200)
+    steps = Counter()
+    for number, walk in enumerate(WALKS[shape]([f"m{number}" for number in range(state_count)], chance)):
+        steps.update(pairwise([markov.START, *walk, markov.LOST if number % 2 else markov.WON]))
+    names = sorted({source for source, _ in steps} - {markov.START})
     place = {name: number for number, name in enumerate([markov.START, *names, markov.WON, markov.LOST])}
     counts = np.zeros((len(names) + 1, len(place)))
     for (source, to), count in steps.items():
@@ -204,4 +220,4 @@ def test_removal_effects_of_many_states_in_cycles_equal_a_dense_solve_without_pa
 
     table = table_of(spark, "source string, target string, steps bigint", [(*step, n) for step, n in steps.items()])
     assert_rows(markov.removal_effects(table), list(zip(names, expected[1:].tolist())))
-    assert markov._terms(table.withColumn("task", F.lit(0)).toArrow(), tasks=50).num_rows <= len(names)
+    assert markov._terms(table.withColumn("task", F.lit(0)).toArrow(), tasks=50).num_rows == len(names)
