@@ -78,7 +78,7 @@ def test_the_tree_prunes_nearly_all_comparisons():
     assert sum(len(here) * (len(here) + len(visiting)) for _, here, visiting in leaves) < 0.02 * len(points) ** 2
 
 
-def test_links_across_many_shards_and_merging_rounds_are_complete(spark, monkeypatch, hot_keys):
+def test_links_across_many_shards_and_merging_passes_are_complete(spark, monkeypatch, hot_keys):
     monkeypatch.setattr(simhash, "MAX_SHARD_SIZE", 200)
     monkeypatch.setattr(groups, "LINKS_PER_TASK", 40)
     points = clustered_points()
