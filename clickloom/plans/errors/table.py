@@ -70,7 +70,7 @@ def merge_errors(source: DataFrame, target: Warehouse, run_time: datetime, lookb
     """
     table = target.table("website_errors_incremental", partition_by=EVENT_DAY).recover()
     is_restart = table.properties.get("merging")
-    if not table.partitions() - {None}:
+    if not table.partitions():
         # A first load is published whole or not at all.
         table.overwrite(_stamped(website_errors(source), run_time), run_time=as_utc(run_time).isoformat())
     elif table.properties.get("run_time") != as_utc(run_time).isoformat():
