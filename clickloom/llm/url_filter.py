@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.columns import ascii_lower, constant, or_empty, unused_name, with_fields
 from clickloom.llm.tables import read_table
+from clickloom.operators import joins
 from clickloom.operators.joins import sized_join, text_bytes
 from clickloom.scratch import materialize
 
@@ -46,23 +47,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     verdict is `default`. A rule's null path fits every path. A rule without a host, with another verdict, or with
     a path that does not begin with '/' fits nothing.
     """
-    rules, url = _usable(rules), or_empty("url")
-    label_counts, path_lengths, rules_bytes = rules.agg(
-        F.collect_set(F.size(F.split("host", r"\."))),
-        F.collect_set(F.length("path")),
-        F.zeroifnull(F.sum(F.octet_length(F.concat("host", "path")) + _RULE_OVERHEAD_BYTES)),
-    ).first()
+    rules = _usable(rules)
+    path_lengths, rules_bytes = _measure(rules)
+    most_labels, longest_path = max(path_lengths, default=1), max(map(max, path_lengths.values()), default=0)
 
     # Addresses that agree as far as any rule looks are decided once. Those that a rule fits are usually few enough
     # to broadcast, so that the pages themselves are not shuffled.
     stem = unused_name(pages, "stem")
-    host, path = _host_and_path(url, "://")
-    last_labels = F.substring_index("host", ".", -max(label_counts, default=1))
-    addressed = with_fields(pages, F.struct(ascii_lower(host).alias("host"), path.alias("path"))).withColumn(
-        stem, F.concat(last_labels, F.left("path", F.lit(max(path_lengths, default=0))))
+    addressed = with_fields(pages, _host_and_path(or_empty("url"), "://")).withColumn(
+        stem, F.concat(F.substring_index("host", ".", -most_labels), F.left("path", F.lit(longest_path)))
     )
-    stems = addressed.select(stem).distinct().withColumns(dict(zip(["host", "path"], _host_and_path(F.col(stem), "^"))))
-    probes = stems.select(stem, F.explode(_expressions(label_counts, path_lengths)).alias("expression"))
+    stems = with_fields(addressed.select(stem).distinct(), _host_and_path(F.col(stem), "^"))
+    probes = stems.select(stem, F.explode(_expressions(path_lengths)).alias("expression"))
     best = _confirmed_rules(probes, rules, rules_bytes).groupBy(stem).agg(F.max("ranked").alias("best"))
     decided = materialize(best.select(stem, "best.rule", "best.verdict"))
 
@@ -71,9 +67,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default))).drop(stem)
 
 
-def _host_and_path(text: Column, after: str) -> tuple[Column, Column]:
-    pattern = f"{after}([^/?#]*)([^?#]*)"
-    return F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
+def _host_and_path(text: Column, after: str) -> Column:
+    host, path = (F.regexp_extract(text, f"{after}([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    return F.struct(ascii_lower(host).alias("host"), path.alias("path"))
 
 
 def _usable(rules: DataFrame) -> DataFrame:
@@ -82,6 +78,16 @@ def _usable(rules: DataFrame) -> DataFrame:
     return tidy.where(F.col("verdict").isin(ALLOW, BLOCK) & is_sound)
 
 
+def _measure(rules: DataFrame) -> tuple[dict[int, list[int]], int]:
+    """The path lengths that occur with each number of host labels, and what a hash table of the rules would take."""
+    shapes = rules.groupBy(F.size(F.split("host", r"\.")).alias("labels")).agg(
+        F.sort_array(F.collect_set(F.length("path"))).alias("lengths"),
+        F.sum(F.octet_length(F.concat("host", "path")) + _RULE_OVERHEAD_BYTES).alias("size"),
+    )
+    rows = shapes.collect()
+    return {row.labels: row.lengths for row in rows}, sum(row.size for row in rows)
+
+
 def _confirmed_rules(probes: DataFrame, rules: DataFrame, rules_bytes: int) -> DataFrame:
     """The probes whose `expression` a rule spells, with that rule as `ranked`; the greatest takes precedence."""
     spelled = F.concat("host", "path")
@@ -92,16 +98,19 @@ def _confirmed_rules(probes: DataFrame, rules: DataFrame, rules_bytes: int) -> D
 
     hashed = probes.withColumn("digest", _digest(F.col("expression"))).select("*", _prefix())
     confirmed = F.get(F.filter("candidates", lambda candidate: candidate["digest"] == F.col("digest")), 0)
-    candidates = sized_join(hashed, by_prefix, rules_bytes, ["prefix"], "inner")
+    # Adaptive execution splits a hot prefix, such as that of 'com/', only if the other side is no aggregate.
+    by_prefix = F.broadcast(by_prefix) if rules_bytes <= joins.MAX_BROADCAST_BYTES else materialize(by_prefix)
+    candidates = hashed.join(by_prefix, "prefix")
     return candidates.withColumn("ranked", confirmed["ranked"]).where("ranked IS NOT NULL")
 
 
-def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:
-    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -labels) for labels in label_counts or [1]]))
-    lengths = F.filter(constant(sorted(path_lengths), "array<int>"), lambda length: length <= F.length("path"))
-    return F.flatten(
-        F.transform(suffixes, lambda host: F.transform(lengths, lambda length: F.concat(host, F.left("path", length))))
-    )
+def _expressions(path_lengths: dict[int, list[int]]) -> Column:
+    def with_labels(labels: int) -> Column:
+        lengths = F.filter(constant(path_lengths[labels], "array<int>"), lambda length: length <= F.length("path"))
+        suffix = F.substring_index("host", ".", -labels)
+        return F.transform(lengths, lambda length: F.concat(suffix, F.left("path", length)))
+
+    return F.concat(F.array().cast("array<string>"), *map(with_labels, path_lengths))
 
 
 def _digest(expression: Column) -> Column:
