@@ -37,19 +37,18 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window_words: int =
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    items = benchmark.select("item_id", "text").where(F.col("text") != "")
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    block_count = math.ceil(size / BLOCK_BYTES)
+    items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
+    block_count = _block_count(items)
     match_type = f"struct<first_word bigint, n_words bigint, item_id {items.dtypes[0][1]}, item_word bigint>"
 
     def shared_block(number: int) -> Broadcast:
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), block_count) == number).distinct().toArrow()
-        block = ItemBlock.of(table["item_id"].combine_chunks(), table["text"].combine_chunks())
+        table = items.where(_block(block_count) == number).toArrow()
+        block = ItemBlock.of(table["item_id"].combine_chunks(), table["text"].combine_chunks(), window_words)
         return broadcast(documents.sparkSession, block)
 
     def searched(block: Broadcast) -> DataFrame:
         def search(texts: pa.Array) -> pa.Array:
-            return search_shard(texts, block.value, window_words)
+            return search_shard(texts, block.value)
 
         fields = f"n_words bigint, matches array<{match_type}>"
         return with_fields(documents, map_batches("text", search, fields, SHARD_BYTES))
@@ -72,6 +71,21 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window_words: int =
     return rows.withColumn("matches", _sorted_distinct(matches)).drop(digest, earlier)
 
 
+def _block(block_count: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), block_count)
+
+
+def _block_count(items: DataFrame) -> int:
+    """So many blocks that each measures at most `BLOCK_BYTES` besides its largest item."""
+    size, block_count = F.octet_length("text") + _ITEM_OVERHEAD_BYTES, 1
+    while True:
+        blocks = items.groupBy(_block(block_count)).agg((F.sum(size) - F.max(size)).alias("size"))
+        largest = blocks.agg(F.max("size")).first()[0] or 0
+        if largest <= BLOCK_BYTES:
+            return block_count
+        block_count = math.ceil(block_count * largest / BLOCK_BYTES)
+
+
 def _sorted_distinct(values: Column) -> Column:
     """Repeats are found as neighbours, since `array_distinct` would compare every struct with all others."""
 

@@ -13,18 +13,28 @@ from clickloom.llm.words import ALPHANUMERIC, Words
 
 @dataclass(frozen=True)
 class ItemBlock:
-    """Benchmark items as numbered words. Item `i` is `words[bounds[i]:bounds[i + 1]]`, the last of them a gap."""
+    """Benchmark items as numbered words. Item `i` is `words[bounds[i]:bounds[i + 1]]`, the last of them a gap.
+
+    `starts` are those of the items' suffixes that can hold a window, sorted, and `windows` the words that each needs.
+    """
 
     ids: pa.Array
     vocabulary: pa.Array
     words: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
 
     @classmethod
-    def of(cls, ids: pa.Array, texts: pa.Array) -> "ItemBlock":
+    def of(cls, ids: pa.Array, texts: pa.Array, window_words: int) -> "ItemBlock":
         words = _split(texts)
         vocabulary = words.values.unique()
-        return cls(ids, vocabulary, *_numbered(words, vocabulary))
+        numbers, bounds = _numbered(words, vocabulary)
+        starts = SuffixArray.build(numbers, window_words).order
+        items = owners(bounds)[starts]
+        windows = np.minimum(words.counts, window_words)[items]
+        has_room = starts + windows < bounds[items + 1]
+        return cls(ids, vocabulary, numbers, bounds, *(kept[has_room].astype(np.int32) for kept in (starts, windows)))
 
 
 def _split(texts: pa.Array) -> Words:
@@ -37,14 +47,13 @@ def _numbered(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarra
     return np.insert(numbers, words.bounds[1:], GAP), words.bounds + np.arange(len(words.bounds))
 
 
-def search_shard(texts: pa.Array, block: ItemBlock, window_words: int) -> pa.Array:
+def search_shard(texts: pa.Array, block: ItemBlock) -> pa.Array:
     """For each text, `n_words` and its `matches`: the longest passages of at least a window that an item has too."""
     words = _split(texts)
     numbers, bounds = _numbered(words, block.vocabulary)
-    item_sizes = np.diff(block.bounds) - 1
-    suffixes = SuffixArray.build(numbers, depth=item_sizes.max(initial=0))
+    suffixes = SuffixArray.build(numbers, depth=np.diff(block.bounds).max(initial=0))
 
-    hits = _hits(suffixes, block, item_sizes, window_words)
+    hits = _hits(suffixes, block)
     scratch = np.empty(len(suffixes.order), np.int64)
     by_item = np.split(hits, np.flatnonzero(np.diff(hits[:, 0])) + 1)
     matches = np.concatenate([_longest_matches(item_hits, suffixes.order, scratch) for item_hits in by_item])
@@ -60,14 +69,11 @@ def search_shard(texts: pa.Array, block: ItemBlock, window_words: int) -> pa.Arr
     return struct_array(n_words=words.counts, matches=list_array(located, match_bounds))
 
 
-def _hits(suffixes: SuffixArray, block: ItemBlock, item_sizes: np.ndarray, window_words: int) -> np.ndarray:
+def _hits(suffixes: SuffixArray, block: ItemBlock) -> np.ndarray:
     """Rows of (item, length, start in the block, low, high), by item and length, for all suffixes of all items."""
-    windows = np.clip(item_sizes, 1, window_words)
-    suffix_counts = item_sizes - windows + 1
-    starts, shortest = ranges(block.bounds[:-1], suffix_counts), np.repeat(windows, suffix_counts)
     item_at = owners(block.bounds)
     parts = [np.empty((0, 5), np.int64)]
-    for length, found, lows, highs in suffixes.search(block.words, starts, shortest):
+    for length, found, lows, highs in suffixes.search(block.words, block.starts, block.windows):
         rows = np.column_stack([item_at[found], np.full(len(found), length), found, lows, highs])
         # An item that repeats itself finds the same range from many of its suffixes.
         parts.append(rows[np.unique(rows[:, [0, 3, 4]], axis=0, return_index=True)[1]])

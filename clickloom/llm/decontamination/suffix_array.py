@@ -51,14 +51,13 @@ class SuffixArray:
         """Match the suffixes of `queries` that begin at `starts`, each up to its gap.
 
         Yields (length, starts, lows, highs) by rising length: the suffixes `order[low:high]` have exactly `length`
-        words in common with the query at `start`. Lengths under a query's `shortest` are left out.
+        words in common with the query at `start`. Lengths under a query's `shortest` are left out. Neighbouring
+        queries that begin alike are searched together, so `starts` had best be in the order of their suffixes.
         """
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
         length = 0
-        while len(starts):
-            wanted = queries[starts + length]
-            new_low = self._first_from(low, high, length, wanted)
-            new_high = np.where(wanted == GAP, new_low, self._first_from(new_low, high, length, wanted + 1))
+        while len(starts) and len(self.order):
+            new_low, new_high = self._narrow(low, high, length, queries[starts + length])
             for lows, highs in ((low, new_low), (new_high, high)):
                 ended = (lows < highs) & (shortest <= length)
                 if ended.any():
@@ -67,6 +66,14 @@ class SuffixArray:
             starts, shortest, low, high = starts[going], shortest[going], new_low[going], new_high[going]
             length += 1
 
+    def _narrow(self, low: np.ndarray, high: np.ndarray, offset: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The part of each range whose suffixes have the `wanted` word at `offset`."""
+        is_new = (np.diff(low, prepend=-1) != 0) | (np.diff(wanted, prepend=-1) != 0)
+        low, high, wanted, search = low[is_new], high[is_new], wanted[is_new], np.cumsum(is_new) - 1
+        low = self._first_from(low, high, offset, wanted)
+        is_found = (wanted != GAP) & (self.words[self.order[np.minimum(low, high - 1)] + offset] == wanted)
+        return low[search], self._first_from(low, np.where(is_found, high, low), offset, wanted + 1)[search]
+
     def _first_from(self, low: np.ndarray, high: np.ndarray, offset: int, wanted: np.ndarray) -> np.ndarray:
         """In each range of suffixes that agree before `offset`, the first whose word there is `wanted` or more."""
         low, high = low.copy(), high.copy()

@@ -60,8 +60,8 @@ def test_suffixes_are_sorted_up_to_their_gaps(numbers):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("abc", max_size=25), min_size=1, max_size=4), st.lists(st.text("ab", max_size=10), max_size=4))
 def test_matches_are_exactly_the_maximal_shared_passages(texts, items):
-    block = ItemBlock.of(pa.array(range(len(items)), pa.int64()), pa.array(map(" ".join, items), pa.string()))
-    for text, result in zip(texts, search_shard(pa.array(map(" ".join, texts)), block, 3).to_pylist()):
+    block = ItemBlock.of(pa.array(range(len(items)), pa.int64()), pa.array(map(" ".join, items), pa.string()), 3)
+    for text, result in zip(texts, search_shard(pa.array(map(" ".join, texts)), block).to_pylist()):
         expected = {
             (start, end - start, number)
             for number, item in enumerate(items)
