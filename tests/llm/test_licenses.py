@@ -101,6 +101,7 @@ def test_statements_worked_by_hand(spark):
         "It is not licensed under the MIT License.": [],
         "// SPDX-License-Identifier: MIT-0\n// All rights reserved.": ["all-rights-reserved", "mit-0"],
         "See https://creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd"],
+        "BLUE OA\N{KELVIN SIGN} MODEL LICENSE, TOUS DROITS RÉSERVÉS": [],
         "Er kam mit dem Zug; we admit licenses are dull. Accby nc": [],
     }
     assert column(scan_licenses(documents(spark, expected)), "licenses") == list(expected.values())
