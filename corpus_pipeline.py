@@ -7,7 +7,7 @@ first stage, one without an id is treated like any other, and of repeated rows o
 
 import argparse
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,12 +60,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the source's documents, each to the Parquet table that the one before it wrote.
 
-    The tables lie in `work_dir`, by default a new folder under `spark.checkpoint.dir`. A file `<stage>.done` there
-    names each finished table, so a run that is given the same folder again goes on where the last one stopped.
+    In a `work_dir` all tables are kept, and a run that is given it again goes on where the last one stopped.
+    Without one they lie under `spark.checkpoint.dir`, and only the last is kept.
     """
-    work_dir = work_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    if work_dir:
+        return _apply(STAGES, docs, sf_dir, work_dir)
+    with files.temporary_folder(spark, shared_folder(spark)) as scratch:
+        docs = _apply(STAGES[:-1], docs, sf_dir, scratch)
+        return _apply(STAGES[-1:], docs, sf_dir, f"{scratch}-result")
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], docs: DataFrame, sf_dir: str, work_dir: str) -> DataFrame:
+    """Run those of the stages for which no file `<stage>.done` names a finished table."""
+    spark = docs.sparkSession
+    for name, stage in stages:
         mark = f"{work_dir}/{name}.done"
         if not (table := files.read_text(spark, mark)):
             table = f"{name}-{uuid.uuid4().hex}"
