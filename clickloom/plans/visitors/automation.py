@@ -39,45 +39,53 @@ SIGNAL_RANGES = {
 
 def visitor_signals(events: DataFrame) -> DataFrame:
     """One row per visitor, with the signals named in `SIGNAL_RANGES`. Repeated deliveries count once."""
-    known = events.where("user_pseudo_id IS NOT NULL")
-    return _rhythm(known).join(_sharing(known), "user_pseudo_id")
-
-
-def _rhythm(events: DataFrame) -> DataFrame:
-    is_view = F.col("is_view")
-    phase = F.pmod("at", F.lit(MINUTE)) * (2 * math.pi / MINUTE)
-    instants = events.groupBy("user_pseudo_id", F.col("event_timestamp").alias("at")).agg(
-        F.max(named("page_view")).alias("is_view"),
-        F.min(named("page_view", "session_start", "first_visit")).alias("is_bare"),
-    )
-    minutes = instants.groupBy("user_pseudo_id", F.expr(f"at DIV {MINUTE}").alias("minute")).agg(
-        F.count("*").alias("instants"),
-        F.count_if("is_bare").alias("bare_instants"),
-        F.count_if(is_view).alias("views"),
-        F.sum(F.when(is_view, F.cos(phase))).alias("cosines"),
-        F.sum(F.when(is_view, F.sin(phase))).alias("sines"),
-    )
-    active_hours = F.count_distinct(F.expr("minute DIV 60"))
+    active_hours, active_days = (F.count_distinct(F.expr(f"minute DIV {minutes}")) for minutes in (60, 24 * 60))
     # As unit vectors on a clock face, views at one second of the minute average to length 1, and others to 0.
     regularity = F.try_divide(F.hypot(F.sum("cosines"), F.sum("sines")), F.sum("views"))
-    return minutes.groupBy("user_pseudo_id").agg(
+    parts = _minutes_and_accounts(_instants_and_stints(events.where("user_pseudo_id IS NOT NULL")))
+    return parts.groupBy("user_pseudo_id").agg(
         F.sum("views").alias("page_views"),
         active_hours.alias("active_hours"),
-        (active_hours / F.count_distinct(F.expr("minute DIV (24 * 60)"))).alias("hours_per_day"),
+        F.zeroifnull(F.try_divide(active_hours, active_days)).alias("hours_per_day"),
         F.max("views").alias("peak_views_per_minute"),
         F.zeroifnull(regularity).alias("clock_regularity"),
         (F.sum("bare_instants") / F.sum("instants")).alias("bare_share"),
+        F.count("account").alias("accounts"),
+        F.zeroifnull(F.max("session_hours")).alias("longest_session_hours"),
     )
 
 
-def _sharing(events: DataFrame) -> DataFrame:
-    session = int_param("ga_session_id").alias("ga_session_id")
-    stints = events.groupBy("user_pseudo_id", session, non_empty(F.col("user_id")).alias("account")).agg(
-        (F.max("event_timestamp") / HOUR - F.min("event_timestamp") / HOUR).alias("hours")
+def _instants_and_stints(events: DataFrame) -> DataFrame:
+    """In one scan, a row per visitor and instant, and one that `is_stint` per visitor, session and account."""
+    narrow = events.select(
+        "user_pseudo_id",
+        "event_name",
+        "event_timestamp",
+        F.col("event_timestamp").alias("at"),
+        int_param("ga_session_id").alias("session"),
+        non_empty(F.col("user_id")).alias("account"),
     )
-    return stints.groupBy("user_pseudo_id").agg(
-        F.count_distinct("account").alias("accounts"),
-        F.max(F.when(F.col("ga_session_id").isNotNull(), F.col("hours")).otherwise(0.0)).alias("longest_session_hours"),
+    sets = [["user_pseudo_id", "at"], ["user_pseudo_id", "session", "account"]]
+    return narrow.groupingSets(sets, "user_pseudo_id", "at", "session", "account").agg(
+        (F.grouping("at") == 1).alias("is_stint"),
+        F.max(named("page_view")).alias("is_view"),
+        F.min(named("page_view", "session_start", "first_visit")).alias("is_bare"),
+        (F.max("event_timestamp") / HOUR - F.min("event_timestamp") / HOUR).alias("hours"),
+    )
+
+
+def _minutes_and_accounts(parts: DataFrame) -> DataFrame:
+    """A row per visitor and `minute`, made of instants, and one per visitor and `account`, made of stints."""
+    is_instant = ~F.col("is_stint")
+    is_view = is_instant & F.col("is_view")
+    phase = F.pmod("at", F.lit(MINUTE)) * (2 * math.pi / MINUTE)
+    return parts.groupBy("user_pseudo_id", F.expr(f"at DIV {MINUTE}").alias("minute"), "account").agg(
+        F.count_if(is_instant).alias("instants"),
+        F.count_if(is_instant & F.col("is_bare")).alias("bare_instants"),
+        F.count_if(is_view).alias("views"),
+        F.sum(F.when(is_view, F.cos(phase))).alias("cosines"),
+        F.sum(F.when(is_view, F.sin(phase))).alias("sines"),
+        F.max(F.when(F.col("session").isNotNull(), F.col("hours"))).alias("session_hours"),
     )
 
 
