@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import event_date, from_micros, shard_name
-from clickloom.operators.joins import union_all
+from clickloom.operators.joins import HotKeys, union_all
 from clickloom.plans.replay import RUN_TIMES
 from clickloom.sources.inputs import (
     INTRADAY_PREFIX,
@@ -20,6 +20,7 @@ from clickloom.sources.warehouse import Table, Warehouse
 
 # Rows that agree on these columns are deliveries of one event. The time comes first, as it nearly always decides.
 EVENT_IDENTITY = ["event_timestamp", "event_name", "event_date", "user_pseudo_id", "event_params"]
+_MOMENT = ["event_date", "event_timestamp"]
 
 
 def shard_table(target: Warehouse, name: str, rebalance: bool = False) -> Table:
@@ -74,7 +75,18 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event, with the number of its `copies` and `intraday_copies` in `events`.
 
     The row kept is from a daily shard if there is one, and the earliest loaded.
+
+    One shuffle into ranges of time both brings an event's copies together and leaves each task few shards to write.
+    A flooded instant cannot be cut into ranges, so its rows are combined where they are read and dealt out by hash.
     """
+    hot = HotKeys.find(events, _MOMENT)
+    parts = [_merged(events.where(~hot.contain(_MOMENT)).repartitionByRange(*_MOMENT))]
+    if hot:
+        parts.append(_merged(events.where(hot.contain(_MOMENT))).hint("rebalance", "table_suffix"))
+    return union_all(parts)
+
+
+def _merged(events: DataFrame) -> DataFrame:
     details = ["loaded_at", *[name for name in events.columns if name not in (*EVENT_IDENTITY, "loaded_at")]]
     merged = events.groupBy(*EVENT_IDENTITY).agg(
         F.min(F.struct(is_intraday().alias("is_intraday"), *details)).alias("kept"),
@@ -87,7 +99,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def deduplicate_export(events: DataFrame, target: Warehouse, name: str = "events_distinct") -> DataFrame:
     """Write `distinct_events` by shard, and report by day and event name what was removed."""
-    stored = write_shards(distinct_events(events), target, name, rebalance=True).read()
+    stored = write_shards(distinct_events(events), target, name).read()
     return stored.groupBy(event_date().alias("event_date"), "event_name").agg(
         F.sum("copies").alias("input_rows"),
         F.count("*").alias("kept_rows"),

@@ -81,6 +81,12 @@ def test_deduplication_keeps_the_first_daily_delivery_and_finds_nothing_the_seco
     assert_rows(deduplicate_export(copy, target, "again").select("removed_rows"), [(0,)])
 
 
+def test_deduplication_of_a_flooded_instant_keeps_each_of_its_events_once(spark, target, hot_keys):
+    flood = [event("a", march(1))] * 50 + [event("a", march(1), f"visitor {number}") for number in range(20)]
+    events = export(spark, *flood, *[event("a", march(1, 1))] * 2)
+    assert_rows(deduplicate_export(events, target), [(date(2024, 3, 1), "a", 72, 22, 50, 0, 50)])
+
+
 def test_dump_files_round_trip_and_loading_one_again_replaces_it(spark, shop_source, target, tmp_path):
     original = read_events(spark, shop_source).where("table_suffix = '20240301'").drop("loaded_at")
     lines = [json.dumps(row) for row in records(original.drop("table_suffix"))]

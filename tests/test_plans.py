@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from clickloom.operators import timeline
 from clickloom.plans.errors.table import website_errors
 from clickloom.plans.export.flatten import events_flatten
-from clickloom.plans.export.shards import write_shards
+from clickloom.plans.export.shards import distinct_events, write_shards
 from clickloom.plans.pages.missing import page_views
 from clickloom.plans.sessions.reports import purchase_funnel
 from clickloom.plans.sessions.rollup import user_sessions
+from clickloom.plans.visitors.automation import visitor_signals
 from clickloom.plans.vitals.reports import vitals_by_client_hints, vitals_daily_percentiles, vitals_worst_elements
 from clickloom.plans.vitals.ttfb import ttfb_distribution
 from clickloom.scratch import shared_folder, spooled
@@ -50,6 +51,19 @@ def test_table_rows_take_one_filtered_scan(events, explain, job, shuffles):
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(event_name", plan)
 
 
+def test_events_are_deduplicated_in_one_shuffle_that_keeps_their_days_together(events, explain):
+    distinct = distinct_events(events)
+    assert operators(explain(distinct), "Exchange") == 1
+    placed = distinct.select(F.spark_partition_id().alias("task"), "event_date").distinct().collect()
+    assert len(placed) < len({row.task for row in placed}) + len({row.event_date for row in placed})
+
+
+def test_visitor_signals_take_one_scan_and_no_join(events, explain):
+    plan = explain(visitor_signals(events))
+    assert operators(plan, "Scan") == 1
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("job", [user_sessions, website_errors, events_flatten])
 def test_wide_projections_stay_small_enough_to_be_compiled(events, explain, job):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(job(events), "codegen"))
