@@ -35,7 +35,7 @@ class HotKeys:
         if row_count is not None and row_count < MIN_HOT_ROWS:
             return cls()
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= MIN_HOT_ROWS)
-        return cls(tuple(row.hash for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
+        return cls(tuple(row.hash for row in sizes.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS).collect()))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
