@@ -65,7 +65,7 @@ def write_archive(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of `RECORDS` per page. Files are streamed, a task each, and a wrong length or digest fails the read."""
+    """One row of `RECORDS` per page. Files are streamed, a task each, and any damage to one fails the read."""
     folder = files.qualified(spark, folder)
     manifest = spark.read.schema(MANIFEST).option("mode", "FAILFAST").json(f"{folder}/{MANIFEST_NAME}")
 

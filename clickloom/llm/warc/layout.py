@@ -1,8 +1,8 @@
 """Put pages in the order of an archive, and decide which of them repeat another's payload.
 
 Payloads are shuffled once. The decision is made on their digests, and travels to the page as a note that is sorted
-just before it. Copies of one payload are spread by their ids, so a hot payload burdens no task; only rows that
-are equal in id, address and payload cannot be parted.
+just before it. Copies of one payload are spread by their ids, so a hot payload burdens no task. A row that is
+itself repeated very often is counted first, and travels as one row for each run of its copies.
 """
 
 import math
@@ -18,9 +18,11 @@ from clickloom.scratch import materialize
 MIN_SHARDS = 48
 MIN_SHARD_BYTES = 1 << 20
 MAX_SAMPLE_SIZE = 1_000_000
+COPIES_PER_RUN = 1_000
 _SAMPLES_PER_SHARD = 64
 _HEADER_BYTES = 512
-_PAGE = ["page_id", "url", "digest"]
+# A row stands for `copies` equal pages, and `earlier` more of them are in the runs before it.
+_PAGE = ["page_id", "url", "digest", "earlier"]
 
 
 def sorted_into_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: int) -> DataFrame:
@@ -31,9 +33,14 @@ def sorted_into_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: in
         F.make_valid_utf8("url").alias("url"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
         payload.alias("payload"),
+        F.lit(0).cast("bigint").alias("earlier"),
+        F.lit(1).cast("bigint").alias("copies"),
     )
-    index = materialize(pages.select(*_PAGE, F.octet_length("payload").cast("bigint").alias("size")))
-    page_count, total_bytes = index.agg(F.count("*"), F.sum(F.col("size") + _HEADER_BYTES)).first()
+    index = _index(pages)
+    if repeated := HotKeys.find(index, _PAGE):
+        pages = _in_runs(pages, repeated)
+        index = _index(pages)
+    page_count, total_bytes = index.agg(F.count("*"), F.sum(_record_bytes())).first()
     boundaries = _boundaries(index, total_bytes or 1, shard_bytes)
 
     notes = _originals(index.where(F.col("size") >= min_revisit_bytes), page_count)
@@ -42,16 +49,35 @@ def sorted_into_shards(pages: DataFrame, shard_bytes: int, min_revisit_bytes: in
 
     so_far = Window.partitionBy("shard", *_PAGE).orderBy("is_page").rowsBetween(Window.unboundedPreceding, 0)
     noted = dealt.withColumns({"note": F.first("note").over(so_far), "copy": F.count_if("is_page").over(so_far)})
-    is_original = (F.col("note") == F.struct("page_id", "url")) & (F.col("copy") == 1)
-    original = F.when(~is_original, F.col("note")).alias("original")
     # The window has this order already, so stating it costs no second sort.
     ordered = noted.where("is_page").sortWithinPartitions("shard", *_PAGE)
-    return ordered.select("shard", "page_id", "url", "payload", "copy", original)
+    numbered = ordered.withColumn("copy", F.expr("explode(sequence(earlier + copy, earlier + copy + copies - 1))"))
+    is_original = (F.col("note") == F.struct("page_id", "url")) & (F.col("copy") == 1)
+    original = F.when(~is_original, F.col("note")).alias("original")
+    return numbered.select("shard", "page_id", "url", "payload", "copy", original)
+
+
+def _index(pages: DataFrame) -> DataFrame:
+    return materialize(pages.select(*_PAGE, "copies", F.octet_length("payload").cast("bigint").alias("size")))
+
+
+def _record_bytes() -> Column:
+    return (F.col("size") + _HEADER_BYTES) * F.col("copies")
+
+
+def _in_runs(pages: DataFrame, repeated: HotKeys) -> DataFrame:
+    """`pages` with one row for every `COPIES_PER_RUN` of the `repeated` ones, so that shards can share them."""
+    is_repeated, length = repeated.contain(_PAGE), F.lit(COPIES_PER_RUN)
+    counted = materialize(pages.where(is_repeated).groupBy("page_id", "url", "digest", "payload").count())
+    runs = counted.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("count") - 1, length)))
+    runs = runs.withColumn("copies", F.least(F.col("count") - F.col("earlier"), length)).drop("count")
+    return pages.where(~is_repeated).unionByName(runs)
 
 
 def _originals(index: DataFrame, page_count: int) -> DataFrame:
     """For each page whose payload is not unique, a `note` of the page that keeps it."""
-    payloads = index.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("note"), F.count("*").alias("pages"))
+    keeper = F.max(F.struct("page_id", "url")).alias("note")
+    payloads = index.groupBy("digest").agg(keeper, F.sum("copies").alias("pages"))
     repeated = materialize(payloads.where(F.col("pages") > 1).drop("pages"))
     hot = HotKeys.find(index, ["digest"], page_count)
     return skew_join(index.select(*_PAGE).distinct(), repeated, ["digest"], hot=hot)
@@ -59,7 +85,7 @@ def _originals(index: DataFrame, page_count: int) -> DataFrame:
 
 def _range_key() -> Column:
     """The id, null first, and a hash that lets a range end among many pages of one id."""
-    return F.struct(F.col("page_id").alias("id"), F.xxhash64("url", "digest").alias("tie"))
+    return F.struct(F.col("page_id").alias("id"), F.xxhash64("url", "digest", "earlier").alias("tie"))
 
 
 def _boundaries(index: DataFrame, total_bytes: int, shard_bytes: int) -> list[dict]:
@@ -70,7 +96,7 @@ def _boundaries(index: DataFrame, total_bytes: int, shard_bytes: int) -> list[di
     """
     shards = max(math.ceil(total_bytes / shard_bytes), min(MIN_SHARDS, total_bytes // MIN_SHARD_BYTES))
     step = math.ceil(total_bytes / min(shards * _SAMPLES_PER_SHARD, MAX_SAMPLE_SIZE))
-    drawn = index.where(F.pmod(F.xxhash64(*_PAGE), step) < F.col("size") + _HEADER_BYTES)
+    drawn = index.where(F.pmod(F.xxhash64(*_PAGE), step) < _record_bytes())
     keys = drawn.agg(F.sort_array(F.collect_set(_range_key()))).toArrow()[0][0].values
     cuts = sorted({shard * len(keys) // shards for shard in range(shards)} - {0})
     return [keys[cut].as_py() for cut in cuts]

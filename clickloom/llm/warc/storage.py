@@ -6,6 +6,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -76,11 +77,27 @@ def _compress(record: bytes) -> bytes:
     return zlib.compress(record, wbits=_GZIP_FRAMING)
 
 
+class _Checksummed:
+    """A stream that keeps the SHA-256 of what has been read from it."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self.checksum = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.checksum.update(data)
+        return data
+
+
 def read_file(folder: str, entry: Mapping) -> Iterator[dict]:
-    """The pages in the file of a `MANIFEST` row, one at a time."""
+    """The pages in the file of a `MANIFEST` row, one at a time.
+
+    Records have no digest of their own headers, so only the manifest's checksum shows a changed address or id.
+    """
     file_system, path = _locate(folder, entry["file_name"])
     page_count = 0
-    with file_system.open_input_stream(path, compression=None) as raw, gzip.open(raw) as stream:
+    with file_system.open_input_stream(path, compression=None) as raw, gzip.open(read := _Checksummed(raw)) as stream:
         try:
             for headers, block in read_records(stream):
                 if headers.get("warc-type") in (RESPONSE, REVISIT):
@@ -90,3 +107,5 @@ def read_file(folder: str, entry: Mapping) -> Iterator[dict]:
             raise CorruptArchive(f"{path}: {error}") from error
     if page_count != entry["n_pages"]:
         raise CorruptArchive(f"{path} holds {page_count} pages, and the manifest says {entry['n_pages']}")
+    if read.checksum.hexdigest() != entry["sha256"]:
+        raise CorruptArchive(f"{path} differs from its checksum in the manifest")

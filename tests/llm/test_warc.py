@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -115,7 +116,12 @@ def test_a_task_that_dies_leaves_only_a_draft(tmp_path):
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda data: data.replace(b"hello", b"jello"), lambda data: data[:-9], lambda data: data[: data.rfind(b"WARC/")]],
+    [
+        lambda data: data.replace(b"hello", b"jello"),
+        lambda data: data.replace(b"WARC-Page-ID: 1", b"WARC-Page-ID: 2"),
+        lambda data: data[:-9],
+        lambda data: data[: data.rfind(b"WARC/")],
+    ],
 )
 def test_damage_fails_the_read(spark, tmp_path, damage):
     [entry] = write_archive(table(spark, PAGES, [(1, "a", "hello")]), str(tmp_path))
@@ -136,3 +142,21 @@ def test_a_hot_id_is_split_and_payloads_are_sorted_once(spark):
     sharded = layout.sorted_into_shards(pages, SMALL["shard_bytes"], 0)
     assert plan_of(sharded).count("Sort [shard") == 1
     assert max(row["count"] for row in sharded.groupBy("shard").count().collect()) < 100
+
+
+@pytest.mark.parametrize(("min_revisit_bytes", "responses"), [(0, 1), (100, 1_001)])
+def test_a_much_repeated_row_is_shared_among_shards(
+    spark, tmp_path, monkeypatch, hot_keys, min_revisit_bytes, responses
+):
+    monkeypatch.setattr(layout, "COPIES_PER_RUN", 2)
+    pages = table(spark, PAGES, crawl() + [(None, None, "again")] * 1_001)
+    first, second = tmp_path / "first", tmp_path / "second"
+    write_archive(pages, str(first), min_revisit_bytes=min_revisit_bytes, **SMALL)
+    write_archive(pages.repartition(5), str(second), min_revisit_bytes=min_revisit_bytes, **SMALL)
+    assert contents(first) == contents(second)
+
+    records = read_archive(spark, str(first)).collect()
+    assert len({record.record_id for record in records}) == len(records) == 1_301
+    repeats = [record for record in records if record.page_id is None]
+    assert [record.payload for record in repeats if record.record_type == "response"] == [b"again"] * responses
+    assert max(Counter(record.file_name[:12] for record in repeats).values()) < 200
