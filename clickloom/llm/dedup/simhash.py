@@ -2,13 +2,14 @@
 
 Copies collapse into one fingerprint before any search. The top of a vantage-point tree cuts the distinct
 fingerprints into shards, and one that lies near a boundary also visits the shards beyond it. Each task searches
-its shard with a tree of its own. No link is missed: the sample from which the top is grown decides only how even
-the shards are.
+its shard with a tree of its own, through which it streams the visitors. No link is missed: the sample from which the
+top is grown decides only how even the shards are.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ MAX_SAMPLE_SIZE = 2_000_000
 _SAMPLES_PER_SHARD = 64
 _LEAF_SIZE = 256
 _ROUTED_AT_ONCE = 250_000
+_SHARDS_PER_BATCH = 256
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
@@ -76,27 +78,39 @@ def link_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _gathered(batches):
-            shards, residents, visitors = zip(*shared.value.route(some, NO_POINTS, max_distance))
-            sizes = [len(part) for part in residents + visitors]
-            yield pa.record_batch(
-                {
-                    "shard": np.repeat(np.array(shards * 2, np.int32), sizes),
-                    "fingerprint": np.concatenate(residents + visitors).view(np.int64),
-                    "is_visitor": np.arange(sum(sizes)) >= len(some),
-                }
-            )
+            leaves = shared.value.route(some, NO_POINTS, max_distance)
+            while several := list(islice(leaves, _SHARDS_PER_BATCH)):
+                yield _addressed(*zip(*several))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        residents, visitors = [NO_POINTS], [NO_POINTS]
-        for batch in batches:
-            residents.append(_unsigned(batch.filter(pc.invert(batch["is_visitor"]))))
-            visitors.append(_unsigned(batch.filter(batch["is_visitor"])))
-        residents, visitors = np.concatenate(residents), np.concatenate(visitors)
-        yield contract(VantageTree.grow(residents, _LEAF_SIZE).near_pairs(residents, visitors, max_distance))
+        residents, visitors = _take_residents(batches)
+        yield contract(VantageTree.grow(residents, _LEAF_SIZE).near_pairs(residents, _gathered(visitors), max_distance))
 
     routed = points.select("fingerprint").mapInArrow(route, "shard int, fingerprint bigint, is_visitor boolean")
-    members = routed.repartitionById(top.leaf_count, "shard").mapInArrow(search, MEMBERS)
-    return merge_groups(members, point_count).withColumnRenamed("node", "fingerprint")
+    sharded = routed.repartitionById(top.leaf_count, "shard").sortWithinPartitions("is_visitor")
+    return merge_groups(sharded.mapInArrow(search, MEMBERS), point_count).withColumnRenamed("node", "fingerprint")
+
+
+def _addressed(shards: tuple[int, ...], residents: tuple, visitors: tuple) -> pa.RecordBatch:
+    sizes = [len(part) for part in residents + visitors]
+    return pa.record_batch(
+        {
+            "shard": np.repeat(np.array(shards * 2, np.int32), sizes),
+            "fingerprint": np.concatenate(residents + visitors).view(np.int64),
+            "is_visitor": np.arange(sum(sizes)) >= sum(map(len, residents)),
+        }
+    )
+
+
+def _take_residents(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, Iterator[pa.RecordBatch]]:
+    """A shard's residents, which come first, and the unread rest. The visitors grow with the number of shards."""
+    residents, first_visitors = [NO_POINTS], []
+    for batch in batches:
+        residents.append(_unsigned(batch.filter(pc.invert(batch["is_visitor"]))))
+        if batch["is_visitor"].true_count:
+            first_visitors.append(batch.filter(batch["is_visitor"]))
+            break
+    return np.concatenate(residents), chain(first_visitors, batches)
 
 
 def _shard_tree(points: DataFrame, point_count: int, cores: int) -> VantageTree:

@@ -5,7 +5,7 @@ A node splits its points by their Hamming distance to one of them. By the triang
 only if it lies that close to the boundary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -70,16 +70,29 @@ class VantageTree:
                 pending.append((node.outside, residents[is_outside], visitors[other > node.radius - reach]))
 
     def near_pairs(
-        self, residents: np.ndarray, visitors: np.ndarray, reach: int
+        self, residents: np.ndarray, visitors: Iterable[np.ndarray], reach: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In portions, every pair within `reach` of two residents or of a visitor and a resident, once."""
-        for _, here, visiting in self.route(residents, visitors, reach):
+        """In portions, every pair within `reach` of two residents or of a visitor and a resident, once.
+
+        `visitors` come in portions too, of which only one is held at a time.
+        """
+        leaves = [NO_POINTS] * self.leaf_count
+        for leaf, here, crossing in self.route(residents, NO_POINTS, reach):
+            leaves[leaf] = here
             first, second = np.nonzero(np.triu(np.bitwise_count(here[:, None] ^ here) <= reach, 1))
             yield here[first], here[second]
-            for start in range(0, len(visiting), _VISITORS_AT_ONCE):
-                some = visiting[start : start + _VISITORS_AT_ONCE]
-                first, second = np.nonzero(np.bitwise_count(some[:, None] ^ here) <= reach)
-                yield some[first], here[second]
+            yield from _pairs_between(crossing, here, reach)
+        for portion in visitors:
+            for leaf, _, visiting in self.route(NO_POINTS, portion, reach):
+                yield from _pairs_between(visiting, leaves[leaf], reach)
+
+
+def _pairs_between(visiting: np.ndarray, here: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start in range(0, len(visiting), _VISITORS_AT_ONCE):
+        some = visiting[start : start + _VISITORS_AT_ONCE]
+        first, second = np.nonzero(np.bitwise_count(some[:, None] ^ here) <= reach)
+        if len(first):
+            yield some[first], here[second]
 
 
 def _most_even_split(points: np.ndarray) -> tuple[np.uint64, int]:

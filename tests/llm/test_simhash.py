@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -67,11 +68,25 @@ def test_a_single_shingle_has_sparks_own_hash(spark):
 @pytest.mark.parametrize("reach", [0, 1, 2, 3])
 def test_the_tree_finds_every_pair_exactly_once(reach):
     points = clustered_points()
-    portions = VantageTree.grow(points, 16).near_pairs(points, NO_POINTS, reach)
+    portions = VantageTree.grow(points, 16).near_pairs(points, [], reach)
     found = sorted(sorted(pair) for left, right in portions for pair in zip(left, right))
     assert found == [[points[first], points[second]] for first, second in all_near_pairs(points, reach)]
 
 
+@pytest.mark.parametrize("resident_count", [0, 700, 750])
+def test_a_shard_reads_its_visitors_only_as_it_searches(monkeypatch, resident_count):
+    monkeypatch.setattr(simhash, "_ROUTED_AT_ONCE", 300)
+    points = np.random.default_rng(2).permutation(clustered_points())
+    rows = pa.table({"fingerprint": points.view(np.int64), "is_visitor": np.arange(len(points)) >= resident_count})
+    read = []
+    residents, visitors = simhash._take_residents(read.append(batch) or batch for batch in rows.to_batches(100))
+    assert (len(residents), len(read)) == (resident_count, resident_count // 100 + 1)
+
+    portions = VantageTree.grow(residents, 16).near_pairs(residents, simhash._gathered(visitors), 2)
+    found = sorted(sorted(pair) for left, right in portions for pair in zip(left, right))
+    assert found == sorted(sorted(points[list(pair)]) for pair in all_near_pairs(points, 2) if pair[0] < resident_count)
+
+
 def test_the_tree_prunes_nearly_all_comparisons():
     points = np.random.default_rng(1).integers(0, 2**64, 50_000, np.uint64)
     leaves = VantageTree.grow(points, 64).route(points, NO_POINTS, 2)
@@ -80,6 +95,7 @@ def test_the_tree_prunes_nearly_all_comparisons():
 
 def test_links_across_many_shards_and_merging_passes_are_complete(spark, monkeypatch, hot_keys):
     monkeypatch.setattr(simhash, "MAX_SHARD_SIZE", 200)
+    monkeypatch.setattr(simhash, "_SHARDS_PER_BATCH", 3)
     monkeypatch.setattr(groups, "LINKS_PER_TASK", 40)
     points = clustered_points()
     signed = points.view(np.int64).tolist()
