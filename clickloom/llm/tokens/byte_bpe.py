@@ -90,16 +90,21 @@ class ByteBpe:
         return F.make_valid_utf8(self.decode_bytes(token_ids).cast("string"))
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, and their bounds."""
+def cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, cut where a space follows a visible ASCII character, and the texts' bounds."""
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = binary_array(data, cuts).dictionary_encode()
+    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+
+def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and their bounds."""
+    words, word_bounds = cut_before_spaces(texts)
     by_word = list_array(*_encode_words(words.dictionary, tokenizer, _token_sizes(tokens))).take(words.indices)
-    return by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
+    return by_word.values.to_numpy(), by_word.offsets.to_numpy()[word_bounds].astype(np.int64)
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

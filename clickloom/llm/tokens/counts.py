@@ -20,19 +20,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from clickloom.llm.batches import flat_bytes, map_batches, struct_array
+from clickloom.llm.batches import bounded_slices, flat_bytes, map_batches, segment_sums, struct_array
 from clickloom.llm.broadcast import broadcast
 from clickloom.llm.columns import with_fields
 from clickloom.llm.tables import read_documents
+from clickloom.llm.tokens.byte_bpe import cut_before_spaces
 from clickloom.llm.tokens.vocabularies import stay_on_one_core, vocabulary_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-_BATCH_BYTES = 128 << 10
+# The larger a batch, the more of its words are repeats.
+_BATCH_BYTES = 8 << 20
+_BYTES_PER_CALL = 4 << 10
 # What a split pattern must see after a word to end it, as in "'ll" or in spaces before a letter.
 _PATTERN_LOOK_AHEAD = 3
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -64,8 +67,19 @@ class JsonEncoder:
         self.look_ahead = _PATTERN_LOOK_AHEAD + max(special_sizes, default=0)
 
     def count(self, texts: Sequence[str]) -> list[int]:
+        """The tokens of texts that fit one chunk. If the tokenizer allows it, each distinct word is encoded once."""
+        batch = pa.array(texts, pa.large_string())
+        if not _cuts_before_spaces(self._tokenizer):
+            return self._count_each(batch).tolist()
+        words, bounds = cut_before_spaces(batch)
+        return segment_sums(self._count_each(words.dictionary)[words.indices.to_numpy()], bounds).tolist()
+
+    def _count_each(self, texts: pa.Array) -> np.ndarray:
         stay_on_one_core()
-        return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = []
+        for some in bounded_slices(texts.view(pa.large_string()), _BYTES_PER_CALL):
+            counts += map(len, self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False))
+        return np.array(counts, np.int64)
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -74,6 +88,14 @@ class JsonEncoder:
         return Chunk(start, end, len(encoding), start + places, first_tokens)
 
 
+def _cuts_before_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits unchanged text by the byte-level pattern, and no special string takes a space."""
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    takes_space = any(" " in token.content or token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
+    return is_plain and tokenizer.normalizer is None and not takes_space
+
+
 class SentencePieceEncoder:
     """A `.model` file of the sentencepiece library whose pieces do not span words, as is its default."""
 

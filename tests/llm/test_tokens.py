@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from clickloom.llm.tokens.byte_bpe import RANK_FILE, ByteBpe, query_byte_bpe
 from clickloom.llm.tokens.counts import TOKENIZER_FILE, count_in_chunks, count_tokens, load_encoder, query_token_counts
@@ -81,6 +81,26 @@ def test_query_counts_as_the_library_does(spark, corpus, texts):
     assert_rows(query_token_counts(spark, corpus), expected)
 
 
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_tokens(["a b", "the "]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("</s>", rstrip=True)]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("</s>", lstrip=True), AddedToken("Z", single_word=True)]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Strip()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.ByteLevel(use_regex=False)),
+    ],
+    ids=["plain", "spaced tokens", "strips right", "strips left", "normalised", "no pattern"],
+)
+def test_counting_repeated_words_once_changes_no_count(tmp_path, alter):
+    tokenizer, texts = Tokenizer.from_file(str(vocabulary_path(TOKENIZER_FILE))), tangled_texts(1_500, 30)
+    alter(tokenizer)
+    tokenizer.save(str(tmp_path / "altered.json"))
+    expected = list(map(len, tokenizer.encode_batch(texts, add_special_tokens=False)))
+    assert load_encoder(tmp_path / "altered.json").count(texts) == expected
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_any_chunking_gives_the_count_of_the_whole_text(name):
     encoder, texts = load_encoder(vocabulary_path(name)), tangled_texts(150, 150)
