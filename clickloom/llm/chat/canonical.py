@@ -36,8 +36,8 @@ def as_record(*columns: str) -> Column:
 def canonical_turns(rows: DataFrame, record: Column | str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add the `schema_fingerprint` of a JSON `record`, the name of its `layout`, and its `turns` of (role, text).
 
-    A null or missing role or text is empty, and a number is taken as written. A record that is null, is not JSON or
-    fits no layout has a null layout and no turns.
+    A null or missing role or text is empty, and a number or boolean is taken as written. A record that is null, is
+    not JSON or fits no layout, as when its answer is an object, has a null layout and no turns.
     """
     return with_fields(rows, map_batches(F.make_valid_utf8(record), partial(_convert, layouts=layouts), _FIELDS))
 
@@ -49,7 +49,7 @@ def _convert(texts: pa.Array, layouts: Sequence[Layout]) -> pa.Array:
         paths = field_paths(record)
         fingerprint = xxhash.xxh3_128_hexdigest(json.dumps(sorted(paths)).encode())
         if fingerprint not in selected:
-            selected[fingerprint] = next((layout for layout in layouts if paths.issuperset(layout.requires)), None)
+            selected[fingerprint] = next((layout for layout in layouts if layout.fits(paths)), None)
         layout = selected[fingerprint]
         # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
         turns = [

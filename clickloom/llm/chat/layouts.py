@@ -1,8 +1,9 @@
 """The layouts that chat and instruction records come in, as declarative mappings to turns.
 
-A path names a nested field: `a.b` is a field of an object, and `a[]` is every element of a list.
+A path names a nested field: `a.b` is a field of an object, `a[]` is every element of a list, and `a.0` its first.
 """
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -25,42 +26,52 @@ def field_paths(record: object) -> frozenset[str]:
 
 
 def _values(node: object, path: str) -> list:
+    """What stands at a path, nulls included; nothing where the path is absent."""
     nodes = [node]
     for step in path.split("."):
-        nodes = [node.get(step.removesuffix("[]")) for node in nodes if isinstance(node, dict)]
+        name = step.removesuffix("[]")
+        if name.isdecimal():
+            nodes = [node[int(name)] for node in nodes if isinstance(node, list) and int(name) < len(node)]
+        else:
+            nodes = [node[name] for node in nodes if isinstance(node, dict) and name in node]
         if step.endswith("[]"):
             nodes = [element for node in nodes if isinstance(node, list) for element in node]
     return nodes
 
 
-def _text(node: object, paths: tuple[str, ...]) -> str:
-    return "\n\n".join(value for path in paths for value in _values(node, path) if value and isinstance(value, str))
+def _text(node: object, paths: tuple[str, ...]) -> str | None:
+    """The texts at `paths`, with blank lines between them; None if the node has none of the paths."""
+    values = [value for path in paths for value in _values(node, path)]
+    texts = (json.dumps(value) if isinstance(value, bool) else value for value in values)
+    return "\n\n".join(text for text in texts if text and isinstance(text, str)) if values else None
 
 
 @dataclass(frozen=True)
 class Say:
-    """A turn of the texts at `paths`, with blank lines between them. An `optional` one needs some text."""
+    """A turn of the texts at `paths`, if any of them is there. An `optional` one needs some text too."""
 
     role: str
     paths: tuple[str, ...]
     optional: bool = False
 
     def turns(self, node: object) -> Iterator[dict]:
-        if (text := _text(node, self.paths)) or not self.optional:
+        text = _text(node, self.paths)
+        if text or (text is not None and not self.optional):
             yield {"role": self.role, "text": text}
 
 
 @dataclass(frozen=True)
 class Message:
-    """A turn that names its own role, which `role_names` may translate."""
+    """A turn that names its own role, which `role_names` may translate. It needs a field for its role or its text."""
 
     role_path: str
     paths: tuple[str, ...]
     role_names: Mapping[str, str] = field(default_factory=dict)
 
     def turns(self, node: object) -> Iterator[dict]:
-        role = _text(node, (self.role_path,))
-        yield {"role": self.role_names.get(role, role), "text": _text(node, self.paths)}
+        role, text = _text(node, (self.role_path,)), _text(node, self.paths)
+        if role is not None or text is not None:
+            yield {"role": self.role_names.get(role, role or ""), "text": text or ""}
 
 
 @dataclass(frozen=True)
@@ -84,6 +95,11 @@ class Layout:
     requires: tuple[str, ...]
     steps: tuple[Say | Message | Each, ...]
 
+    def fits(self, paths: frozenset[str]) -> bool:
+        """Whether each required path holds a plain value. An object or a list there would be read as no text."""
+        nested = tuple(required + opener for required in self.requires for opener in (".", "[]"))
+        return paths.issuperset(self.requires) and not any(path.startswith(nested) for path in paths)
+
     def turns(self, record: object) -> list[dict]:
         return [turn for step in self.steps for turn in step.turns(record)]
 
@@ -96,16 +112,27 @@ def _dialogue(name: str, path: str, role: str, *texts: str) -> Layout:
     return Layout(name, (f"{path}.{role}",), (_PREAMBLE, Each(path, (Message(role, texts, _ROLE_NAMES),))))
 
 
+def _continued(name: str, *paths: str) -> Layout:
+    lists = (Each(path, (_MESSAGE,)) for path in paths)
+    return Layout(name, tuple(f"{path}.role" for path in paths), (_PREAMBLE, *lists))
+
+
+_MESSAGE = Message("role", ("content", "content[].text", "text"), _ROLE_NAMES)
 _PREAMBLE = Say(SYSTEM, ("system", "system_prompt", "system_instruction.parts[].text"), optional=True)
-_HISTORY = Each("history[]", (Say(USER, ("user",)), Say(ASSISTANT, ("assistant",))))
+# Earlier turns come as objects with both sides, as pairs, or as single messages.
+_HISTORY = Each("history[]", (Say(USER, ("user", "0")), Say(ASSISTANT, ("assistant", "1")), _MESSAGE))
 
 # The first layout that fits a record applies.
 LAYOUTS = (
-    _dialogue("messages", "messages[]", "role", "content", "content[].text", "text"),
+    _continued("messages", "messages[]"),
     _dialogue("authored_messages", "messages[]", "author.role", "content.parts[]"),
     _dialogue("conversations", "conversations[]", "from", "value"),
     _dialogue("contents", "contents[]", "role", "parts[].text"),
     _dialogue("utterances", "dialogue[]", "speaker", "text", "utterance"),
+    _continued("prompt_completion_messages", "prompt[]", "completion[]"),
+    _continued("preference_messages", "prompt[]", "chosen[]"),
+    # Without a list of prompt messages, the chosen list is the whole dialogue and a plain prompt only repeats it.
+    _continued("preference_dialogue", "chosen[]"),
     _exchange("instruction_output", ("instruction", "input"), "output"),
     _exchange("instruction_response", ("instruction", "context"), "response"),
     _exchange("prompt_completion", ("prompt",), "completion"),

@@ -17,6 +17,7 @@ from tests.llm.samples import ODD_TEXTS, plan_of, read_rows, sha256, table
 
 TURN_ROWS = "conv_id bigint, turn bigint, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+ASKED, ANSWERED = ({"role": role, "content": text} for role, text in EXCHANGE)
 RECORDS = [
     ("prompt_completion", {"prompt": "Q", "completion": "A", "meta": {"tags": [1]}}, EXCHANGE),
     ("preference_pair", {"prompt": "Q", "chosen": "A", "rejected": "B"}, EXCHANGE),
@@ -27,6 +28,13 @@ RECORDS = [
         {"system": "S", "history": [{"user": "Q", "assistant": "A"}], "instruction": "I", "input": "X", "output": None},
         [("system", "S"), *EXCHANGE, ("user", "I\n\nX"), ("assistant", "")],
     ),
+    ("instruction_output", {"history": [["Q", "A"]], "instruction": "Q", "output": "A"}, EXCHANGE * 2),
+    ("prompt_response", {"history": [ASKED, ANSWERED], "prompt": "Q", "response": "A"}, EXCHANGE * 2),
+    ("question_answer", {"question": "Q", "answer": False}, [("user", "Q"), ("assistant", "false")]),
+    ("prompt_completion_messages", {"prompt": [ASKED], "completion": [ANSWERED]}, EXCHANGE),
+    ("preference_messages", {"prompt": [ASKED], "chosen": [ANSWERED], "rejected": [ASKED]}, EXCHANGE),
+    ("preference_dialogue", {"prompt": "Q", "chosen": [ASKED, ANSWERED], "rejected": [ASKED]}, EXCHANGE),
+    ("messages", {"messages": [{"role": "user"}, None, {"content": "A"}]}, [("user", ""), ("", "A")]),
     ("conversations", {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
     (
         "messages",
@@ -36,7 +44,10 @@ RECORDS = [
     ("authored_messages", {"messages": [{"author": {"role": "user"}, "content": {"parts": ["Q"]}}]}, EXCHANGE[:1]),
     ("contents", {"contents": [{"role": "model", "parts": [{"text": "A"}]}]}, EXCHANGE[1:]),
     ("single_turn", {"role": "tool", "text": "half \ud800 a pair"}, [("tool", "half ? a pair")]),
+    ("single_turn", {"role": None, "text": None}, [("", "")]),
     (None, {"title": "Q"}, []),
+    (None, {"question": "Q", "answer": {"text": "A"}}, []),
+    (None, {"prompt": "Q", "completion": ["A", "B"]}, []),
     (None, ["role"], []),
 ]
 
