@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from clickloom.llm.batches import bounds_of, owners, segment_sums
+from clickloom.llm.quality.markdown import Structure
 from clickloom.llm.words import NOT_SPACE, STARTS_CHARACTER, Words, byte_class
 
 _SYMBOL = byte_class(rb"[#*$%&|<>]")
@@ -61,19 +62,27 @@ class Lines:
             "n_dup_lines": _seen_before(owners(bounds) * len(lines) + line_ids),
             "n_repeat_words": segment_sums(_in_repeated_window(word_ids, word_bounds[bounds]), word_bounds),
         }
-        features = [
-            np.ones(len(filled)),
-            np.log1p(np.minimum(n_chars, _LONG_LINE_CHARS)) / np.log1p(_LONG_LINE_CHARS),
-            np.minimum(n_letters / _LONG_LINE_CHARS, 1),
+        structure = Structure.of(lines.take(filled), bounds)
+        unlike_prose = [
             1 - n_letters / np.maximum(n_chars, 1),
             characters(_DIGIT) / np.maximum(n_chars, 1),
             characters(_UPPER) / np.maximum(n_letters, 1),
             segment_sums(_UPPER[words.spaced[words.starts[:-1]]], word_bounds) / n_words,
-            np.minimum(2 * counts["n_symbols"] / n_words, 1),
+            np.minimum(2 * (counts["n_symbols"] - structure.has_symbol_bullet) / n_words, 1),
+        ]
+        # Headings, code and tables are not meant to look like prose, so that is not held against them.
+        is_prose = ~(structure.is_heading | structure.in_block)
+        features = [
+            np.ones(len(filled)),
+            np.log1p(np.minimum(n_chars, _LONG_LINE_CHARS)) / np.log1p(_LONG_LINE_CHARS),
+            np.minimum(n_letters / _LONG_LINE_CHARS, 1),
+            *(share * is_prose for share in unlike_prose),
             counts["n_repeat_words"] / n_words,
             counts["n_dup_lines"],
             matching(words.values.take(word_bounds[1:] - 1), _ENDS_SENTENCE),
             np.minimum(8 * n_cues / n_words, 1),
+            structure.is_heading,
+            structure.in_block,
         ]
         return cls(bounds, filled - line_bounds[owners(bounds)], counts, np.column_stack(features))
 

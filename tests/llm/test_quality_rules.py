@@ -3,9 +3,12 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from clickloom.llm.batches import bounds_of
 from clickloom.llm.quality.crf import ChainCrf
+from clickloom.llm.quality.markdown import Structure
 from clickloom.llm.quality.rules import drop_by_rules, fit_line_model, judge_quality, query_quality_rules
 from tests.comparing import assert_rows, records
 from tests.llm.samples import column, documents, read_rows, spaced_words, table
@@ -60,6 +63,30 @@ def test_prose_is_content_without_punctuation_and_however_it_is_wrapped(spark):
     assert column(judge_quality(documents(spark, forms)), "content_share") == [1, 1, 1]
 
 
+def test_markdown_is_content_where_the_same_symbols_alone_are_not(spark):
+    rows = [f"| Pier {row} | {row + 6}:15 | ${row + 20} |" for row in range(12)]
+    code = ["if (fare[i] > 20 && !paid) { due += fare[i] * 1.2; }"]
+    guide = ["## Fares", *PROSE, "| From | Leaves | Fare |", "| --- | --- | --: |", *rows, "```js", *code, "```"]
+    judged = judge_quality(documents(spark, ["\n".join([*guide, MENU[0]]), "\n".join([PROSE[0], *rows, *code])]))
+    assert_rows(
+        judged.select("doc_id", "boilerplate_lines", "base_failed", "kept"),
+        [(0, [len(guide)], False, True), (1, list(range(1, 14)), False, False)],
+    )
+
+
+def test_code_and_tables_need_their_markers_within_one_text():
+    texts = [
+        [("a", False), ("```py", True), ("# b", True), ("```", True), ("c", False), ("```", False), ("d", False)],
+        [],
+        [("```", False), ("| e |", False)],
+        [("| f |", True), ("|:-:|", True), ("| g |", True), ("h", False), ("| i |", False)],
+    ]
+    lines, expected = zip(*(line for text in texts for line in text))
+    structure = Structure.of(pa.array(lines), bounds_of(list(map(len, texts))))
+    assert tuple(structure.in_block) == expected
+    assert not structure.is_heading.any()
+
+
 def test_dropping_keeps_rows_unchanged(spark):
     rows = [(None, "\n".join(PROSE), "mine"), (None, "\n".join(PROSE), "mine"), (1, None, "mine"), (2, PROSE[0], None)]
     assert_rows(drop_by_rules(table(spark, "doc_id bigint, text string, kept string", rows)), rows[:2])
