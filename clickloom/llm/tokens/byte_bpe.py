@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with the tokenizers library, over Arrow batches and without a shuffle.
 
-The split pattern always cuts between a visible ASCII character and a space. A batch is cut at those places first,
-so the library encodes each distinct word once and never holds a long text's tokens all at once.
+A batch is first cut at places where the split pattern always cuts, so the library encodes each distinct word once
+and never holds a long text's tokens all at once.
 """
 
 import hashlib
@@ -25,6 +25,7 @@ from clickloom.llm.batches import (
 )
 from clickloom.llm.columns import with_fields
 from clickloom.llm.tables import read_documents
+from clickloom.llm.tokens.pieces import cut_into_pieces
 from clickloom.llm.tokens.vocabularies import stay_on_one_core, token_bytes, tokenizer_from_ranks, vocabulary_path
 from clickloom.llm.words import STARTS_CHARACTER
 
@@ -90,19 +91,9 @@ class ByteBpe:
         return F.make_valid_utf8(self.decode_bytes(token_ids).cast("string"))
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, cut where a space follows a visible ASCII character, and the texts' bounds."""
-    data, text_bounds = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
-
-
 def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and their bounds."""
-    words, word_bounds = cut_before_spaces(texts)
+    words, word_bounds = cut_into_pieces(texts)
     by_word = list_array(*_encode_words(words.dictionary, tokenizer, _token_sizes(tokens))).take(words.indices)
     return by_word.values.to_numpy(), by_word.offsets.to_numpy()[word_bounds].astype(np.int64)
 

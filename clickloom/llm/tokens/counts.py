@@ -11,6 +11,7 @@ Both ends of a chunk may be encoded wrongly, and two chunks are spliced only at
 Where an overlap holds no such common boundary, as within one enormous word, it is doubled until it does.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,7 +27,7 @@ from clickloom.llm.batches import bounded_slices, flat_bytes, map_batches, segme
 from clickloom.llm.broadcast import broadcast
 from clickloom.llm.columns import with_fields
 from clickloom.llm.tables import read_documents
-from clickloom.llm.tokens.byte_bpe import cut_before_spaces
+from clickloom.llm.tokens.pieces import cut_into_pieces
 from clickloom.llm.tokens.vocabularies import stay_on_one_core, vocabulary_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -69,9 +70,9 @@ class JsonEncoder:
     def count(self, texts: Sequence[str]) -> list[int]:
         """The tokens of texts that fit one chunk. If the tokenizer allows it, each distinct word is encoded once."""
         batch = pa.array(texts, pa.large_string())
-        if not _cuts_before_spaces(self._tokenizer):
+        if not _encodes_pieces_alike(self._tokenizer):
             return self._count_each(batch).tolist()
-        words, bounds = cut_before_spaces(batch)
+        words, bounds = cut_into_pieces(batch)
         return segment_sums(self._count_each(words.dictionary)[words.indices.to_numpy()], bounds).tolist()
 
     def _count_each(self, texts: pa.Array) -> np.ndarray:
@@ -88,12 +89,13 @@ class JsonEncoder:
         return Chunk(start, end, len(encoding), start + places, first_tokens)
 
 
-def _cuts_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits unchanged text by the byte-level pattern, and no special string takes a space."""
+def _encodes_pieces_alike(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits unchanged text by the byte-level pattern, and no special string can span a cut."""
     splitter = tokenizer.pre_tokenizer
     is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    takes_space = any(" " in token.content or token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
-    return is_plain and tokenizer.normalizer is None and not takes_space
+    specials = tokenizer.get_added_tokens_decoder().values()
+    stay_whole = all(re.fullmatch("[!-~]+", token.content) and not token.rstrip for token in specials)
+    return is_plain and tokenizer.normalizer is None and stay_whole
 
 
 class SentencePieceEncoder:

@@ -3,13 +3,16 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from clickloom.llm.tokens.byte_bpe import RANK_FILE, ByteBpe, query_byte_bpe
 from clickloom.llm.tokens.counts import TOKENIZER_FILE, count_in_chunks, count_tokens, load_encoder, query_token_counts
+from clickloom.llm.tokens.pieces import cut_into_pieces
 from clickloom.llm.tokens.vocabularies import SPLIT_PATTERN, tokenizer_from_ranks, vocabulary_path
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, column, documents, plan_of, sha256, table
@@ -17,6 +20,7 @@ from tests.llm.samples import ODD_TEXTS, column, documents, plan_of, sha256, tab
 FRAGMENTS = [
     *["a", "b", "the", "ing", "Z", "1", "23", "'", "'s", "'ll", "l", "!", "<|", "|>", "é", "e\u0301", "日本", "😀", "𒀀"],
     *[" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u2581", "<|endoftext|>", "<|endoft", "</s>"],
+    *["。", "，", "、", "の", "\u4dc0", "я", "\r", "\x0b", "\x00", "\x1c", "\x85", "\u2028", "\u3000"],
 ]
 
 
@@ -53,6 +57,23 @@ def test_tangled_texts_encode_as_tiktoken_and_round_trip(spark, name):
     assert column(encoded.withColumn("text", bpe.decode("token_ids")), "text") == texts
 
 
+def pieces_of(*texts: str | None) -> list[str]:
+    return [piece.decode() for piece in cut_into_pieces(pa.array(texts, pa.string()))[0].to_pylist()]
+
+
+def test_texts_of_any_script_fall_into_short_pieces():
+    assert pieces_of("одно слово\nдругое") == ["одно", " слово", "\nдругое"]
+    assert pieces_of("山高，水深。月明") == ["山高", "，水深", "。月明"]
+    assert pieces_of(None, "", "a\u3000 \n b") == ["a\u3000 \n b"]
+
+
+def test_no_character_is_cut_from_what_the_pattern_joins_it_to():
+    characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code <= 0xDFFF]
+    text = "".join(f"{character} \n{character}。" for character in characters)
+    split = regex.compile(SPLIT_PATTERN).findall
+    assert [match for piece in pieces_of(text) for match in split(piece)] == split(text)
+
+
 def test_offsets_are_those_of_the_library(spark, bpe):
     texts = tangled_texts(300, 20)
     expected = [encoding.offsets for encoding in tokenizer_from_ranks(vocabulary_path(RANK_FILE)).encode_batch(texts)]
@@ -86,12 +107,13 @@ def test_query_counts_as_the_library_does(spark, corpus, texts):
     [
         lambda tokenizer: None,
         lambda tokenizer: tokenizer.add_tokens(["a b", "the "]),
+        lambda tokenizer: tokenizer.add_tokens(["a\n", "本。"]),
         lambda tokenizer: tokenizer.add_tokens([AddedToken("</s>", rstrip=True)]),
         lambda tokenizer: tokenizer.add_tokens([AddedToken("</s>", lstrip=True), AddedToken("Z", single_word=True)]),
         lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Strip()),
         lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.ByteLevel(use_regex=False)),
     ],
-    ids=["plain", "spaced tokens", "strips right", "strips left", "normalised", "no pattern"],
+    ids=["plain", "spaced tokens", "tokens over cuts", "strips right", "strips left", "normalised", "no pattern"],
 )
 def test_counting_repeated_words_once_changes_no_count(tmp_path, alter):
     tokenizer, texts = Tokenizer.from_file(str(vocabulary_path(TOKENIZER_FILE))), tangled_texts(1_500, 30)
