@@ -21,7 +21,7 @@ def roll_up(
     """Group `rows` by `keys` and compute `facts`, which may refer to the `inputs` and to each other's values.
 
     All values are projected before the grouping. Spark sorts to aggregate texts, and would otherwise carry the
-    whole nested row through that sort. `choose` may keep some of the projected rows, by their keys.
+    whole nested row through that sort. `choose` may filter or repartition the projected rows, by their keys.
     """
     values = {name: fact[1] for name, fact in facts.items() if isinstance(fact, tuple)}
     aggregates = [(fact[0](name) if name in values else fact).alias(name) for name, fact in facts.items()]

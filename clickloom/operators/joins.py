@@ -30,11 +30,15 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
-        """Count the keys, unless a known upper bound on the `row_count` shows that none can be hot."""
-        if row_count is not None and row_count < MIN_HOT_ROWS:
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, min_rows: int = 0) -> "HotKeys":
+        """Count the keys, unless a known upper bound on the `row_count` shows that none can be hot.
+
+        A caller for whom hot keys are costly can ask that they have more than the usual `min_rows`.
+        """
+        min_rows = max(min_rows, MIN_HOT_ROWS)
+        if row_count is not None and row_count < min_rows:
             return cls()
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= MIN_HOT_ROWS)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= min_rows)
         return cls(tuple(row.hash for row in sizes.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS).collect()))
 
     def __bool__(self) -> bool:
@@ -62,10 +66,14 @@ def skew_join(
     return rows.where(~is_hot).join(facts, list(keys), how).unionByName(in_place)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Give every row aggregates of its group, as a window over `keys` would; null is a group."""
-    rows = materialize(rows)
-    hot = HotKeys.find(rows, keys)
+def with_group_totals(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, **totals: Column) -> DataFrame:
+    """Give every row aggregates of its group, as a window over `keys` would; null is a group.
+
+    Rows that are known to have no `hot` key are read once, so they need no checkpoint and keep their partitioning.
+    """
+    if hot is None or hot:
+        rows = materialize(rows)
+    hot = HotKeys.find(rows, keys) if hot is None else hot
     group = Window.partitionBy(*keys)
     windowed = rows.where(~hot.contain(keys)).withColumns({name: total.over(group) for name, total in totals.items()})
     if not hot:

@@ -1,8 +1,10 @@
 """The scheduled build of the four report tables."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +40,20 @@ def build_report_tables(
 def replace_report_tables(
     events: DataFrame, target: Warehouse, run_time: datetime, tables: Sequence[str] = tuple(REPORT_TABLES)
 ) -> list[str]:
-    """Like `build_report_tables`, from any `events`. A table stays as it was until its replacement is complete."""
-    built = []
+    """Like `build_report_tables`, from any `events`. A table stays as it was until its replacement is complete.
+
+    The tables are built side by side, so that one uses the cores that another leaves idle at the end of a stage or
+    while it commits. If one fails, the others are finished before its error is raised.
+    """
+    due = {}
     for name in tables:
         open_table, build, _ = REPORT_TABLES[name]
         if open_table(target).properties.get("run_time") != as_utc(run_time).isoformat():
-            build(events, target, run_time)
-            built.append(name)
-    return built
+            due[name] = inheritable_thread_target(target.spark)(build)
+    with ThreadPoolExecutor(len(REPORT_TABLES)) as pool:
+        for running in [pool.submit(build, events, target, run_time) for build in due.values()]:
+            running.result()
+    return list(due)
 
 
 def report_table_inventory(target: Warehouse, tables: Sequence[str] = tuple(REPORT_TABLES)) -> DataFrame:

@@ -10,7 +10,7 @@ from clickloom.functions.aggregates import earliest, roll_up
 from clickloom.functions.params import int_param, is_engaged, number_param, string_param, text_param
 from clickloom.functions.times import as_utc, event_date, from_micros, from_millis
 from clickloom.functions.urls import path_of
-from clickloom.operators.joins import with_group_totals
+from clickloom.operators.joins import HotKeys, union_all, with_group_totals
 from clickloom.operators.timeline import SLICE, Timeline, count_before
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
 from clickloom.plans.vitals.readings import in_report_units, metric_readings, metric_status, metric_value, whole_target
@@ -19,6 +19,7 @@ from clickloom.sources.warehouse import Table, Warehouse
 
 # Events that are no readings, but tell whether the session's visitor is new, engaged or a buyer.
 CONTEXT_EVENTS = ("first_visit", "purchase")
+_SESSION = ["ga_session_id"]
 
 
 def _session_labels() -> list[Column]:
@@ -28,8 +29,8 @@ def _session_labels() -> list[Column]:
     ]
 
 
-def _metric_groups(events: DataFrame) -> DataFrame:
-    """One row per session id and metric id, named after its earliest event."""
+def _metric_groups(events: DataFrame, by_session: bool) -> DataFrame:
+    """One row per session id and metric id, named after its earliest event. `by_session` keeps an id in one task."""
     details = {
         **{field: F.col(f"geo.{field}") for field in ("country", "continent", "region")},
         **{f"traffic_{field}": F.col(f"traffic_source.{field}") for field in ("medium", "name", "source")},
@@ -52,11 +53,11 @@ def _metric_groups(events: DataFrame) -> DataFrame:
         "rest": string_param("debug_target2"),
     }
     location = F.col("location")
-    groups = roll_up(
-        events.where(named(*VITALS, *CONTEXT_EVENTS)),
+    return roll_up(
+        events,
         {"ga_session_id": int_param("ga_session_id"), "metric_id": string_param("metric_id")},
         inputs,
-        tagged_events=F.count("ga_session_id"),
+        choose=lambda flat: flat.repartition(*_SESSION) if by_session else flat,
         metric_name=earliest("event_name"),
         event_timestamp=from_micros(F.max("at")),
         event_date=(F.max, event_date()),
@@ -70,7 +71,26 @@ def _metric_groups(events: DataFrame) -> DataFrame:
         debug_target=F.coalesce(F.min(F.concat("head", "rest")), whole_target(F.min("head"), F.min("rest"))),
         **{name: (F.min, value) for name, value in details.items()},
     )
-    return groups.where("tagged_events > 0").drop("tagged_events")
+
+
+def _labelled_groups(events: DataFrame) -> DataFrame:
+    """The metric groups, each with whether its session `is_new` and has `any_engaged` event.
+
+    Most readings are a single event, so combining them before a shuffle saves little. One shuffle by session id
+    serves both the groups and their labels instead. Only a hot id's events are combined first and spread out;
+    that takes another scan, so it is kept for ids with a quarter of one core's share of the events or more.
+    """
+    relevant = events.where(named(*VITALS, *CONTEXT_EVENTS))
+    tagged = relevant.withColumn("ga_session_id", int_param("ga_session_id")).where("ga_session_id IS NOT NULL")
+    labels = {"is_new": F.max(F.col("metric_name") == "first_visit"), "any_engaged": F.max("engaged")}
+    core_share = relevant.count() // events.sparkSession.sparkContext.defaultParallelism
+    hot = HotKeys.find(tagged, _SESSION, min_rows=core_share // 4)
+    ordinary = _metric_groups(tagged.where(~hot.contain(_SESSION)), by_session=True)
+    parts = [with_group_totals(ordinary, _SESSION, HotKeys(), **labels)]
+    if hot:
+        spread_out = _metric_groups(tagged.where(hot.contain(_SESSION)), by_session=False)
+        parts.append(with_group_totals(spread_out, _SESSION, hot, **labels))
+    return union_all(parts)
 
 
 def web_vitals_summary(events: DataFrame, run_time: datetime) -> DataFrame:
@@ -80,12 +100,7 @@ def web_vitals_summary(events: DataFrame, run_time: datetime) -> DataFrame:
     reading's events, the smallest is taken. Sessions go by their id alone, so visitors who share one also share
     its labels, and revenue stays with the purchase events. `web_vitals_by_visitor_session` has neither trait.
     """
-    groups = with_group_totals(
-        _metric_groups(events),
-        ["ga_session_id"],
-        is_new=F.max(F.col("metric_name") == "first_visit"),
-        any_engaged=F.max("engaged"),
-    )
+    groups = _labelled_groups(events)
     return groups.where(~F.col("metric_name").isin(*CONTEXT_EVENTS)).select(
         F.lit(as_utc(run_time)).alias("last_updated"),
         "ga_session_id",

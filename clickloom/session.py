@@ -3,8 +3,9 @@
 The jobs give the same results on any session; these settings only make them cheaper.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that is changed for now: the session's own value, followed by those of the open blocks.
+_held_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_held_values_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without `master`, the one that spark-submit was given applies."""
@@ -27,18 +32,36 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, and leave the session as it was."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings inside the block, and leave the session as it was.
+
+    The blocks of several threads may overlap: a setting goes back only when the last one that holds it ends.
+    """
+    with ExitStack() as held:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            held.enter_context(_temporary_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _held_values_lock:
+        own = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _held_values.setdefault((spark, key), {None: own})
+        values[block] = value
+    try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        with _held_values_lock:
+            del values[block]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _held_values[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -27,6 +27,11 @@ from clickloom.sources import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OWNER_PROPERTY = "clickloom.table_id"
 
+# A task writes this many partitions side by side. If it meets more, it sorts the rest of its rows by partition.
+MAX_OPEN_FILES = 64
+# Each open file buffers a row group, and a page for every column, so both are smaller than Parquet's defaults.
+_FILE_BUFFERS = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "4000"}
+
 
 def _digest(folder: str) -> str:
     return hashlib.sha256(folder.encode()).hexdigest()[:16]
@@ -238,14 +243,26 @@ class Table:
         # The committer publishes every finished task of its attempt number, even those of a run that was killed.
         self._save(appends=self._state.get("appends", 0) + 1)
         writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
-        writer.partitionBy(self.partition_by).mode("append").parquet(folder)
+        with temporary_settings(rows.sparkSession, self._write_settings()):
+            writer.partitionBy(self.partition_by).mode("append").parquet(folder)
 
     def _swap(self, rows: DataFrame, clearing: Iterable[str | None] = ()) -> None:
         in_catalog_order = self._laid_out(rows).selectExpr(*self._data_columns(), self.partition_by)
-        in_catalog_order.write.insertInto(self.identifier, overwrite=True)
+        with temporary_settings(rows.sparkSession, self._write_settings()):
+            in_catalog_order.write.insertInto(self.identifier, overwrite=True)
         if outdated := self.partitions().intersection(clearing):
             self._drop(outdated - self.partitions_of(rows))
 
+    def _write_settings(self) -> dict[str, str]:
+        """Send each row straight to its partition's file, unless the table asks for sorted files.
+
+        Spark would first sort a task's rows by partition. Nested events take thirty times their stored size in
+        that sort, so it spills several times the whole table.
+        """
+        if self._cluster_by:
+            return {}
+        return {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES), **_FILE_BUFFERS}
+
     def _drop(self, values: Iterable[str | None]) -> None:
         nothing = f"SELECT {', '.join('NULL' for _ in self._data_columns())} LIMIT 0"
         for value in values:
