@@ -16,6 +16,7 @@ from clickloom.scratch import materialize
 MIN_HOT_ROWS = 25_000
 MAX_HOT_KEYS = 4_096
 MAX_BROADCAST_BYTES = 16 << 20
+SCREEN_WORDS = 1 << 19
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -104,6 +105,32 @@ def sized_join(
     return skew_join(rows, facts, keys, how, hot)
 
 
+def screen(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, where they are, into those whose key may be `listed` and those whose key is not.
+
+    The list is broadcast as a Bloom filter of at most `SCREEN_WORDS` words, in which null equals null. Past some
+    millions of keys it lets more and more rows through, but it never holds back a listed one.
+    """
+    if rows.select(*keys).dtypes != listed.select(*keys).dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {SCREEN_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58)))
+    words = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def screened_join(rows: DataFrame, listed: DataFrame, listed_bytes: int, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti `sized_join` for wide rows: only those that pass the `screen` of a long list are shuffled."""
+    if listed_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(listed), list(keys), how)
+    possible, others = screen(rows, listed, keys)
+    decided = skew_join(possible, listed, keys, how)
+    return decided.unionByName(others) if how == "left_anti" else decided
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, parts)

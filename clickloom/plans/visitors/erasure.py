@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.events import VISIT
 from clickloom.functions.params import int_param
 from clickloom.functions.values import non_empty
-from clickloom.operators.joins import sized_join, text_bytes
+from clickloom.operators.joins import join_null_safe, screened_join, text_bytes
 from clickloom.plans.event_tables import with_event_day
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.plans.sessions.table import session_index, session_index_table, sessions_table
@@ -33,24 +33,24 @@ def erase_accounts(requests: DataFrame, export: Table, run_time: datetime) -> No
     before that finds them again when it is restarted.
     """
     events = export.recover().read()
-    with_verdict = _judge(requests, events)
+    by_owner = _owner_join(requests, events)
     session_id = int_param("ga_session_id").alias("ga_session_id")
-    erased = materialize(with_verdict(events).where("is_erased").select("table_suffix", session_id).distinct())
+    erased = materialize(by_owner(events, "left_semi").select("table_suffix", session_id).distinct())
     if not (shards := export.partitions_of(erased)):
         return
 
     def remaining(rows: DataFrame) -> DataFrame:
-        return with_verdict(rows).where("NOT is_erased").select(*events.columns)
+        return by_owner(rows, "left_anti").select(*rows.columns)
 
     # Vitals readings take labels from every visitor with their session id, so whole ids are derived again.
     session_ids = materialize(erased.select("ga_session_id").dropna().distinct())
     ids_bytes = session_ids.count() * _BYTES_PER_ID
 
     def affected(rows: DataFrame) -> DataFrame:
-        return sized_join(rows, session_ids, ids_bytes, ["ga_session_id"], "left_semi")
+        return screened_join(rows, session_ids, ids_bytes, ["ga_session_id"], "left_semi")
 
     target = export.warehouse
-    with spooled(remaining(affected(events.select("*", session_id)))) as related:
+    with spooled(affected(remaining(events.select("*", session_id))).select(*events.columns)) as related:
         derived = [
             (sessions_table(target), user_sessions(related, run_time), VISIT),
             (session_index_table(target), session_index(related), [*VISIT, "table_suffix"]),
@@ -62,26 +62,33 @@ def erase_accounts(requests: DataFrame, export: Table, run_time: datetime) -> No
     export.rewrite(shards, remaining(export.read(shards)))
 
 
-def _judge(requests: DataFrame, events: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds `is_erased` to events. Both of its lists are broadcast only if they measure small."""
+def _owner_join(requests: DataFrame, events: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A semi or anti join of events to the owners to erase: the requested accounts and their browsers.
 
-    def flag_by(ids: DataFrame, flag: str) -> Callable[[DataFrame], DataFrame]:
-        [column], listed = ids.columns, materialize(ids.dropna().distinct())
-        size = text_bytes(listed, column)
-        return lambda rows: sized_join(rows, listed.withColumn(flag, F.lit(True)), size, [column], "left")
+    An event belongs to its account or, if it is signed out, to its browser, so one lookup decides it.
+    """
+    account = F.concat(F.lit("a"), non_empty(F.col("user_id")))
+    browser = F.concat(F.lit("b"), "user_pseudo_id")
+
+    def join_to(owners: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+        size, owner = text_bytes(owners, "owner"), F.coalesce(account, browser)
+        return lambda rows, how: screened_join(rows.withColumn("owner", owner), owners, size, ["owner"], how)
 
-    by_account = flag_by(requests.select("user_id").where("user_id != ''"), "is_requested")
-    by_browser = flag_by(by_account(events).where("is_requested").select("user_pseudo_id"), "is_linked")
-    is_erased = F.isnotnull("is_requested") | (F.isnotnull("is_linked") & non_empty(F.col("user_id")).isNull())
-    return lambda rows: by_browser(by_account(rows)).withColumn("is_erased", is_erased)
+    accounts = materialize(requests.select(account.alias("owner")).dropna().distinct())
+    signed_in = join_to(accounts)(events, "left_semi")
+    browsers = materialize(signed_in.select(browser.alias("owner")).dropna().distinct())
+    return join_to(accounts.unionByName(browsers))
 
 
 def _correct(table: Table, stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> None:
     """Make the `stored` part of the table equal to `wanted`. A key whose one row is right but for its time stays."""
-    content = F.sha2(F.to_json(F.struct(*wanted.drop("last_updated").columns), _EXACT_TIMES), 256).alias("content")
-    sides = stored.withColumn("surplus", F.lit(1)).unionByName(wanted.withColumn("surplus", F.lit(-1)))
-    with spooled(sides.select("*", F.struct(*keys).alias("key"), content)) as both:
-        balance = both.groupBy("key", "content").agg(F.sum("surplus").alias("surplus"))
-        changed = materialize(both.join(balance.where("surplus != 0"), "key", "left_semi"))
-        rows = changed.where("surplus < 0").select(*wanted.columns)
-        table.upsert(rows, keys, replacing=changed, latest_dates=None)
+    content = F.unhex(F.sha2(F.to_json(F.struct(*wanted.drop("last_updated").columns), _EXACT_TIMES), 256))
+    # A stored row is only compared and removed, so its key, its partition and its digest stand for it.
+    held = stored.select(*keys, table.partition_by, content.alias("content"), F.lit(1).alias("surplus"))
+    sides = wanted.withColumns({"content": content, "surplus": F.lit(-1)}).unionByName(held, allowMissingColumns=True)
+    with spooled(sides) as both:
+        balance = both.groupBy(*keys, "content").agg(F.sum("surplus").alias("surplus"))
+        differing = balance.where("surplus != 0").select(*keys)
+        with spooled(join_null_safe(both.drop("content"), differing, keys, "left_semi")) as changed:
+            rows = changed.where("surplus < 0").select(*wanted.columns)
+            table.upsert(rows, keys, replacing=changed, latest_dates=None)

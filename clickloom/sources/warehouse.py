@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.values import sql_literal
-from clickloom.operators.joins import join_null_safe
+from clickloom.operators.joins import join_null_safe, screen
 from clickloom.scratch import shared_folder
 from clickloom.session import temporary_settings
 from clickloom.sources import files
@@ -205,8 +205,10 @@ class Table:
             earliest = min(value or "" for value in targets)
             searched = {value for value in existing if value is None or value >= earliest}
             stored, changed_keys = self.read(searched), changed.select(*keys)
-            if outdated := self.partitions_of(join_null_safe(stored, changed_keys, keys, "left_semi")):
-                kept = join_null_safe(self.read(targets | outdated), changed_keys, keys, "left_anti")
+            possible, _ = screen(stored, changed_keys, keys)
+            if outdated := self.partitions_of(join_null_safe(possible, changed_keys, keys, "left_semi")):
+                possible, others = screen(self.read(targets | outdated), changed_keys, keys)
+                kept = join_null_safe(possible, changed_keys, keys, "left_anti").unionByName(others)
                 self.rewrite(targets | outdated, kept.unionByName(rows), **properties)
                 return
         self.append(rows)

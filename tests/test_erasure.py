@@ -1,16 +1,20 @@
 """All accounts and addresses in this module are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from clickloom.operators import joins
 from clickloom.plans.event_tables import with_event_day
 from clickloom.plans.export.shards import shard_table, write_shards
 from clickloom.plans.sessions.rollup import user_sessions
-from clickloom.plans.sessions.table import sessions_table, upsert_sessions
+from clickloom.plans.sessions.table import build_sessions, sessions_table, upsert_sessions
 from clickloom.plans.visitors.erasure import erase_accounts
 from clickloom.plans.vitals.summary import build_web_vitals_summary, vitals_table, web_vitals_summary
+from clickloom.session import temporary_settings
+from clickloom.sources.warehouse import Table
 from tests.comparing import assert_rows
 from tests.rows import event, export, march, table_of
 from tests.stopping import stop_after
@@ -74,3 +78,31 @@ def test_a_stopped_erasure_still_erases_everything(spark, target, erase, table):
         erase()
     erase()
     assert_erased(spark, target)
+
+
+def test_requests_too_many_to_broadcast_do_not_shuffle_the_rows_of_strangers(spark, target, monkeypatch, capsys):
+    strangers = [event("page_view", march(3, 10), f"stranger {number}", 100 + number) for number in range(300)]
+    events = write_shards(export(spark, ERASED[0], *strangers), target)
+    build_sessions(events.read(), target, march(10))
+    rewrite, most_shuffled = Table.rewrite, {}
+
+    def measured(table, partitions, rows, **properties):
+        rows.collect()
+        rows.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+        most_shuffled[table.name] = max(map(float, counts))
+        rewrite(table, partitions, rows, **properties)
+
+    monkeypatch.setattr(Table, "rewrite", measured)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erase_accounts(table_of(spark, "user_id string", [("secret",)]), events, march(11))
+    assert most_shuffled == {"user_sessions": 1, "events": 1}
+    assert_rows(events.read(), export(spark, *strangers))
+
+
+def test_an_account_and_a_browser_with_the_same_id_are_not_confused(spark, target):
+    namesakes = [event("scroll", march(3), "secret"), event("scroll", march(3), "laptop", user_id="kiosk")]
+    events = write_shards(export(spark, ERASED[0], *namesakes), target)
+    erase_accounts(table_of(spark, "user_id string", [("secret",)]), events, march(11))
+    assert_rows(events.read(), export(spark, *namesakes))

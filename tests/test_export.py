@@ -1,8 +1,10 @@
 import gzip
 import json
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom.plans.build import build_report_tables, query_scheduled_table_build, report_table_inventory
@@ -205,6 +207,20 @@ def test_a_stopped_build_resumes_with_the_table_it_was_writing(spark, target):
     assert_rows(report_table_inventory(target).select("table_name", "row_count"), counts)
 
 
+def test_tables_are_written_side_by_side_and_leave_the_settings_as_they_were(spark, target, monkeypatch):
+    source = write_shards(export(spark, event("page_view", march(1)), event("exception", march(1))), target).folder
+    settings, both_writing, write = spark.conf.getAll, Barrier(2, timeout=30), DataFrameWriter.parquet
+
+    def write_together(writer, folder):
+        both_writing.wait()
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_together)
+    tables = build_report_tables(source, target, march(2), ["missing_pages", "website_errors"])
+    assert_rows(report_table_inventory(target, tables).select("row_count"), [(1,), (1,)])
+    assert spark.conf.getAll == settings
+
+
 def test_build_refuses_an_incomplete_export_before_writing(spark, shop_source, target, tmp_path):
     source = table_path(str(tmp_path), "export_events")
     without_geo = read_events(spark, shop_source).drop("geo")

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickloom.operators import edit_distance, markov, shortest_paths
+from clickloom.operators import edit_distance, joins, markov, shortest_paths
 from clickloom.operators import percentiles as percentiles_module
 from clickloom.operators.components import connected_components
 from clickloom.operators.edit_distance import nearest_others, similar_pairs
 from clickloom.operators.iteration import loop_session, moved
-from clickloom.operators.joins import HotKeys, skew_join, with_group_totals
+from clickloom.operators.joins import HotKeys, screen, screened_join, skew_join, with_group_totals
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.percentiles import overlapping_percentiles, percentiles, value_counts
 from clickloom.operators.shortest_paths import hops_from
@@ -221,3 +221,19 @@ def test_removal_effects_of_many_states_equal_a_dense_solve_without_pairs(
     table = table_of(spark, "source string, target string, steps bigint", [(*step, n) for step, n in steps.items()])
     assert_rows(markov.removal_effects(table), list(zip(names, expected[1:].tolist())))
     assert markov._terms(table.withColumn("task", F.lit(0)).toArrow(), tasks=50).num_rows == len(names)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_screened_join_is_exact_even_with_a_crowded_screen(spark, hot_keys, monkeypatch, how, key_type):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 2)
+    rows = table_of(spark, "key bigint", [(key,) for key in [*range(200), *[None, 3, 4] * 5]])
+    listed = table_of(spark, f"key {key_type}", [(key,) for key in [*range(0, 200, 3), None]])
+    assert_rows(screened_join(rows, listed, 1, ["key"], how), rows.join(listed, "key", how))
+
+
+def test_a_screen_passes_listed_keys_with_nulls_and_holds_back_the_others(spark):
+    ddl, listed, unlisted = "name string, id bigint", [("a", 1), (None, 2), (None, None)], [("a", 2), ("b", None)]
+    possible, others = screen(table_of(spark, ddl, listed + unlisted), table_of(spark, ddl, listed), ["name", "id"])
+    assert_rows(possible, listed)
+    assert_rows(others, unlisted)

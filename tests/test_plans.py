@@ -15,11 +15,13 @@ from clickloom.plans.sessions.reports import purchase_funnel
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.plans.visitors.automation import visitor_signals
 from clickloom.plans.vitals.reports import vitals_by_client_hints, vitals_daily_percentiles, vitals_worst_elements
+from clickloom.plans.vitals.summary import web_vitals_summary
 from clickloom.plans.vitals.ttfb import ttfb_distribution
 from clickloom.scratch import shared_folder, spooled
 from clickloom.sources import files
 from clickloom.sources.inputs import in_shards, read_events, read_export
 from tests.comparing import assert_rows
+from tests.rows import march
 
 JIT_LIMIT_BYTES = 8000
 
@@ -58,6 +60,11 @@ def test_events_are_deduplicated_in_one_shuffle_that_keeps_their_days_together(e
     assert len(placed) < len({row.task for row in placed}) + len({row.event_date for row in placed})
 
 
+def test_vitals_are_grouped_and_labelled_in_one_shuffle_and_one_sort(events, explain):
+    plan = explain(web_vitals_summary(events, march(31)))
+    assert [operators(plan, name) for name in ("Scan parquet", "Exchange", r"Sort\b")] == [1, 1, 1]
+
+
 def test_visitor_signals_take_one_scan_and_no_join(events, explain):
     plan = explain(visitor_signals(events))
     assert operators(plan, "Scan") == 1
