@@ -45,7 +45,7 @@ def spooled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
     """
     spark = spark or rows.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        rows.write.parquet(folder)
+        rows.write.option("compression", files.COMPRESSION).parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,6 +6,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The codec of tables and their intermediate copies. Snappy, the default, leaves addresses and ids much larger.
+COMPRESSION = "zstd"
 _DRAFT = ".draft"
 
 

@@ -221,7 +221,7 @@ class Table:
         contents are staged and recorded first, and the next writer can finish the swap.
         """
         with self.recover()._staging_folder() as folder:
-            rows.write.parquet(folder)
+            rows.write.option("compression", files.COMPRESSION).parquet(folder)
             self._save(pending={"folder": folder, "partitions": list(partitions), "properties": properties})
             self.recover()
 
@@ -244,7 +244,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         # The committer publishes every finished task of its attempt number, even those of a run that was killed.
         self._save(appends=self._state.get("appends", 0) + 1)
-        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", self._state["appends"])
+        options = {"mapreduce.job.application.attempt.id": self._state["appends"], "compression": files.COMPRESSION}
+        writer = self._laid_out(rows).write.options(**options)
         with temporary_settings(rows.sparkSession, self._write_settings()):
             writer.partitionBy(self.partition_by).mode("append").parquet(folder)
 
@@ -320,7 +321,7 @@ class Table:
             self.spark.sql(
                 f"""
                 CREATE TABLE {self.identifier} ({self._ddl()})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression '{files.COMPRESSION}')
                 PARTITIONED BY ({self.partition_by})
                 LOCATION {sql_literal(location)}
                 COMMENT {sql_literal(self.properties.get("description", ""))}

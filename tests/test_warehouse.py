@@ -1,8 +1,10 @@
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.scratch import spooled
 from clickloom.sources import live_table
 from clickloom.sources.live_table import LiveTable
 from clickloom.sources.warehouse import Warehouse
@@ -172,6 +174,19 @@ def test_a_swap_that_stops_between_partitions_is_finished_by_the_next_writer_onl
     assert reopened.properties["mark"] == 7
 
 
+def test_stored_staged_and_spooled_rows_are_compressed_with_zstd(table, rows):
+    def codecs(paths) -> set[str]:
+        footers = [pq.read_metadata(str(path).removeprefix("file://")) for path in paths]
+        return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+    with stop_after("_swap"):
+        table.rewrite({"b"}, rows(("b", 2, "new")))
+    assert codecs(folder_of(table).glob("*=*/*.parquet")) == {"ZSTD"}
+    assert codecs(folder_of(table).parent.glob("_staging/*/*.parquet")) == {"ZSTD"}
+    with spooled(table.read()) as copied:
+        assert codecs(copied.inputFiles()) == {"ZSTD"}
+
+
 def test_rewriting_an_empty_text_partition_keeps_the_null_partitions_rows(table, rows):
     table.append(rows((None, 8, "old")))
     table.upsert(rows(("", 9, "new"), ("a", 1, "old")), ["id"])
