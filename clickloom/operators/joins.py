@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.scratch import materialize
+from clickloom.session import temporary_settings
 
 MIN_HOT_ROWS = 25_000
 MAX_HOT_KEYS = 4_096
@@ -63,7 +64,9 @@ def skew_join(
     if not hot:
         return rows.join(facts, list(keys), how)
     is_hot = hot.contain(keys)
-    in_place = rows.where(is_hot).join(F.broadcast(facts.where(is_hot)), list(keys), how)
+    # Equal values of different types have different hashes, so the facts' keys are hashed as the rows' types.
+    hot_facts = facts.where(hot.contain([f"try_cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes]))
+    in_place = rows.where(is_hot).join(F.broadcast(hot_facts), list(keys), how)
     return rows.where(~is_hot).join(facts, list(keys), how).unionByName(in_place)
 
 
@@ -105,11 +108,12 @@ def sized_join(
     return skew_join(rows, facts, keys, how, hot)
 
 
-def screen(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def screen(rows: DataFrame, listed: DataFrame, keys: Sequence[str], eager: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split `rows`, where they are, into those whose key may be `listed` and those whose key is not.
 
     The list is broadcast as a Bloom filter of at most `SCREEN_WORDS` words, in which null equals null. Past some
     millions of keys it lets more and more rows through, but it never holds back a listed one.
+    An `eager` filter is built now, once, instead of in every job that reads one of the two parts.
     """
     if rows.select(*keys).dtypes != listed.select(*keys).dtypes:
         # Equal values of different types have different hashes.
@@ -117,7 +121,8 @@ def screen(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[Dat
     digest = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod({digest}, {SCREEN_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58)))
-    words = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset")))
+    words = listed.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    words = F.broadcast(materialize(words) if eager else words)
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0)
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
@@ -126,11 +131,20 @@ def screened_join(rows: DataFrame, listed: DataFrame, listed_bytes: int, keys: S
     """A semi or anti `sized_join` for wide rows: only those that pass the `screen` of a long list are shuffled."""
     if listed_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(listed), list(keys), how)
-    possible, others = screen(rows, listed, keys)
+    possible, others = screen(rows, listed, keys, eager=True)
     decided = skew_join(possible, listed, keys, how)
     return decided.unionByName(others) if how == "left_anti" else decided
 
 
+def for_repeated_joins(listed: DataFrame, listed_bytes: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle a list that is too long to broadcast once, so that later joins on `keys` leave it where it is."""
+    if listed_bytes <= MAX_BROADCAST_BYTES:
+        return listed
+    # A checkpoint remembers its partitioning only without adaptive execution.
+    with temporary_settings(listed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(listed.repartition(*keys))
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, parts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.events import VISIT
 from clickloom.functions.params import int_param
 from clickloom.functions.values import non_empty
-from clickloom.operators.joins import join_null_safe, screened_join, text_bytes
+from clickloom.operators.joins import for_repeated_joins, join_null_safe, screened_join, text_bytes
 from clickloom.plans.event_tables import with_event_day
 from clickloom.plans.sessions.rollup import user_sessions
 from clickloom.plans.sessions.table import session_index, session_index_table, sessions_table
@@ -72,6 +72,7 @@ def _owner_join(requests: DataFrame, events: DataFrame) -> Callable[[DataFrame,
 
     def join_to(owners: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
         size, owner = text_bytes(owners, "owner"), F.coalesce(account, browser)
+        owners = for_repeated_joins(owners, size, ["owner"])
         return lambda rows, how: screened_join(rows.withColumn("owner", owner), owners, size, ["owner"], how)
 
     accounts = materialize(requests.select(account.alias("owner")).dropna().distinct())
