@@ -140,7 +140,10 @@ class Table:
         if stand_in := self._state.get("stand_in"):
             self._publish(self._unpublished(stand_in))
             refilled = self._unpublished(self.folder)
-            refilled._swap(self.read(), clearing=refilled.partitions())
+            # No task reads two files, so the copies of sorted files are sorted without another sort.
+            split_bytes = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+            with temporary_settings(self.spark, {"spark.sql.files.openCostInBytes": split_bytes}):
+                refilled._swap(self.read(), clearing=refilled.partitions())
             self._publish(refilled)
             self._save(stand_in=None)
         if pending := self._state.get("pending"):
@@ -293,7 +296,7 @@ class Table:
         draft = copy.copy(self)
         draft.identifier = f"`{self.warehouse.namespace}`.`{self.name}__draft`"
         # Whatever is copied into a draft has been laid out already.
-        draft._state, draft._rebalance = self._state | definition, False
+        draft._state, draft._rebalance, draft._cluster_by = self._state | definition, False, ()
         draft._unregister()
         draft._register(location)
         return draft

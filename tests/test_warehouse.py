@@ -2,6 +2,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom.scratch import spooled
@@ -80,6 +81,25 @@ def test_readers_see_the_whole_new_table_while_its_folder_is_refilled(spark, tar
     assert [entry.name for entry in spark.catalog.listTables(target.namespace) if not entry.isTemporary] == ["notes"]
 
 
+def test_a_replacement_is_copied_file_by_file_and_stays_sorted_without_another_sort(spark, target, monkeypatch):
+    notes = target.table("notes", partition_by="day", cluster_by=["note"], rebalance=False)
+    replacement = spark.range(400, numPartitions=20).selectExpr("'a' AS day", "id", "string(id % 7) AS note")
+    notes.overwrite(replacement.limit(1))
+    insert, plans = DataFrameWriter.insertInto, []
+
+    def explain_and_insert(writer, name, overwrite):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{rows}}", rows=writer._df).first().plan)
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explain_and_insert)
+    notes.overwrite(replacement)
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort " not in plan
+    stored = [pq.ParquetFile(path).read()["note"].to_pylist() for path in folder_of(notes).glob("*=*/*.parquet")]
+    assert [values == sorted(values) for values in stored] == [True] * 20
+    assert_rows(notes.read(), replacement)
+
+
 def test_a_first_write_that_stops_publishes_nothing_and_its_files_do_not_return(spark, target, rows):
     with stop_after("_write"):
         target.table("notes", partition_by="day").overwrite(rows(*STORED))
