@@ -10,13 +10,14 @@ from clickloom.operators.joins import HotKeys, union_all
 from clickloom.plans.replay import RUN_TIMES
 from clickloom.sources.inputs import (
     INTRADAY_PREFIX,
+    in_shards,
     is_intraday,
     read_events,
     read_export,
     read_shard_range,
     shard_names,
 )
-from clickloom.sources.warehouse import Table, Warehouse
+from clickloom.sources.warehouse import MAX_OPEN_FILES, Table, Warehouse
 
 # Rows that agree on these columns are deliveries of one event. The time comes first, as it nearly always decides.
 EVENT_IDENTITY = ["event_timestamp", "event_name", "event_date", "user_pseudo_id", "event_params"]
@@ -24,10 +25,25 @@ _MOMENT = ["event_date", "event_timestamp"]
 
 
 def shard_table(target: Warehouse, name: str, rebalance: bool = False) -> Table:
-    """A table with one partition per shard. Events are read shard by shard, so a plain copy needs no shuffle."""
+    """A table with one partition per shard. A plain copy needs no shuffle if it is read `by_shard_ranges`."""
     return target.table(name, partition_by="table_suffix", rebalance=rebalance)
 
 
+def by_shard_ranges(events: DataFrame) -> DataFrame:
+    """The same `events`, read so that every task can write all of its shards side by side.
+
+    A task that meets too many would sort its rows and spill them. One scan of the shard column tells whether any
+    does. Only then are the events scanned once for each range of shards, which is six times for a year of them.
+    """
+    tasks = events.groupBy(F.spark_partition_id()).agg(F.count_distinct(F.struct("table_suffix")).alias("shards"))
+    if tasks.where(F.col("shards") >= MAX_OPEN_FILES).isEmpty():
+        return events
+    names, width = sorted(set(shard_names(events)) - {None}), MAX_OPEN_FILES - 1
+    ranges = [names[start : start + width] for start in range(0, len(names), width)]
+    scans = [events.where(in_shards(shards[0], shards[-1])) for shards in ranges]
+    return union_all([*scans, events.where(F.isnull("table_suffix"))])
+
+
 def write_shards(events: DataFrame, target: Warehouse, name: str = "events", rebalance: bool = False) -> Table:
     """Create or replace a sharded copy of `events`. Set `rebalance` if a shuffle has mixed their shards."""
     table = shard_table(target, name, rebalance)
@@ -65,7 +81,7 @@ def reconcile_intraday(events: DataFrame, target: Warehouse, name: str = "events
     """
     chosen = _with_shard_choice(events)
     kept = chosen.where("is_kept").withColumn("table_suffix", F.col("shard_day"))
-    write_shards(kept.select(*events.columns, "kept_from"), target, name)
+    write_shards(by_shard_ranges(kept.select(*events.columns, "kept_from")), target, name)
     return chosen.groupBy("shard_day", "event_name", "kept_from").agg(
         F.count_if("is_kept").alias("kept_events"), F.count_if(~F.col("is_kept")).alias("dropped_events")
     )

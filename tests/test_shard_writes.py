@@ -1,18 +1,22 @@
 """Events go straight to their shards' files. Sorting them on the way would spill several times their stored size."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from clickloom.plans.export import shards, validation
+from clickloom.session import temporary_settings
 from clickloom.sources import warehouse
 from clickloom.sources.inputs import read_events
 from clickloom.streaming.notifications import query_notified_shard_reload
 from tests.comparing import assert_rows
 from tests.rows import event, march, write_source
 
+MANY_DAYS = [march(1 + day) for day in range(warehouse.MAX_OPEN_FILES)]
+
 
 @pytest.fixture
 def mixed_source(tmp_path) -> str:
@@ -21,6 +25,18 @@ def mixed_source(tmp_path) -> str:
     return write_source(tmp_path, export_events=events)
 
 
+@pytest.fixture
+def scattered_source(tmp_path) -> str:
+    """Like `mixed_source`, but with just enough shards to make a task that meets them all sort its rows."""
+    events = [event(name, day) for name in ("page_view", "LCP") for day in MANY_DAYS]
+    return write_source(tmp_path, export_events=events)
+
+
+def most_shards_of_a_task(table: warehouse.Table) -> int:
+    """The most shards that one task wrote to, going by the task numbers in the files' names."""
+    return max(Counter(re.search(r"/part-(\d+)-", path)[1] for path in table.read().inputFiles()).values())
+
+
 @pytest.fixture
 def detours(spark, tmp_path, monkeypatch) -> list[list[str]]:
     """For each write of events, the sorts and shuffles that Spark plans, at that moment, to store them by shard."""
@@ -81,3 +97,25 @@ def test_announced_shards_are_copied_and_replaced_without_a_sort(spark, mixed_so
         status = query_notified_shard_reload(spark, mixed_source, target)
     assert detours == [[]] * 2
     assert_rows(status.select("table_suffix", "event_count"), [("20240325", 2), ("20240326", 2)])
+
+
+def test_scattered_days_are_reconciled_by_tasks_that_need_no_sort(spark, scattered_source, target):
+    shards.query_intraday_shard_reconcile(spark, scattered_source, target)
+    stored = shards.shard_table(target, "events_reconciled")
+    assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
+    assert_rows(stored.read().drop("kept_from"), read_events(spark, scattered_source))
+
+
+def test_many_shards_are_scanned_once_if_each_task_meets_few(spark, tmp_path):
+    for days in (MANY_DAYS[:1], MANY_DAYS[1:]):
+        write_source(tmp_path, export_events=[event("page_view", day) for day in days])
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        events = read_events(spark, str(tmp_path))
+        assert shards.by_shard_ranges(events) is events
+
+
+def test_shard_ranges_keep_repeated_rows_and_odd_shard_names(spark, scattered_source, tmp_path):
+    odd = [event("scroll", march(1), table_suffix=name) for name in (None, "", "intraday_20240301", "ｚ", "😀")]
+    write_source(tmp_path, export_events=odd * 2)
+    events = read_events(spark, scattered_source)
+    assert_rows(shards.by_shard_ranges(events), events)
