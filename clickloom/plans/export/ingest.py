@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.params import int_param
 from clickloom.functions.strict_json import with_members
 from clickloom.functions.times import LAST_MICROS, as_utc, event_date
-from clickloom.plans.export.shards import shard_table
+from clickloom.plans.export.shards import by_shard_ranges, shard_table
 from clickloom.scratch import spooled
 from clickloom.sources.inputs import read_table, spread
 from clickloom.sources.schemas import EXPORT
@@ -50,7 +50,7 @@ def ingest_export_lines(lines: DataFrame, target: Warehouse, run_time: datetime)
         loaded_files = parsed.select("table_suffix", "file_name").distinct()
         good_lines = parsed.where(is_ok).select(*EXPORT, "file_name", "line_id")
         bad_lines = parsed.where(~is_ok).select("table_suffix", "file_name", "line_id", "status", "line_text")
-        events.upsert(good_lines, ["file_name"], replacing=loaded_files)
+        events.upsert(by_shard_ranges(good_lines), ["file_name"], replacing=loaded_files)
         quarantine.upsert(bad_lines, ["file_name"], replacing=loaded_files)
     return events, quarantine
 

@@ -44,10 +44,13 @@ def by_shard_ranges(events: DataFrame) -> DataFrame:
     return union_all([*scans, events.where(F.isnull("table_suffix"))])
 
 
-def write_shards(events: DataFrame, target: Warehouse, name: str = "events", rebalance: bool = False) -> Table:
-    """Create or replace a sharded copy of `events`. Set `rebalance` if a shuffle has mixed their shards."""
-    table = shard_table(target, name, rebalance)
-    table.overwrite(events)
+def write_shards(events: DataFrame, target: Warehouse, name: str = "events", rebalance: bool | None = None) -> Table:
+    """Create or replace a sharded copy of `events`, which by default are read `by_shard_ranges`.
+
+    To compute costly events only once, set `rebalance` to whether a shuffle has mixed their shards.
+    """
+    table = shard_table(target, name, bool(rebalance))
+    table.overwrite(by_shard_ranges(events) if rebalance is None else events)
     return table
 
 
@@ -81,7 +84,7 @@ def reconcile_intraday(events: DataFrame, target: Warehouse, name: str = "events
     """
     chosen = _with_shard_choice(events)
     kept = chosen.where("is_kept").withColumn("table_suffix", F.col("shard_day"))
-    write_shards(by_shard_ranges(kept.select(*events.columns, "kept_from")), target, name)
+    write_shards(kept.select(*events.columns, "kept_from"), target, name)
     return chosen.groupBy("shard_day", "event_name", "kept_from").agg(
         F.count_if("is_kept").alias("kept_events"), F.count_if(~F.col("is_kept")).alias("dropped_events")
     )
@@ -115,7 +118,7 @@ def _merged(events: DataFrame) -> DataFrame:
 
 def deduplicate_export(events: DataFrame, target: Warehouse, name: str = "events_distinct") -> DataFrame:
     """Write `distinct_events` by shard, and report by day and event name what was removed."""
-    stored = write_shards(distinct_events(events), target, name).read()
+    stored = write_shards(distinct_events(events), target, name, rebalance=False).read()
     return stored.groupBy(event_date().alias("event_date"), "event_name").agg(
         F.sum("copies").alias("input_rows"),
         F.count("*").alias("kept_rows"),

@@ -1,5 +1,6 @@
 """Events go straight to their shards' files. Sorting them on the way would spill several times their stored size."""
 
+import json
 import re
 from collections import Counter
 
@@ -7,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from clickloom.plans.export import shards, validation
+from clickloom.plans.export import ingest, shards, validation
 from clickloom.session import temporary_settings
 from clickloom.sources import warehouse
-from clickloom.sources.inputs import read_events
+from clickloom.sources.inputs import read_events, read_table
 from clickloom.streaming.notifications import query_notified_shard_reload
 from tests.comparing import assert_rows
 from tests.rows import event, march, write_source
@@ -119,3 +120,25 @@ def test_shard_ranges_keep_repeated_rows_and_odd_shard_names(spark, scattered_so
     write_source(tmp_path, export_events=odd * 2)
     events = read_events(spark, scattered_source)
     assert_rows(shards.by_shard_ranges(events), events)
+
+
+def test_scattered_shards_are_laid_out_by_tasks_that_need_no_sort(spark, scattered_source, target):
+    shards.query_shard_range_scan(spark, scattered_source, target=target)
+    stored = shards.shard_table(target, "events")
+    assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
+    assert_rows(stored.read(), read_events(spark, scattered_source))
+
+
+def test_scattered_dump_lines_are_ingested_by_tasks_that_need_no_sort(spark, scattered_source, tmp_path, target):
+    lines = [
+        {
+            "line_id": number,
+            "file_name": f"events_{day:%Y%m%d}-0.json",
+            "line_text": json.dumps({"event_name": "scroll", "event_date": f"{day:%Y%m%d}", "event_timestamp": 1}),
+        }
+        for number, day in enumerate(MANY_DAYS)
+    ]
+    write_source(tmp_path, export_lines=lines)
+    stored, _ = ingest.ingest_export_lines(read_table(spark, scattered_source, "export_lines"), target, march(1))
+    assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
+    assert_rows(stored.read().select("table_suffix"), [(f"{day:%Y%m%d}",) for day in MANY_DAYS])
