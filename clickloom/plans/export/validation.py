@@ -7,7 +7,7 @@ from clickloom.events import VITALS, named
 from clickloom.functions.params import int_param, number_param, string_param
 from clickloom.functions.times import event_date, event_instant
 from clickloom.functions.values import finite, non_empty
-from clickloom.plans.export.shards import shard_table
+from clickloom.plans.export.shards import by_shard_ranges, shard_table
 from clickloom.sources.inputs import read_events, shard_names
 from clickloom.sources.warehouse import Table, Warehouse
 
@@ -48,7 +48,7 @@ def validation_tables(target: Warehouse) -> tuple[Table, Table]:
 def validate_export(events: DataFrame, target: Warehouse) -> None:
     """Store each of `events` in one of the `validation_tables`. Checking a shard again replaces it in both."""
     published, quarantined = validation_tables(target)
-    shards = shard_names(events)
+    shards, events = shard_names(events), by_shard_ranges(events)
     published.overwrite_partitions(events.where(faults() == NO_FAULT), clearing=shards)
     quarantined.overwrite_partitions(events.withColumn("faults", faults()).where(faults() != NO_FAULT), clearing=shards)
 

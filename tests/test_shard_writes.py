@@ -142,3 +142,12 @@ def test_scattered_dump_lines_are_ingested_by_tasks_that_need_no_sort(spark, sca
     stored, _ = ingest.ingest_export_lines(read_table(spark, scattered_source, "export_lines"), target, march(1))
     assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
     assert_rows(stored.read().select("table_suffix"), [(f"{day:%Y%m%d}",) for day in MANY_DAYS])
+
+
+def test_scattered_shards_are_validated_twice_by_tasks_that_need_no_sort(spark, scattered_source, target):
+    events = read_events(spark, scattered_source)
+    for _ in range(2):
+        validation.validate_export(events, target)
+        for stored, name in zip(validation.validation_tables(target), ("page_view", "LCP")):
+            assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
+            assert_rows(stored.read().drop("faults"), events.where(events.event_name == name))
