@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.events import named
 from clickloom.functions.strict_json import with_members
 from clickloom.plans.event_tables import EVENT_DAY, with_event_day
-from clickloom.plans.export.shards import shard_table
+from clickloom.plans.export.shards import by_shard_ranges, shard_table
 from clickloom.sources.inputs import read_shards, shard_names, stream_table, table_path
 from clickloom.sources.warehouse import Table, Warehouse
 from clickloom.streaming.runner import start_stream
@@ -76,7 +76,7 @@ def start_shard_reload(
     def store(batch: DataFrame) -> None:
         announcements = batch.where("table_suffix != ''")
         if shards := shard_names(announcements):
-            copy.overwrite_partitions(read_shards(target.spark, export, shards), clearing=shards)
+            copy.overwrite_partitions(by_shard_ranges(read_shards(target.spark, export, shards)), clearing=shards)
             log.insert_missing(announcements, ["message_id"])
 
     copy.create_if_absent(read_shards(target.spark, export, []).schema)

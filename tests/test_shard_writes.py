@@ -151,3 +151,16 @@ def test_scattered_shards_are_validated_twice_by_tasks_that_need_no_sort(spark,
         for stored, name in zip(validation.validation_tables(target), ("page_view", "LCP")):
             assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
             assert_rows(stored.read().drop("faults"), events.where(events.event_name == name))
+
+
+def test_scattered_shards_are_reloaded_by_tasks_that_need_no_sort(spark, scattered_source, tmp_path, target):
+    # The log messages are made up for the test.
+    bodies = [json.dumps({"protoPayload": {"resourceName": f"d/tables/events_{day:%Y%m%d}"}}) for day in MANY_DAYS]
+    for first_id in (100, 200):
+        numbered = enumerate(bodies, first_id)
+        messages = [{"message_id": number, "published_at": march(99), "body": body} for number, body in numbered]
+        write_source(tmp_path, log_messages=messages)
+        query_notified_shard_reload(spark, scattered_source, target)
+        stored = shards.shard_table(target, "events_copy")
+        assert most_shards_of_a_task(stored) < warehouse.MAX_OPEN_FILES
+        assert_rows(stored.read(), read_events(spark, scattered_source))
